@@ -1,5 +1,6 @@
 """Drift: simulated by moving attacks toward benign values, and measured on real distributions."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from flowwarden.features import FEATURES
 from flowwarden.functions.decisions import routing_decision
 from flowwarden.functions.metrics import count_cells, judged_rows, malicious_rows, metrics, sum_cells, total
-from flowwarden.functions.values import array_sql, double_sql, feature_name, finite_sql, week_start
+from flowwarden.functions.values import array_sql, double_sql, feature_name, week_start
 from flowwarden.operators.evasion import Means, Scenario, disguise, of_scenario
 from flowwarden.operators.ordering import running_totals
 from flowwarden.operators.quantiles import feature_values, order_statistics
@@ -111,26 +112,26 @@ def feature_drift(flows: DataFrame, baseline: DataFrame, bins: int = PSI_BINS) -
     deciles = order_statistics(
         feature_values(baseline), lambda _, size: [(k * size + bins - 1) // bins for k in range(1, bins)]
     )
-
-    def bin_sql(position: int, name: str) -> str:
-        _, cuts = deciles.get(position, (0, []))
-        cuts_below = " + ".join(f"int({name} > {double_sql(cut)})" for cut in sorted(set(cuts))) or "0"
-        return f"IF({finite_sql(name)} IS NULL, NULL, {cuts_below})"
-
-    binned = f"posexplode({array_sql(map(bin_sql, range(len(FEATURES)), FEATURES))}) AS (feature_no, bin)"
+    cuts = [sorted(set(deciles[position][1])) if position in deciles else [] for position in range(len(FEATURES))]
+    own_cuts = f"from_json('{json.dumps(cuts)}', 'array<array<double>>')[group]"
+    cuts_below = " + ".join(f"IF(value > get({own_cuts}, {index}), 1, 0)" for index in range(bins - 1))
     shares = array_sql(
-        f"greatest(try_divide(count_if(bin = {index}), count(bin)), {double_sql(PSI_LEAST_SHARE)})"
+        f"greatest(sum(IF(bin = {index}, values, 0)) / sum(values), {double_sql(PSI_LEAST_SHARE)})"
         for index in range(bins)
     )
-    known_shares = F.expr(f"IF(count(bin) > 0, {shares}, NULL)")
-    expected = baseline.selectExpr(binned).groupBy("feature_no").agg(known_shares.alias("expected"))
-    weekly = (
-        flows.where("flow_ts IS NOT NULL")
-        .select(week_start("flow_ts").alias("week_start"), *FEATURES)
-        .selectExpr("week_start", binned)
-        .groupBy("week_start", "feature_no")
-        .agg(F.count("bin").alias("finite_values"), known_shares.alias("actual"))
-    )
+
+    def distribution(rows: DataFrame, name: str, *periods: str) -> DataFrame:
+        return (
+            feature_values(rows, *periods)
+            .groupBy(*periods, "group", F.expr(cuts_below).alias("bin"))
+            .agg(F.count("value").alias("values"))
+            .groupBy(*periods, F.col("group").alias("feature_no"))
+            .agg(F.sum("values").alias("finite_values"), F.expr(f"IF(sum(values) > 0, {shares}, NULL) AS {name}"))
+        )
+
+    expected = distribution(baseline, "expected").drop("finite_values")
+    dated = flows.where("flow_ts IS NOT NULL").withColumn("week_start", week_start("flow_ts"))
+    weekly = distribution(dated, "actual", "week_start")
     psi = "aggregate(zip_with(actual, expected, (a, e) -> (a - e) * ln(a / e)), 0D, (psi, term) -> psi + term)"
     # `expected` has one row per feature.
     return weekly.join(F.broadcast(expected), "feature_no", "left").select(

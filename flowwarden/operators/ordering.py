@@ -10,7 +10,7 @@ In all functions, `order` is ascending and, together with `groups`, must identif
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,35 +21,35 @@ SLICE_ROWS = 16_384
 MAX_SLICES = 65_536
 
 
-def row_numbers(
-    rows: DataFrame, name: str, order: Sequence[str | Column], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add `name`, which counts from 1 without gaps within each group."""
+def row_numbers(rows: DataFrame, name: str, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Add `name` as the first column, counting from 1 without gaps within each group."""
     sliced = _sliced(rows, order, groups)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"))
-    starts = sizes.select("_slice", (F.sum("_rows").over(_across_slices()) - F.col("_rows")).alias("_start"))
-    number = F.col("_start") + F.row_number().over(_within_slice())
-    return sliced.join(starts, "_slice").select(number.alias(name), *rows.columns)
+    rows_before = F.sum("_rows").over(_across_slices(groups)) - F.col("_rows")
+    starts = sizes.select("_slice", rows_before.alias("_start"))
+    number = F.col("_start") + F.row_number().over(_within_slice(order))
+    return _with_summary(sliced, starts).select(number.alias(name), *rows.columns)
 
 
 def running_totals(
-    rows: DataFrame, counts: Sequence[str], order: Sequence[str | Column], groups: Sequence[str] = ()
+    rows: DataFrame, counts: Sequence[str], order: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
     """For each count `c`, add `c_upto`, its sum up to and with the row, and `c_total` of the group."""
     sliced = _sliced(rows, order, groups)
-    whole_group = _across_slices().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = _across_slices(groups)
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = (
         sliced.groupBy("_slice")
-        .agg(*[F.sum(count).alias(count) for count in counts])
+        .agg(*[F.sum(c).alias(c) for c in counts])
         .select(
             "_slice",
-            *[(F.sum(c).over(_across_slices()) - F.col(c)).alias(f"_{c}_start") for c in counts],
+            *[(F.sum(c).over(so_far) - F.col(c)).alias(f"_{c}_start") for c in counts],
             *[F.sum(c).over(whole_group).alias(f"{c}_total") for c in counts],
         )
     )
-    return sliced.join(starts, "_slice").select(
+    return _with_summary(sliced, starts).select(
         *rows.columns,
-        *[(F.col(f"_{c}_start") + F.sum(c).over(_within_slice())).alias(f"{c}_upto") for c in counts],
+        *[(F.col(f"_{c}_start") + F.sum(c).over(_within_slice(order))).alias(f"{c}_upto") for c in counts],
         *[f"{c}_total" for c in counts],
     )
 
@@ -58,9 +58,9 @@ def with_previous(rows: DataFrame, name: str, value: str, groups: Sequence[str]
     """Add `name`, the next smaller `value` in the group; null for the smallest."""
     sliced = _sliced(rows, [value], groups)
     ends = sliced.groupBy("_slice").agg(F.max(value).alias("_last"))
-    carried = ends.select("_slice", F.lag("_last").over(_across_slices()).alias("_carried"))
+    carried = ends.select("_slice", F.lag("_last").over(_across_slices(groups)).alias("_carried"))
     previous = F.coalesce(F.lag(value).over(Window.partitionBy("_slice").orderBy(value)), "_carried")
-    return sliced.join(carried, "_slice").select(*rows.columns, previous.alias(name))
+    return _with_summary(sliced, carried).select(*rows.columns, previous.alias(name))
 
 
 def median_of_counted(value: str, count: str) -> Column:
@@ -71,30 +71,34 @@ def median_of_counted(value: str, count: str) -> Column:
     return (lower + upper) / 2
 
 
-def _within_slice():
-    return Window.partitionBy("_slice").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+def _within_slice(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _across_slices():
+def _across_slices(groups: Sequence[str]) -> WindowSpec:
     """A window over a group's slice summaries, of which there are MAX_SLICES at most."""
-    return Window.partitionBy("_slice.group").orderBy("_slice.position")
+    return Window.partitionBy(*[f"_slice.{name}" for name in groups or ["_table"]]).orderBy("_slice._position")
+
 
+def _with_summary(sliced: DataFrame, summaries: DataFrame) -> DataFrame:
+    # The window that follows needs the rows shuffled by slice anyway, and shares this join's shuffle.
+    return sliced.join(summaries.hint("shuffle_hash"), "_slice")
 
-def _sliced(rows: DataFrame, order: Sequence[str | Column], groups: Sequence[str]) -> DataFrame:
-    """Add the sort key `_key` and `_slice`, a struct that also matches on null groups in a join."""
-    parts = [F.col(part) if isinstance(part, str) else part for part in (*groups, *order)]
-    keyed = rows.withColumn("_key", F.struct(*[part.alias(f"part{i}") for i, part in enumerate(parts)]))
 
-    draw = F.xxhash64("_key")
-    drawn = keyed.select("_key").where(drawn_with_chance(draw, 1 / SLICE_ROWS))
-    cut_keys = drawn.orderBy(draw).limit(MAX_SLICES - 1)
-    count, text = cut_keys.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("_key")))).first()
-    cuts = F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType))
+def _sliced(rows: DataFrame, order: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Add `_slice`: the group and the number of cuts passed. As a struct it joins on null groups too."""
+    key = F.struct(*groups, *order)
+    keys = rows.select(key.alias("key"))
+    draw = F.xxhash64("key")
+    cut_keys = keys.where(drawn_with_chance(draw, 1 / SLICE_ROWS)).orderBy(draw).limit(MAX_SLICES - 1)
+    count, text = cut_keys.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("key")))).first()
+    cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))
 
+    # A binary search among the cuts. Unrolled into projections, it would grow exponentially in the optimizer.
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= F.col("_key"), passed + step).otherwise(passed)
+        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
 
     halving_steps = [2**power for power in reversed(range(max(count.bit_length(), 1)))]
     position = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-    group = F.struct(*groups) if groups else F.lit(0)
-    return keyed.withColumn("_slice", F.struct(group.alias("group"), position.alias("position")))
+    group = groups or [F.lit(0).alias("_table")]
+    return rows.withColumn("_slice", F.struct(*group, position.alias("_position")))

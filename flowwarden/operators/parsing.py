@@ -49,32 +49,34 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     An accepted line has the 19 features and `raw_label`; any other keeps its text in `line`.
     """
-    picked = array_sql(f"get(fields, positions[{i}] - 1)" for i in range(len(REQUIRED_COLUMNS)))
     fields = (
         join_lookup(lines, headers, ["file_id"], spread_by="line_no")
         .where("line_no > header_no")
         .withColumn("fields", F.split("line", ","))
-        .withColumn("picked", F.expr(picked))
+        .selectExpr(
+            "*",
+            f"transform(slice(positions, 1, {len(FEATURES)}), position -> get(fields, position - 1)) AS numbers",
+            f"nullif(get(fields, positions[{len(FEATURES)}] - 1), '') AS raw_label",
+        )
     )
-    numbers = F.array_join(F.slice("picked", 1, len(FEATURES)), ",")
     status = (
         F.when(F.size("missing_columns") > 0, REJECTED_FILE)
         .when(F.col("line") == "", BLANK)
         .when(F.size("fields") != F.col("width"), WRONG_WIDTH)
-        .when(~numbers.rlike(_ALL_NUMBERS), BAD_NUMBER)
+        .when(~F.array_join("numbers", ",").rlike(_ALL_NUMBERS), BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
-    usable = [f"nullif(usable[{i}], '')" for i in range(len(REQUIRED_COLUMNS))]
+    values = f"IF(status = '{ACCEPTED}', transform(numbers, number -> double(nullif(number, ''))), NULL)"
     return (
         fields.withColumn("status", status)
-        .withColumn("usable", F.when(F.col("status") == ACCEPTED, F.col("picked")))
+        .withColumn("values", F.expr(values))
         .selectExpr(
             "file_id",
             "line_no",
-            *[f"double({field}) AS {name}" for name, field in zip(FEATURES, usable[:-1], strict=True)],
-            f"{usable[-1]} AS raw_label",
+            *[f"values[{position}] AS {name}" for position, name in enumerate(FEATURES)],
+            "raw_label",
             "status",
-            "IF(usable IS NULL, line, NULL) AS line",
+            f"IF(status = '{ACCEPTED}', NULL, line) AS line",
         )
     )
 

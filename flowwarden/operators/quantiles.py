@@ -70,9 +70,9 @@ def order_statistics(
     }
 
 
-def feature_values(rows: DataFrame) -> DataFrame:
+def feature_values(rows: DataFrame, *kept: str) -> DataFrame:
     """All feature values as `group`, the feature's position, and `value`, null unless finite."""
-    return rows.selectExpr(f"posexplode({array_sql(map(finite_sql, FEATURES))}) AS (group, value)")
+    return rows.selectExpr(*kept, f"posexplode({array_sql(map(finite_sql, FEATURES))}) AS (group, value)")
 
 
 def feature_medians(rows: DataFrame) -> list[float | None]:

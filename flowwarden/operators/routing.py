@@ -53,8 +53,9 @@ def by_urgency(key: str = "alert_id") -> list[Column]:
 
 def review_queue(routed: DataFrame) -> DataFrame:
     """All alerts awaiting review, with their `queue_position`."""
+    lateness, _ = by_urgency()
     waiting = routed.where(routed_to(HUMAN_REVIEW)).select("alert_id", "threat_score", "explanation")
-    return row_numbers(waiting, "queue_position", by_urgency())
+    return row_numbers(waiting.withColumn("_order", lateness), "queue_position", ["_order", "alert_id"]).drop("_order")
 
 
 def most_urgent(alerts: DataFrame, count: int = TOP_ALERTS, key: str = "alert_id") -> DataFrame:

@@ -21,10 +21,11 @@ from flowwarden.session import concurrently, materialize, scratch_path
 from flowwarden.sources.models import MAX_TREES, ModelStore, StoredModel
 from flowwarden.sources.tables import NODES_TYPE, literal_rows
 
-# MLlib draws bootstrap samples per partition, so their number depends on the row count alone and
-# not on the cluster. It caches about 2 kB per row for 200 trees.
-_MIN_PARTITIONS = 8
-_ROWS_PER_PARTITION = 100_000
+# MLlib caches about 2 kB per row for 200 trees.
+_MAX_PARTITION_ROWS = 100_000
+
+# The split statistics that each partition sends cost about as much as this many rows.
+_PARTITION_OVERHEAD_ROWS = 1_000
 
 # Class weights are multiples of this, so that their sums are exact in any order.
 _WEIGHT_STEP = 2.0**-16
@@ -115,11 +116,11 @@ def fit_forest(
     if not classes:
         return FittedForest(rows.sparkSession, None)
     weights = {row.label: round(row.class_weight / _WEIGHT_STEP) * _WEIGHT_STEP for row in classes}
-    partitions = max(_MIN_PARTITIONS, math.ceil(sum(row.class_rows for row in classes) / _ROWS_PER_PARTITION))
+    # With similar rows next to each other, MLlib finds the nodes that they reach in the CPU cache.
     laid_out = (
         rows.select(*key, *FEATURES, "label")
-        .repartition(partitions, *key)
-        .sortWithinPartitions(*key)
+        .repartition(_partition_count(sum(row.class_rows for row in classes)), *key)
+        .sortWithinPartitions("label", *FEATURES, *key)
         .withColumn("weight", F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0)))
     )
     estimator = RandomForestRegressor(
@@ -198,5 +199,14 @@ def _run_trials(
     return reduce(DataFrame.unionByName, results)
 
 
+def _partition_count(rows: int) -> int:
+    """A power of two that balances parallelism against the overhead per partition.
+
+    MLlib draws its bootstrap samples per partition, so the count must not depend on the cluster.
+    """
+    balanced = 2 ** round(math.log2(1 + rows / _PARTITION_OVERHEAD_ROWS) / 2)
+    return max(balanced, math.ceil(rows / _MAX_PARTITION_ROWS))
+
+
 def _with_vectors(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)

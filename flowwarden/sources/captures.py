@@ -13,7 +13,9 @@ from flowwarden.sources import files
 from flowwarden.sources.tables import read_table, table_path
 
 # Plain and gzipped captures; a file still being uploaded under another suffix is not picked up.
-CAPTURE_FILES = "*.{csv,CSV,txt,csv.gz}"
+_CAPTURE_FILES = {"pathGlobFilter": "*.{csv,CSV,csv.gz}", "recursiveFileLookup": "true"}
+
+_LINE_TABLE = "flow_csv_lines"
 
 
 def read_capture_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -22,16 +24,17 @@ def read_capture_lines(spark: SparkSession, location: str) -> DataFrame:
     That is a CSV file, a folder of them, or a data folder whose `flow_csv_lines` table holds
     captures that are already split into lines. For real files `file_id` is the file's path.
     """
-    if not files.is_file(spark, str(location)) and files.exists(spark, table_path(location, "flow_csv_lines")):
-        return read_table(spark, location, "flow_csv_lines")
-    text = spark.read.text(str(location), pathGlobFilter=CAPTURE_FILES, recursiveFileLookup=True)
-    return number_lines(_with_origin(text))
+    if _holds_line_table(spark, location):
+        return read_table(spark, location, _LINE_TABLE)
+    return number_lines(_with_origin(spark.read.options(**_CAPTURE_FILES).text(str(location))))
 
 
-def stream_capture_text(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
-    """The text of captures as they land in a folder; `number_lines` takes its micro-batches."""
-    reader = spark.readStream.options(**options)
-    return _with_origin(reader.text(str(folder), pathGlobFilter=CAPTURE_FILES, recursiveFileLookup=True))
+def stream_captures(spark: SparkSession, location: str, options: dict[str, str]) -> DataFrame:
+    """Captures as they land in a folder or a line table; `number_lines` takes the micro-batches."""
+    if _holds_line_table(spark, location):
+        # A limit on files per batch could part lines from their header, so the options don't apply.
+        return stream_table(spark, location, _LINE_TABLE, {})
+    return _with_origin(spark.readStream.options(**options, **_CAPTURE_FILES).text(str(location)))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -41,6 +44,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     only the line counts of the blocks are put in order. The counted text is stored first because
     the counters are valid for a single reading only.
     """
+    if "line_no" in text.columns:
+        return text
     spark = text.sparkSession
     path = scratch_path(spark, "capture-text")
     counted = text.withColumn("counter", F.monotonically_increasing_id())
@@ -59,6 +64,10 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _holds_line_table(spark: SparkSession, location: str) -> bool:
+    return not files.is_file(spark, str(location)) and files.exists(spark, table_path(location, _LINE_TABLE))
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),

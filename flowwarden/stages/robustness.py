@@ -1,6 +1,7 @@
 """Stage 5: the detector against disguised attacks and against poisoned training labels."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowwarden.features import HEADER_NAMES
 from flowwarden.operators.evasion import evasion_sweep, target_means
@@ -46,6 +47,7 @@ def stress_test(
     workspace.write_report("robustness", rounded(report))
 
     evasion = evasion.withColumnsRenamed({"intensity": "strength", "malicious_samples_tested": "rows_attacked"})
+    evasion = evasion.withColumn("samples_that_evaded", F.expr("IF(rows_attacked > 0, samples_that_evaded, NULL)"))
     poisoning = poisoning.withColumnsRenamed({"poison_fraction": "strength", "n_labels_flipped": "rows_attacked"})
     return evasion.selectExpr("'evasion' AS attack", "*").unionByName(
         poisoning.selectExpr("'poisoning' AS attack", "*"), allowMissingColumns=True

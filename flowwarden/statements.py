@@ -1,7 +1,7 @@
 """DuckDB SQL that states what a job returns, written independently of its Spark plan.
 
 The statements lie in the `sql` folders beside the jobs and read the input tables by name. A first
-line `-- uses: a, b` makes the statements of those names available as common table expressions.
+line such as `-- uses: a, b as c` makes other statements available as common table expressions.
 """
 
 from importlib.resources import files
@@ -19,20 +19,21 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """The named statement, with all that it uses, as one query."""
     texts: dict[str, str] = {}
-    _collect(name, texts)
+    _collect(name, name, texts)
     body = texts.pop(name)
     if not texts:
         return body
-    common = ",\n".join(f"{used} AS (\n{text})" for used, text in texts.items())
+    common = ",\n".join(f"{alias} AS MATERIALIZED (\n{text})" for alias, text in texts.items())
     return f"WITH {common}\nSELECT * FROM (\n{body})"
 
 
-def _collect(name: str, texts: dict[str, str]) -> None:
+def _collect(name: str, alias: str, texts: dict[str, str]) -> None:
     text = _sql_files()[name].read_text(encoding="utf-8")
     if text.startswith(_USES):
-        for used in text.splitlines()[0].removeprefix(_USES).split(","):
-            _collect(used.strip(), texts)
-    texts.setdefault(name, text)
+        for use in text.splitlines()[0].removeprefix(_USES).split(","):
+            words = use.split()
+            _collect(words[0], words[-1], texts)
+    texts.setdefault(alias, text)
 
 
 def _sql_files() -> dict[str, Traversable]:

@@ -6,7 +6,7 @@ from flowwarden.operators import parsing
 from flowwarden.operators.cleaning import CONTENT, fill_missing, with_label
 from flowwarden.session import concurrently, materialize
 from flowwarden.sources import files
-from flowwarden.sources.captures import number_lines, stream_capture_text
+from flowwarden.sources.captures import number_lines, stream_captures
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import DOUBLE_FEATURES
 from flowwarden.sources.workspace import Workspace
@@ -52,7 +52,7 @@ def stream_ingest_flow_files(
             lambda: name_rejected_files(rejections.append(parsing.rejected_files(headers), batch)),
         )
 
-    text = stream_capture_text(spark, captures_dir or data_dir, pace.source_options())
+    text = stream_captures(spark, captures_dir or data_dir, pace.source_options())
     unseen = first_arrivals(spark.readStream.schema(PROCESSED_SCHEMA).parquet(handover))
     run_streams(
         workspace, pace, parse_captures=each_batch(text, parse), add_unseen_flows=each_batch(unseen, processed.append)
