@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("--input", required=True, help="folder with the input tables")
     job.add_argument("--captures", help="folder in which CSV captures land, for the capture stream")
+    job.add_argument("--model-version", help="score with this version instead of the current model")
     job.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     job.add_argument("--files-per-batch", type=int, help="the most files that a stream takes at a time")
     job.set_defaults(command=_job)
@@ -79,6 +80,7 @@ def _job(options: argparse.Namespace) -> int:
     offered = {
         "output_dir": options.output,
         "captures_dir": options.captures,
+        "model_version": options.model_version,
         "cap": settings.cap,
         "seed": options.seed,
         "thresholds": settings.thresholds,

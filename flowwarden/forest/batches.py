@@ -9,7 +9,7 @@ from pyspark import Broadcast
 
 from flowwarden.features import FEATURES, HEADER_NAMES
 from flowwarden.forest.arrays import Forest
-from flowwarden.forest.leaves import LeafIndex
+from flowwarden.forest.leaves import Boxes, LeafIndex
 from flowwarden.forest.search import greedy_replacements, least_intensity
 from flowwarden.forest.shapley import ShapleyTables
 
@@ -33,7 +33,7 @@ class ForestBatches:
 
     @cached_property
     def _index(self) -> LeafIndex:
-        return LeafIndex(self._forest)
+        return LeafIndex(Boxes.of_forest(self._forest))
 
     @cached_property
     def _shapley(self) -> ShapleyTables:
@@ -96,12 +96,32 @@ class ForestBatches:
         yield pa.record_batch(visits).filter(by_label.any(axis=0))
 
     def _filled(self, flows: pa.StructArray) -> np.ndarray:
-        values = np.array([field.to_numpy(zero_copy_only=False) for field in flows.flatten()], dtype=float)
-        return np.where(np.isfinite(values), values, self._forest.fill_values[:, None])
+        return _feature_matrix(flows, self._forest.fill_values)
 
     def _contributions(self, features: np.ndarray) -> np.ndarray:
         return self._shapley.contributions(features).round(_CONTRIBUTION_DECIMALS) + 0.0
 
 
+class RuleBatches:
+    """Scores from a broadcast rule table alone, given as the fields of `Boxes`."""
+
+    def __init__(self, boxes: Broadcast, fill_values: Sequence[float]) -> None:
+        self._boxes = boxes
+        self._fill_values = np.array(fill_values)
+
+    @cached_property
+    def _index(self) -> LeafIndex:
+        return LeafIndex(Boxes(*self._boxes.value))
+
+    def scores(self, flows: pa.StructArray) -> pa.Array:
+        """The mean, over the trees, of the rule that each flow matches."""
+        return pa.array(self._index.scores(_feature_matrix(flows, self._fill_values)))
+
+
+def _feature_matrix(flows: pa.StructArray, fill_values: np.ndarray) -> np.ndarray:
+    values = np.array([field.to_numpy(zero_copy_only=False) for field in flows.flatten()], dtype=float)
+    return np.where(np.isfinite(values), values, fill_values[:, None])
+
+
 def _reason(feature: int, value: float, raises_risk: bool) -> str:
     return f"{_REASON_NAMES[feature]}={value:.1f} {'increased' if raises_risk else 'decreased'} risk"

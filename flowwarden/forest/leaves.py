@@ -6,9 +6,11 @@ Lucchese et al., "QuickScorer" (SIGIR 2015).
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
+from flowwarden.features import FEATURES
 from flowwarden.forest.arrays import Forest
 
 _WORD_BITS = 64
@@ -21,26 +23,46 @@ _BLOCK_WORDS = 256
 _STEP_ROWS = 256
 
 
+class Boxes(NamedTuple):
+    """The leaves, tree by tree. A flow reaches one if `lower < value <= upper` for every feature."""
+
+    tree: np.ndarray
+    p_malicious: np.ndarray
+    lower: np.ndarray
+    upper: np.ndarray
+
+    @classmethod
+    def of_forest(cls, forest: Forest) -> "Boxes":
+        """Narrow the bounds from the roots down."""
+        lower = np.full((len(forest.feature), len(FEATURES)), -np.inf)
+        upper = -lower
+        for splits in forest.levels():
+            left, right, tested = forest.left[splits], forest.right[splits], forest.feature[splits]
+            lower[left] = lower[right] = lower[splits]
+            upper[left] = upper[right] = upper[splits]
+            upper[left, tested] = np.minimum(upper[splits, tested], forest.threshold[splits])
+            lower[right, tested] = np.maximum(lower[splits, tested], forest.threshold[splits])
+        leaves = forest.leaves()
+        return cls(forest.tree_of(leaves), forest.p_malicious[leaves], lower[leaves], upper[leaves])
+
+
 class LeafIndex:
     """Scores and leaf counts for a matrix with one column per flow and one row per feature."""
 
-    def __init__(self, forest: Forest) -> None:
-        leaves = forest.leaves()
-        tree = forest.tree_of(leaves)
-        bit = (np.arange(len(leaves)) - np.searchsorted(tree, tree)) % _WORD_BITS
+    def __init__(self, boxes: Boxes) -> None:
+        bit = (np.arange(len(boxes.tree)) - np.searchsorted(boxes.tree, boxes.tree)) % _WORD_BITS
         word = np.cumsum(bit == 0) - 1
-        self._trees = len(forest.roots)
+        self._trees = len(np.unique(boxes.tree))
         self._leaf_slots = word * _SLOTS + bit
         self._slot_values = np.zeros((word[-1] + 1) * _SLOTS)
-        self._slot_values[self._leaf_slots] = forest.p_malicious[leaves]
+        self._slot_values[self._leaf_slots] = boxes.p_malicious
 
-        lower, upper = (bounds[leaves].T for bounds in _boxes(forest))
         self._blocks = []
         for first in range(0, word[-1] + 1, _BLOCK_WORDS):
             own = slice(*np.searchsorted(word, [first, first + _BLOCK_WORDS]))
             tables = [
                 _admitted_leaves(low[own], high[own], word[own] - first, bit[own])
-                for low, high in zip(lower, upper, strict=True)
+                for low, high in zip(boxes.lower.T, boxes.upper.T, strict=True)
             ]
             self._blocks.append((np.unique(word[own]) * _SLOTS, tables))
 
@@ -73,19 +95,6 @@ class LeafIndex:
                 yield rows, first_slots + np.bitwise_count(reached - np.uint64(1))
 
 
-def _boxes(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-    """Per node and feature, the bounds with `lower < value <= upper` for flows that reach it."""
-    lower = np.full((len(forest.feature), len(forest.fill_values)), -np.inf)
-    upper = -lower
-    for splits in forest.levels():
-        left, right, tested = forest.left[splits], forest.right[splits], forest.feature[splits]
-        lower[left] = lower[right] = lower[splits]
-        upper[left] = upper[right] = upper[splits]
-        upper[left, tested] = np.minimum(upper[splits, tested], forest.threshold[splits])
-        lower[right, tested] = np.maximum(lower[splits, tested], forest.threshold[splits])
-    return lower, upper
-
-
 def _admitted_leaves(
     lower: np.ndarray, upper: np.ndarray, word: np.ndarray, bit: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

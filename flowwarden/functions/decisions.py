@@ -27,6 +27,11 @@ def route_counts() -> list[Column]:
     return [F.count_if(routed_to(route)).alias(route) for route in ROUTES]
 
 
+def urgency() -> Column:
+    """An ascending sort key for the analysts' order: highest score first, unscored alerts last."""
+    return F.coalesce(-F.col("threat_score"), F.lit(float("inf")))
+
+
 def verdict_label(verdict: str = "verdict") -> Column:
     """An analyst's verdict as a label, ignoring case and outer spaces; null if it decides nothing."""
     word = F.lower(F.trim(verdict))

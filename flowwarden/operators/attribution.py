@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from flowwarden.features import FEATURES
 from flowwarden.forest.batches import REASON_SEPARATOR
 from flowwarden.forest.shapley import base_value
+from flowwarden.functions.decisions import routed_to, urgency
 from flowwarden.functions.values import array_sql, drawn_with_chance, feature_name, feature_names, random_draw
 from flowwarden.operators.scoring import apply_to_features
-from flowwarden.policy import SEED
+from flowwarden.policy import HUMAN_REVIEW, SEED
 from flowwarden.session import materialize
 from flowwarden.sources.models import StoredModel
 
@@ -40,6 +41,20 @@ def reason_pieces(text: str = "explanation") -> Column:
     return F.split(text, re.escape(REASON_SEPARATOR))
 
 
+def explained_queue(routed: DataFrame, model: StoredModel) -> DataFrame:
+    """The flows routed to review, highest score first. Only they are explained, after the sort."""
+    spark = routed.sparkSession
+    # With the number of ranges fixed, Spark can't merge a queue that is small in bytes but costly to explain.
+    ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order = [urgency(), "flow_id"]
+    return (
+        routed.where(routed_to(HUMAN_REVIEW))
+        .repartitionByRange(ranges, *order)
+        .sortWithinPartitions(*order)
+        .select("flow_id", "flow_ts", "threat_score", explanation(model).alias("explanation"))
+    )
+
+
 def shapley_contributions(samples: DataFrame, model: StoredModel) -> DataFrame:
     """One row per sample and feature; with `base_value`, a sample's rows add up to its score."""
     return (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions.decisions import route_counts, routed_to, routing_decision
-from flowwarden.functions.metrics import total
 from flowwarden.operators.ordering import row_numbers, with_previous
 from flowwarden.operators.reports import headlines
 from flowwarden.policy import HUMAN_REVIEW, RETRAIN_RECALL, ROUTES

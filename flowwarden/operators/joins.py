@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup rows are a few hundred bytes each, so this many stay well below 100 MB.
-BROADCAST_ROWS = 200_000
+# Lookup rows take less than a kilobyte each, so a broadcast stays below 100 MB.
+BROADCAST_ROWS = 100_000
 
-SALTS = 256
+# Without a broadcast, a key's rows are joined in runs of this many.
+RUN_ROWS = 65_536
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], position: str) -> DataFrame:
     """Attach the one `lookup` row per key to `rows`, however many of them share a key.
 
     `lookup` is counted, so it should be stored or materialized. If it is small it is broadcast and
-    `rows` don't move. Otherwise each key is split over salts taken from `spread_by`, and a lookup
-    row is copied only to the salts that its key really has.
+    `rows` don't move. Otherwise each key is split into runs by `position`, a number that is unique
+    within the key, and its lookup row is copied once per run.
     """
-    if lookup.count() <= broadcast_rows:
+    if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on)
-    salted = rows.withColumn("_salt", F.pmod(F.shiftright(spread_by, 12), F.lit(SALTS)))
-    copies = salted.select(*on, "_salt").distinct().join(lookup, on)
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")
+    in_runs = rows.withColumn("_run", F.expr(f"{position} DIV {RUN_ROWS}"))
+    copies = in_runs.select(*on, "_run").distinct().join(lookup, on)
+    return in_runs.join(copies, [*on, "_run"]).drop("_run")

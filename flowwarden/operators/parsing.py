@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     An accepted line has the 19 features and `raw_label`; any other keeps its text in `line`.
     """
     fields = (
-        join_lookup(lines, headers, ["file_id"], spread_by="line_no")
+        join_lookup(lines, headers, ["file_id"], position="line_no")
         .where("line_no > header_no")
         .withColumn("fields", F.split("line", ","))
         .selectExpr(

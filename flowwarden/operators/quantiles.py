@@ -3,10 +3,9 @@
 Spark's exact `median` and `percentile` gather all distinct values of a group in one task. Here
 each pass builds a histogram of bounded size with map-side aggregation, keeps the buckets that hold
 a wanted rank, and looks closer at them in the next pass, until such a bucket holds a single value.
-The input is scanned twice; any further passes read only the remaining candidates.
+A large input is scanned twice; any further passes read only the remaining candidates.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -26,6 +25,9 @@ BUCKETS_PER_OCTAVE = 32
 # Later passes cut a kept bucket into this many.
 BUCKETS = 8_192
 
+# From this many candidates on, storing them costs less than scanning the input for them again.
+STORED_CANDIDATES = 500_000
+
 
 class _Range(NamedTuple):
     """The values of a group between two bounds: how many there are, and how many lie below."""
@@ -56,7 +58,7 @@ def order_statistics(
 
     while open_ranges := sorted({held for held in holders.values() if held.low < held.high}):
         candidates = _candidates(values, open_ranges)
-        if any(held.size > BUCKETS for held in open_ranges):
+        if sum(held.size for held in open_ranges if held.size > BUCKETS) >= STORED_CANDIDATES:
             values = materialize(candidates.select("group", "value"))
             candidates = _candidates(values, open_ranges)
         closer = {open_ranges[i]: found for i, found in _histograms(candidates, "part", _finer_bucket()).items()}

@@ -76,22 +76,21 @@ def retrain_triggers(reports: DataFrame) -> DataFrame:
 
 def headlines(reports: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group, the findings of the latest valid report of each kind, and whether to retrain."""
-    document = F.col("document")
-    sweep = document["evasion_attack_by_intensity"]
-    strongest_evasion = F.when(sweep.isNull(), document["evasion_attack"]).otherwise(_last(sweep))
-    poisoned = F.filter(document["poisoning_attack"], lambda trial: trial["poison_fraction"] == HEADLINE_POISON_FRACTION)
 
     def latest(kind: str, **findings: Column) -> Column:
         named = [finding.alias(name) for name, finding in findings.items()]
         candidate = F.col("valid") & (F.col("kind") == kind)
         return F.max(F.when(candidate, F.struct("written_at", "report_id", *named))).alias(kind)
 
-    last_period = _last(document["periods"])
+    sweep = F.col("document.evasion_attack_by_intensity")
+    last_evasion = F.when(sweep.isNull(), F.col("document.evasion_attack")).otherwise(_last(sweep))
+    trials = F.filter("document.poisoning_attack", lambda trial: trial["poison_fraction"] == HEADLINE_POISON_FRACTION)
+    last_period = _last(F.col("document.periods"))
     newest = (
         parsed_reports(reports)
         .groupBy(*groups)
         .agg(
-            latest(ROBUSTNESS, evasion=strongest_evasion["evasion_rate"], recall=F.get(poisoned, 0)["recall_malicious"]),
+            latest(ROBUSTNESS, evasion=last_evasion["evasion_rate"], recall=F.get(trials, 0)["recall_malicious"]),
             latest(DRIFT, period=last_period["period"], recall=last_period["recall_malicious"]),
         )
     )

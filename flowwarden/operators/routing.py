@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowwarden.functions.decisions import routed_to, routing_decision
+from flowwarden.functions.decisions import routed_to, routing_decision, urgency
 from flowwarden.functions.values import class_name, known_score
 from flowwarden.operators.ordering import row_numbers
 from flowwarden.policy import AUTO_CLOSE, AUTO_ESCALATE, DEFAULT_THRESHOLDS, HUMAN_REVIEW, Thresholds
@@ -46,23 +46,17 @@ def routing_summary(alerts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     )
 
 
-def by_urgency(key: str = "alert_id") -> list[Column]:
-    """The order in which analysts take alerts: highest score first, unscored last, ties by id."""
-    return [F.coalesce(-F.col("threat_score"), F.lit(float("inf"))), F.col(key)]
-
-
 def review_queue(routed: DataFrame) -> DataFrame:
     """All alerts awaiting review, with their `queue_position`."""
-    lateness, _ = by_urgency()
     waiting = routed.where(routed_to(HUMAN_REVIEW)).select("alert_id", "threat_score", "explanation")
-    return row_numbers(waiting.withColumn("_order", lateness), "queue_position", ["_order", "alert_id"]).drop("_order")
+    return row_numbers(waiting.withColumn("_order", urgency()), "queue_position", ["_order", "alert_id"]).drop("_order")
 
 
 def most_urgent(alerts: DataFrame, count: int = TOP_ALERTS, key: str = "alert_id") -> DataFrame:
     """The first few alerts by urgency, each task passing on only its own first few."""
     shown = F.struct(key, "threat_score", class_name("true_label").alias("true_class"), "explanation")
-    first = alerts.orderBy(*by_urgency(key)).limit(count)
-    listed = first.agg(F.sort_array(F.collect_list(F.struct(*by_urgency(key), shown.alias("alert")))).alias("top"))
+    first = alerts.orderBy(urgency(), key).limit(count)
+    listed = first.agg(F.sort_array(F.collect_list(F.struct(urgency(), key, shown.alias("alert")))).alias("top"))
     return listed.select(F.posexplode("top.alert")).selectExpr("pos + 1 AS alert_rank", "col.*")
 
 
@@ -74,7 +68,7 @@ def top_alerts(deliveries: DataFrame, count: int = TOP_ALERTS) -> DataFrame:
     scores = route(distinct_alerts(deliveries, "threat_score")).where("threat_score IS NOT NULL")
 
     def listing(name: str, candidates: DataFrame) -> DataFrame:
-        leaders = candidates.orderBy(*by_urgency()).limit(count).select("alert_id")
+        leaders = candidates.orderBy(urgency(), "alert_id").limit(count).select("alert_id")
         copies = deliveries.join(F.broadcast(leaders), "alert_id", "left_semi")
         alerts = distinct_alerts(copies, "threat_score", "true_label", "explanation")
         return most_urgent(alerts, count).select(F.lit(name).alias("list_name"), "*")
@@ -89,7 +83,7 @@ def top_alerts_per_port(alerts: DataFrame, count: int = TOP_ALERTS) -> DataFrame
     WindowGroupLimit), so even the busiest port reaches its window with `count` rows per task.
     """
     scored = alerts.where("destination_port IS NOT NULL AND threat_score IS NOT NULL")
-    rank = F.row_number().over(Window.partitionBy("destination_port").orderBy(*by_urgency()))
+    rank = F.row_number().over(Window.partitionBy("destination_port").orderBy(urgency(), "alert_id"))
     leaders = scored.withColumn("alert_rank", rank).where(F.col("alert_rank") <= count)
     sizes = scored.groupBy("destination_port").agg(F.count("*").alias("port_alerts"))
     return leaders.join(sizes, "destination_port").select(

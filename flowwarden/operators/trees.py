@@ -1,13 +1,19 @@
 """What stored forests say about themselves: feature importance, readable rules, traffic per leaf."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowwarden.features import FEATURES
 from flowwarden.forest.arrays import MAX_DEPTH
+from flowwarden.forest.batches import RuleBatches
 from flowwarden.functions.metrics import total
-from flowwarden.functions.values import binary_label, feature_names
-from flowwarden.operators.scoring import feature_struct
-from flowwarden.sources.models import StoredModel
+from flowwarden.functions.values import array_sql, binary_label, feature_names
+from flowwarden.operators.scoring import apply_to_features, feature_struct
+from flowwarden.session import fetch
+from flowwarden.sources.models import MAX_TREES, StoredModel
 
 # Stress tests target this many of a model's most important features.
 TARGET_FEATURES = 10
@@ -41,7 +47,6 @@ def feature_importance(trees: DataFrame) -> DataFrame:
         .withColumn("tree_gain", gain_of(F.col("splits")))
         .select("*", F.posexplode(feature_names()).alias("feature_no", "feature"))
         .select("model_id", "feature_no", "feature", F.try_divide(gain_of(own_splits), "tree_gain").alias("share"))
-        .repartition("model_id")
         .groupBy("model_id", "feature_no", "feature")
         .agg(F.zeroifnull(F.avg("share")).alias("importance"))
         .select("model_id", "feature", "importance", F.row_number().over(by_importance).alias("importance_rank"))
@@ -81,6 +86,24 @@ def forest_rules(trees: DataFrame) -> DataFrame:
     )
 
 
+def rule_score(rules: DataFrame, fill_values: Sequence[float]) -> Column:
+    """A row's score under one model's rows of `forest_rules`, without recourse to its trees."""
+
+    def per_feature(bound: str, unbounded: str) -> Column:
+        own = (f"coalesce(max(IF(feature = '{name}', {bound}, NULL)), double('{unbounded}'))" for name in FEATURES)
+        return F.expr(array_sql(own)).alias(bound)
+
+    leaves = rules.groupBy("tree_id", "leaf_no", "p_malicious").agg(
+        per_feature("lower_bound", "-inf"), per_feature("upper_bound", "inf")
+    )
+    table = fetch(leaves, MAX_TREES * 2**MAX_DEPTH, "leaves")
+    table = table.sort_by([("tree_id", "ascending"), ("leaf_no", "ascending")])
+    boxes = [table[field].to_numpy() for field in ("tree_id", "p_malicious")]
+    boxes += [np.stack(table[bound].to_numpy()) for bound in ("lower_bound", "upper_bound")]
+    shipped = rules.sparkSession.sparkContext.broadcast(boxes)
+    return apply_to_features(RuleBatches(shipped, fill_values).scores, "double")
+
+
 def leaf_traffic(flows: DataFrame, model: StoredModel) -> DataFrame:
     """Every leaf of the model with the flows that reach it and their observed attack share.
 

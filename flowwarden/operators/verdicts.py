@@ -3,7 +3,7 @@
 Verdicts are reduced to one row per alert before they meet the alerts, so every join is one to one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions.decisions import routed_to, verdict_label
@@ -53,6 +53,27 @@ def changed_outcomes(outcomes: DataFrame, routed: DataFrame, verdicts: DataFrame
     )
 
 
+def analyst_agreement(routed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per route, how much gets reviewed, and how the model and the analysts fare on the same alerts."""
+    analyst, model, truth = F.col("latest.verdict_label"), F.col("predicted_label"), F.col("true_label")
+    comparable = analyst.isNotNull() & model.isNotNull()
+
+    def share(agrees: Column) -> Column:
+        return F.avg(F.when(comparable, agrees.cast("int")))
+
+    return (
+        routed.join(latest_verdicts(verdicts), "alert_id", "left")
+        .groupBy("routing_decision")
+        .agg(
+            F.count("*").alias("alert_count"),
+            F.count(analyst).alias("reviewed_alerts"),
+            share(analyst == model).alias("agreement"),
+            share(analyst == truth).alias("analyst_accuracy"),
+            share(model == truth).alias("model_accuracy"),
+        )
+    )
+
+
 def review_backlog(routed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per day, the reviews opened, closed and left open, and the exact median wait of those closed."""
     first_verdicts = usable_verdicts(verdicts).groupBy("alert_id").agg(F.min("decided_ts").alias("decided_ts"))

@@ -1,10 +1,11 @@
 """Jobs that say why flows got their scores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowwarden.functions.decisions import routed_to
+from flowwarden.functions.values import binary_label, week_start
 from flowwarden.operators import attribution, routing, scoring
-from flowwarden.policy import DEFAULT_THRESHOLDS, HUMAN_REVIEW, Thresholds
+from flowwarden.policy import DEFAULT_THRESHOLDS, Thresholds
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.workspace import Workspace
@@ -40,19 +41,31 @@ def approx_global_attribution(
 
 
 def triage_flows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    model_version: str | None = None,
 ) -> DataFrame:
     """Score and route all raw flows, and queue those that need review with their reasons."""
-    workspace, model = Workspace(spark, output_dir), ModelStore(spark, data_dir).current()
+    workspace, model = Workspace(spark, output_dir), ModelStore(spark, data_dir).model(model_version)
     flows = read_table(spark, data_dir, "flows", spread=True)
     routed = workspace.write_table("routed_flows", scoring.decide(flows, model, thresholds))
+    return workspace.write_table("flow_review_queue", attribution.explained_queue(routed, model))
 
-    # A fixed number of ranges keeps Spark from merging a queue that is small in bytes but costly to explain.
-    ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    urgency = routing.by_urgency("flow_id")
-    waiting = routed.where(routed_to(HUMAN_REVIEW)).repartitionByRange(ranges, *urgency).sortWithinPartitions(*urgency)
-    queue = waiting.select("flow_id", "flow_ts", "threat_score", attribution.explanation(model).alias("explanation"))
-    return workspace.write_table("flow_review_queue", queue)
+
+def weekly_attack_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show week by week which features give attacks away, and so which signal fades when recall decays."""
+    flows = read_table(spark, data_dir, "flows", spread=True).where("flow_ts IS NOT NULL")
+    attacks = flows.where(binary_label() == 1).withColumn("week_start", week_start("flow_ts"))
+    return attribution.attribution_by(attacks, ModelStore(spark, data_dir).current(), "week_start")
+
+
+def missed_attack_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per attack type which features make the model take the attacks it misses for benign traffic."""
+    model = ModelStore(spark, data_dir).current()
+    attacks = read_table(spark, data_dir, "flows", spread=True).where(binary_label() == 1)
+    return attribution.attribution_by(scoring.score(attacks, model).where("predicted_label = 0"), model, "raw_label")
 
 
 def reason_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

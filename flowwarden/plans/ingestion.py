@@ -1,8 +1,12 @@
-"""Jobs that load, check, clean and profile raw flows."""
+"""Jobs that load, check, clean and profile raw flows.
+
+For the jobs on CSV captures, `data_dir` may also be a CSV file or a folder of them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.operators import cleaning, parsing, profiling
+from flowwarden.policy import SEED
 from flowwarden.session import materialize
 from flowwarden.sources.captures import read_capture_lines
 from flowwarden.sources.models import ModelStore
@@ -13,24 +17,26 @@ from flowwarden.stages.ingest import ingest, scan_captures, store_cleaned
 
 def scan_flow_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read wide CSV captures by column name into typed flows, setting aside what is unusable."""
-    return scan_captures(read_capture_lines(spark, data_dir), Workspace(spark, output_dir))
+    workspace = Workspace(spark, output_dir)
+    return scan_captures(read_capture_lines(data_dir, workspace), workspace)
 
 
 def validate_flow_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each capture before loading: the required columns it lacks and its unusable lines."""
-    lines = read_capture_lines(spark, data_dir)
+    lines = read_capture_lines(data_dir, Workspace(spark))
     headers = materialize(parsing.file_headers(lines))
     return parsing.file_report(parsing.parse_lines(lines, headers), headers)
 
 
 def ingest_flow_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """Turn CSV captures into the labeled, filled, duplicate-free table that training reads.
 
     `cap` keeps at most that many random flows per class before filling.
     """
-    return ingest(read_capture_lines(spark, data_dir), Workspace(spark, output_dir), cap)
+    workspace = Workspace(spark, output_dir)
+    return ingest(read_capture_lines(data_dir, workspace), workspace, cap, seed)
 
 
 def clean_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

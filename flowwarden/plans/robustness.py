@@ -1,5 +1,7 @@
 """Jobs that test the detector against an adversary, and harden it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.operators import evasion
@@ -28,6 +30,13 @@ def benign_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     return evasion.benign_reference(read_table(spark, data_dir, "labeled_flows"), ModelStore(spark, data_dir).current())
 
 
+def evasion_sweep(spark: SparkSession, data_dir: str, intensities: Sequence[float] = evasion.INTENSITIES) -> DataFrame:
+    """Run the evasion test alone, at any intensities, without the refits that poisoning needs."""
+    model = ModelStore(spark, data_dir).current()
+    means = evasion.target_means(read_table(spark, data_dir, "labeled_flows"), model)
+    return evasion.evasion_sweep(read_table(spark, data_dir, "labeled_flows", spread=True), model, means, intensities)
+
+
 def evasion_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the evasion test on all raw traffic and show which attack types slip through first."""
     model = ModelStore(spark, data_dir).current()

@@ -66,6 +66,12 @@ def merge_analyst_verdicts(spark: SparkSession, data_dir: str, output_dir: str |
     return outcomes.read().drop("decided_ts")
 
 
+def analyst_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on which routes human review pays: analysts against the model on the alerts that both judged."""
+    routed = _routed(spark, data_dir, "true_label", "predicted_label")
+    return verdicts.analyst_agreement(routed, read_table(spark, data_dir, "analyst_verdicts"))
+
+
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by day whether the analysts keep up with the review queue."""
     routed = _routed(spark, data_dir, "received_ts")

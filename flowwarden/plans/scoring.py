@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.functions.decisions import routing_decision
 from flowwarden.operators import cleaning, scoring, trees
 from flowwarden.policy import ROUTES
 from flowwarden.sources.models import ModelStore
@@ -11,9 +12,11 @@ from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.documents import records
 
 
-def score_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_flows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_version: str | None = None
+) -> DataFrame:
     """Score every raw flow with the current model, and store it with the features the model saw."""
-    model = ModelStore(spark, data_dir).current()
+    model = ModelStore(spark, data_dir).model(model_version)
     flows = read_table(spark, data_dir, "flows", spread=True).withColumn("filled_features", cleaning.missing_features())
     scored = scoring.score_raw_flows(cleaning.fill_missing(flows, model.fill_values), model)
     stored = Workspace(spark, output_dir).write_table("scored_flows", scored)
@@ -48,6 +51,17 @@ def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.forest_rules(read_table(spark, data_dir, "forest_trees"))
 
 
+def score_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every raw flow from the exported rules alone, to show that they decide as the model does."""
+    model = ModelStore(spark, data_dir).current()
+    scores = read_table(spark, data_dir, "flows", spread=True).select(
+        "flow_id",
+        trees.rule_score(trees.forest_rules(model.trees), model.fill_values).alias("rule_score"),
+        scoring.threat_score(model).alias("threat_score"),
+    )
+    return scores.withColumn("same_route", routing_decision("rule_score") == routing_decision())
+
+
 def leaf_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of the current model's leaves live traffic reaches, with the attack share seen there."""
     return trees.leaf_traffic(read_table(spark, data_dir, "flows", spread=True), ModelStore(spark, data_dir).current())

@@ -1,7 +1,8 @@
 -- uses: routed, usable_verdicts
 SELECT
     alert_id, routing_decision, verdict_id,
-    CASE WHEN verdict_id IS NOT NULL THEN 'reviewed' WHEN automatic IS NULL THEN 'pending' ELSE 'automatic' END AS status,
+    CASE WHEN verdict_id IS NOT NULL THEN 'reviewed' WHEN automatic IS NULL THEN 'pending'
+        ELSE 'automatic' END AS status,
     coalesce(verdict_label, automatic) AS final_label,
     coalesce(verdict_label <> automatic, false) AS overturned
 FROM (

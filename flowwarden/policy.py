@@ -41,8 +41,8 @@ class Accountability:
     model_owner: str = "cybersecurity_ai_team"
     approval_required_for_high_impact_actions: bool = True
     rollback_procedure: str = (
-        "Suspend automatic decisions, redeploy the previous model version, and route the last "
-        "24 hours of traffic again with the rollback_reroute job."
+        "Pause automatic decisions, run the rollback_reroute job to decide the past 24 hours anew, "
+        "and restart scoring with the model version that its report names."
     )
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwarden.operators.joins import join_lookup
-from flowwarden.session import materialize, scratch_path
+from flowwarden.session import materialize
 from flowwarden.sources import files
-from flowwarden.sources.tables import read_table, table_path
+from flowwarden.sources.tables import read_table, stream_table, table_path
+from flowwarden.sources.workspace import Workspace
 
 # Plain and gzipped captures; a file still being uploaded under another suffix is not picked up.
 _CAPTURE_FILES = {"pathGlobFilter": "*.{csv,CSV,csv.gz}", "recursiveFileLookup": "true"}
@@ -18,15 +19,17 @@ _CAPTURE_FILES = {"pathGlobFilter": "*.{csv,CSV,csv.gz}", "recursiveFileLookup":
 _LINE_TABLE = "flow_csv_lines"
 
 
-def read_capture_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_capture_lines(location: str, workspace: Workspace) -> DataFrame:
     """The lines of the captures at a location.
 
     That is a CSV file, a folder of them, or a data folder whose `flow_csv_lines` table holds
     captures that are already split into lines. For real files `file_id` is the file's path.
     """
+    spark = workspace.spark
     if _holds_line_table(spark, location):
         return read_table(spark, location, _LINE_TABLE)
-    return number_lines(_with_origin(spark.read.options(**_CAPTURE_FILES).text(str(location))))
+    text = _with_origin(spark.read.options(**_CAPTURE_FILES).text(str(location)))
+    return number_lines(text, workspace)
 
 
 def stream_captures(spark: SparkSession, location: str, options: dict[str, str]) -> DataFrame:
@@ -37,7 +40,7 @@ def stream_captures(spark: SparkSession, location: str, options: dict[str, str])
     return _with_origin(spark.readStream.options(**options, **_CAPTURE_FILES).text(str(location)))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, workspace: Workspace) -> DataFrame:
     """Give each line its position in its file, from 1, without bringing a file into one task.
 
     A large file is read in blocks by many tasks. Each task counts its lines as it reads them;
@@ -46,12 +49,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     """
     if "line_no" in text.columns:
         return text
-    spark = text.sparkSession
-    path = scratch_path(spark, "capture-text")
-    counted = text.withColumn("counter", F.monotonically_increasing_id())
-    counted.write.parquet(path)
-    stored = spark.read.schema(counted.schema).parquet(path)
-
+    stored = workspace.write_table("capture_text", text.withColumn("counter", F.monotonically_increasing_id()))
     block = ["file_id", "block_start"]
     lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block_start")) - F.col("lines")
     shifts = (
@@ -59,7 +57,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("counter").alias("first_counter"))
         .select(*block, (lines_before + 1 - F.col("first_counter")).alias("shift"))
     )
-    return join_lookup(stored, materialize(shifts), block, spread_by="counter").select(
+    return join_lookup(stored, materialize(shifts), block, position="counter").select(
         "file_id", (F.col("counter") + F.col("shift")).alias("line_no"), "line"
     )
 

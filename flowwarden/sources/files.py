@@ -26,10 +26,10 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return len(file_system.globStatus(path) or ())
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -41,6 +41,9 @@ def make_folder(spark: SparkSession, location: str) -> None:
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, path = _resolve(spark, location)
+    if file_system.getUri().getScheme() == "file":
+        # A checksum file beside a report would make it unreadable once someone edits it.
+        file_system = file_system.getRawFileSystem()
     stream = file_system.create(path, True)
     try:
         stream.write(text.encode())

@@ -1,4 +1,4 @@
-"""Parquet tables that grow in numbered batches, each visible in full or not at all.
+"""Parquet tables that grow in batches numbered from 0, each visible in full or not at all.
 
 A batch is the folder `batch=N`; it counts once its marker file is there. A job that stops midway
 leaves no marker, and its next attempt writes the same number again. With a stream's batch id as
@@ -13,11 +13,10 @@ from pyspark.sql.types import StructType
 from flowwarden.sources import files
 from flowwarden.sources.tables import literal_rows
 
-_COMMITTED = "_COMMITTED"
-_SNAPSHOT = "_SNAPSHOT"
+_MARKER = "_COMMITTED"
 
-# A keyed table is folded into a snapshot once readers would have to merge this many batches.
-COMPACT_AFTER = 32
+# Every batch of a keyed table whose number is a multiple of this holds all of its rows.
+SNAPSHOT_EVERY = 32
 
 
 class _BatchedTable:
@@ -27,27 +26,24 @@ class _BatchedTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
-    def batches(self, before: int | None = None, marker: str = _COMMITTED) -> list[int]:
-        """The numbers of the finished batches, ascending; with `before`, only lower ones."""
-        markers = files.matching(self.spark, f"{self.path}/batch=*/{marker}")
-        numbers = (int(path.split("/")[-2].removeprefix("batch=")) for path in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+    def _or_next(self, batch: int | None) -> int:
+        """The given batch number, or else the first that is not finished."""
+        return files.count_matches(self.spark, f"{self._folder('*')}/{_MARKER}") if batch is None else batch
 
-    def _next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+    def _folder(self, batch: int | str) -> str:
+        return f"{self.path}/batch={batch}"
 
-    def _scan(self, batches: list[int]) -> DataFrame:
+    def _scan(self, batches: range) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
         if not batches:
             return literal_rows(self.spark, [], schema)
-        folders = [f"{self.path}/batch={batch}" for batch in batches]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batches))
 
-    def _commit(self, rows: DataFrame, batch: int, markers: list[str]) -> None:
-        folder = f"{self.path}/batch={batch}"
-        rows.select(*self.columns).write.mode("overwrite").parquet(folder)
-        for marker in markers:
-            files.write_text(self.spark, f"{folder}/{marker}", "")
+    def _commit(self, rows: DataFrame, batch: int) -> None:
+        if files.exists(self.spark, self._folder(batch + 1)):
+            raise RuntimeError(f"{self.path} is already past batch {batch}; has its stream lost its checkpoint?")
+        rows.select(*self.columns).write.mode("overwrite").parquet(self._folder(batch))
+        files.write_text(self.spark, f"{self._folder(batch)}/{_MARKER}", "")
 
 
 class Ledger(_BatchedTable):
@@ -55,18 +51,18 @@ class Ledger(_BatchedTable):
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add the rows as one batch, the next one by default, and return them as stored."""
-        batch = self._next_batch() if batch is None else batch
-        self._commit(rows, batch, [_COMMITTED])
-        return self._scan([batch]).drop("batch")
+        batch = self._or_next(batch)
+        self._commit(rows, batch)
+        return self.read(since=batch, before=batch + 1)
 
     def start_from(self, rows: DataFrame) -> None:
         """Make these rows the first batch, unless the table has been started before."""
-        if not self.batches():
-            self._commit(rows, 0, [_COMMITTED])
+        if self._or_next(None) == 0:
+            self._commit(rows, 0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that were there before the given batch."""
-        return self._scan(self.batches(before)).drop("batch")
+    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """All rows, or those of a range of batches."""
+        return self._scan(range(since, self._or_next(before))).drop("batch")
 
 
 class KeyedTable(_BatchedTable):
@@ -77,27 +73,24 @@ class KeyedTable(_BatchedTable):
         self.key = key
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace rows by key. `changes` holds each key at most once."""
-        batch = self._next_batch() if batch is None else batch
-        live = self._live_batches(batch)
-        if len(live) < COMPACT_AFTER:
-            self._commit(changes, batch, [_COMMITTED])
-        else:
+        """Insert or replace rows by key. `changes` holds each key at most once and is read once."""
+        batch = self._or_next(batch)
+        if batch and batch % SNAPSHOT_EVERY == 0:
             newest = changes.select(*self.columns, F.lit(batch).alias("batch"))
-            self._commit(self._latest(self._scan(live).unionByName(newest)), batch, [_SNAPSHOT, _COMMITTED])
+            changes = self._latest(self._scan(_since_snapshot(batch)).unionByName(newest))
+        self._commit(changes, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
-        live = self._live_batches(before)
-        versions = self._scan(live)
-        return (self._latest(versions) if len(live) > 1 else versions).select(*self.columns)
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        finished = self.batches(before)
-        start = max(set(self.batches(before, _SNAPSHOT)) & set(finished), default=0)
-        return [batch for batch in finished if batch >= start]
+        batches = _since_snapshot(self._or_next(before))
+        versions = self._scan(batches)
+        return (self._latest(versions) if len(batches) > 1 else versions).select(*self.columns)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        # A key has one row per live batch at most, so no window is larger than COMPACT_AFTER + 1.
+        # A key has one row per batch at most, so no window is larger than SNAPSHOT_EVERY + 1.
         newest_first = Window.partitionBy(self.key).orderBy(F.desc("batch"))
         return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+
+
+def _since_snapshot(before: int) -> range:
+    return range(max(before - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, before)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.forest.arrays import Forest
 from flowwarden.forest.batches import ForestBatches
+from flowwarden.session import fetch
 from flowwarden.sources import files
 from flowwarden.sources.tables import SCHEMAS, literal_rows, read_table, table_path
 
@@ -22,6 +23,9 @@ VERSION_DIGITS = 16
 # A forest is copied to every executor. With at most 511 nodes per tree, this keeps it under 25 MB.
 MAX_TREES = 1_000
 
+# Listing a store fetches about 200 bytes per model.
+MAX_MODELS = 100_000
+
 
 @dataclass(frozen=True)
 class StoredModel:
@@ -71,7 +75,7 @@ class ModelStore:
     def models(self) -> list[StoredModel]:
         """All models, the latest deployment first. Only their few describing fields are fetched."""
         fields = self.registry().select("model_id", "model_version", "deployed_at", "fill_values")
-        models = [StoredModel(self, *row.values()) for row in fields.toArrow().to_pylist()]
+        models = [StoredModel(self, *row.values()) for row in fetch(fields, MAX_MODELS, "models").to_pylist()]
         return sorted(models, key=lambda model: (model.deployed_at, model.model_id), reverse=True)
 
     def latest(self, count: int) -> list[StoredModel]:
@@ -85,8 +89,10 @@ class ModelStore:
         """The model deployed last."""
         return self.latest(1)[0]
 
-    def version(self, version: str) -> StoredModel:
-        """The model with this version hash."""
+    def model(self, version: str | None) -> StoredModel:
+        """The model with this version hash, or the current one if none is given."""
+        if version is None:
+            return self.current()
         for model in self.models():
             if model.version == version:
                 return model
@@ -102,7 +108,7 @@ class ModelStore:
         version = hashlib.sha256(artifact).hexdigest()[:VERSION_DIGITS]
         earlier = self.models()
         if any(model.version == version for model in earlier):
-            return self.version(version)
+            return self.model(version)
 
         last_model, last_tree = self.trees().agg(F.max("model_id"), F.max("tree_id")).first()
         model_id = (last_model or 0) + 1
@@ -136,7 +142,7 @@ class ModelStore:
 
 
 def _load_forest(trees: DataFrame, fill_values: list[float]) -> Forest:
-    table = trees.select("tree_id", "nodes").limit(MAX_TREES + 1).toArrow()
-    if not 0 < table.num_rows <= MAX_TREES:
-        raise ValueError(f"a forest must have between 1 and {MAX_TREES} trees")
+    table = fetch(trees.select("tree_id", "nodes"), MAX_TREES, "trees")
+    if not table.num_rows:
+        raise LookupError("the model has no trees")
     return Forest.from_trees(table.sort_by("tree_id"), fill_values)

@@ -15,6 +15,7 @@ from flowwarden.operators.sampling import TEST, part_of
 from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings
 from flowwarden.policy import DEFAULT_THRESHOLDS, ROUTES, Thresholds
 from flowwarden.sources.captures import read_capture_lines
+from flowwarden.sources.models import StoredModel
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.audit import own_reports, write_decision_log, write_governance_record
 from flowwarden.stages.drift import check_drift
@@ -48,7 +49,7 @@ class RunSettings:
 
 
 def _ingest(workspace: Workspace, settings: RunSettings) -> None:
-    ingest(read_capture_lines(workspace.spark, settings.captures), workspace, settings.cap, settings.forest.seed)
+    ingest(read_capture_lines(settings.captures, workspace), workspace, settings.cap, settings.forest.seed)
 
 
 def _train(workspace: Workspace, settings: RunSettings) -> None:
@@ -57,8 +58,13 @@ def _train(workspace: Workspace, settings: RunSettings) -> None:
     train(samples, workspace, settings.forest)
 
 
+def _trained_model(workspace: Workspace) -> StoredModel:
+    """The model of this run, which need not be the newest if an earlier run fitted the same one."""
+    return workspace.models.model((workspace.read_report("training") or {}).get("model_version"))
+
+
 def _explain(workspace: Workspace, _: RunSettings) -> None:
-    explain(workspace.read_table("predictions", spread=True), workspace.models.current(), workspace)
+    explain(workspace.read_table("predictions", spread=True), _trained_model(workspace), workspace)
 
 
 def _route(workspace: Workspace, settings: RunSettings) -> None:
@@ -68,16 +74,16 @@ def _route(workspace: Workspace, settings: RunSettings) -> None:
 
 def _robustness(workspace: Workspace, settings: RunSettings) -> None:
     split = workspace.read_table("split_flows")
-    stress_test(part_of(split, TEST), workspace.models.current(), split, workspace, settings.forest)
+    stress_test(part_of(split, TEST), _trained_model(workspace), split, workspace, settings.forest)
 
 
 def _drift(workspace: Workspace, _: RunSettings) -> None:
     split = workspace.read_table("split_flows", spread=True)
-    check_drift(part_of(split, TEST), workspace.models.current(), workspace)
+    check_drift(part_of(split, TEST), _trained_model(workspace), workspace)
 
 
 def _audit(workspace: Workspace, _: RunSettings) -> None:
-    version = workspace.models.current().version
+    version = _trained_model(workspace).version
     decisions = write_decision_log(workspace.read_table("routed_alerts"), version, workspace)
     write_governance_record(decisions, own_reports(workspace), version, workspace)
 

@@ -36,7 +36,7 @@ def train(samples: DataFrame, workspace: Workspace, settings: ForestSettings = D
     predictions = workspace.write_table("predictions", score(test_rows, model))
     workspace.write_report("training", _report(train_rows, predictions, model))
 
-    scored = predictions.select("sample_id", "true_label", F.lit(TEST).alias("split"), "threat_score", "predicted_label")
+    scored = predictions.selectExpr("sample_id", "true_label", f"'{TEST}' AS split", "threat_score", "predicted_label")
     return scored.unionByName(train_rows.select("sample_id", truth, "split"), allowMissingColumns=True)
 
 

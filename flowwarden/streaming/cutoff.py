@@ -1,7 +1,8 @@
 """Daily monitoring whose figures become final, with alerts that come too late set aside.
 
 A watermark would close days too, but it discards late rows unseen. Here the clock is the latest
-`received_ts` so far, and every alert is either counted or stored as late.
+`received_ts` so far, and every alert is either counted or stored as late. The stream keeps no
+state: a micro-batch reads back only the stored batches that hold alerts of its own days.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,8 @@ GRACE_DAYS = 2
 
 ARRIVAL_SCHEMA = f"{SCHEMAS['alerts']}, alert_day date, is_late boolean"
 DAY_SCHEMA = f"""
-    alert_day date, on_time_alerts bigint, late_alerts bigint, {CELLS_SCHEMA}, last_received timestamp_ntz"""
+    alert_day date, on_time_alerts bigint, late_alerts bigint, {CELLS_SCHEMA},
+    last_received timestamp_ntz, first_batch bigint"""
 
 
 def stream_late_cutoff(
@@ -40,20 +42,17 @@ def stream_late_cutoff(
     days = workspace.keyed_table("closing_days", DAY_SCHEMA, "alert_day")
     closes_at = F.date_add("alert_day", 1 + grace_days).cast("timestamp_ntz")
 
-    def clock(before: int | None = None) -> Column:
-        return days.read(before).agg(F.max("last_received")).scalar()
-
     def sort_arrivals(deliveries: DataFrame, batch: int) -> None:
-        # Copies share their first arrival time, so only that far back can this batch repeat an alert.
-        earliest = deliveries.agg(F.min("received_ts")).scalar()
-        recent = seen.read(before=batch).where(F.col("received_ts") >= earliest)
-        new_alerts = deliveries.distinct().join(recent, "alert_id", "left_anti")
-        is_late = F.greatest("received_ts", clock(before=batch)) >= closes_at
+        stored = days.read(before=batch)
+        touched = stored.join(deliveries.select("alert_day").distinct(), "alert_day")
+        since = touched.agg(F.coalesce(F.min("first_batch"), F.lit(batch))).first()[0]
+        new_alerts = deliveries.distinct().join(seen.read(since, before=batch), "alert_id", "left_anti")
+        is_late = F.greatest("received_ts", _clock(stored)) >= closes_at
         arrivals = seen.append(new_alerts.withColumn("is_late", is_late), batch)
         concurrently(
             spark,
             lambda: late.append(arrivals.where("is_late"), batch),
-            lambda: days.upsert(_updated_days(days.read(before=batch), arrivals), batch),
+            lambda: days.upsert(_updated_days(stored, arrivals, batch), batch),
         )
 
     alerts = stream_table(spark, data_dir, "alerts", pace.source_options()).where("alert_ts IS NOT NULL")
@@ -62,7 +61,7 @@ def stream_late_cutoff(
     return days.read().select(
         "alert_day",
         closes_at.alias("closes_at"),
-        (clock() >= closes_at).alias("is_closed"),
+        (_clock(days.read()) >= closes_at).alias("is_closed"),
         "on_time_alerts",
         "late_alerts",
         *CELLS,
@@ -71,7 +70,11 @@ def stream_late_cutoff(
     )
 
 
-def _updated_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _clock(days: DataFrame) -> Column:
+    return days.agg(F.max("last_received")).scalar()
+
+
+def _updated_days(stored: DataFrame, arrivals: DataFrame, batch: int) -> DataFrame:
     timely_truth = F.when(~F.col("is_late"), F.col("true_label"))
     additions = (
         arrivals.withColumn("true_label", timely_truth)
@@ -81,6 +84,7 @@ def _updated_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
             F.count_if("is_late").alias("late_alerts"),
             *count_cells(),
             F.max("received_ts").alias("last_received"),
+            F.lit(batch).alias("first_batch"),
         )
     )
     return (
@@ -91,5 +95,6 @@ def _updated_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
             F.sum("late_alerts").alias("late_alerts"),
             *sum_cells(),
             F.max("last_received").alias("last_received"),
+            F.min("first_batch").alias("first_batch"),
         )
     )

@@ -1,6 +1,7 @@
 """Keeping the processed table current while CSV captures land in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowwarden.operators import parsing
 from flowwarden.operators.cleaning import CONTENT, fill_missing, with_label
@@ -41,15 +42,16 @@ def stream_ingest_flow_files(
     files.make_folder(spark, handover)
 
     def parse(text: DataFrame, batch: int) -> None:
-        lines = number_lines(text)
+        lines = number_lines(text, workspace)
         headers = materialize(parsing.file_headers(lines))
         parsed = materialize(parsing.parse_lines(lines, headers))
         flows = fill_missing(with_label(parsing.accepted_flows(parsed)), fill_values).select(*CONTENT)
+        named = {"file_id": F.col("file_id").cast("string")}
         concurrently(
             spark,
             lambda: flows.write.mode("append").parquet(handover),
-            lambda: quarantine.append(parsing.quarantined_lines(parsed), batch),
-            lambda: name_rejected_files(rejections.append(parsing.rejected_files(headers), batch)),
+            lambda: quarantine.append(parsing.quarantined_lines(parsed).withColumns(named), batch),
+            lambda: name_rejected_files(rejections.append(parsing.rejected_files(headers).withColumns(named), batch)),
         )
 
     text = stream_captures(spark, captures_dir or data_dir, pace.source_options())

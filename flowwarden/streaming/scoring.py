@@ -1,136 +1,31 @@
-"""Deciding on flows as they arrive, with a fixed model or with one that is retrained on the way."""
-
-import logging
-from datetime import date, timedelta
-from functools import reduce
-from typing import NamedTuple
+"""Deciding on flows as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowwarden.functions.metrics import total
-from flowwarden.functions.values import week_start
-from flowwarden.operators.retraining import retrain
 from flowwarden.operators.scoring import decide
-from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings
-from flowwarden.policy import DEFAULT_THRESHOLDS, RETRAIN_RECALL, Thresholds
-from flowwarden.session import materialize
-from flowwarden.sources.models import ModelStore, StoredModel
-from flowwarden.sources.tables import SCHEMAS, literal_rows, stream_table
+from flowwarden.policy import DEFAULT_THRESHOLDS, Thresholds
+from flowwarden.sources.models import ModelStore
+from flowwarden.sources.tables import stream_table
 from flowwarden.sources.workspace import Workspace
 from flowwarden.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
-log = logging.getLogger(__name__)
-
 DECISION_SCHEMA = """
     flow_id bigint, threat_score double, predicted_label int, true_label int,
     routing_decision string, model_version string"""
 
-# One row per recall check: the week's tally so far, and the model that serves after the check.
-CHECK_SCHEMA = """
-    check_no bigint, week_start date, model_version string, attacks bigint, detected bigint,
-    next_version string"""
-
-# Recall over fewer attacks than this is too noisy to replace a model for.
-LEAST_ATTACKS = 20
-
-# A successor learns from the flows of the failing week and the weeks before it, this many in all.
-TRAINING_WEEKS = 4
-
 
 def stream_score_route(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    model_version: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Score and route flows as they arrive, logging every decision exactly once with its model version."""
     workspace = Workspace(spark, output_dir)
     decisions = workspace.ledger("live_decisions", DECISION_SCHEMA)
     flows = stream_table(spark, data_dir, "flows", pace.source_options(), spread=True)
-    decided = decide(flows, ModelStore(spark, data_dir).current(), thresholds).select(*decisions.columns)
+    decided = decide(flows, ModelStore(spark, data_dir).model(model_version), thresholds).select(*decisions.columns)
     run_streams(workspace, pace, score_and_route=each_batch(decided, decisions.append))
     return decisions.read()
-
-
-def stream_retrain_and_swap(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    forest: ForestSettings = DEFAULT_FOREST,
-    pace: Pace = CATCH_UP,
-) -> DataFrame:
-    """Score live flows, retrain when recall drops below policy, and switch models without stopping.
-
-    Recall is tallied per week of arrival and checked after every micro-batch. Returns the decision
-    log, one row per flow; `recall_checks` tells when and why each model took over.
-    """
-    workspace = Workspace(spark, output_dir)
-    scorer = RetrainingScorer(workspace, ModelStore(spark, data_dir), forest)
-    flows = stream_table(spark, data_dir, "flows", pace.source_options(), spread=True)
-    run_streams(workspace, pace, retrain_and_swap=each_batch(flows, scorer.process))
-    return scorer.decisions.read()
-
-
-class RetrainingScorer:
-    """Handles one micro-batch at a time. All it remembers is in its ledgers, so a replay decides alike."""
-
-    def __init__(self, workspace: Workspace, deployed: ModelStore, forest: ForestSettings) -> None:
-        self.spark = workspace.spark
-        self.forest = forest
-        self.store = workspace.models
-        self.store.start_from(deployed)
-        self.first_version = deployed.current().version
-        self.flows = workspace.ledger("seen_flows", SCHEMAS["flows"])
-        self.decisions = workspace.ledger("adaptive_decisions", DECISION_SCHEMA)
-        self.checks = workspace.keyed_table("recall_checks", CHECK_SCHEMA, "check_no")
-
-    def process(self, arrivals: DataFrame, batch: int) -> None:
-        """Decide on a micro-batch. A backlog of several weeks is checked week by week, as if live."""
-        arrivals = self.flows.append(arrivals, batch)
-        week = week_start("received_ts")
-        last = self.checks.read(before=batch).orderBy(F.desc("check_no")).first()
-        last = _Check(*last) if last else _Check(0, date.min, self.first_version, 0, 0, self.first_version)
-        model = self.store.version(last.next_version)
-
-        decided, checks = [literal_rows(self.spark, [], DECISION_SCHEMA)], []
-        for (monday,) in sorted(arrivals.select(week).distinct().collect()):
-            decided.append(materialize(decide(arrivals.where(week == monday), model).select(*self.decisions.columns)))
-            last = last.followed_by(monday, decided[-1])
-            if last.fails():
-                model = self._retrain(model, last, batch)
-                last = last._replace(next_version=model.version)
-            checks.append(last)
-        self.decisions.append(reduce(DataFrame.unionByName, decided), batch)
-        self.checks.upsert(literal_rows(self.spark, checks, CHECK_SCHEMA).coalesce(1), batch)
-
-    def _retrain(self, model: StoredModel, failed: "_Check", batch: int) -> StoredModel:
-        first_week = failed.week_start - timedelta(weeks=TRAINING_WEEKS - 1)
-        recent = self.flows.read(before=batch + 1).where(week_start("received_ts").between(first_week, failed.week_start))
-        successor = retrain(recent, model, self.store, self.forest)
-        log.warning(
-            "model %s caught %d of %d attacks in the week of %s; model %s takes over",
-            *(model.version, failed.detected, failed.attacks, failed.week_start, successor.version),
-        )
-        return successor
-
-
-class _Check(NamedTuple):
-    check_no: int
-    week_start: date
-    model_version: str
-    attacks: int
-    detected: int
-    next_version: str
-
-    def followed_by(self, monday: date, decisions: DataFrame) -> "_Check":
-        """The next check. The tally starts anew with a new week or model; stragglers join the open week."""
-        attacks, detected = decisions.where("true_label = 1").agg(F.count("*"), total("predicted_label")).first()
-        if monday <= self.week_start and self.next_version == self.model_version:
-            attacks, detected = attacks + self.attacks, detected + self.detected
-        serving = self.next_version
-        return _Check(self.check_no + 1, max(monday, self.week_start), serving, attacks, detected, serving)
-
-    def fails(self) -> bool:
-        return self.attacks >= LEAST_ATTACKS and self.detected / self.attacks < RETRAIN_RECALL

@@ -76,7 +76,8 @@ def alert(alert_id: int, hours: float = 0, delay_hours: float = 0, **columns) ->
 
 
 def verdict(verdict_id: int, alert_id: int, word: str | None, hours: float = 0) -> dict:
-    return {"verdict_id": verdict_id, "alert_id": alert_id, "verdict": word, "decided_ts": START + timedelta(hours=hours)}
+    decided = START + timedelta(hours=hours)
+    return {"verdict_id": verdict_id, "alert_id": alert_id, "verdict": word, "decided_ts": decided}
 
 
 def leaf(p_malicious: float, cover: float = 1.0) -> list[dict]:

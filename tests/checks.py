@@ -3,6 +3,8 @@
 import itertools
 import json
 import math
+from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_EVEN, Context, Decimal
 from pathlib import Path
 
 import duckdb
@@ -64,6 +66,14 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert got.keys() == wanted.keys() and all(same(got[name], wanted[name]) for name in got), (got, wanted)
 
 
+def monday(moment: datetime) -> date:
+    return moment.date() - timedelta(days=moment.weekday())
+
+
+def strongest_first(contributions: dict[str, float]) -> list[str]:
+    return sorted(FEATURES, key=lambda name: -abs(round(contributions[name], 12)))
+
+
 class PlainForest:
     """The current model of a data folder, applied one row and one node at a time."""
 
@@ -71,6 +81,7 @@ class PlainForest:
         model = max(table_rows(data_dir, "model_registry"), key=lambda row: (row["deployed_at"], row["model_id"]))
         self.fill = dict(zip(FEATURES, model["fill_values"], strict=True))
         self.trees = [t["nodes"] for t in table_rows(data_dir, "forest_trees") if t["model_id"] == model["model_id"]]
+        self._known_contributions = {}
 
     def filled(self, row: dict) -> dict:
         return {n: float(row[n]) if row[n] is not None and math.isfinite(row[n]) else self.fill[n] for n in FEATURES}
@@ -99,7 +110,10 @@ class PlainForest:
 
     def contributions(self, row: dict) -> dict[str, float]:
         """The same values, summed over one small game per leaf, which is feasible for any forest."""
-        row, sums = self.filled(row), dict.fromkeys(FEATURES, 0.0)
+        row = self.filled(row)
+        if (key := tuple(row.values())) in self._known_contributions:
+            return self._known_contributions[key]
+        sums = self._known_contributions[key] = dict.fromkeys(FEATURES, 0.0)
 
         def visit(nodes: list[dict], node: dict, path: dict[str, tuple[bool, float]]) -> None:
             if node["feature"] is None:
@@ -111,21 +125,20 @@ class PlainForest:
             follows, share = path.get(name, (True, 1.0))
             for side, goes_left in (("left_child", True), ("right_child", False)):
                 child = nodes[node[side]]
-                step = (follows and (row[name] <= node["threshold"]) == goes_left, share * child["cover"] / node["cover"])
-                visit(nodes, child, path | {name: step})
+                still_follows = follows and (row[name] <= node["threshold"]) == goes_left
+                visit(nodes, child, path | {name: (still_follows, share * child["cover"] / node["cover"])})
 
         for nodes in self.trees:
             visit(nodes, nodes[0], {})
         return sums
 
     def explanation(self, row: dict) -> str:
-        values = self.filled(row)
-        parts = {name: round(part, 12) for name, part in self.contributions(row).items()}
-        return " | ".join(
-            "%s=%.1f %s risk"
-            % (HEADER_NAMES[name].replace("_", " "), values[name], "increased" if parts[name] > 0 else "decreased")
-            for name in sorted(FEATURES, key=lambda name: -abs(parts[name]))[:3]
-        )
+        values, parts, reasons = self.filled(row), self.contributions(row), []
+        for name in strongest_first(parts)[:3]:
+            shown = Decimal(values[name]).quantize(Decimal("0.1"), context=Context(400, ROUND_HALF_EVEN))
+            effect = "increased" if parts[name] > 1e-12 else "decreased"
+            reasons.append(f"{HEADER_NAMES[name].replace('_', ' ')}={shown} {effect} risk")
+        return " | ".join(reasons)
 
 
 def _shapley(players: list[str], worth) -> dict[str, float]:

@@ -4,7 +4,6 @@ import bisect
 import math
 import random
 from collections import defaultdict
-from datetime import timedelta
 
 import pytest
 
@@ -16,7 +15,7 @@ from flowwarden.plans.ingestion import approx_distinct_flows, approx_feature_qua
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
 from tests import builders
-from tests.checks import rows, table_rows
+from tests.checks import monday, rows, table_rows
 
 
 @pytest.fixture(params=["traffic", "awkward", "empty"])
@@ -28,10 +27,6 @@ def finite(value):
     return value if value is not None and math.isfinite(value) else None
 
 
-def monday(moment):
-    return moment.date() - timedelta(days=moment.weekday())
-
-
 def test_quantiles_lie_within_their_rank_error(spark, data_dir):
     flows = table_rows(data_dir, "flows")
     values = {name: sorted(flow[name] for flow in flows if finite(flow[name]) is not None) for name in FEATURES}
@@ -80,9 +75,8 @@ def test_weekly_auc(spark, data_dir):
 
 def test_weekly_auc_of_scores_too_close_for_any_bins_and_of_a_single_class(spark, tmp_path):
     rng = random.Random(5)
-    crowded = [
-        builders.alert(i, true_label=i % 2, threat_score=0.5 + (rng.random() + i % 2 * 0.3) * 1e-9) for i in range(20_000)
-    ]
+    scores = [0.5 + (rng.random() + i % 2 * 0.3) * 1e-9 for i in range(20_000)]
+    crowded = [builders.alert(i, true_label=i % 2, threat_score=score) for i, score in enumerate(scores)]
     assert_weekly_auc(spark, builders.write_tables(tmp_path, alerts=[*crowded, builders.alert(-1, hours=500)]))
 
 

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from operator import itemgetter
 from statistics import fmean
 
 import pytest
@@ -6,11 +7,24 @@ import pytest
 from flowwarden.features import FEATURES
 from flowwarden.plans import explanation
 from tests import builders
-from tests.checks import PlainForest, assert_same_rows, rows, stored_report, stored_rows, table_rows
+from tests.checks import (
+    PlainForest,
+    assert_same_rows,
+    monday,
+    rows,
+    stored_report,
+    stored_rows,
+    strongest_first,
+    table_rows,
+)
 
 
-def test_contributions_on_awkward_rows(spark, awkward):
-    plain = PlainForest(awkward)
+@pytest.fixture(scope="module")
+def plain(awkward):
+    return PlainForest(awkward)
+
+
+def test_contributions_on_awkward_rows(spark, awkward, plain):
     found = {(row["sample_id"], row["feature"]): row for row in rows(explanation.shapley_contributions(spark, awkward))}
     samples = table_rows(awkward, "labeled_flows")
     assert len(found) == len(samples) * len(FEATURES)
@@ -36,8 +50,7 @@ def test_contributions_of_the_stored_forest_add_up_to_its_scores(spark, small_tr
         assert parts[sample["sample_id"]] == pytest.approx(plain.contributions(sample), abs=1e-12)
 
 
-def test_explained_predictions(spark, awkward, tmp_path):
-    plain = PlainForest(awkward)
+def test_explained_predictions(spark, awkward, plain, tmp_path):
     expected = [
         {
             "sample_id": sample["sample_id"],
@@ -53,7 +66,8 @@ def test_explained_predictions(spark, awkward, tmp_path):
     assert set(FEATURES) < set(stored_rows(tmp_path, "explained_predictions")[0])
     highest = sorted(expected, key=lambda row: (-row["threat_score"], row["sample_id"]))[:3]
     reported = stored_report(tmp_path, "top_predictions")["predictions"]
-    assert [(r["sample_id"], r["explanation"]) for r in reported] == [(r["sample_id"], r["explanation"]) for r in highest]
+    id_and_reasons = itemgetter("sample_id", "explanation")
+    assert list(map(id_and_reasons, reported)) == list(map(id_and_reasons, highest))
 
 
 def test_wording_of_values_ties_and_zero_contributions(spark, tmp_path):
@@ -70,26 +84,43 @@ def test_wording_of_values_ties_and_zero_contributions(spark, tmp_path):
     ]
 
 
-def test_global_attribution(spark, awkward):
-    plain, expected = PlainForest(awkward), []
-    for label in (0, 1):
-        parts = [plain.contributions(row) for row in table_rows(awkward, "labeled_flows") if row["label"] == label]
-        leaders = [max(FEATURES, key=lambda name, part=part: round(abs(part[name]), 12)) for part in parts]
-        expected += [
-            {
-                "label": label,
-                "feature": name,
-                "mean_contribution": fmean(part[name] for part in parts),
-                "mean_abs_contribution": fmean(abs(part[name]) for part in parts),
-                "top_reason_rows": leaders.count(name),
-            }
-            for name in FEATURES
-        ]
+def attribution_by(plain, flows, column, group_of):
+    groups = defaultdict(list)
+    for flow in flows:
+        groups[group_of(flow)].append(plain.contributions(flow))
+    return [
+        {
+            column: group,
+            "feature": name,
+            "mean_contribution": fmean(part[name] for part in parts),
+            "mean_abs_contribution": fmean(abs(part[name]) for part in parts),
+            "top_reason_rows": sum(strongest_first(part)[0] == name for part in parts),
+        }
+        for group, parts in groups.items()
+        for name in FEATURES
+    ]
+
+
+def test_global_attribution(spark, awkward, plain):
+    expected = attribution_by(plain, table_rows(awkward, "labeled_flows"), "label", itemgetter("label"))
     assert_same_rows(rows(explanation.global_attribution(spark, awkward)), expected)
 
 
-def test_triage_routes_all_flows_and_queues_the_uncertain_ones_by_score(spark, awkward, tmp_path):
-    plain, flows = PlainForest(awkward), table_rows(awkward, "flows")
+def test_weekly_attack_attribution(spark, awkward, plain):
+    attacks = [flow for flow in table_rows(awkward, "flows") if flow["raw_label"] != "BENIGN" and flow["flow_ts"]]
+    expected = attribution_by(plain, attacks, "week_start", lambda flow: monday(flow["flow_ts"]))
+    assert_same_rows(rows(explanation.weekly_attack_attribution(spark, awkward)), expected)
+
+
+def test_missed_attack_reasons(spark, awkward, plain):
+    missed = [f for f in table_rows(awkward, "flows") if f["raw_label"] != "BENIGN" and plain.score(f) <= 0.5]
+    expected = attribution_by(plain, missed, "raw_label", itemgetter("raw_label"))
+    assert expected
+    assert_same_rows(rows(explanation.missed_attack_reasons(spark, awkward)), expected)
+
+
+def test_triage_routes_all_flows_and_queues_the_uncertain_ones_by_score(spark, awkward, plain, tmp_path):
+    flows = table_rows(awkward, "flows")
     expected = [
         {
             "flow_id": flow["flow_id"],

@@ -8,7 +8,7 @@ import pytest
 
 from flowwarden.features import FEATURES
 from flowwarden.forest.arrays import Forest
-from flowwarden.forest.leaves import LeafIndex
+from flowwarden.forest.leaves import Boxes, LeafIndex
 from flowwarden.forest.shapley import ShapleyTables, base_value
 from tests import builders
 from tests.checks import PlainForest
@@ -30,7 +30,7 @@ def test_scores_of_a_forest_with_several_words_per_tree_and_several_blocks(tmp_p
     trees = [builders.random_tree(rng, 8, stop_chance=rng.choice([0, 0, 0.2, 1])) for _ in range(130)]
     forest, plain = both_forms(tmp_path, trees)
     flows, matrix = random_flows(rng, 300)
-    index = LeafIndex(forest)
+    index = LeafIndex(Boxes.of_forest(forest))
 
     assert index.scores(matrix).tolist() == [plain.score(flow) for flow in flows]
     assert (np.bincount(forest.tree_of(forest.leaves()), index.visits(matrix)) == len(flows)).all()
@@ -44,7 +44,8 @@ def test_contributions_match_their_definition(tmp_path, seed):
     chain = builders.leaf(1.0)
     for name in names[:8]:
         chain = builders.split(name, 2, chain, builders.leaf(rng.random(), rng.randint(1, 5)))
-    trees = [chain, builders.leaf(0.5), builders.random_tree(rng, 8, names, 0.1), builders.random_tree(rng, 1, names, 0)]
+    stump = builders.random_tree(rng, 1, names, stop_chance=0)
+    trees = [chain, builders.leaf(0.5), stump, builders.random_tree(rng, 8, names, stop_chance=0.1)]
     forest, plain = both_forms(tmp_path, trees)
     flows, matrix = random_flows(rng, 6)
 

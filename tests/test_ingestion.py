@@ -75,7 +75,7 @@ def test_lines_of_a_file_read_in_many_blocks_keep_their_numbers(spark, tmp_path)
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "1500")
     small_blocks.conf.set("spark.sql.files.openCostInBytes", "0")
-    lines = rows(read_capture_lines(small_blocks, str(tmp_path)))
+    lines = rows(read_capture_lines(str(tmp_path), Workspace(small_blocks)))
     assert len(lines) == 6_000
     assert all(int(row["line"]) == row["line_no"] for row in lines)
 

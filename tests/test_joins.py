@@ -1,12 +1,14 @@
 import pytest
 
-from flowwarden.operators.joins import join_lookup
+from flowwarden.operators import joins
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_every_row_finds_its_lookup_row_with_or_without_a_broadcast(spark, broadcast_rows):
+def test_every_row_finds_its_lookup_row_with_or_without_a_broadcast(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "RUN_ROWS", 1_000)
     lines = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id % 50) AS file_id", "id - 9000 AS line_no")
     lookup = spark.range(50).selectExpr("id AS file_id", "2 * id AS width")
-    joined = join_lookup(lines, lookup, ["file_id"], "line_no", broadcast_rows)
+    joined = joins.join_lookup(lines, lookup, ["file_id"], "line_no")
     assert joined.columns == ["file_id", "line_no", "width"]
     assert joined.count() == joined.where("width = 2 * file_id").distinct().count() == 30_000

@@ -3,7 +3,7 @@ from math import nan, nextafter
 import pytest
 
 from flowwarden.plans import routing
-from flowwarden.plans.scoring import rollback_reroute
+from flowwarden.plans.scoring import rollback_reroute, score_flows
 from flowwarden.policy import Thresholds
 from tests.builders import alert, verdict, version_of, write_tables
 from tests.checks import rows, stored_report, stored_rows
@@ -13,8 +13,8 @@ def test_both_thresholds_are_inclusive_and_unusable_scores_go_to_review(spark, t
     scores = [0.15, nextafter(0.15, 1), nextafter(0.75, 0), 0.75, nan, None]
     data_dir = write_tables(tmp_path, alerts=[alert(i, threat_score=score) for i, score in enumerate(scores)])
     routed = rows(routing.route_alerts(spark, data_dir).orderBy("alert_id"))
-    review = "human_review"
-    assert [row["routing_decision"] for row in routed] == ["auto_close", review, review, "auto_escalate", review, review]
+    two_reviews = ["human_review"] * 2
+    assert [row["routing_decision"] for row in routed] == ["auto_close", *two_reviews, "auto_escalate", *two_reviews]
     assert routed[4]["threat_score"] is None
 
 
@@ -67,3 +67,10 @@ def test_a_repeated_rollback_leaves_one_decision_per_flow(spark, awkward, tmp_pa
     assert (report["from_version"], report["to_version"]) == (version_of(3), version_of(2))
     assert sum(report["before"].values()) == sum(report["after"].values()) == len(stored)
     assert report["changed"] == sum(row["changed"] for row in stored)
+
+
+def test_scoring_can_resume_on_the_version_that_a_rollback_names(spark, awkward):
+    rerouted = rows(rollback_reroute(spark, awkward))
+    scored = rows(score_flows(spark, awkward, model_version=rerouted[0]["model_version"]))
+    scores = {row["flow_id"]: row["threat_score"] for row in scored}
+    assert all(scores[row["flow_id"]] == row["rollback_score"] for row in rerouted)

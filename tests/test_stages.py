@@ -43,7 +43,8 @@ def test_the_reports_of_a_run_agree_with_each_other(finished):
         "evasion_rate_at_full_intensity": robustness["evasion_attack_by_intensity"][-1]["evasion_rate"],
         "recall_at_10pct_poisoning": robustness["poisoning_attack"][-1]["recall_malicious"],
     }
-    assert record["drift_status"]["latest_recall"] == drift["periods"][-1]["recall_malicious"] == summary["latest_recall"]
+    assert record["drift_status"]["latest_recall"] == drift["periods"][-1]["recall_malicious"]
+    assert record["drift_status"]["latest_recall"] == summary["latest_recall"]
     assert record["routing_breakdown"]["human_review"] == routing["sent_to_human_review"]
     assert record["human_review_rate_pct"] == routing["pct_requiring_human_review"]
     assert {row["model_version"] for row in stored_rows(output, "decision_log")} == {record["model_version_hash"]}
@@ -97,7 +98,8 @@ def test_a_failed_run_names_its_stage_and_goes_on_from_there(spark, tmp_path, mo
 
 
 def test_a_single_job_takes_its_options_and_stores_its_result(spark, small_traffic, tmp_path):
-    assert cli.main(["job", "routing_summary", "--input", small_traffic, "--output", str(tmp_path), "--high", "0.9"]) == 0
+    places = ["--input", small_traffic, "--output", str(tmp_path)]
+    assert cli.main(["job", "routing_summary", *places, "--high", "0.9"]) == 0
     assert stored_rows(tmp_path, "routing_summary")[0]["high_threshold"] == 0.9
 
 

@@ -30,8 +30,16 @@ def test_a_batch_without_its_marker_is_invisible_and_gets_replaced(spark, tmp_pa
     assert contents(table.read(before=1)) == [(1, "first")]
 
 
+def test_history_cannot_be_rewritten_by_a_stream_that_starts_over(spark, tmp_path):
+    table, row = Workspace(spark, tmp_path).ledger("log", SCHEMA), literal_rows(spark, [(1, "kept")], SCHEMA)
+    table.append(row, batch=0)
+    table.append(row, batch=1)
+    with pytest.raises(RuntimeError, match="past batch 0"):
+        table.append(row, batch=0)
+
+
 def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ledger, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(ledger, "SNAPSHOT_EVERY", 2)
     table, expected = Workspace(spark, tmp_path).keyed_table("current", SCHEMA, "key"), {}
     for batch in (0, 1, 2, 2, 3, 4):
         changes = {batch % 3: f"from {batch}", 10 + batch: "new"}
@@ -52,7 +60,7 @@ def test_a_store_without_models_says_so(spark, tmp_path):
 
 def test_a_forest_too_large_to_broadcast_is_refused(spark, awkward, monkeypatch):
     monkeypatch.setattr(models, "MAX_TREES", 3)
-    with pytest.raises(ValueError, match="between 1 and 3 trees"):
+    with pytest.raises(ValueError, match="at most 3 trees"):
         ModelStore(spark, awkward).current().batches()
 
 

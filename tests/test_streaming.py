@@ -19,6 +19,7 @@ from flowwarden.sources.workspace import Workspace
 from flowwarden.streaming import ingestion, scoring
 from flowwarden.streaming.cutoff import stream_late_cutoff
 from flowwarden.streaming.monitoring import stream_quality_monitor, stream_retrain_trigger
+from flowwarden.streaming.retraining import stream_retrain_and_swap
 from flowwarden.streaming.review import stream_review_queue
 from flowwarden.streaming.runner import Pace
 from tests import builders
@@ -140,7 +141,7 @@ def test_a_failing_model_is_replaced_between_micro_batches(spark, tmp_path, monk
         write_tables(data_dir, flows=flows)
 
     def run():
-        decisions = scoring.stream_retrain_and_swap(spark, data_dir, tmp_path, ForestSettings(trees=5))
+        decisions = stream_retrain_and_swap(spark, data_dir, tmp_path, ForestSettings(trees=5))
         return rows(decisions.orderBy("flow_id"))
 
     deliver(0)
@@ -157,7 +158,7 @@ def test_a_failing_model_is_replaced_between_micro_batches(spark, tmp_path, monk
 
 
 def test_a_backlog_is_checked_week_by_week(spark, traffic):
-    decisions = rows(scoring.stream_retrain_and_swap(spark, traffic, forest=ForestSettings(trees=30)))
+    decisions = rows(stream_retrain_and_swap(spark, traffic, forest=ForestSettings(trees=30)))
     unchanged = {row["flow_id"]: row for row in stated("stream_score_route", traffic).to_pylist()}
     arrival = {flow["flow_id"]: flow["received_ts"] for flow in table_rows(traffic, "flows")}
     before = [row for row in decisions if row == unchanged[row["flow_id"]]]

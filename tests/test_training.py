@@ -58,7 +58,8 @@ def test_a_stored_forest_agrees_with_the_mllib_model(spark, small_traffic, tmp_p
 
 def test_the_same_rows_in_any_layout_give_the_same_version(spark, traffic, tmp_path):
     samples, store = read_table(spark, traffic, "labeled_flows"), ModelStore(spark, str(tmp_path))
-    versions = {train_and_register(samples.repartition(n), store, "test", settings=SMALL_FOREST).version for n in (1, 13)}
+    layouts = [samples.repartition(count) for count in (1, 13)]
+    versions = {train_and_register(layout, store, "test", settings=SMALL_FOREST).version for layout in layouts}
     assert len(versions) == len(store.models()) == 1
 
 
