@@ -6,8 +6,8 @@ import logging
 from collections.abc import Sequence
 
 from flowwarden.catalog import jobs
-from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings
-from flowwarden.policy import DEFAULT_THRESHOLDS, SEED, Thresholds
+from flowwarden.operators.training import ForestSettings
+from flowwarden.policy import Thresholds
 from flowwarden.session import build_session
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.sequence import STAGES, RunSettings, StageFailed, run_stage, run_stages, run_summary
@@ -15,13 +15,44 @@ from flowwarden.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
+# The job parameters that each option sets. A job must have one of them to take the option.
+_PARAMETERS = {
+    "cap": {"cap"},
+    "high": {"thresholds"},
+    "low": {"thresholds"},
+    "trees": {"forest"},
+    "seed": {"seed", "forest"},
+    "captures": {"captures_dir"},
+    "model_version": {"model_version"},
+    "every": {"pace"},
+    "files_per_batch": {"pace"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowwarden").setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
-    return options.command(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "jobs":
+        for name, job in jobs().items():
+            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        return 0
+
+    try:
+        thresholds = Thresholds(**_given(options, "high", "low"))
+        forest = ForestSettings(**_given(options, "trees", "seed"))
+        job_arguments = _job_arguments(options, thresholds, forest) if options.command == "job" else {}
+    except ValueError as mistake:
+        parser.error(str(mistake))
+
+    workspace = Workspace(build_session(options.master), options.output)
+    if options.command == "run":
+        return _run(workspace, RunSettings(options.input, options.cap, thresholds, forest), options.stage)
+    result = jobs()[options.name](workspace.spark, options.input, **job_arguments)
+    workspace.write_table(options.name, result).show()
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -29,18 +60,18 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--output", required=True, help="folder for data/, models/ and reports/")
     shared.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     shared.add_argument("--cap", type=int, help="keep at most this many flows per class")
-    shared.add_argument("--high", type=float, default=DEFAULT_THRESHOLDS.high, help="auto-escalate from this score")
-    shared.add_argument("--low", type=float, default=DEFAULT_THRESHOLDS.low, help="auto-close up to this score")
-    shared.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees, help="trees in a new forest")
-    shared.add_argument("--seed", type=int, default=SEED, help="seed of all random choices")
+    shared.add_argument("--high", type=float, help="escalate automatically from this score")
+    shared.add_argument("--low", type=float, help="close automatically up to this score")
+    shared.add_argument("--trees", type=int, help="trees in a new forest")
+    shared.add_argument("--seed", type=int, help="seed of all random choices")
 
     parser = argparse.ArgumentParser(prog="flowwarden", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("jobs", help="list the jobs")
 
     run = commands.add_parser("run", parents=[shared], help="run the seven stages, or go on with a stopped run")
     run.add_argument("--input", required=True, help="a CSV capture or a folder of them")
     run.add_argument("--stage", choices=STAGES, help="run only this stage, on the stored outputs of earlier ones")
-    run.set_defaults(command=_run)
 
     job = commands.add_parser("job", parents=[shared], help="run one job and store its result under its name")
     job.add_argument("name", choices=jobs(), metavar="name")
@@ -49,52 +80,37 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--model-version", help="score with this version instead of the current model")
     job.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     job.add_argument("--files-per-batch", type=int, help="the most files that a stream takes at a time")
-    job.set_defaults(command=_job)
-
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
 
-def _settings(options: argparse.Namespace) -> RunSettings:
-    forest = ForestSettings(trees=options.trees, seed=options.seed)
-    return RunSettings(options.input, options.cap, Thresholds(options.high, options.low), forest)
-
-
-def _run(options: argparse.Namespace) -> int:
-    settings = _settings(options)
-    workspace = Workspace(build_session(options.master), options.output)
-    try:
-        if options.stage:
-            run_stage(options.stage, workspace, settings)
-        else:
-            run_stages(workspace, settings)
-            run_summary(workspace).show(vertical=True, truncate=False)
-    except StageFailed as failure:
-        log.exception("%s", failure)
-        return 1
-    return 0
+def _given(options: argparse.Namespace, *names: str) -> dict:
+    return {name: getattr(options, name) for name in names if getattr(options, name) is not None}
 
 
-def _job(options: argparse.Namespace) -> int:
-    job, settings = jobs()[options.name], _settings(options)
+def _job_arguments(options: argparse.Namespace, thresholds: Thresholds, forest: ForestSettings) -> dict:
+    accepted = inspect.signature(jobs()[options.name]).parameters.keys()
+    for option in _given(options, *_PARAMETERS):
+        if not _PARAMETERS[option] & accepted:
+            raise ValueError(f"job {options.name} does not take --{option.replace('_', '-')}")
     offered = {
         "output_dir": options.output,
         "captures_dir": options.captures,
-        "model_version": options.model_version,
-        "cap": settings.cap,
-        "seed": options.seed,
-        "thresholds": settings.thresholds,
-        "forest": settings.forest,
+        "thresholds": thresholds,
+        "forest": forest,
         "pace": Pace(options.every, options.files_per_batch),
+        **_given(options, "cap", "seed", "model_version"),
     }
-    accepted = inspect.signature(job).parameters
-    arguments = {name: value for name, value in offered.items() if name in accepted and value is not None}
-    spark = build_session(options.master)
-    Workspace(spark, options.output).write_table(options.name, job(spark, options.input, **arguments)).show()
-    return 0
+    return {name: value for name, value in offered.items() if name in accepted}
 
 
-def _list_jobs(_: argparse.Namespace) -> int:
-    for name, job in jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+def _run(workspace: Workspace, settings: RunSettings, only_stage: str | None) -> int:
+    try:
+        if only_stage:
+            run_stage(only_stage, workspace, settings)
+        else:
+            run_stages(workspace, settings)
+            run_summary(workspace).show(vertical=True, truncate=False)
+    except StageFailed as failure:
+        log.exception("%s", failure)
+        return 1
     return 0

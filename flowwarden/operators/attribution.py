@@ -18,6 +18,9 @@ from flowwarden.sources.models import StoredModel
 
 REASONS = 3
 
+# About half a minute of work, against which building the lookup tables hardly counts.
+_EXPLAINED_PER_TASK = 1_000_000
+
 # An estimated mean contribution is accepted once this many standard errors fit into the tolerance.
 ESTIMATE_TOLERANCE = 0.005
 _STANDARD_ERRORS = 5
@@ -42,14 +45,13 @@ def reason_pieces(text: str = "explanation") -> Column:
 
 
 def explained_queue(routed: DataFrame, model: StoredModel) -> DataFrame:
-    """The flows routed to review, highest score first. Only they are explained, after the sort."""
-    spark = routed.sparkSession
+    """The stored flows routed to review, highest score first. Only they are explained, after the sort."""
+    waiting = routed.where(routed_to(HUMAN_REVIEW))
     # With the number of ranges fixed, Spark can't merge a queue that is small in bytes but costly to explain.
-    ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = max(routed.sparkSession.sparkContext.defaultParallelism, waiting.count() // _EXPLAINED_PER_TASK)
     order = [urgency(), "flow_id"]
     return (
-        routed.where(routed_to(HUMAN_REVIEW))
-        .repartitionByRange(ranges, *order)
+        waiting.repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
         .select("flow_id", "flow_ts", "threat_score", explanation(model).alias("explanation"))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flowwarden.functions.decisions import route_counts, routed_to, routing_decision
 from flowwarden.operators.ordering import row_numbers, with_previous
 from flowwarden.operators.reports import headlines
+from flowwarden.operators.routing import distinct_alerts, route
 from flowwarden.policy import HUMAN_REVIEW, RETRAIN_RECALL, ROUTES
-from flowwarden.session import materialize
 
 # What the log keeps of an alert, beside its id.
 LOGGED_COLUMNS = ("threat_score", "predicted_label", "true_label", "explanation")
@@ -27,13 +27,16 @@ def decision_log(routed: DataFrame, model_version: str, logged_at: datetime) ->
     )
 
 
-def daily_runs(routed: DataFrame, log: DataFrame, model_version: str, logged_at: datetime) -> DataFrame:
-    """The alerts that `log` doesn't hold yet, as one new run per day of arrival.
+def unlogged_alerts(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """The routed alerts that `log` doesn't hold yet, with their day of arrival as `log_day`."""
+    dated = deliveries.withColumn("log_day", F.col("received_ts").cast("date"))
+    # Copies of an alert share its day, so the log's earlier days need not be read.
+    recent = log.where(F.col("log_day") >= dated.agg(F.min("log_day")).scalar())
+    return route(distinct_alerts(dated, "log_day", *LOGGED_COLUMNS)).join(recent, "alert_id", "left_anti")
 
-    A day that is already logged adds nothing, unless it has gained alerts: they form another run.
-    """
-    unlogged = routed.withColumn("log_day", F.col("received_ts").cast("date")).join(log, "alert_id", "left_anti")
-    unlogged = materialize(unlogged)
+
+def daily_runs(unlogged: DataFrame, log: DataFrame, model_version: str, logged_at: datetime) -> DataFrame:
+    """Unlogged alerts as one new run per day. A logged day that has gained alerts gets another run."""
     last_run = log.agg(F.zeroifnull(F.max("run_id"))).scalar()
     # One row per calendar day is ranked and broadcast.
     days = unlogged.select("log_day").distinct().withColumn("position", F.row_number().over(Window.orderBy("log_day")))

@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType
 
 from flowwarden.functions.values import drawn_with_chance
 
-# Slices average this many rows until there are MAX_SLICES of them; then they grow.
-SLICE_ROWS = 16_384
+# Slices average this many rows until there would be MAX_SLICES of them; then they grow.
+SLICE_ROWS = 8_192
 MAX_SLICES = 65_536
 
 
@@ -87,18 +87,28 @@ def _with_summary(sliced: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def _sliced(rows: DataFrame, order: Sequence[str], groups: Sequence[str]) -> DataFrame:
     """Add `_slice`: the group and the number of cuts passed. As a struct it joins on null groups too."""
-    key = F.struct(*groups, *order)
-    keys = rows.select(key.alias("key"))
-    draw = F.xxhash64("key")
-    cut_keys = keys.where(drawn_with_chance(draw, 1 / SLICE_ROWS)).orderBy(draw).limit(MAX_SLICES - 1)
-    count, text = cut_keys.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("key")))).first()
-    cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))
-
-    # A binary search among the cuts. Unrolled into projections, it would grow exponentially in the optimizer.
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    halving_steps = [2**power for power in reversed(range(max(count.bit_length(), 1)))]
-    position = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-    group = groups or [F.lit(0).alias("_table")]
-    return rows.withColumn("_slice", F.struct(*group, position.alias("_position")))
+    searched = rows.withColumns({"_key": F.struct(*groups, *order), "_position": F.lit(0)})
+    cuts, cuts_type = _draw_cuts(searched.select("_key")), ArrayType(searched.schema["_key"].dataType)
+
+    # A binary search that finds one bit of the position per projection, so it runs as generated code.
+    for step in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cuts_type)
+        in_upper_half = F.get(midpoints, "_position") <= F.col("_key")
+        searched = searched.withColumn("_position", 2 * F.col("_position") + F.when(in_upper_half, 1).otherwise(0))
+
+    # The optimizer expands a join key into its whole definition, which doubles with every step.
+    # It stops at a generator, so the slice is passed through one.
+    own_slice = F.struct(*groups or [F.lit(0).alias("_table")], "_position")
+    return searched.select(*rows.columns, F.explode(F.array(own_slice)).alias("_slice"))
+
+
+def _draw_cuts(keys: DataFrame) -> list[str]:
+    """Fewer than MAX_SLICES random keys, sorted, as JSON. They decide only which task gets a row."""
+    sorted_keys = F.expr("transform(sort_array(collect_list(_key)), cut -> to_json(cut))")
+    chance = 1 / SLICE_ROWS
+    while True:
+        drawn = keys.where(drawn_with_chance(F.xxhash64("_key"), chance))
+        cuts = drawn.limit(MAX_SLICES).agg(sorted_keys).first()[0]
+        if len(cuts) < MAX_SLICES:
+            return cuts
+        chance *= MAX_SLICES / (2 * drawn.count())

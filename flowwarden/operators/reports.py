@@ -17,26 +17,34 @@ DRIFT = "drift"
 CHART_METRICS = ("recall_malicious", "precision_malicious", "accuracy")
 HEADLINE_POISON_FRACTION = 0.1
 
-_DOCUMENT = """struct<
+_PERIODS = "array<struct<period: string, accuracy: double, recall_malicious: double, precision_malicious: double>>"
+_DOCUMENT = f"""struct<
     evasion_attack_by_intensity: array<struct<evasion_rate: double>>,
     evasion_attack: struct<evasion_rate: double>,
     poisoning_attack: array<struct<poison_fraction: double, recall_malicious: double>>,
-    periods: array<struct<
-        period: string, accuracy: double, recall_malicious: double, precision_malicious: double>>>"""
+    periods: {_PERIODS}>"""
+_ENVELOPE = f"objects array<{_DOCUMENT}>, bare_lists array<{_PERIODS}>, sealed boolean, unreadable string"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
 def parsed_reports(reports: DataFrame) -> DataFrame:
-    """The reports with their body parsed into `document`, which counts only where `valid` is true."""
-    body = F.col("body")
-    as_object = F.when(body.rlike(r"\A\s*\["), F.concat(F.lit('{"periods":'), body, F.lit("}"))).otherwise(body)
-    # `from_json` returns what it could read of a cut text and ignores text after the document.
-    # Inside an envelope, only a body that is exactly one JSON value lets it reach `valid`.
-    envelope = F.concat(F.lit('{"document":'), as_object, F.lit(',"valid":true}'))
-    parsed = F.from_json(envelope, f"document {_DOCUMENT}, valid boolean", _STRICT_JSON)
+    """The reports with their body as `document` and its `periods`, which count only where `valid` is true."""
+    # `from_json` ignores text after a document. Inside an envelope, such text is a syntax error, makes
+    # a second entry, or closes the envelope before `sealed`.
+    opening = F.when(F.col("body").rlike(r"\A\s*\["), '{"bare_lists":[').otherwise('{"objects":[')
+    envelope = F.from_json(F.concat(opening, "body", F.lit('],"sealed":true}')), _ENVELOPE, _STRICT_JSON)
     # Behind a generator, a filter on `valid` can't be rewritten into a second parse of the body.
-    return reports.select("*", F.inline_outer(F.array(parsed))).drop("body")
+    return reports.select("*", F.inline_outer(F.array(envelope))).selectExpr(
+        *reports.drop("body").columns,
+        "sealed AND unreadable IS NULL AND coalesce(array_size(objects), array_size(bare_lists)) = 1 AS valid",
+        "get(objects, 0) AS document",
+        "coalesce(get(objects, 0).periods, get(bare_lists, 0)) AS periods",
+    )
 
 
 def drift_periods(reports: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def drift_periods(reports: DataFrame) -> DataFrame:
     return (
         parsed_reports(reports.where(F.col("kind") == DRIFT))
         .where("valid")
-        .select("report_id", "run_id", "document.periods")
+        .select("report_id", "run_id", "periods")
         .select("*", F.posexplode("periods").alias("position", "entry"))
         .selectExpr("report_id", "run_id", "position + 1 AS period_no", "entry.*", "periods")
     )
@@ -85,7 +93,7 @@ def headlines(reports: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     sweep = F.col("document.evasion_attack_by_intensity")
     last_evasion = F.when(sweep.isNull(), F.col("document.evasion_attack")).otherwise(_last(sweep))
     trials = F.filter("document.poisoning_attack", lambda trial: trial["poison_fraction"] == HEADLINE_POISON_FRACTION)
-    last_period = _last(F.col("document.periods"))
+    last_period = _last(F.col("periods"))
     newest = (
         parsed_reports(reports)
         .groupBy(*groups)

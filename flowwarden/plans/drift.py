@@ -60,13 +60,13 @@ def score_drift(spark: SparkSession, data_dir: str, baseline_days: int = drift.B
 
 def drift_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored drift reports into a tidy series for charting against the retraining threshold."""
-    periods = reports.drift_periods(read_table(spark, data_dir, "report_files"))
+    periods = reports.drift_periods(read_table(spark, data_dir, "report_files", spread=True))
     return reports.chart_series(periods, ["report_id", "run_id", "period_no", "period"])
 
 
 def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every period in the stored drift reports whose recall fell below the retraining threshold."""
-    return reports.retrain_triggers(read_table(spark, data_dir, "report_files"))
+    return reports.retrain_triggers(read_table(spark, data_dir, "report_files", spread=True))
 
 
 def retrain_on_trigger(

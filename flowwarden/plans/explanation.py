@@ -1,7 +1,6 @@
 """Jobs that say why flows got their scores."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowwarden.functions.values import binary_label, week_start
 from flowwarden.operators import attribution, routing, scoring

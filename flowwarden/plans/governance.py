@@ -8,6 +8,7 @@ from flowwarden.operators import audit, reports
 from flowwarden.operators.routing import distinct_alerts, route
 from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings
 from flowwarden.policy import DEFAULT_ACCOUNTABILITY, DEFAULT_THRESHOLDS, Accountability, Thresholds
+from flowwarden.session import materialize
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import SCHEMAS, read_table
 from flowwarden.sources.workspace import Workspace
@@ -48,8 +49,9 @@ def append_decision_log(spark: SparkSession, data_dir: str, output_dir: str | No
     history = read_table(spark, data_dir, "decision_history")
     log.start_from(history.selectExpr("*", "date(NULL) AS log_day", "bigint(NULL) AS alert_id"))
 
-    routed = route(distinct_alerts(read_table(spark, data_dir, "alerts"), "received_ts", *audit.LOGGED_COLUMNS))
-    log.append(audit.daily_runs(routed, log.read(), ModelStore(spark, data_dir).current().version, datetime.now(UTC)))
+    logged, version = log.read(), ModelStore(spark, data_dir).current().version
+    unlogged = materialize(audit.unlogged_alerts(read_table(spark, data_dir, "alerts"), logged))
+    log.append(audit.daily_runs(unlogged, logged, version, datetime.now(UTC)))
     return (
         log.read()
         .where("alert_id IS NOT NULL")
@@ -66,7 +68,7 @@ def governance_record(
     """Compile routing counts, robustness findings, drift status and the model version for auditors."""
     return write_governance_record(
         route(distinct_alerts(read_table(spark, data_dir, "alerts"), "threat_score")),
-        read_table(spark, data_dir, "report_files"),
+        read_table(spark, data_dir, "report_files", spread=True),
         ModelStore(spark, data_dir).current().version,
         Workspace(spark, output_dir),
         accountability,
@@ -75,7 +77,7 @@ def governance_record(
 
 def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each past run's robustness headlines and drift status from its reports, old formats too."""
-    return reports.headlines(read_table(spark, data_dir, "report_files"), ["run_id"])
+    return reports.headlines(read_table(spark, data_dir, "report_files", spread=True), ["run_id"])
 
 
 def decision_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

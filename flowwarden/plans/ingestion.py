@@ -59,9 +59,9 @@ def merge_new_flows(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     merged = Workspace(spark, output_dir).ledger("merged_flows", SCHEMAS["labeled_flows"])
     merged.start_from(read_table(spark, data_dir, "labeled_flows"))
-    held = merged.read()
+    held, arrived = merged.read(), read_table(spark, data_dir, "flows")
     fill_values = ModelStore(spark, data_dir).current().fill_values
-    matches = materialize(cleaning.match_new_flows(read_table(spark, data_dir, "flows"), held, fill_values))
+    matches = materialize(cleaning.match_new_flows(arrived, held, fill_values))
     merged.append(cleaning.rows_to_insert(matches, held))
     return matches.select("flow_id", "label", "copies", "matched_sample_id", "merge_action")
 

@@ -27,7 +27,7 @@ def read_capture_lines(location: str, workspace: Workspace) -> DataFrame:
     """
     spark = workspace.spark
     if _holds_line_table(spark, location):
-        return read_table(spark, location, _LINE_TABLE)
+        return read_table(spark, location, _LINE_TABLE, spread=True)
     text = _with_origin(spark.read.options(**_CAPTURE_FILES).text(str(location)))
     return number_lines(text, workspace)
 

@@ -48,6 +48,9 @@ SCHEMAS = {
     "forest_trees": f"tree_id bigint, model_id bigint, nodes {NODES_TYPE}",
 }
 
+# Columns that identify a row in one of the tables. Hashing those that a table has spreads it evenly.
+_ROW_IDS = {"flow_id", "sample_id", "report_id", "file_id", "line_no"}
+
 # A Parquet row group, usually of this size, is the least that one task reads.
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -60,14 +63,14 @@ def table_path(data_dir: str, name: str) -> str:
 def fan_out(rows: DataFrame, path: str) -> DataFrame:
     """Spread the rows read from `path` over all cores if the scan alone would leave cores idle.
 
-    Scoring and explaining cost much per byte, so a small table is worth a shuffle by its leading
-    id column. A table with a row group for every core is left as it is.
+    Parsing, scoring and explaining cost much per byte, so a small table is worth a shuffle.
+    A table with a row group for every core is left as it is.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if files.total_bytes(spark, path) >= cores * _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows.repartition(cores, *[name for name in rows.columns if name in _ROW_IDS])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:

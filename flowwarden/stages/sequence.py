@@ -54,7 +54,7 @@ def _ingest(workspace: Workspace, settings: RunSettings) -> None:
 
 def _train(workspace: Workspace, settings: RunSettings) -> None:
     processed = workspace.read_table("processed_flows").select(*LINE_KEY, *CONTENT)
-    samples = workspace.write_table("labeled_flows", row_numbers(processed, "sample_id", LINE_KEY))
+    samples = workspace.write_table("numbered_flows", row_numbers(processed, "sample_id", LINE_KEY))
     train(samples, workspace, settings.forest)
 
 

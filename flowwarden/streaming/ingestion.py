@@ -44,7 +44,7 @@ def stream_ingest_flow_files(
     def parse(text: DataFrame, batch: int) -> None:
         lines = number_lines(text, workspace)
         headers = materialize(parsing.file_headers(lines))
-        parsed = materialize(parsing.parse_lines(lines, headers))
+        parsed = workspace.write_table("live_parsed_lines", parsing.parse_lines(lines, headers))
         flows = fill_missing(with_label(parsing.accepted_flows(parsed)), fill_values).select(*CONTENT)
         named = {"file_id": F.col("file_id").cast("string")}
         concurrently(

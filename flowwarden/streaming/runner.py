@@ -50,11 +50,13 @@ def run_streams(workspace: Workspace, pace: Pace, **writers: DataStreamWriter) -
     To catch up they run one after another, so a later one sees all output of an earlier one. With
     an interval they run side by side until one of them fails or is stopped.
     """
+    # Every state partition is a store of its own, so by default there is one per core.
+    partitions = {"spark.sql.shuffle.partitions": str(workspace.spark.sparkContext.defaultParallelism)}
     queries: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():
             configured = writer.option("checkpointLocation", workspace.checkpoint_path(name)).trigger(**pace.trigger())
-            with _defaults(workspace.spark, _STATE_SETTINGS):
+            with _defaults(workspace.spark, _STATE_SETTINGS | partitions):
                 queries.append(configured.start())
             if not pace.interval:
                 queries[-1].awaitTermination()

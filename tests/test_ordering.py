@@ -69,7 +69,7 @@ def test_a_tie_holding_a_third_of_the_rows_is_cut_into_many_slices(spark, monkey
     assert sizes.agg(F.max("count")).first()[0] < 5_000
 
 
-def test_numbering_with_the_greatest_number_of_slices(spark, monkeypatch):
+def test_numbering_when_slices_have_to_grow(spark, monkeypatch):
     monkeypatch.setattr(ordering, "SLICE_ROWS", 2)
     numbered = ordering.row_numbers(spark.range(3 * ordering.MAX_SLICES), "number", ["id"])
     assert numbered.where("number = id + 1").count() == 3 * ordering.MAX_SLICES

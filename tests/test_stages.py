@@ -103,6 +103,12 @@ def test_a_single_job_takes_its_options_and_stores_its_result(spark, small_traff
     assert stored_rows(tmp_path, "routing_summary")[0]["high_threshold"] == 0.9
 
 
+@pytest.mark.parametrize("mistake", [["--trees", "5"], ["--high", "0.1"]])
+def test_an_option_that_cannot_apply_is_refused(mistake):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["job", "routing_summary", "--input", "in", "--output", "out", *mistake])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

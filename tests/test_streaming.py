@@ -63,6 +63,13 @@ def test_arrival_order_batch_boundaries_and_a_stop_do_not_matter(spark, tmp_path
     assert_as_stated(run(), job.__name__, data_dir)
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, small_traffic, tmp_path):
+    settings = spark.conf.getAll
+    stream_quality_monitor(spark, small_traffic, tmp_path)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints" / "quality_monitor" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_captures_landing_in_a_folder(spark, tmp_path, monkeypatch, awkward, awkward_rows):
     landing = tmp_path / "landing"
     landing.mkdir()
