@@ -22,6 +22,7 @@ from flowwarden.functions.metrics import (
     sum_cells,
     total,
 )
+from flowwarden.functions.sketches import merge_lane, quantile_sketch_sql, sketched_count_sql, sketched_quantiles_sql
 from flowwarden.functions.values import predicted_label
 from flowwarden.operators.ordering import median_of_counted, running_totals
 from flowwarden.operators.scoring import threat_score
@@ -32,10 +33,9 @@ from flowwarden.sources.tables import literal_rows
 
 CALIBRATION_BINS = 10
 
-# Each class is summarized by this many quantiles of this accuracy. The estimated AUC is then off by
-# at most 1/AUC_POINTS + 2/AUC_ACCURACY = 0.003, however the scores are distributed.
+# Each class is summarized by this many quantiles. However the scores are distributed, the estimated
+# AUC is then off by at most 1/AUC_POINTS plus twice the sketches' rank error: about 0.003.
 AUC_POINTS = 400
-AUC_ACCURACY = 4_000
 
 _RATED = "true_label IS NOT NULL AND threat_score IS NOT NULL"
 
@@ -124,18 +124,28 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 
 def approx_roc_auc(scored: DataFrame, group: str) -> DataFrame:
     """Per group, the class sizes and ROC-AUC from a quantile sketch per class, without ranking."""
-    midpoints = ", ".join(f"{(point + 0.5) / AUC_POINTS}D" for point in range(AUC_POINTS))
+    classes = {"malicious": 1, "benign": 0}
+    midpoints = [(point + 0.5) / AUC_POINTS for point in range(AUC_POINTS)]
     sketches = [
-        F.expr(f"percentile_approx(IF(true_label = {label}, threat_score, NULL), array({midpoints}), {AUC_ACCURACY})")
-        for label in (1, 0)
+        F.expr(quantile_sketch_sql(f"IF(true_label = {label}, threat_score, NULL)")).alias(name)
+        for name, label in classes.items()
     ]
-    sketched = scored.where(_RATED).groupBy(group).agg(*_class_counts(), F.array(*sketches).alias("quantiles"))
-    outscored = "aggregate(quantiles[1], 0D, (wins, benign) -> wins + (1 + signum(attack - benign)) / 2)"
-    return sketched.selectExpr(
-        group,
-        "malicious AS malicious_alerts",
-        "benign AS benign_alerts",
-        f"aggregate(quantiles[0], 0D, (won, attack) -> won + {outscored}) / {AUC_POINTS**2} AS roc_auc",
+    outscored = "aggregate(benign_scores, 0D, (wins, benign) -> wins + (1 + signum(attack - benign)) / 2)"
+    return (
+        scored.where(_RATED)
+        .groupBy(group, merge_lane())
+        .agg(*sketches)
+        .groupBy(group)
+        .agg(
+            *[F.expr(sketched_count_sql(name)).alias(f"{name}_alerts") for name in classes],
+            *[F.expr(sketched_quantiles_sql(name, midpoints)).alias(f"{name}_scores") for name in classes],
+        )
+        .selectExpr(
+            group,
+            "malicious_alerts",
+            "benign_alerts",
+            f"aggregate(malicious_scores, 0D, (won, attack) -> won + {outscored}) / {AUC_POINTS**2} AS roc_auc",
+        )
     )
 
 

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURES
+from flowwarden.functions.sketches import merge_lane, quantile_sketch_sql, sketched_count_sql, sketched_quantiles_sql
 from flowwarden.functions.values import array_sql, binary_label, double_sql, finite_sql, week_start
 from flowwarden.operators.quantiles import feature_medians
 
 QUANTILE_PERCENTS = (1, 25, 50, 75, 99)
 
-# A sketched quantile's rank is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 4_000
-
 # 2**15 registers give distinct counts a standard error of about 0.6%.
 DISTINCT_SKETCH_BITS = 15
 
@@ -45,12 +43,12 @@ def feature_profile(flows: DataFrame) -> DataFrame:
 
 def approx_feature_quantiles(flows: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
     """Quantiles of each feature's finite values from mergeable sketches, in one pass."""
-    fractions = array_sql(double_sql(percent / 100) for percent in percents)
+    sketches = [F.expr(quantile_sketch_sql(finite_sql(name))).alias(name) for name in FEATURES]
     sketched = _per_feature(
-        flows,
+        flows.groupBy(merge_lane()).agg(*sketches),
         lambda name: [
-            f"count({finite_sql(name)}) AS finite_count",
-            f"percentile_approx({finite_sql(name)}, {fractions}, {QUANTILE_ACCURACY}) AS quantiles",
+            f"{sketched_count_sql(name)} AS finite_count",
+            f"{sketched_quantiles_sql(name, [percent / 100 for percent in percents])} AS quantiles",
         ],
     )
     return sketched.select("*", F.posexplode(F.lit(list(percents))).alias("position", "quantile_pct")).selectExpr(
@@ -62,16 +60,17 @@ def approx_distinct_flows(flows: DataFrame) -> DataFrame:
     """Per week of arrival, the flows and a HyperLogLog estimate of how many differ in content."""
     # Hashing skips nulls, which would let values slide into a neighbor's place; NaN holds the place.
     content = [F.expr(f"coalesce({finite_sql(name)}, double('nan'))") for name in FEATURES]
-    sketch = F.hll_sketch_agg("fingerprint", DISTINCT_SKETCH_BITS)
     return (
         flows.select(
             week_start("received_ts").alias("week_start"),
             F.xxhash64(*content, binary_label()).alias("fingerprint"),
         )
+        .groupBy("week_start", merge_lane())
+        .agg(F.count("*").alias("flows"), F.hll_sketch_agg("fingerprint", DISTINCT_SKETCH_BITS).alias("sketch"))
         .groupBy("week_start")
         .agg(
-            F.count("*").alias("flow_count"),
-            F.least(F.hll_sketch_estimate(sketch), F.count("*")).alias("distinct_flows"),
+            F.sum("flows").alias("flow_count"),
+            F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("flows")).alias("distinct_flows"),
         )
     )
 

@@ -15,7 +15,7 @@ def retrain(
     flows: DataFrame, outgoing: StoredModel, store: ModelStore, settings: ForestSettings = DEFAULT_FOREST
 ) -> StoredModel:
     """Fit a successor on raw flows and deploy it in `store`, which keeps the earlier models too."""
-    store.start_from(outgoing.store)
+    store.copy_from(outgoing.store)
     rows = fill_missing(with_label(flows), outgoing.fill_values)
     return train_and_register(rows, store, "retrained-forest", ["flow_id"], outgoing.fill_values, settings)
 

@@ -78,7 +78,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and tails of all features in a single pass."""
-    return profiling.approx_feature_quantiles(read_table(spark, data_dir, "flows", spread=True))
+    return profiling.approx_feature_quantiles(read_table(spark, data_dir, "flows"))
 
 
 def approx_distinct_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def adversarial_retraining(
         spark,
         lambda: split_classes(read_table(spark, data_dir, "labeled_flows"), seed=forest.seed),
         deployed.current,
-        lambda: store.start_from(deployed),
+        lambda: store.copy_from(deployed),
     )
     train_rows = part_of(split, TRAIN)
     means = evasion.target_means(train_rows, current)

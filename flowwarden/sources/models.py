@@ -110,12 +110,11 @@ class ModelStore:
         if any(model.version == version for model in earlier):
             return self.model(version)
 
-        last_model, last_tree = self.trees().agg(F.max("model_id"), F.max("tree_id")).first()
-        model_id = (last_model or 0) + 1
+        model_id, first_tree_id = self._free_ids()
         trained_at = datetime.now(UTC).replace(tzinfo=None)
         deployed_at = max([trained_at, *(model.deployed_at + timedelta.resolution for model in earlier)])
         numbered = trees.select(
-            (F.col("tree_id") + (last_tree or 0) + 1).alias("tree_id"),
+            (F.col("tree_id") + first_tree_id).alias("tree_id"),
             F.lit(model_id).cast("bigint").alias("model_id"),
             "nodes",
         )
@@ -125,11 +124,22 @@ class ModelStore:
         log.info("saved model %s as version %s in %s", name, version, self.location)
         return StoredModel(self, model_id, version, deployed_at, fill_values)
 
-    def start_from(self, source: "ModelStore") -> None:
-        """Copy another store's models into this one if it is empty, to keep them for rollback."""
-        if not self.models():
-            self._append("forest_trees", source.trees().join(self.trees(), "tree_id", "left_anti"))
-            self._append("model_registry", source.registry().drop("model_version"))
+    def copy_from(self, source: "ModelStore") -> None:
+        """Add the models of another store that this one lacks. Their ids move up only to avoid a clash."""
+        held = {model.version for model in self.models()}
+        lacking = [model.model_id for model in source.models() if model.version not in held]
+        if not lacking:
+            return
+        trees, entries = (table.where(F.col("model_id").isin(lacking)) for table in (source.trees(), source.registry()))
+        free_model_id, free_tree_id = self._free_ids()
+        model_id = F.col("model_id") + max(free_model_id - min(lacking), 0)
+        tree_id = F.col("tree_id") + trees.agg(F.greatest(free_tree_id - F.min("tree_id"), F.lit(0))).scalar()
+        self._append("forest_trees", trees.withColumns({"tree_id": tree_id, "model_id": model_id}))
+        self._append("model_registry", entries.withColumn("model_id", model_id).drop("model_version"))
+
+    def _free_ids(self) -> tuple[int, int]:
+        """The next model id and tree id. Trees that a stopped job left behind keep theirs."""
+        return tuple((last or 0) + 1 for last in self.trees().agg(F.max("model_id"), F.max("tree_id")).first())
 
     def _read(self, table: str) -> DataFrame:
         if files.exists(self.spark, table_path(self.location, table)):

@@ -86,7 +86,7 @@ class RetrainingScorer:
         self.spark = workspace.spark
         self.forest = forest
         self.store = workspace.models
-        self.store.start_from(deployed)
+        self.store.copy_from(deployed)
         self.first_version = deployed.current().version
         self.flows = workspace.ledger("seen_flows", f"{SCHEMAS['flows']}, week_start date")
         self.decisions = workspace.ledger("adaptive_decisions", DECISION_SCHEMA)

@@ -22,7 +22,10 @@ def stream_score_route(
     model_version: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Score and route flows as they arrive, logging every decision exactly once with its model version."""
+    """Score and route flows as they arrive, logging every decision exactly once with its model version.
+
+    The model is the one that is current, or named, when the stream starts; a restart may change it.
+    """
     workspace = Workspace(spark, output_dir)
     decisions = workspace.ledger("live_decisions", DECISION_SCHEMA)
     flows = stream_table(spark, data_dir, "flows", pace.source_options(), spread=True)

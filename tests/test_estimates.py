@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from flowwarden.features import FEATURES
-from flowwarden.operators import attribution
+from flowwarden.operators import attribution, profiling
 from flowwarden.plans.evaluation import approx_roc_auc
 from flowwarden.plans.explanation import approx_global_attribution
 from flowwarden.plans.ingestion import approx_distinct_flows, approx_feature_quantiles
@@ -44,6 +44,14 @@ def test_quantiles_lie_within_their_rank_error(spark, data_dir):
         assert first - slack <= len(own) * row["quantile_pct"] / 100 <= last + slack
 
 
+def test_quantiles_of_more_values_than_a_sketch_holds(spark):
+    size = 400_000
+    flows = spark.range(size, numPartitions=7).selectExpr(*[f"id * 7919 % {size} + 1 AS {name}" for name in FEATURES])
+    for row in rows(profiling.approx_feature_quantiles(flows)):
+        assert row["finite_count"] == size
+        assert row["quantile_value"] == pytest.approx(size * row["quantile_pct"] / 100, abs=0.001 * size)
+
+
 def test_distinct_flows_are_estimated_within_five_percent(spark, data_dir):
     weeks = defaultdict(list)
     for flow in table_rows(data_dir, "flows"):

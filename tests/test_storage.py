@@ -10,7 +10,7 @@ from flowwarden.sources import ledger, models
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import literal_rows
 from flowwarden.sources.workspace import Workspace
-from tests.builders import version_of
+from tests.builders import leaf, model_tables, version_of, write_tables
 
 SCHEMA = "key int, value string"
 
@@ -53,6 +53,19 @@ def test_models_deployed_at_one_time_are_ordered_by_id(spark, awkward):
     assert [model.version for model in ModelStore(spark, awkward).models()] == [version_of(i) for i in (3, 2, 1)]
 
 
+def test_models_are_copied_once_and_clashing_ids_move_up(spark, awkward, tmp_path):
+    own = model_tables([leaf(0.125)])
+    own["model_registry"][0]["artifact"] = b"another model"
+    source, store = ModelStore(spark, awkward), ModelStore(spark, write_tables(tmp_path, **own))
+    store.copy_from(source)
+    store.copy_from(source)
+
+    assert sorted(model.model_id for model in store.models()) == [1, 2, 3, 4]
+    assert store.trees().select("tree_id").distinct().count() == source.trees().count() + 1
+    for model in source.models():
+        assert store.model(model.version).forest.p_malicious.tolist() == model.forest.p_malicious.tolist()
+
+
 def test_a_store_without_models_says_so(spark, tmp_path):
     with pytest.raises(LookupError, match="holds 0 models"):
         ModelStore(spark, str(tmp_path)).current()
