@@ -109,10 +109,9 @@ def routing_impact(simulation: DataFrame) -> DataFrame:
 
 def feature_drift(flows: DataFrame, baseline: DataFrame, bins: int = PSI_BINS) -> DataFrame:
     """Each feature's weekly population stability index over the baseline's exact deciles."""
-    deciles = order_statistics(
-        feature_values(baseline), lambda _, size: [(k * size + bins - 1) // bins for k in range(1, bins)]
-    )
-    cuts = [sorted(set(deciles[position][1])) if position in deciles else [] for position in range(len(FEATURES))]
+    ranks_sql = array_sql(f"({k} * group_size + {bins - 1}) DIV {bins}" for k in range(1, bins))
+    deciles = order_statistics(feature_values(baseline), ranks_sql)
+    cuts = [sorted(set(deciles[position].values)) if position in deciles else [] for position in range(len(FEATURES))]
     own_cuts = f"from_json('{json.dumps(cuts)}', 'array<array<double>>')[group]"
     cuts_below = " + ".join(f"IF(value > get({own_cuts}, {index}), 1, 0)" for index in range(bins - 1))
     shares = array_sql(

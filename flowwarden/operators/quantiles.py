@@ -3,15 +3,14 @@
 Spark's exact `median` and `percentile` gather all distinct values of a group in one task. Here
 each pass builds a histogram of bounded size with map-side aggregation, keeps the buckets that hold
 a wanted rank, and looks closer at them in the next pass, until such a bucket holds a single value.
-A large input is scanned twice; any further passes read only the remaining candidates.
+Only the kept buckets, one per wanted rank at most, leave the cluster. A large input is scanned
+twice; any further passes read only the remaining candidates.
 """
 
-from collections.abc import Callable, Sequence
+import math
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURES
@@ -29,47 +28,34 @@ BUCKETS = 8_192
 STORED_CANDIDATES = 500_000
 
 
-class _Range(NamedTuple):
-    """The values of a group between two bounds: how many there are, and how many lie below."""
+class Ranked(NamedTuple):
+    """A group's number of values, its wanted ranks, and the value at each; None where there is no such rank."""
 
-    group: int
-    low: float
-    high: float
     size: int
-    below: int
+    ranks: list[int]
+    values: list
 
 
-def order_statistics(
-    values: DataFrame, ranks_of: Callable[[int, int], Sequence[int]]
-) -> dict[int, tuple[int, list]]:
-    """Per `group` (an int), its number of non-null `value`s and the values at the wanted ranks.
+def order_statistics(values: DataFrame, ranks_sql: str) -> dict[int, Ranked]:
+    """Per `group` (an int), the non-null `value`s at the wanted ranks, counted from 1 in ascending order.
 
-    `ranks_of(group, size)` names those ranks, counted from 1 in ascending order.
+    `ranks_sql` gives the array of those ranks from `group` and `group_size`.
     """
     values = values.select("group", "value").where("value IS NOT NULL")
-    octave = F.coalesce(F.log2(F.abs(F.col("value").cast("double"))) + 1075, F.lit(0.0))
-    histograms = _histograms(values, "group", F.signum("value") * F.floor(octave * BUCKETS_PER_OCTAVE))
-    sizes = {group: int(histogram["size"].sum()) for group, histogram in histograms.items()}
-    holders = {
-        (group, rank): _bucket_of_rank(histograms[group], group, 0, rank)
-        for group, size in sizes.items()
-        for rank in ranks_of(group, size)
-    }
-
-    while open_ranges := sorted({held for held in holders.values() if held.low < held.high}):
-        candidates = _candidates(values, open_ranges)
-        if sum(held.size for held in open_ranges if held.size > BUCKETS) >= STORED_CANDIDATES:
-            values = materialize(candidates.select("group", "value"))
-            candidates = _candidates(values, open_ranges)
-        closer = {open_ranges[i]: found for i, found in _histograms(candidates, "part", _finer_bucket()).items()}
-        for (group, rank), held in holders.items():
-            if held in closer:
-                holders[group, rank] = _bucket_of_rank(closer[held], group, held.below, rank)
-
-    return {
-        group: (size, [holders[group, rank].low for rank in ranks_of(group, size)])
-        for group, size in sizes.items()
-    }
+    whole_groups = values.selectExpr("*", "0L AS group_size", "0L AS below")
+    kept = _buckets_with_ranks(whole_groups, _magnitude_bucket_sql(), ranks_sql)
+
+    settled: list[Row] = []
+    while True:
+        buckets = kept.collect()
+        settled += [bucket for bucket in buckets if bucket.low == bucket.high]
+        unsettled = [bucket for bucket in buckets if bucket.low < bucket.high]
+        if not unsettled:
+            return _by_group(settled)
+        bounds = F.broadcast(literal_rows(values.sparkSession, unsettled, kept.schema))
+        if sum(bucket.size for bucket in unsettled if bucket.size > BUCKETS) >= STORED_CANDIDATES:
+            values = materialize(_inside(values, bounds).select("group", "value"))
+        kept = _buckets_with_ranks(_inside(values, bounds), _finer_bucket_sql(), ranks_sql)
 
 
 def feature_values(rows: DataFrame, *kept: str) -> DataFrame:
@@ -79,40 +65,56 @@ def feature_values(rows: DataFrame, *kept: str) -> DataFrame:
 
 def feature_medians(rows: DataFrame) -> list[float | None]:
     """The exact median of each feature's finite values, in feature order; None without any."""
-    middles = order_statistics(feature_values(rows), lambda _, size: [(size + 1) // 2, size // 2 + 1])
-    medians = {group: lower / 2 + upper / 2 for group, (_, (lower, upper)) in middles.items()}
+    middles = order_statistics(feature_values(rows), "array((group_size + 1) DIV 2, group_size DIV 2 + 1)")
+    medians = {group: middle.values[0] / 2 + middle.values[1] / 2 for group, middle in middles.items()}
     return [medians.get(position) for position in range(len(FEATURES))]
 
 
-def _histograms(values: DataFrame, part: str, bucket: Column) -> dict[int, pd.DataFrame]:
-    buckets = values.groupBy(part, bucket.alias("bucket")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+def _buckets_with_ranks(values: DataFrame, bucket_sql: str, ranks_sql: str) -> DataFrame:
+    """Cut ranges of values into buckets and keep those that hold a wanted rank.
+
+    A range, like a bucket, is known by its group and by how many of the group's values lie `below` it.
+    The first pass has whole groups as its ranges, and so finds their `group_size`.
+    """
+    # This window sees one row per bucket.
+    same_range = Window.partitionBy("group", "below")
+    return (
+        values.groupBy("group", "group_size", "below", F.expr(bucket_sql))
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .select(
+            "group",
+            F.greatest("group_size", F.sum("size").over(same_range)).alias("group_size"),
+            (F.col("below") + F.sum("size").over(same_range.orderBy("low")) - F.col("size")).alias("below"),
+            "size",
+            "low",
+            "high",
+        )
+        .withColumn("ranks", F.expr(ranks_sql))
+        .where("exists(ranks, rank -> rank > below AND rank <= below + size)")
     )
-    ascending = buckets.drop("bucket").toArrow().to_pandas().sort_values("low")
-    return {int(key): histogram for key, histogram in ascending.groupby(part)}
 
 
-def _bucket_of_rank(histogram: pd.DataFrame, group: int, below: int, rank: int) -> _Range:
-    last_ranks = below + histogram["size"].to_numpy().cumsum()
-    position = np.searchsorted(last_ranks, rank)
-    low, high, size = (histogram[field].iloc[position].item() for field in ("low", "high", "size"))
-    return _Range(group, low, high, size, int(last_ranks[position]) - size)
+def _inside(values: DataFrame, bounds: DataFrame) -> DataFrame:
+    return values.join(bounds, "group").where("value BETWEEN low AND high")
 
 
-def _candidates(values: DataFrame, ranges: list[_Range]) -> DataFrame:
-    """The values inside the ranges, of which there is at most one per wanted rank."""
-    value_type = values.schema["value"].dataType.simpleString()
-    bounds = literal_rows(
-        values.sparkSession,
-        [(part, *held) for part, held in enumerate(ranges)],
-        f"part int, group int, low {value_type}, high {value_type}, size bigint, below bigint",
-    )
-    return values.join(F.broadcast(bounds), "group").where("value BETWEEN low AND high")
+def _magnitude_bucket_sql() -> str:
+    """Buckets on a logarithmic scale, counted outward from zero. The least double is about exp(-745)."""
+    steps = f"floor((ln(abs(double(value))) + 750) * {BUCKETS_PER_OCTAVE / math.log(2)}D)"
+    return f"bigint(signum(value)) * zeroifnull({steps})"
 
 
-def _finer_bucket() -> Column:
+def _finer_bucket_sql() -> str:
     """Equal parts of a range, or single values if it holds few or is too narrow to divide."""
     width = "(double(high) - double(low))"
-    single = f"size <= {BUCKETS} OR {width} = 0"
     part = f"floor((double(value) - double(low)) / {width} * {BUCKETS})"
-    return F.expr(f"IF({single}, value, {part})")
+    return f"IF(size <= {BUCKETS} OR {width} = 0, value, {part})"
+
+
+def _by_group(settled: list[Row]) -> dict[int, Ranked]:
+    found = {bucket.group: Ranked(bucket.group_size, bucket.ranks, [None] * len(bucket.ranks)) for bucket in settled}
+    for bucket in settled:
+        for position, rank in enumerate(bucket.ranks):
+            if bucket.below < rank <= bucket.below + bucket.size:
+                found[bucket.group].values[position] = bucket.low
+    return found

@@ -5,12 +5,13 @@ and becomes a literal, so selecting is a comparison per row: no class is sorted
 the choice is the same in any file layout. Distinct bigint keys never share a draw.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.values import random_draw
+from flowwarden.functions.values import array_sql, random_draw
 from flowwarden.operators.quantiles import order_statistics
 from flowwarden.policy import SEED
 
@@ -23,27 +24,29 @@ TRAIN = "train"
 TEST = "test"
 
 
+class _Cut(NamedTuple):
+    """For a row: the size of its group, the size of the group's first part, and its own part, from 0."""
+
+    group_size: Column
+    first_part_size: Column
+    part: Column
+
+
 def cap_classes(rows: DataFrame, key: Sequence[str], cap: int = CLASS_CAP, seed: int = SEED) -> DataFrame:
     """Mark at most `cap` rows per `label` as `kept`; adds `class_rows` and `class_kept` too."""
     if cap < 0:
         raise ValueError(f"the cap must not be negative, got {cap}")
-    size, part = _cut_groups(rows, "label", random_draw("cap", seed, *key), lambda _, n: [min(n, cap)])
-    return rows.withColumns({"class_rows": size, "class_kept": F.least(size, F.lit(cap)), "kept": part == 0})
+    cut = _cut_groups(rows, "label", random_draw("cap", seed, *key), [f"least(group_size, {cap})"])
+    return rows.withColumns({"class_rows": cut.group_size, "class_kept": cut.first_part_size, "kept": cut.part == 0})
 
 
 def split_classes(
     rows: DataFrame, key: str = "sample_id", test_percent: int = TEST_PERCENT, seed: int = SEED
 ) -> DataFrame:
     """Add `split`: test for `test_percent` of each `label`, rounded up, and train for the rest."""
-    size, part = _cut_groups(
-        rows, "label", random_draw("split", seed, key), lambda _, n: [(n * test_percent + 99) // 100]
-    )
-    return rows.withColumn("class_rows", size).withColumns(
-        {
-            "class_test_rows": F.expr(f"(class_rows * {test_percent} + 99) DIV 100"),
-            "split": F.when(part == 0, TEST).otherwise(TRAIN),
-        }
-    )
+    cut = _cut_groups(rows, "label", random_draw("split", seed, key), [f"(group_size * {test_percent} + 99) DIV 100"])
+    side = F.when(cut.part == 0, TEST).otherwise(TRAIN)
+    return rows.withColumns({"class_rows": cut.group_size, "class_test_rows": cut.first_part_size, "split": side})
 
 
 def part_of(split: DataFrame, name: str) -> DataFrame:
@@ -53,12 +56,8 @@ def part_of(split: DataFrame, name: str) -> DataFrame:
 
 def deal_folds(rows: DataFrame, key: str = "sample_id", folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 1: each `label` is dealt evenly, lower folds taking the remainder."""
-
-    def fold_ends(_: int, size: int) -> list[int]:
-        return [fold * (size // folds) + min(fold, size % folds) for fold in range(1, folds)]
-
-    _, part = _cut_groups(rows, "label", random_draw("folds", seed, key), fold_ends)
-    return rows.withColumn("fold", part + 1)
+    ends = [f"{fold} * (group_size DIV {folds}) + least({fold}, group_size % {folds})" for fold in range(1, folds)]
+    return rows.withColumn("fold", _cut_groups(rows, "label", random_draw("folds", seed, key), ends).part + 1)
 
 
 def poison_labels(
@@ -67,29 +66,19 @@ def poison_labels(
     """Repeat the rows per `poison_pct`, with `poisoned_label` inverted in exactly that share."""
     copies = rows.withColumn("poison_pct", F.explode(F.lit(list(percents))))
     draw = random_draw("poison", seed, "poison_pct", key)
-    size, part = _cut_groups(copies, "poison_pct", draw, lambda percent, n: [n * percent // 100])
-    return copies.select(
-        "*",
-        F.call_function("div", size * F.col("poison_pct"), F.lit(100)).alias("n_labels_flipped"),
-        F.when(part == 0, 1 - F.col("label")).otherwise(F.col("label")).alias("poisoned_label"),
-    )
-
-
-def _cut_groups(
-    rows: DataFrame, group: str, draw: Column, ends_of: Callable[[int, int], list[int]]
-) -> tuple[Column, Column]:
-    """Expressions for the size of a row's group and for the part of it, from 0, that the row is in.
-
-    `ends_of(group, size)` gives the rank in draw order at which each part but the last ends.
-    """
-    found = order_statistics(
-        rows.select(F.col(group).alias("group"), draw.alias("value")),
-        lambda name, size: [end for end in ends_of(name, size) if end > 0],
-    )
-    group_size, part = F.lit(None).cast("bigint"), F.lit(None).cast("int")
-    for name, (size, last_draws) in found.items():
-        empty_parts = F.lit(ends_of(name, size).count(0))
-        passed = sum(((draw > last).cast("int") for last in last_draws), start=empty_parts)
-        group_size = F.when(F.col(group) == name, size).otherwise(group_size)
-        part = F.when(F.col(group) == name, passed).otherwise(part)
-    return group_size, part
+    cut = _cut_groups(copies, "poison_pct", draw, ["group_size * group DIV 100"])
+    poisoned = F.when(cut.part == 0, 1 - F.col("label")).otherwise(F.col("label"))
+    return copies.withColumns({"n_labels_flipped": cut.first_part_size, "poisoned_label": poisoned})
+
+
+def _cut_groups(rows: DataFrame, group: str, draw: Column, ends_sql: Sequence[str]) -> _Cut:
+    """Cut each group into parts in the order of the draws; all parts but the last end at the given ranks."""
+    # Asking for the last rank too keeps a group in the answer even if all other parts are empty.
+    ranks_sql = array_sql([*ends_sql, "group_size"])
+    found = order_statistics(rows.select(F.col(group).alias("group"), draw.alias("value")), ranks_sql)
+    cut = _Cut(*(F.lit(None).cast(kind) for kind in ("bigint", "bigint", "int")))
+    for name, (size, ends, last_draws) in found.items():
+        passed = sum(1 if last is None else (draw > last).cast("int") for last in last_draws[:-1])
+        own = zip((size, ends[0], passed), cut, strict=True)
+        cut = _Cut(*(F.when(F.col(group) == name, value).otherwise(others) for value, others in own))
+    return cut

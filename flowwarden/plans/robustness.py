@@ -10,7 +10,7 @@ from flowwarden.operators.sampling import TEST, TRAIN, part_of, poison_labels, s
 from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings, train_and_register
 from flowwarden.policy import SEED
 from flowwarden.session import concurrently
-from flowwarden.sources.models import ModelStore
+from flowwarden.sources.models import ModelStore, StoredModel
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.robustness import stress_test
@@ -21,7 +21,7 @@ def robustness_report(
 ) -> DataFrame:
     """Test the detector against disguised attacks and poisoned training labels, and write the report."""
     split = split_classes(read_table(spark, data_dir, "labeled_flows"), seed=forest.seed)
-    samples = read_table(spark, data_dir, "labeled_flows", spread=True)
+    samples = _samples(spark, data_dir)
     return stress_test(samples, ModelStore(spark, data_dir).current(), split, Workspace(spark, output_dir), forest)
 
 
@@ -32,38 +32,34 @@ def benign_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evasion_sweep(spark: SparkSession, data_dir: str, intensities: Sequence[float] = evasion.INTENSITIES) -> DataFrame:
     """Run the evasion test alone, at any intensities, without the refits that poisoning needs."""
-    model = ModelStore(spark, data_dir).current()
-    means = evasion.target_means(read_table(spark, data_dir, "labeled_flows"), model)
-    return evasion.evasion_sweep(read_table(spark, data_dir, "labeled_flows", spread=True), model, means, intensities)
+    model, means = _model_and_targets(spark, data_dir)
+    return evasion.evasion_sweep(_samples(spark, data_dir), model, means, intensities)
 
 
 def evasion_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the evasion test on all raw traffic and show which attack types slip through first."""
-    model = ModelStore(spark, data_dir).current()
-    means = evasion.target_means(read_table(spark, data_dir, "labeled_flows"), model)
+    model, means = _model_and_targets(spark, data_dir)
     flows = fill_missing(with_label(read_table(spark, data_dir, "flows", spread=True)), model.fill_values)
     return evasion.evasion_sweep(flows, model, means, groups=["raw_label"])
 
 
 def minimal_evasion_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each detection's safety margin: the least disguise at which it is no longer flagged."""
-    model = ModelStore(spark, data_dir).current()
-    means = evasion.target_means(read_table(spark, data_dir, "labeled_flows"), model)
-    return evasion.minimal_evasion_intensity(read_table(spark, data_dir, "labeled_flows", spread=True), model, means)
+    model, means = _model_and_targets(spark, data_dir)
+    return evasion.minimal_evasion_intensity(_samples(spark, data_dir), model, means)
 
 
 def single_feature_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find single points of failure: the detections lost when one feature alone looks benign."""
     model = ModelStore(spark, data_dir).current()
     means = evasion.benign_means(read_table(spark, data_dir, "labeled_flows"))
-    return evasion.single_feature_evasion(read_table(spark, data_dir, "labeled_flows", spread=True), model, means)
+    return evasion.single_feature_evasion(_samples(spark, data_dir), model, means)
 
 
 def greedy_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each detection against an adversary who always disguises the feature that helps most."""
-    model = ModelStore(spark, data_dir).current()
-    means = evasion.target_means(read_table(spark, data_dir, "labeled_flows"), model)
-    return evasion.greedy_evasion(read_table(spark, data_dir, "labeled_flows", spread=True), model, means)
+    model, means = _model_and_targets(spark, data_dir)
+    return evasion.greedy_evasion(_samples(spark, data_dir), model, means)
 
 
 def poisoned_labels(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -97,3 +93,12 @@ def adversarial_retraining(
         settings=forest,
     )
     return evasion.quality_under_disguise(part_of(split, TEST), hardened, means)
+
+
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labeled_flows", spread=True)
+
+
+def _model_and_targets(spark: SparkSession, data_dir: str) -> tuple[StoredModel, evasion.Means]:
+    model = ModelStore(spark, data_dir).current()
+    return model, evasion.target_means(read_table(spark, data_dir, "labeled_flows"), model)

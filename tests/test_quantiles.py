@@ -8,15 +8,14 @@ from flowwarden.operators.quantiles import order_statistics
 from flowwarden.sources.tables import literal_rows
 
 
-def some_ranks(_, size):
-    return [1, (size + 1) // 2, size]
-
-
 def assert_ranks_found(spark, values, value_type):
     groups = [(0, value) for value in values] + [(1, values[0]), (1, None), (2, None)]
-    found = order_statistics(literal_rows(spark, groups, f"group int, value {value_type}"), some_ranks)
-    expected = [sorted(values)[rank - 1] for rank in some_ranks(0, len(values))]
-    assert found == {0: (len(values), expected), 1: (1, [values[0]] * 3)}
+    grouped = literal_rows(spark, groups, f"group int, value {value_type}")
+    ranks = [1, (len(values) + 1) // 2, len(values)]
+    assert order_statistics(grouped, "array(1, (group_size + 1) DIV 2, group_size, 0)") == {
+        0: (len(values), [*ranks, 0], [*(sorted(values)[rank - 1] for rank in ranks), None]),
+        1: (1, [1, 1, 1, 0], [*values[:1] * 3, None]),
+    }
 
 
 @settings(
