@@ -48,13 +48,21 @@ def parsed_reports(reports: DataFrame) -> DataFrame:
 
 
 def drift_periods(reports: DataFrame) -> DataFrame:
-    """One row per period listed in a drift report, with its `period_no` and the whole `periods` list."""
+    """One row per period listed in a drift report, with its `period_no` and its place among the others."""
+    failing = F.transform("periods", lambda period: period["recall_malicious"] < RETRAIN_RECALL)
     return (
         parsed_reports(reports.where(F.col("kind") == DRIFT))
         .where("valid")
-        .select("report_id", "run_id", "periods")
+        .withColumns({"first_failing": F.array_position(failing, True), "period_count": F.size("periods")})
         .select("*", F.posexplode("periods").alias("position", "entry"))
-        .selectExpr("report_id", "run_id", "position + 1 AS period_no", "entry.*", "periods")
+        .selectExpr(
+            "report_id",
+            "run_id",
+            "position + 1 AS period_no",
+            "entry.*",
+            "position + 1 = first_failing AS is_first_trigger",
+            "position + 1 = period_count AS is_last_period",
+        )
     )
 
 
@@ -66,20 +74,8 @@ def chart_series(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def retrain_triggers(reports: DataFrame) -> DataFrame:
     """Every listed period whose recall is below policy."""
-    failing = F.transform("periods", lambda period: period["recall_malicious"] < RETRAIN_RECALL)
-    return (
-        drift_periods(reports)
-        .where(F.col("recall_malicious") < RETRAIN_RECALL)
-        .select(
-            "report_id",
-            "run_id",
-            "period_no",
-            "period",
-            "recall_malicious",
-            (F.col("period_no") == F.array_position(failing, True)).alias("is_first_trigger"),
-            (F.col("period_no") == F.size("periods")).alias("is_last_period"),
-        )
-    )
+    failing = drift_periods(reports).where(F.col("recall_malicious") < RETRAIN_RECALL)
+    return failing.drop("accuracy", "precision_malicious")
 
 
 def headlines(reports: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: routed, merge_analyst_verdicts
+-- uses: routed_alerts as routed, merge_analyst_verdicts
 SELECT
     routing_decision, count(*) AS alert_count, count(*) FILTER (status = 'reviewed') AS reviewed_alerts,
     avg((final_label = predicted_label)::INT) FILTER (status = 'reviewed') AS agreement,

@@ -1,4 +1,4 @@
--- uses: routed, deployed_models
+-- uses: routed_alerts as routed, deployed_models
 SELECT
     (SELECT coalesce(max(run_id), 0) FROM decision_history) + dense_rank() OVER (ORDER BY received_ts::DATE) AS run_id,
     row_number() OVER (PARTITION BY received_ts::DATE ORDER BY alert_id) AS decision_id,

@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 WITH used AS (SELECT * FROM routed WHERE true_label IS NOT NULL AND predicted_label IS NOT NULL),
 classes AS (
     SELECT

@@ -1,4 +1,4 @@
--- uses: samples_per_model as to_score, scored
+-- uses: samples_per_model as to_score, scored_rows as scored
 WITH ranked AS (
     SELECT
         model_id, true_label,

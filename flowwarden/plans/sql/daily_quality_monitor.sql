@@ -1,4 +1,4 @@
--- uses: judged
+-- uses: judged_alerts as judged
 WITH ranked AS (
     SELECT
         alert_day, true_label,

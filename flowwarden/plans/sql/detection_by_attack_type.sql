@@ -1,4 +1,4 @@
--- uses: filled_flows as to_score, scored
+-- uses: filled_flows as to_score, scored_rows as scored
 SELECT
     raw_label, count(*) AS flow_count, count(*) FILTER (threat_score > 0.5) AS flagged,
     flagged / flow_count AS flagged_share,

@@ -1,4 +1,4 @@
--- uses: drifted_samples as to_score, scored
+-- uses: drifted_samples as to_score, scored_rows as scored
 SELECT
     period, drift_level,
     coalesce(avg((true_label = predicted_label)::INT), 0) AS accuracy,

@@ -1,4 +1,4 @@
--- uses: drifted_samples as to_score, scored
+-- uses: drifted_samples as to_score, scored_rows as scored
 SELECT
     period, routing_decision, count(*) FILTER (label = 1) AS malicious_rows, count(*) FILTER (label = 0) AS benign_rows,
     count(*) FILTER (routing_decision <> first_route) AS newly_routed

@@ -1,4 +1,4 @@
--- uses: routed, rated
+-- uses: routed_alerts as routed, rated_alerts as rated
 WITH ranked AS (
     SELECT
         true_label,

@@ -1,4 +1,4 @@
--- uses: disguised_flows as to_score, scored
+-- uses: disguised_flows as to_score, scored_rows as scored
 SELECT
     after.raw_label, after.intensity,
     count(after.threat_score) AS malicious_samples_tested,

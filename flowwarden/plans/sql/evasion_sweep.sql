@@ -1,4 +1,4 @@
--- uses: disguised_samples as to_score, scored
+-- uses: disguised_samples as to_score, scored_rows as scored
 SELECT
     tested.pct / 100 AS intensity, count(after.threat_score) AS malicious_samples_tested,
     count(*) FILTER (after.threat_score <= 0.5) AS samples_that_evaded,

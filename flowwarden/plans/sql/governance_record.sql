@@ -1,4 +1,4 @@
--- uses: routed, report_findings, deployed_models
+-- uses: routed_alerts as routed, report_findings, deployed_models
 WITH latest AS (
     SELECT * FROM report_findings
     QUALIFY row_number() OVER (PARTITION BY kind ORDER BY written_at DESC, report_id DESC) = 1

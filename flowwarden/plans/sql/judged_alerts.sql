@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 -- Alerts with a time and both labels.
 SELECT *, alert_ts::DATE AS alert_day
 FROM routed

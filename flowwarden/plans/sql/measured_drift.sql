@@ -1,4 +1,4 @@
--- uses: filled_flows as to_score, scored
+-- uses: filled_flows as to_score, scored_rows as scored
 SELECT
     date_trunc('week', flow_ts)::DATE AS week_start,
     count(*) AS flow_count, count(*) FILTER (true_label = 1) AS malicious_flows,

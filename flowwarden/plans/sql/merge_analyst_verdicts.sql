@@ -1,4 +1,4 @@
--- uses: routed, usable_verdicts
+-- uses: routed_alerts as routed, usable_verdicts
 SELECT
     alert_id, routing_decision, verdict_id,
     CASE WHEN verdict_id IS NOT NULL THEN 'reviewed' WHEN automatic IS NULL THEN 'pending'

@@ -1,4 +1,4 @@
--- uses: filled_flows as to_score, scored
+-- uses: filled_flows as to_score, scored_rows as scored
 SELECT
     destination_port, count(*) AS flow_count,
     count(*) FILTER (true_label = 1 AND predicted_label = 1) AS true_positives,

@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 WITH pieces AS (
     SELECT routing_decision, unnest(parts) AS piece, generate_subscripts(parts, 1) AS piece_no
     FROM (SELECT routing_decision, string_split(explanation, ' | ') AS parts FROM routed)

@@ -1,4 +1,4 @@
--- uses: judged
+-- uses: judged_alerts as judged
 WITH failing AS (
     SELECT
         alert_day, count(*) AS attacks, count(*) FILTER (predicted_label = 0) AS missed, avg(predicted_label) AS recall

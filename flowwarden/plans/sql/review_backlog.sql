@@ -1,4 +1,4 @@
--- uses: routed, usable_verdicts
+-- uses: routed_alerts as routed, usable_verdicts
 WITH reviews AS (
     SELECT
         alert_id, received_ts AS opened_ts,

@@ -1,4 +1,4 @@
--- uses: rated
+-- uses: rated_alerts as rated
 SELECT DISTINCT
     threat_score AS cutoff,
     sum(true_label) OVER (ORDER BY threat_score DESC)::BIGINT AS true_positives,

@@ -1,4 +1,4 @@
--- uses: last_day_flows as to_score, scored
+-- uses: last_day_flows as to_score, scored_rows as scored
 SELECT
     flow_id, now.threat_score AS current_score, back.threat_score AS rollback_score,
     now.routing_decision AS current_decision, back.routing_decision AS rollback_decision,

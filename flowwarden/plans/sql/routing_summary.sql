@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 SELECT
     count(*) AS total_alerts,
     count(*) FILTER (routing_decision = 'auto_escalate') AS auto_escalated,

@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 WITH used AS (
     SELECT alert_ts::DATE AS alert_day, threat_score, alert_day < min(alert_day) OVER () + 7 AS in_baseline
     FROM routed

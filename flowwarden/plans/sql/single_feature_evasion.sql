@@ -1,4 +1,4 @@
--- uses: single_replacements as to_score, scored
+-- uses: single_replacements as to_score, scored_rows as scored
 SELECT
     feature,
     count(after.threat_score) AS malicious_samples_tested,

@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 WITH used AS (SELECT received_ts::DATE AS received_day, * FROM routed WHERE threat_score IS NOT NULL),
 candidates AS (
     SELECT received_day, threat_score AS low_threshold FROM used WHERE threat_score < 0.75

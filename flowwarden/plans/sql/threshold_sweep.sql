@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 SELECT
     low_pct::INT AS low_pct, high_pct::INT AS high_pct,
     count(*) FILTER (threat_score >= high_pct / 100) AS auto_escalated,

@@ -1,4 +1,4 @@
--- uses: rated
+-- uses: rated_alerts as rated
 WITH bands AS (
     SELECT
         'auto_escalate' AS routing_decision, threat_score,

@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 SELECT
     list_name, row_number() OVER (PARTITION BY list_name ORDER BY threat_score DESC, alert_id)::INT AS alert_rank,
     alert_id, threat_score, CASE true_label WHEN 1 THEN 'malicious' WHEN 0 THEN 'benign' END AS true_class, explanation

@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 SELECT
     destination_port,
     row_number() OVER (PARTITION BY destination_port ORDER BY threat_score DESC, alert_id)::INT AS alert_rank,

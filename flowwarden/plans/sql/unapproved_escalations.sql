@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 SELECT
     alert_id, threat_score, received_ts, count(DISTINCT verdict_id) AS verdict_count,
     CASE

@@ -1,4 +1,4 @@
--- uses: routed
+-- uses: routed_alerts as routed
 -- Holds when alerts are delivered in the order of their `received_ts`, or all at once.
 WITH dated AS (
     SELECT

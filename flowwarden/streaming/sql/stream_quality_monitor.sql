@@ -1,4 +1,4 @@
--- uses: judged
+-- uses: judged_alerts as judged
 SELECT
     alert_day,
     count(*) FILTER (true_label = 1 AND predicted_label = 1) AS true_positives,

@@ -1,4 +1,4 @@
--- uses: judged
+-- uses: judged_alerts as judged
 WITH failing AS (
     SELECT
         date_trunc('hour', alert_ts) + to_hours(ahead) AS window_end, count(*) AS malicious_alerts,

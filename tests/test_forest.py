@@ -1,13 +1,18 @@
 """The array arithmetic against tree walks and against the definition of Shapley values."""
 
 import random
+import subprocess
+import sys
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from flowwarden.features import FEATURES
 from flowwarden.forest.arrays import Forest
+from flowwarden.forest.batches import ForestBatches
 from flowwarden.forest.leaves import Boxes, LeafIndex
 from flowwarden.forest.shapley import ShapleyTables, base_value
 from tests import builders
@@ -67,3 +72,16 @@ def test_contributions_refuse_deeper_trees(tmp_path):
     forest, _ = both_forms(tmp_path, [builders.random_tree(random.Random(0), 9, stop_chance=0)])
     with pytest.raises(ValueError, match="depth"):
         ShapleyTables(forest)
+
+
+def test_a_task_can_score_and_explain_without_the_library_installed(tmp_path):
+    forest, _ = both_forms(tmp_path, [builders.split("idle_mean", 1, builders.leaf(0), builders.leaf(1))])
+    task = ForestBatches(SimpleNamespace(value=forest.arrays())), pa.array([builders.features(2.0)])
+    worker = """
+import pickle, sys
+sys.modules["flowwarden"] = None
+forest, flows = pickle.load(sys.stdin.buffer)
+print(forest.scores(flows)[0], forest.explanations(flows, 1)[0])
+"""
+    output = subprocess.check_output([sys.executable, "-c", worker], input=cloudpickle.dumps(task))
+    assert output.decode().strip() == "1.0 Idle Mean=2.0 increased risk"
