@@ -56,24 +56,7 @@ class ShapleyTables:
 
     def __init__(self, forest: Forest) -> None:
         self._forest = forest
-        paths, leaves = _Paths(forest), forest.leaves()
-        ends, end_of_leaf = np.unique(_branch_ends(forest)[leaves], return_inverse=True)
-        branch_features = paths.feature[forest.left[ends]]
-        end, slot = np.nonzero(branch_features != LEAF)
-        first_row = np.searchsorted(end, end_of_leaf)
-        tables = np.zeros((len(end), len(_CASES)))
-        widths = (paths.feature[leaves] != LEAF).sum(axis=1)
-        for width in range(1, MAX_DEPTH + 1):
-            alike = np.flatnonzero(widths == width)
-            for start in range(0, len(alike), _STEP_LEAVES):
-                step = alike[start : start + _STEP_LEAVES]
-                parts = _leaf_tables(paths, leaves[step], width, forest.p_malicious[leaves[step]])
-                for row, part in zip(first_row[step], parts, strict=True):
-                    tables[row : row + width] += part
-
-        self._tables = defaultdict(list)
-        for node, feature, table in zip(ends[end], branch_features[end, slot], tables, strict=True):
-            self._tables[node].append((feature, table))
+        self._tables = _branch_tables(forest)
 
     def contributions(self, features: np.ndarray) -> np.ndarray:
         """Each feature's contribution to each flow's score, shaped like `features`."""
@@ -94,6 +77,31 @@ class ShapleyTables:
         return np.array(sums) / len(forest.roots)
 
 
+def _branch_tables(forest: Forest) -> dict[int, list[tuple[int, np.ndarray]]]:
+    """For the last split of each branch: the features tested along it, each with its value per case."""
+    paths, leaves = _Paths(forest), forest.leaves()
+    ends, branch_of_leaf = np.unique(_branch_ends(forest)[leaves], return_inverse=True)
+    branch_features = paths.feature[forest.left[ends]]
+
+    # One table row per branch and slot. A leaf's slots are the first ones of its branch.
+    branch, slot = np.nonzero(branch_features != LEAF)
+    tables = np.zeros((len(branch), len(_CASES)))
+    first_rows = np.searchsorted(branch, branch_of_leaf)
+    widths = (paths.feature[leaves] != LEAF).sum(axis=1)
+    for width in range(1, MAX_DEPTH + 1):
+        alike = np.flatnonzero(widths == width)
+        for start in range(0, len(alike), _STEP_LEAVES):
+            step = alike[start : start + _STEP_LEAVES]
+            parts = _leaf_tables(paths, leaves[step], width, forest.p_malicious[leaves[step]])
+            for row, part in zip(first_rows[step], parts, strict=True):
+                tables[row : row + width] += part
+
+    by_end = defaultdict(list)
+    for end, feature, table in zip(ends[branch], branch_features[branch, slot], tables, strict=True):
+        by_end[end].append((feature, table))
+    return by_end
+
+
 def _branch_ends(forest: Forest) -> np.ndarray:
     """For each leaf, a lowest split whose way from the root passes all splits above the leaf."""
     end = np.arange(len(forest.feature))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a stream changes session settings for a moment, so streams start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -56,7 +60,7 @@ def run_streams(workspace: Workspace, pace: Pace, **writers: DataStreamWriter) -
     try:
         for name, writer in writers.items():
             configured = writer.option("checkpointLocation", workspace.checkpoint_path(name)).trigger(**pace.trigger())
-            with _defaults(workspace.spark, _STATE_SETTINGS | partitions):
+            with _STARTING, _defaults(workspace.spark, _STATE_SETTINGS | partitions):
                 queries.append(configured.start())
             if not pace.interval:
                 queries[-1].awaitTermination()

@@ -13,10 +13,21 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from flowwarden.features import FEATURES, HEADER_NAMES
+from flowwarden.operators import joins, ordering, quantiles
 from flowwarden.sources.tables import SCHEMAS
 from flowwarden.statements import statement
 
 
+def use_tiny_pieces(monkeypatch) -> None:
+    """Make a few rows take the many slices and passes, and the shuffled joins, that a huge table takes."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "RUN_ROWS", 16)
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 5)
+    monkeypatch.setattr(quantiles, "BUCKETS_PER_OCTAVE", 1)
+    monkeypatch.setattr(quantiles, "BUCKETS", 8)
+    monkeypatch.setattr(quantiles, "STORED_CANDIDATES", 100)
+
+
 def rows(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -61,7 +72,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
             return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
         return left == right and type(left) is type(right)
 
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
         assert got.keys() == wanted.keys() and all(same(got[name], wanted[name]) for name in got), (got, wanted)
 

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from flowwarden.operators import joins, ordering, quantiles
 from flowwarden.session import CHECKPOINT_SETTING, build_session
 from tests import builders
+from tests.checks import use_tiny_pieces
 
 
 @pytest.fixture(scope="session")
@@ -52,10 +52,4 @@ def empty(tmp_path_factory, awkward_rows):
 
 @pytest.fixture
 def tiny_pieces(monkeypatch):
-    """Makes a few rows take the many slices and passes, and the shuffled joins, that a huge table takes."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "RUN_ROWS", 16)
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 5)
-    monkeypatch.setattr(quantiles, "BUCKETS_PER_OCTAVE", 1)
-    monkeypatch.setattr(quantiles, "BUCKETS", 8)
-    monkeypatch.setattr(quantiles, "STORED_CANDIDATES", 100)
+    use_tiny_pieces(monkeypatch)

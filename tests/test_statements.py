@@ -1,24 +1,32 @@
 """Every job whose result SQL can state, against DuckDB running that SQL on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flowwarden.catalog import jobs
 from flowwarden.statements import has_statement
-from tests.checks import assert_as_stated
-
-stated_jobs = pytest.mark.parametrize("name", [name for name in jobs() if has_statement(name)])
+from tests.checks import assert_same_rows, stated, use_tiny_pieces
 
 
-@stated_jobs
-def test_on_traffic(spark, traffic, name):
-    assert_as_stated(jobs()[name](spark, traffic), name, traffic)
+@pytest.fixture(scope="module", params=["traffic", "awkward", "empty"])
+def finished_jobs(request, spark):
+    """A data folder and the outcomes of the selected jobs on it, which run a few at a time to save waiting."""
+    data_dir = request.getfixturevalue(request.param)
+    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def run(job):
+        return job(spark, data_dir).toArrow()
 
-@stated_jobs
-def test_on_awkward_rows(spark, awkward, tiny_pieces, name):
-    assert_as_stated(jobs()[name](spark, awkward), name, awkward)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        if request.param == "awkward":
+            use_tiny_pieces(patch)
+        return data_dir, {name: pool.submit(run, job) for name, job in jobs().items() if name in names}
 
 
-@stated_jobs
-def test_on_empty_tables(spark, empty, name):
-    assert_as_stated(jobs()[name](spark, empty), name, empty)
+@pytest.mark.parametrize("name", [name for name in jobs() if has_statement(name)])
+def test_a_job_returns_what_its_statement_does(finished_jobs, name):
+    data_dir, outcomes = finished_jobs
+    result, expected = outcomes[name].result(), stated(name, data_dir)
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
