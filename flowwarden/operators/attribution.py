@@ -18,8 +18,9 @@ from flowwarden.sources.models import StoredModel
 
 REASONS = 3
 
-# About half a minute of work, against which building the lookup tables hardly counts.
-_EXPLAINED_PER_TASK = 1_000_000
+# A task explains enough flows to be worth its lookup tables, and no more than half a minute's worth.
+_LEAST_EXPLAINED = 1_000
+_MOST_EXPLAINED = 1_000_000
 
 # An estimated mean contribution is accepted once this many standard errors fit into the tolerance.
 ESTIMATE_TOLERANCE = 0.005
@@ -47,8 +48,9 @@ def reason_pieces(text: str = "explanation") -> Column:
 def explained_queue(routed: DataFrame, model: StoredModel) -> DataFrame:
     """The stored flows routed to review, highest score first. Only they are explained, after the sort."""
     waiting = routed.where(routed_to(HUMAN_REVIEW))
+    size, cores = waiting.count(), routed.sparkSession.sparkContext.defaultParallelism
     # With the number of ranges fixed, Spark can't merge a queue that is small in bytes but costly to explain.
-    ranges = max(routed.sparkSession.sparkContext.defaultParallelism, waiting.count() // _EXPLAINED_PER_TASK)
+    ranges = max(min(cores, 1 + size // _LEAST_EXPLAINED), math.ceil(size / _MOST_EXPLAINED))
     order = [urgency(), "flow_id"]
     return (
         waiting.repartitionByRange(ranges, *order)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowwarden.operators.joins import join_lookup
 from flowwarden.session import materialize
 from flowwarden.sources import files
-from flowwarden.sources.tables import read_table, stream_table, table_path
+from flowwarden.sources.tables import fan_out, read_table, stream_table, table_path
 from flowwarden.sources.workspace import Workspace
 
 # Plain and gzipped captures; a file still being uploaded under another suffix is not picked up.
@@ -57,9 +57,9 @@ def number_lines(text: DataFrame, workspace: Workspace) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("counter").alias("first_counter"))
         .select(*block, (lines_before + 1 - F.col("first_counter")).alias("shift"))
     )
-    return join_lookup(stored, materialize(shifts), block, position="counter").select(
-        "file_id", (F.col("counter") + F.col("shift")).alias("line_no"), "line"
-    )
+    placed = join_lookup(stored, materialize(shifts), block, position="counter")
+    lines = placed.selectExpr("file_id", "counter + shift AS line_no", "line")
+    return fan_out(lines, workspace.table_path("capture_text"))
 
 
 def _holds_line_table(spark: SparkSession, location: str) -> bool:

@@ -54,6 +54,9 @@ _ROW_IDS = {"flow_id", "sample_id", "report_id", "file_id", "line_no"}
 # A Parquet row group, usually of this size, is the least that one task reads.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# A few hundred flows; less is not worth starting a task for.
+_LEAST_TASK_BYTES = 32 * 2**10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -67,10 +70,12 @@ def fan_out(rows: DataFrame, path: str) -> DataFrame:
     A table with a row group for every core is left as it is.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.total_bytes(spark, path) >= cores * _ROW_GROUP_BYTES:
+    cores, size = spark.sparkContext.defaultParallelism, files.total_bytes(spark, path)
+    if size >= cores * _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(cores, *[name for name in rows.columns if name in _ROW_IDS])
+    # A stream's folder may be small now and bring much more later.
+    tasks = cores if rows.isStreaming else min(cores, 1 + size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks, *[name for name in rows.columns if name in _ROW_IDS])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:

@@ -11,14 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowwarden.sources.workspace import Workspace
 
-# State with one entry per alert or flow outgrows the heap, so it is kept on the executors' disks
-# unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Starting a stream changes session settings for a moment, so streams start one at a time.
 _STARTING = Lock()
@@ -54,13 +47,11 @@ def run_streams(workspace: Workspace, pace: Pace, **writers: DataStreamWriter) -
     To catch up they run one after another, so a later one sees all output of an earlier one. With
     an interval they run side by side until one of them fails or is stopped.
     """
-    # Every state partition is a store of its own, so by default there is one per core.
-    partitions = {"spark.sql.shuffle.partitions": str(workspace.spark.sparkContext.defaultParallelism)}
     queries: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():
             configured = writer.option("checkpointLocation", workspace.checkpoint_path(name)).trigger(**pace.trigger())
-            with _STARTING, _defaults(workspace.spark, _STATE_SETTINGS | partitions):
+            with _STARTING, _stream_defaults(workspace.spark):
                 queries.append(configured.start())
             if not pace.interval:
                 queries[-1].awaitTermination()
@@ -88,8 +79,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply settings that the session leaves open. A stream copies the settings when it starts."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        # State with one entry per alert or flow outgrows the heap, so it is kept on disk.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Each state partition is a store of its own, and each new file would be listed by its own task.
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
     left_open = [key for key in settings if spark.conf.get(key, None) is None]
     for key in left_open:
         spark.conf.set(key, settings[key])

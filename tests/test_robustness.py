@@ -95,6 +95,11 @@ def test_robustness_report(spark, traffic, tmp_path):
     ]
 
 
+def test_robustness_report_on_awkward_rows(spark, awkward, tmp_path):
+    assert robustness.robustness_report(spark, awkward, tmp_path, ForestSettings(trees=5)).count() == 8
+    assert_same_rows(stored_rows(tmp_path, "evasion_results"), stated("evasion_sweep", awkward).to_pylist())
+
+
 def test_robustness_report_when_no_attack_is_caught(spark, empty, tmp_path):
     result = rows(robustness.robustness_report(spark, empty, tmp_path))
     assert len(result) == 8

@@ -20,10 +20,13 @@ def labeled(spark, size):
     return spark.range(size).selectExpr("id AS sample_id", "int(id % 4 = 0) AS label")
 
 
-@pytest.mark.parametrize("cap", [0, 100, 500, 25_000])
-def test_cap_keeps_an_exact_number_per_class(spark, small_traffic, tmp_path, cap):
-    drawn = rows(stratified_cap(spark, small_traffic, tmp_path, cap=cap))
-    sizes = Counter(int(flow["raw_label"] != "BENIGN") for flow in table_rows(small_traffic, "flows"))
+@pytest.mark.parametrize(
+    ("tables", "cap"), [*(("small_traffic", cap) for cap in (0, 100, 500, 25_000)), ("awkward", 20), ("empty", 20)]
+)
+def test_cap_keeps_an_exact_number_per_class(spark, request, tmp_path, tables, cap):
+    data_dir = request.getfixturevalue(tables)
+    drawn = rows(stratified_cap(spark, data_dir, tmp_path, cap=cap))
+    sizes = Counter(int(flow["raw_label"] != "BENIGN") for flow in table_rows(data_dir, "flows"))
     kept = Counter({label: min(size, cap) for label, size in sizes.items()})
 
     assert Counter(row["label"] for row in drawn) == sizes
