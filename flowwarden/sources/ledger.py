@@ -66,25 +66,36 @@ class Ledger(_BatchedTable):
 
 
 class KeyedTable(_BatchedTable):
-    """A table with one row per key. An upsert stores only the changed rows; the latest batch wins."""
+    """A table with one row per key. A batch stores only changed and removed rows; the latest batch wins."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, f"{schema}, removed boolean")
         self.key = key
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace rows by key. `changes` holds each key at most once and is read once."""
+        """Insert or replace rows by key, or take them out where an extra column `removed` is true.
+
+        `changes` holds each key at most once and is read once.
+        """
         batch = self._or_next(batch)
-        if batch and batch % SNAPSHOT_EVERY == 0:
-            newest = changes.select(*self.columns, F.lit(batch).alias("batch"))
-            changes = self._latest(self._scan(_since_snapshot(batch)).unionByName(newest))
+        if "removed" not in changes.columns:
+            changes = changes.withColumn("removed", F.lit(False))
+        if batch % SNAPSHOT_EVERY == 0:
+            changes = self._snapshot(changes, batch)
         self._commit(changes, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
         batches = _since_snapshot(self._or_next(before))
         versions = self._scan(batches)
-        return (self._latest(versions) if len(batches) > 1 else versions).select(*self.columns)
+        latest = self._latest(versions) if len(batches) > 1 else versions
+        return latest.select(*self.columns).where("NOT removed").drop("removed")
+
+    def _snapshot(self, changes: DataFrame, batch: int) -> DataFrame:
+        if earlier := _since_snapshot(batch):
+            newest = changes.select(*self.columns, F.lit(batch).alias("batch"))
+            changes = self._latest(self._scan(earlier).unionByName(newest))
+        return changes.where("NOT removed")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         # A key has one row per batch at most, so no window is larger than SNAPSHOT_EVERY + 1.

@@ -19,9 +19,7 @@ DAILY_QUALITY_SCHEMA = f"""
     alert_day date, {CELLS_SCHEMA}, accuracy double, precision_malicious double,
     recall_malicious double, f1_malicious double, retrain_trigger boolean"""
 HOURLY_SCHEMA = "hour bigint, malicious_alerts bigint, detected_alerts bigint"
-TRIGGER_SCHEMA = """
-    window_end timestamp_ntz, malicious_alerts bigint, detected_alerts bigint, recall_malicious double,
-    withdrawn boolean"""
+TRIGGER_SCHEMA = "window_end timestamp_ntz, malicious_alerts bigint, detected_alerts bigint, recall_malicious double"
 
 
 def stream_quality_monitor(
@@ -46,26 +44,23 @@ def stream_retrain_trigger(
 ) -> DataFrame:
     """Fire a retraining trigger at the hour when recall over the trailing 24 hours drops below policy.
 
-    Triggers follow from the stored hourly counts. One that late alerts undo is marked withdrawn.
+    Triggers follow from the stored hourly counts. One that late alerts undo is removed again.
     """
     workspace = Workspace(spark, output_dir)
     hours = workspace.keyed_table("live_hourly_detections", HOURLY_SCHEMA, "hour")
     triggers = workspace.keyed_table("live_retrain_triggers", TRIGGER_SCHEMA, "window_end")
 
-    def standing(before: int | None = None) -> DataFrame:
-        return triggers.read(before).where("NOT withdrawn").drop("withdrawn")
-
     def update_triggers(attacks: DataFrame, batch: int) -> None:
         hours.upsert(add_to_stored(hours, hourly_detections(attacks), batch), batch)
         now = trailing_recall_triggers(hours.read(before=batch + 1))
-        undone = standing(before=batch).join(now, "window_end", "left_anti")
-        changes = now.withColumn("withdrawn", F.lit(False)).unionByName(undone.withColumn("withdrawn", F.lit(True)))
+        undone = triggers.read(before=batch).join(now, "window_end", "left_anti")
+        changes = now.withColumn("removed", F.lit(False)).unionByName(undone.withColumn("removed", F.lit(True)))
         triggers.upsert(changes, batch)
 
     judged = judged_alerts(stream_table(spark, data_dir, "alerts", pace.source_options()))
     new_attacks = first_arrivals(judged.where("true_label = 1").select("alert_id", "alert_ts", "predicted_label"))
     run_streams(workspace, pace, retrain_trigger=each_batch(new_attacks, update_triggers))
-    return standing()
+    return triggers.read()
 
 
 def add_to_stored(table: KeyedTable, counts: DataFrame, batch: int) -> DataFrame:

@@ -12,8 +12,7 @@ from flowwarden.sources.tables import stream_table
 from flowwarden.sources.workspace import Workspace
 from flowwarden.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
-QUEUE_SCHEMA = """
-    alert_id bigint, threat_score double, received_ts timestamp_ntz, explanation string, decided boolean"""
+QUEUE_SCHEMA = "alert_id bigint, threat_score double, received_ts timestamp_ntz, explanation string"
 
 
 def stream_review_queue(
@@ -33,14 +32,14 @@ def stream_review_queue(
 
     alerts = route(stream_table(spark, data_dir, "alerts", pace.source_options()), thresholds)
     entering = alerts.where(routed_to(HUMAN_REVIEW)).select(
-        "alert_id", known_score().alias("threat_score"), "received_ts", "explanation", F.lit(False).alias("decided")
+        "alert_id", known_score().alias("threat_score"), "received_ts", "explanation", F.lit(False).alias("removed")
     )
     verdicts = usable_verdicts(stream_table(spark, data_dir, "analyst_verdicts", pace.source_options()))
-    leaving = verdicts.select("alert_id", F.lit(True).alias("decided"))
+    leaving = verdicts.select("alert_id", F.lit(True).alias("removed"))
     entries = (
         entering.unionByName(leaving, allowMissingColumns=True)
         .groupBy("alert_id")
         .agg(*[F.max(name).alias(name) for name in queue.columns if name != queue.key])
     )
     run_streams(workspace, pace, review_queue=each_batch(entries, queue.upsert))
-    return queue.read().where("NOT decided").drop("decided")
+    return queue.read()

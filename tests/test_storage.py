@@ -49,6 +49,21 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4"}
 
 
+def test_a_removed_key_stays_out_until_it_is_upserted_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "SNAPSHOT_EVERY", 2)
+    table = Workspace(spark, tmp_path).keyed_table("current", SCHEMA, "key")
+
+    def change(**removed_by_value):
+        changes = [(ord(value), value, removed) for value, removed in removed_by_value.items()]
+        table.upsert(literal_rows(spark, changes, f"{SCHEMA}, removed boolean"))
+        return "".join(value for _, value in contents(table.read()))
+
+    assert change(a=False, b=False, c=False, d=True) == "abc"
+    assert change(a=True) == "bc"
+    assert change(b=True) == "c"
+    assert change(a=False) == "ac"
+
+
 def test_models_deployed_at_one_time_are_ordered_by_id(spark, awkward):
     assert [model.version for model in ModelStore(spark, awkward).models()] == [version_of(i) for i in (3, 2, 1)]
 

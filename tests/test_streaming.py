@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowwarden.operators.training import ForestSettings
-from flowwarden.sources import files
+from flowwarden.sources import files, ledger
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import SCHEMAS
 from flowwarden.sources.workspace import Workspace
@@ -44,6 +44,7 @@ def stop_after_first_commit(monkeypatch, run):
     "job", [scoring.stream_score_route, stream_quality_monitor, stream_retrain_trigger, stream_review_queue]
 )
 def test_arrival_order_batch_boundaries_and_a_stop_do_not_matter(spark, tmp_path, monkeypatch, awkward_rows, job):
+    monkeypatch.setattr(ledger, "SNAPSHOT_EVERY", 2)
     data_dir = write_tables(tmp_path / "in", **{name: awkward_rows[name] for name in builders.MODEL_TABLES})
     tables = {name: awkward_rows[name] for name in ("flows", "alerts", "analyst_verdicts")}
     shuffled = {name: random.Random(2).sample(table, len(table)) for name, table in tables.items()}
