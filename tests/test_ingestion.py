@@ -69,6 +69,11 @@ def test_a_single_file_can_be_scanned(spark, captures):
     assert sorted(map(place, rows(ingestion.scan_flow_csv(spark, captures / "a.csv")))) == [("a.csv", 2), ("a.csv", 7)]
 
 
+def test_a_label_that_is_not_valid_utf8_still_marks_an_attack(spark, tmp_path):
+    (tmp_path / "legacy.csv").write_bytes(text(HEADER, line(1, "Probe – Script")).decode().encode("cp1252"))
+    assert [row["label"] for row in rows(ingestion.ingest_flow_files(spark, tmp_path))] == [1]
+
+
 def test_lines_of_a_file_read_in_many_blocks_keep_their_numbers(spark, tmp_path):
     for name in ("first.csv", "second.csv"):
         (tmp_path / name).write_text("\n".join(str(number) for number in range(1, 3_001)))
