@@ -57,3 +57,27 @@ def scramble(values: np.ndarray) -> np.ndarray:
         mixed ^= mixed >> shift
         mixed *= mixer
     return mixed ^ (mixed >> 31)
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` values from each position on, given the hashes of the single values."""
+    count = max(0, len(hashes) - width + 1)
+    combined = hashes[:count].copy()
+    for step in range(1, width):
+        combined *= _MIXERS[0]
+        combined += hashes[step : step + count]
+    return scramble(combined)
+
+
+def star_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links by the fewest that connect the same nodes: from each node to the smallest that it reaches."""
+    nodes, numbers = np.unique(np.concatenate([one, other]), return_inverse=True)
+    (one, other), root = np.split(numbers, 2), np.arange(len(nodes))
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        apart = root[one] != root[other]
+        one, other = root[one[apart]], root[other[apart]]
+    follows = root != np.arange(len(nodes))
+    return nodes[follows], nodes[root[follows]]

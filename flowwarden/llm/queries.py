@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm import decontamination, packing, sharding, warc
+from flowwarden.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    toxicity,
+    toxicity_fitting,
+    warc,
+)
+from flowwarden.llm.samples import in_fold
 from flowwarden.llm.tables import read_corpus_table
 from flowwarden.llm.tokenizing import tokenizer_file
 from flowwarden.session import scratch_path
@@ -37,6 +49,47 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the labels of a fifth of them."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = toxicity_fitting.fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", F.size("matches").alias("n_matches")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80 percent of their word pairs, and keep one of each group."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    groups = near_duplicates.find_near_duplicates(documents, near_duplicates.Forest(shingle_words=2))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, with dictionaries that have not seen a quarter of them."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
+    predicted = language_id.identify_language(documents, language_id.fit_dictionaries(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin", "rejected")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log10 probability, under models that have not seen a seventh of them."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = language_model.fit_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return language_model.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the base test and by rules learned from the quality labels."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    rules = quality.fit_decision_list(documents, read_corpus_table(spark, data_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return quality.judge_quality(documents, rules).select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all documents in eight shards of nearly equal bytes, equal texts in the same one."""
     manifest = sharding.shard_manifest(read_corpus_table(spark, data_dir, "documents"), shards=8)
