@@ -5,6 +5,7 @@ match tells abuse from quotation, and a logistic curve turns the evidence into a
 happens inside the scan, with the bounded lexicon broadcast; `toxicity_fitting` learns the model.
 """
 
+import operator
 import re
 import string
 from collections.abc import Iterable
@@ -28,6 +29,9 @@ CONTEXT_WORDS = 12
 # What a match counts for in each kind of context; a bare one counts 1.
 QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 1.25
 
+# Evidence counts only beyond this multiple of what chance gives, so length alone makes no text toxic.
+_CHANCE_MARGIN = 2
+
 # Symbols that stand in for letters, as in "id!ot", don't end a word. At its ends they are trimmed.
 _WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF!#$%&*@]")
 _TRIMMED = string.punctuation + "“”„‘’‚«»‹›¡¿…–— "
@@ -58,10 +62,14 @@ class Term(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """A lexicon, the `harmless` words that merely resemble its terms, and the curve over `curve_inputs`."""
+    """A lexicon, the `harmless` words that merely resemble its terms, and the curve over `curve_inputs`.
+
+    `chance_rate` is the evidence per word that a clean text gathers from uncertain terms.
+    """
 
     terms: tuple[Term, ...] = ()
     harmless: tuple[str, ...] = ()
+    chance_rate: float = 0.0
     coefficients: tuple[float, ...] = (-3.0, 4.0, 1.0)
 
     @classmethod
@@ -70,6 +78,11 @@ class ToxicityModel(NamedTuple):
         terms = tuple(map(Term, sorted({word.lower() for word in words})))
         return cls(terms, tuple(word.lower() for word in harmless))
 
+    def curve_inputs(self) -> list[Column]:
+        """A constant, the evidence well beyond chance, and its density per hundred words, damped for short texts."""
+        excess = F.greatest(F.col("evidence") - _CHANCE_MARGIN * self.chance_rate * F.col("n_words"), F.lit(0.0))
+        return [F.lit(1.0), F.log1p(excess), F.log1p(100 * excess / (F.col("n_words") + 50))]
+
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score each whole text. Adds `n_words`, `matches`, their summed `evidence`, `score` and `predicted`.
@@ -79,7 +92,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     texts without a match get the same lowest score. Each row is scored alone, repeated or not.
     """
     found = annotate(documents, partial(_gather_evidence, model), _EVIDENCE_FIELDS)
-    logit = sum(coefficient * value for coefficient, value in zip(model.coefficients, curve_inputs(), strict=True))
+    logit = sum(map(operator.mul, model.curve_inputs(), model.coefficients))
     scored = found.withColumn("score", 1 / (1 + F.exp(-logit)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -89,11 +102,6 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return keep_where(documents, partial(score_toxicity, model=model), F.col("predicted") == 0)
 
 
-def curve_inputs() -> list[Column]:
-    """A constant, the amount of evidence, and its density per hundred words, damped for short texts."""
-    return [F.lit(1.0), F.log1p("evidence"), F.log1p(100 * F.col("evidence") / (F.col("n_words") + 50))]
-
-
 def folded_words(texts: pa.Array) -> tuple[Runs, Words]:
     """The words as the lexicon sees them, and where they lie."""
     runs = find_runs(texts, _WORD_BYTES)

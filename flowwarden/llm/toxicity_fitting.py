@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowwarden.llm.batches import annotate, map_batches
@@ -18,7 +18,7 @@ from flowwarden.llm.kernels.arrays import distinct, lists_of, owners_of
 from flowwarden.llm.kernels.levenshtein import LONGEST_TERM, LexiconTrie
 from flowwarden.llm.kernels.minhash import shingle_sets
 from flowwarden.llm.samples import labelled_sample
-from flowwarden.llm.toxicity import Term, ToxicityModel, curve_inputs, folded_words, score_toxicity
+from flowwarden.llm.toxicity import Term, ToxicityModel, folded_words, score_toxicity
 from flowwarden.session import materialize
 
 MOST_SUSPECTS = 100_000
@@ -30,9 +30,15 @@ _EXPECTED_PURITY = 0.95
 
 _LEAST_WEIGHT = 0.1
 
+# Words that begin with this many equal characters are taken for forms of one word.
+_STEM_CHARACTERS = 5
+
 # A toxic document vouches fully for at most this many words. More suspects than that share its vote.
 _TERMS_PER_DOCUMENT = 8
 
+# It vouches less for a word that another of its words outweighs more than this many times.
+_EXPLAINED_AWAY_AT = 4
+
 _COPY_SHINGLE_WORDS = 5
 _NEWTON_STEPS = 50
 
@@ -64,10 +70,12 @@ def fit_toxicity(
     if not (toxic_uses and clean_uses):
         return known
 
-    weight = _term_weight(vocabulary, toxic_uses / (toxic_uses + clean_uses))
-    weights = _choose_terms(uses, counts, weight, most_terms) | {term.word: term.weight for term in known.terms}
-    model = _allow_misspellings(weights, counts)
-    return model._replace(coefficients=_fit_curve(score_toxicity(sample, model), model.coefficients))
+    weight = _term_weight(toxic_uses / (toxic_uses + clean_uses))
+    chosen = _choose_terms(uses, _with_prior(counts, vocabulary, weight), weight, most_terms)
+    innocent = sum(term.weight * (term.clean + (1 - term.weight) * term.toxic) for term in chosen)
+    model = _allow_misspellings({term.word: term.weight for term in (*chosen, *known.terms)}, counts)
+    model = model._replace(chance_rate=innocent / (toxic_uses + clean_uses))
+    return model._replace(coefficients=_fit_curve(sample, model))
 
 
 def _describe(texts: pa.Array) -> list:
@@ -78,30 +86,48 @@ def _describe(texts: pa.Array) -> list:
     return [keys.view(np.int64), lists_of(words.vocabulary.take(symbols), owners, len(texts))]
 
 
-def _term_weight(vocabulary: int, toxic_share: float) -> Column:
-    """The chance that a word is abusive, given its `toxic` and `clean` uses, times the share of the toxic ones."""
+def _term_weight(toxic_share: float) -> Column:
+    """The chance that a word is abusive, from its `prior` odds and its `toxic` and `clean` uses, times its purity."""
     purity = toxic_share + (1 - toxic_share) * _EXPECTED_PURITY
     log_odds = (
-        math.log(min(0.01, _EXPECTED_TERMS / vocabulary))
+        F.log("prior")
         + F.col("toxic") * math.log(purity / toxic_share)
         + F.col("clean") * math.log((1 - purity) / (1 - toxic_share))
     )
-    return F.col("toxic") / (F.col("toxic") + F.col("clean")) / (1 + F.exp(-log_odds))
+    return F.zeroifnull(F.try_divide("toxic", F.col("toxic") + F.col("clean"))) / (1 + F.exp(-log_odds))
+
 
+def _with_prior(counts: DataFrame, vocabulary: int, weight: Column) -> DataFrame:
+    """Add the `prior` odds of each word: slim, but up to even where the other forms of its stem are abusive."""
+    slim = F.lit(min(0.01, _EXPECTED_TERMS / vocabulary))
+    stemmed = counts.withColumns({"stem": F.substring("word", 1, _STEM_CHARACTERS), "prior": slim})
+    stems = stemmed.groupBy("stem", "prior").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    suspects = stems.where(weight >= _LEAST_WEIGHT).orderBy(weight.desc(), "stem").limit(MOST_SUSPECTS)
+    joined = stemmed.join(F.broadcast(suspects.select("stem", F.struct("toxic", "clean").alias("all"))), "stem", "left")
+    other_forms = [F.zeroifnull(F.col("all")[name] - F.col(name)).alias(name) for name in ("toxic", "clean")]
+    judged = joined.select(F.struct(*counts.columns).alias("own"), "prior", *other_forms)
+    return judged.select("own.*", (slim + weight).alias("prior"))
+
+
+def _choose_terms(uses: DataFrame, counts: DataFrame, weight: Column, most_terms: int) -> list[Row]:
+    """The strongest words, each with its `weight` and its `toxic` and `clean` uses."""
 
-def _choose_terms(uses: DataFrame, counts: DataFrame, weight: Column, most_terms: int) -> dict[str, float]:
     def best(words: DataFrame, count: int) -> DataFrame:
         weighted = words.withColumn("weight", F.round(weight, 9)).where(F.col("weight") >= _LEAST_WEIGHT)
-        return weighted.orderBy((F.col("weight") * F.col("toxic")).desc(), "word").limit(count)
+        strength = F.col("weight") * F.col("toxic")
+        return weighted.withColumn("strength", strength).orderBy(F.desc("strength"), "word").limit(count)
 
     # The rare words of a much-copied toxic text are all suspects, but too many to be its cause.
-    suspects = F.broadcast(best(counts, MOST_SUSPECTS).select("word", "clean"))
+    suspects = F.broadcast(best(counts, MOST_SUSPECTS).select("word", "clean", "prior", "strength"))
     by_document = uses.where(F.col("label") == 1).join(suspects, "word").groupBy("copy_key")
-    votes = by_document.agg(F.collect_list(F.struct("word", "clean")).alias("suspects")).select(
-        F.inline("suspects"), F.least(_TERMS_PER_DOCUMENT / F.size("suspects"), F.lit(1.0)).alias("vote")
-    )
-    recounted = votes.groupBy("word", "clean").agg(F.round(F.sum("vote"), 9).alias("toxic"))
-    return dict(best(recounted, most_terms).select("word", "weight").collect())
+    listed = by_document.agg(
+        F.collect_list(F.struct(*suspects.columns)).alias("suspects"),
+        F.least(_TERMS_PER_DOCUMENT / F.count("*"), F.lit(1.0)).alias("share"),
+        F.max("strength").alias("strongest"),
+    ).select("share", "strongest", F.inline("suspects"))
+    vote = F.col("share") * F.least(_EXPLAINED_AWAY_AT * F.col("strength") / F.col("strongest"), F.lit(1.0))
+    recounted = listed.groupBy("word", "clean", "prior").agg(F.round(F.sum(vote), 9).alias("toxic"))
+    return best(recounted, most_terms).collect()
 
 
 def _allow_misspellings(weights: dict[str, float], counts: DataFrame) -> ToxicityModel:
@@ -126,11 +152,11 @@ def _allow_misspellings(weights: dict[str, float], counts: DataFrame) -> Toxicit
     return ToxicityModel(terms, tuple(sorted({row.word for row in neighbours})))
 
 
-def _fit_curve(scored: DataFrame, start: tuple[float, ...]) -> tuple[float, ...]:
-    """Weighted logistic regression by damped Newton steps, with a unit normal prior around `start`."""
-    rows = np.array(sorted(scored.select("label", "weight", *curve_inputs()).collect()))
+def _fit_curve(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
+    """Weighted logistic regression by damped Newton steps, with a unit normal prior around the model's curve."""
+    rows = np.array(sorted(score_toxicity(sample, model).select("label", "weight", *model.curve_inputs()).collect()))
     labels, weights, inputs = rows[:, 0], rows[:, 1] / rows[:, 1].mean(), rows[:, 2:]
-    coefficients = np.array(start)
+    start, coefficients = model.coefficients, np.array(model.coefficients)
     for _ in range(_NEWTON_STEPS):
         chances = 0.5 + 0.5 * np.tanh(inputs @ coefficients / 2)
         slope = inputs.T @ (weights * (chances - labels)) + coefficients - start
