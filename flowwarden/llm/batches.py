@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 # A kernel needs some twenty times the memory of its slice. A longer text is a slice of its own.
 SLICE_BYTES = 4 * 2**20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -99,5 +99,5 @@ def keep_where(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], pa
 def _limit_batches(rows: DataFrame) -> None:
     """Unless the user chose a size, let Spark send long texts in batches of one slice."""
     settings = rows.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)

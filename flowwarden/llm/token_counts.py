@@ -82,16 +82,8 @@ def apply_edits(documents: DataFrame, ranks_path: str) -> DataFrame:
     return annotate(documents, partial(_edit_slice, SegmentCounter(ranks_path)), fields, trees, typed)
 
 
-def _count_slice(counter: SegmentCounter, texts: pa.Array) -> list:
-    trees = [SegmentTree.of_leaves(counter.leaves(text, SEGMENT_CHARACTERS)) for text in as_strings(texts)]
-    return [[tree.tokens for tree in trees], [tree.to_bytes() for tree in trees]]
-
-
-def _edit_slice(counter: SegmentCounter, texts: pa.Array, trees: pa.Array, edits: pa.Array) -> list:
-    return list(zip(*map(partial(_edit_text, counter), as_strings(texts), trees.to_pylist(), edits.to_pylist())))
-
-
-def _edit_text(counter: SegmentCounter, text: str, stored: bytes | None, edits: list[dict] | None) -> tuple:
+def edit_text(counter: SegmentCounter, text: str, stored: bytes | None, edits: list[dict] | None) -> tuple:
+    """One row of `apply_edits`: the new text, its tokens and tree, the tokens before, the characters encoded."""
     tree, encoded = SegmentTree.from_bytes(stored) if stored else None, 0
     if tree is None or tree.characters != len(text):
         tree, encoded = SegmentTree.of_leaves(counter.leaves(text, SEGMENT_CHARACTERS)), len(text)
@@ -110,3 +102,12 @@ def _edit_text(counter: SegmentCounter, text: str, stored: bytes | None, edits:
         tree.replace(first, last, counter.leaves(region, size))
         text, encoded = text[:low] + region + text[high:], encoded + len(region)
     return text, tree.tokens, tree.to_bytes(), tokens_before, encoded
+
+
+def _count_slice(counter: SegmentCounter, texts: pa.Array) -> list:
+    trees = [SegmentTree.of_leaves(counter.leaves(text, SEGMENT_CHARACTERS)) for text in as_strings(texts)]
+    return [[tree.tokens for tree in trees], [tree.to_bytes() for tree in trees]]
+
+
+def _edit_slice(counter: SegmentCounter, texts: pa.Array, trees: pa.Array, edits: pa.Array) -> list:
+    return list(zip(*map(partial(edit_text, counter), as_strings(texts), trees.to_pylist(), edits.to_pylist())))
