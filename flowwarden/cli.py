@@ -3,29 +3,36 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 
 from flowwarden.catalog import jobs
-from flowwarden.operators.training import ForestSettings
-from flowwarden.policy import Thresholds
 from flowwarden.session import build_session
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.sequence import STAGES, RunSettings, StageFailed, run_stage, run_stages, run_summary
-from flowwarden.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
-# The job parameters that each option sets. A job must have one of them to take the option.
-_PARAMETERS = {
-    "cap": {"cap"},
-    "high": {"thresholds"},
-    "low": {"thresholds"},
-    "trees": {"forest"},
-    "seed": {"seed", "forest"},
-    "captures": {"captures_dir"},
-    "model_version": {"model_version"},
-    "every": {"pace"},
-    "files_per_batch": {"pace"},
+# Each option, with the parameter that it sets: one of the job's own, or a field of one of its settings.
+_OPTIONS = {
+    "--cap": dict(dest="cap", type=int, help="keep at most this many flows per class when ingesting or sampling"),
+    "--fit-rows": dict(dest="rows_per_class", type=int, help="fit each forest on at most this many rows per class"),
+    "--trees": dict(dest="trees", type=int, help="trees in a new forest"),
+    "--seed": dict(dest="seed", type=int, help="seed of all random choices"),
+    "--features": dict(dest="feature_headers", nargs="+", help="header names of the columns that a new model uses"),
+    "--high": dict(dest="high", type=float, help="escalate automatically from this score"),
+    "--low": dict(dest="low", type=float, help="close automatically up to this score"),
+    "--reasons": dict(dest="reasons", type=int, help="reasons in an explanation"),
+    "--retrain-recall": dict(dest="retrain_recall", type=float, help="a recall below this calls for retraining"),
+    "--targets": dict(dest="target_count", type=int, help="features that the stress tests move"),
+    "--poison-percents": dict(dest="poison_percents", type=int, nargs="+", help="shares of labels to invert"),
+    "--drift-levels": dict(dest="drift_levels", type=float, nargs="+", help="adaptation per simulated month, 0 to 1"),
+    "--owner": dict(dest="model_owner", help="who answers for the model"),
+    "--captures": dict(dest="captures_dir", help="folder in which CSV captures land, for the capture stream"),
+    "--model-version": dict(dest="model_version", help="score with this version instead of the current model"),
+    "--every": dict(dest="interval", help="keep a stream running at this interval, such as '1 minute'"),
+    "--files-per-batch": dict(dest="files_per_batch", type=int, help="the most files that a stream takes at a time"),
+    "--state-partitions": dict(dest="state_partitions", type=int, help="partitions of a new stream's state"),
 }
 
 
@@ -41,16 +48,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
 
     try:
-        thresholds = Thresholds(**_given(options, "high", "low"))
-        forest = ForestSettings(**_given(options, "trees", "seed"))
-        job_arguments = _job_arguments(options, thresholds, forest) if options.command == "job" else {}
+        settings = _arguments_for(RunSettings if options.command == "run" else jobs()[options.name], options)
     except ValueError as mistake:
         parser.error(str(mistake))
 
     workspace = Workspace(build_session(options.master), options.output)
     if options.command == "run":
-        return _run(workspace, RunSettings(options.input, options.cap, thresholds, forest), options.stage)
-    result = jobs()[options.name](workspace.spark, options.input, **job_arguments)
+        return _run(workspace, RunSettings(options.input, **settings), options.stage)
+    result = jobs()[options.name](workspace.spark, options.input, **settings)
     workspace.write_table(options.name, result).show()
     return 0
 
@@ -59,11 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", required=True, help="folder for data/, models/ and reports/")
     shared.add_argument("--master", help="Spark master; by default the one given to spark-submit")
-    shared.add_argument("--cap", type=int, help="keep at most this many flows per class")
-    shared.add_argument("--high", type=float, help="escalate automatically from this score")
-    shared.add_argument("--low", type=float, help="close automatically up to this score")
-    shared.add_argument("--trees", type=int, help="trees in a new forest")
-    shared.add_argument("--seed", type=int, help="seed of all random choices")
+    for flag, definition in _OPTIONS.items():
+        shared.add_argument(flag, **definition)
 
     parser = argparse.ArgumentParser(prog="flowwarden", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -76,31 +78,26 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[shared], help="run one job and store its result under its name")
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("--input", required=True, help="folder with the input tables")
-    job.add_argument("--captures", help="folder in which CSV captures land, for the capture stream")
-    job.add_argument("--model-version", help="score with this version instead of the current model")
-    job.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
-    job.add_argument("--files-per-batch", type=int, help="the most files that a stream takes at a time")
     return parser
 
 
-def _given(options: argparse.Namespace, *names: str) -> dict:
-    return {name: getattr(options, name) for name in names if getattr(options, name) is not None}
-
-
-def _job_arguments(options: argparse.Namespace, thresholds: Thresholds, forest: ForestSettings) -> dict:
-    accepted = inspect.signature(jobs()[options.name]).parameters.keys()
-    for option in _given(options, *_PARAMETERS):
-        if not _PARAMETERS[option] & accepted:
-            raise ValueError(f"job {options.name} does not take --{option.replace('_', '-')}")
-    offered = {
-        "output_dir": options.output,
-        "captures_dir": options.captures,
-        "thresholds": thresholds,
-        "forest": forest,
-        "pace": Pace(options.every, options.files_per_batch),
-        **_given(options, "cap", "seed", "model_version"),
-    }
-    return {name: value for name, value in offered.items() if name in accepted}
+def _arguments_for(target: Callable, options: argparse.Namespace) -> dict:
+    """The arguments that the given options change, each starting from the target's own default."""
+    parameters = inspect.signature(target).parameters
+    arguments = {"output_dir": options.output} if "output_dir" in parameters else {}
+    changes = {name: {} for name, parameter in parameters.items() if is_dataclass(parameter.default)}
+    for flag, definition in _OPTIONS.items():
+        name = definition["dest"]
+        if (value := getattr(options, name)) is None:
+            continue
+        holders = [changes[own] for own in changes if name in {field.name for field in fields(parameters[own].default)}]
+        if name in parameters:
+            holders.append(arguments)
+        if not holders:
+            raise ValueError(f"{getattr(options, 'name', 'a run')} does not take {flag}")
+        for holder in holders:
+            holder[name] = tuple(value) if isinstance(value, list) else value
+    return arguments | {name: replace(parameters[name].default, **changed) for name, changed in changes.items()}
 
 
 def _run(workspace: Workspace, settings: RunSettings, only_stage: str | None) -> int:
@@ -109,7 +106,7 @@ def _run(workspace: Workspace, settings: RunSettings, only_stage: str | None) ->
             run_stage(only_stage, workspace, settings)
         else:
             run_stages(workspace, settings)
-            run_summary(workspace).show(vertical=True, truncate=False)
+            run_summary(workspace, settings.policy).show(vertical=True, truncate=False)
     except StageFailed as failure:
         log.exception("%s", failure)
         return 1

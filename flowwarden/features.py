@@ -1,6 +1,11 @@
-"""The flow features that the detector works on."""
+"""The flow features that a detector works on: the usual 19, or capture columns of the user's choice."""
+
+import re
+from collections.abc import Mapping, Sequence
+
+# The column name and the CSV header name of each feature, in feature order.
+Features = Mapping[str, str]
 
-# Column name and CSV header name of each feature, in feature order.
 HEADER_NAMES = {
     "destination_port": "Destination Port",
     "flow_duration": "Flow Duration",
@@ -28,3 +33,14 @@ FEATURES = tuple(HEADER_NAMES)
 # Header name of the raw label, and the one raw label that marks harmless traffic.
 LABEL_HEADER = "Label"
 BENIGN_LABEL = "BENIGN"
+
+
+def choose_features(headers: Sequence[str]) -> Features:
+    """Name a column for each header. Those beyond the usual 19 get a prefix that no other column has."""
+    if not headers or len(set(headers)) < len(headers) or LABEL_HEADER in headers:
+        raise ValueError(f"features must be one or more distinct headers other than {LABEL_HEADER}, got {headers}")
+    usual = {header: column for column, header in HEADER_NAMES.items()}
+    return {
+        usual.get(header) or f"f{position}_{re.sub('[^a-z0-9]+', '_', header.lower())}": header
+        for position, header in enumerate(headers, start=1)
+    }

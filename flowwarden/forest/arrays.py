@@ -1,15 +1,13 @@
 """A forest as flat arrays with one entry per node."""
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flowwarden.features import FEATURES
-
 MAX_DEPTH = 8
 LEAF = -1
 
@@ -27,10 +25,12 @@ class Forest:
     cover: np.ndarray
     p_malicious: np.ndarray
     fill_values: np.ndarray
+    columns: np.ndarray
+    headers: np.ndarray
 
     @classmethod
-    def from_trees(cls, trees: pa.Table, fill_values: list[float]) -> "Forest":
-        """Flatten rows of `tree_id` and `nodes`."""
+    def from_trees(cls, trees: pa.Table, fill_values: list[float], features: Mapping[str, str]) -> "Forest":
+        """Flatten rows of `tree_id` and `nodes`. `features` gives the header name of each feature column."""
         sizes = pc.list_value_length(trees["nodes"]).to_numpy()
         roots = np.cumsum(sizes) - sizes
         own_root = np.repeat(roots, sizes)
@@ -38,13 +38,15 @@ class Forest:
         return cls(
             tree_ids=trees["tree_id"].to_numpy(),
             roots=roots,
-            feature=pc.index_in(nodes.field("feature"), pa.array(FEATURES)).fill_null(LEAF).to_numpy(),
+            feature=pc.index_in(nodes.field("feature"), pa.array(list(features))).fill_null(LEAF).to_numpy(),
             threshold=nodes.field("threshold").fill_null(0.0).to_numpy(),
             left=nodes.field("left_child").fill_null(0).to_numpy() + own_root,
             right=nodes.field("right_child").fill_null(0).to_numpy() + own_root,
             cover=nodes.field("cover").to_numpy(),
             p_malicious=nodes.field("p_malicious").to_numpy(),
             fill_values=np.array(fill_values, dtype=float),
+            columns=np.array(list(features)),
+            headers=np.array(list(features.values())),
         )
 
     def arrays(self) -> dict[str, np.ndarray]:

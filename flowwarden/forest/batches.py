@@ -1,13 +1,13 @@
-"""A broadcast forest applied to Arrow batches. Each method takes the 19 features as one struct."""
+"""A broadcast forest applied to Arrow batches. Each method takes the forest's features as one struct."""
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from flowwarden.features import FEATURES, HEADER_NAMES
 from flowwarden.forest.arrays import Forest
 from flowwarden.forest.leaves import Boxes, LeafIndex
 from flowwarden.forest.search import greedy_replacements, least_intensity
@@ -15,8 +15,6 @@ from flowwarden.forest.shapley import ShapleyTables
 
 REASON_SEPARATOR = " | "
 
-_REASON_NAMES = [header.replace("_", " ") for header in HEADER_NAMES.values()]
-
 # Digits beyond these are rounding noise, which must neither break a tie nor give zero a sign.
 _CONTRIBUTION_DECIMALS = 14
 
@@ -44,9 +42,9 @@ class ForestBatches:
         return pa.array(self._index.scores(self._filled(flows)))
 
     def contributions(self, flows: pa.StructArray) -> pa.Array:
-        """The 19 contributions of each flow, in feature order."""
+        """The contributions of each flow, in feature order."""
         values = self._contributions(self._filled(flows)).T.ravel()
-        return pa.ListArray.from_arrays(np.arange(len(flows) + 1) * len(FEATURES), values)
+        return pa.ListArray.from_arrays(np.arange(len(flows) + 1) * flows.type.num_fields, values)
 
     def explanations(self, flows: pa.StructArray, reasons: int) -> pa.Array:
         """The strongest contributions of each flow in words.
@@ -59,23 +57,29 @@ class ForestBatches:
         strongest = np.argsort(-np.abs(contributions), axis=0, kind="stable")[:reasons]
         values = np.take_along_axis(features, strongest, axis=0)
         raises = np.take_along_axis(contributions, strongest, axis=0) > 0
-        per_flow = zip(strongest.T.tolist(), values.T.tolist(), raises.T.tolist(), strict=True)
-        return pa.array([REASON_SEPARATOR.join(map(_reason, *parts)) for parts in per_flow], pa.string())
+        names = pa.array([header.replace("_", " ") for header in self._forest.headers.tolist()])
+        worded = (_reasons(names.take(chosen), *parts) for chosen, *parts in zip(strongest, values, raises, strict=True))
+        return pc.binary_join_element_wise(*worded, REASON_SEPARATOR)
+
+    def explained_scores(self, flows: pa.StructArray, reasons: int) -> pa.Array:
+        """`threat_score` and `explanation` of each flow, from one transfer of its features."""
+        found = [self.scores(flows), self.explanations(flows, reasons)]
+        return pa.StructArray.from_arrays(found, ["threat_score", "explanation"])
 
     def least_intensity(
         self, flows: pa.StructArray, means: dict[str, float | None], percents: Sequence[int]
     ) -> pa.Array:
         """`intensity_pct` and `score_after` of the weakest disguise that evades, else the strongest."""
-        goals = {FEATURES.index(name): mean for name, mean in means.items() if mean is not None}
+        goals = {self._position(name): mean for name, mean in means.items() if mean is not None}
         found = least_intensity(self._index.scores, self._filled(flows), goals, percents)
         return pa.StructArray.from_arrays(found, ["intensity_pct", "score_after"])
 
     def greedy_replacements(self, flows: pa.StructArray, means: dict[str, float | None]) -> pa.Array:
         """`replaced_features` and `score_after` of a greedy adversary."""
-        goals = {FEATURES.index(name): mean for name, mean in means.items()}
+        goals = {self._position(name): mean for name, mean in means.items()}
         replaced, scores = greedy_replacements(self._index.scores, self._filled(flows), goals)
         offsets = np.concatenate([[0], np.cumsum((replaced >= 0).sum(axis=1))])
-        names = pa.ListArray.from_arrays(offsets, pa.array(FEATURES).take(replaced[replaced >= 0]))
+        names = pa.ListArray.from_arrays(offsets, pa.array(self._forest.columns).take(replaced[replaced >= 0]))
         return pa.StructArray.from_arrays([names, scores], ["replaced_features", "score_after"])
 
     def leaf_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +99,9 @@ class ForestBatches:
         }
         yield pa.record_batch(visits).filter(by_label.any(axis=0))
 
+    def _position(self, feature: str) -> int:
+        return self._forest.columns.tolist().index(feature)
+
     def _filled(self, flows: pa.StructArray) -> np.ndarray:
         return _feature_matrix(flows, self._forest.fill_values)
 
@@ -123,5 +130,9 @@ def _feature_matrix(flows: pa.StructArray, fill_values: np.ndarray) -> np.ndarra
     return np.where(np.isfinite(values), values, fill_values[:, None])
 
 
-def _reason(feature: int, value: float, raises_risk: bool) -> str:
-    return f"{_REASON_NAMES[feature]}={value:.1f} {'increased' if raises_risk else 'decreased'} risk"
+def _reasons(names: pa.Array, values: np.ndarray, raises_risk: np.ndarray) -> pa.Array:
+    """One reason per flow. Each distinct bit pattern is formatted once, so a negative zero keeps its sign."""
+    patterns, own_pattern = np.unique(np.ascontiguousarray(values).view(np.int64), return_inverse=True)
+    shown = pa.array([f"{value:.1f}" for value in patterns.view(float).tolist()], pa.string()).take(own_pattern)
+    effects = pc.if_else(raises_risk, " increased risk", " decreased risk")
+    return pc.binary_join_element_wise(names, "=", shown, effects, "")

@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flowwarden.features import FEATURES
 from flowwarden.forest.arrays import Forest
 
 _WORD_BITS = 64
@@ -34,7 +33,7 @@ class Boxes(NamedTuple):
     @classmethod
     def of_forest(cls, forest: Forest) -> "Boxes":
         """Narrow the bounds from the roots down."""
-        lower = np.full((len(forest.feature), len(FEATURES)), -np.inf)
+        lower = np.full((len(forest.feature), len(forest.columns)), -np.inf)
         upper = -lower
         for splits in forest.levels():
             left, right, tested = forest.left[splits], forest.right[splits], forest.feature[splits]

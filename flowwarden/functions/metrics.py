@@ -75,6 +75,6 @@ def metrics(*names: str) -> list[Column]:
     return [metric(name).alias(name) for name in names or HEADLINE_METRICS]
 
 
-def needs_retraining() -> Column:
+def needs_retraining(least_recall: float = RETRAIN_RECALL) -> Column:
     """True if the cells hold an attack and recall is below policy."""
-    return (malicious_rows() > 0) & (metric("recall_malicious") < RETRAIN_RECALL)
+    return (malicious_rows() > 0) & (metric("recall_malicious") < least_recall)

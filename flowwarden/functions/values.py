@@ -28,14 +28,14 @@ def finite_sql(column: str) -> str:
     return f"IF(abs(double({column})) < double('inf'), double({column}), NULL)"
 
 
-def feature_names() -> Column:
+def feature_names(features: Iterable[str] = FEATURES) -> Column:
     """The feature column names as an array, in feature order."""
-    return F.expr(array_sql(f"'{name}'" for name in FEATURES))
+    return F.expr(array_sql(f"'{name}'" for name in features))
 
 
-def feature_name(position: str = "feature_no") -> Column:
+def feature_name(position: str = "feature_no", features: Iterable[str] = FEATURES) -> Column:
     """The name of the feature at a position counted from 0."""
-    return feature_names()[F.col(position)].alias("feature")
+    return feature_names(features)[F.col(position)].alias("feature")
 
 
 def binary_label(raw_label: str = "raw_label") -> Column:
@@ -63,6 +63,13 @@ def week_start(timestamp: str) -> Column:
     return F.trunc(F.col(timestamp).cast("date"), "week")
 
 
+def iso_utc(timestamp: str) -> Column:
+    """A zone-less UTC timestamp as ISO-8601 text with six fraction digits, whatever the session time zone."""
+    plain = F.col(timestamp).cast("string")
+    seconds, fraction = F.substring_index(plain, ".", 1), F.split_part(plain, F.lit("."), F.lit(2))
+    return F.concat(F.translate(seconds, " ", "T"), F.lit("."), F.rpad(fraction, 6, "0"), F.lit("+00:00"))
+
+
 def random_draw(purpose: str, seed: int, *key: str | Column) -> Column:
     """A uniform 64-bit number fixed by the row's key, so retries and file layout don't change it.
 

@@ -6,18 +6,15 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.features import FEATURES
 from flowwarden.forest.batches import REASON_SEPARATOR
 from flowwarden.forest.shapley import base_value
 from flowwarden.functions.decisions import routed_to, urgency
 from flowwarden.functions.values import array_sql, drawn_with_chance, feature_name, feature_names, random_draw
 from flowwarden.operators.scoring import apply_to_features
-from flowwarden.policy import HUMAN_REVIEW, SEED
+from flowwarden.policy import DEFAULT_POLICY, HUMAN_REVIEW, SEED
 from flowwarden.session import materialize
 from flowwarden.sources.models import StoredModel
 
-REASONS = 3
-
 # A task explains enough flows to be worth its lookup tables, and no more than half a minute's worth.
 _LEAST_EXPLAINED = 1_000
 _MOST_EXPLAINED = 1_000_000
@@ -32,12 +29,12 @@ _REASON = r"\A[^=]+=-?\d+\.\d (?:in|de)creased risk\z"
 
 def contributions(model: StoredModel) -> Column:
     """The exact Shapley contribution of each feature to the row's score, in feature order."""
-    return apply_to_features(model.batches().contributions, "array<double>")
+    return apply_to_features(model.batches().contributions, model.features, "array<double>")
 
 
-def explanation(model: StoredModel, reasons: int = REASONS) -> Column:
+def explanation(model: StoredModel, reasons: int = DEFAULT_POLICY.reasons) -> Column:
     """The strongest contributions in words, such as `Idle Mean=0.0 decreased risk | ...`."""
-    return apply_to_features(model.batches().explanations, "string", reasons)
+    return apply_to_features(model.batches().explanations, model.features, "string", reasons)
 
 
 def reason_pieces(text: str = "explanation") -> Column:
@@ -45,7 +42,7 @@ def reason_pieces(text: str = "explanation") -> Column:
     return F.split(text, re.escape(REASON_SEPARATOR))
 
 
-def explained_queue(routed: DataFrame, model: StoredModel) -> DataFrame:
+def explained_queue(routed: DataFrame, model: StoredModel, reasons: int = DEFAULT_POLICY.reasons) -> DataFrame:
     """The stored flows routed to review, highest score first. Only they are explained, after the sort."""
     waiting = routed.where(routed_to(HUMAN_REVIEW))
     size, cores = waiting.count(), routed.sparkSession.sparkContext.defaultParallelism
@@ -55,7 +52,7 @@ def explained_queue(routed: DataFrame, model: StoredModel) -> DataFrame:
     return (
         waiting.repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
-        .select("flow_id", "flow_ts", "threat_score", explanation(model).alias("explanation"))
+        .select("flow_id", "flow_ts", "threat_score", explanation(model, reasons).alias("explanation"))
     )
 
 
@@ -63,12 +60,12 @@ def shapley_contributions(samples: DataFrame, model: StoredModel) -> DataFrame:
     """One row per sample and feature; with `base_value`, a sample's rows add up to its score."""
     return (
         samples.select(
-            "sample_id", F.expr(array_sql(FEATURES)).alias("values"), contributions(model).alias("contributions")
+            "sample_id", F.expr(array_sql(model.features)).alias("values"), contributions(model).alias("contributions")
         )
         .select("sample_id", "values", F.posexplode("contributions").alias("feature_no", "contribution"))
         .select(
             "sample_id",
-            feature_name(),
+            feature_name(features=model.features),
             F.col("values")[F.col("feature_no")].alias("feature_value"),
             "contribution",
             F.lit(base_value(model.forest)).alias("base_value"),
@@ -85,7 +82,7 @@ def attribution_by(rows: DataFrame, model: StoredModel, *groups: str) -> DataFra
         .select(*groups, "leader", F.posexplode("contributions").alias("feature_no", "contribution"))
         .groupBy(*groups, "feature_no")
         .agg(
-            feature_name(),
+            feature_name(features=model.features),
             F.avg("contribution").alias("mean_contribution"),
             F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
             F.count_if(F.col("leader") == F.col("feature_no")).alias("top_reason_rows"),
@@ -114,7 +111,8 @@ def estimate_attribution(
             break
         sample_rows = 2 * needed_rows
 
-    features = flows.sparkSession.range(1).select(F.posexplode(feature_names()).alias("feature_no", "feature"))
+    names = F.posexplode(feature_names(model.features)).alias("feature_no", "feature")
+    features = flows.sparkSession.range(1).select(names)
     return features.join(estimates, "feature_no", "left").select(
         "feature", F.lit(flow_count).cast("bigint").alias("flow_count"), "mean_abs_contribution"
     )

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions.decisions import route_counts, routed_to, routing_decision
+from flowwarden.functions.values import iso_utc, known_score
 from flowwarden.operators.ordering import row_numbers, with_previous
 from flowwarden.operators.reports import headlines
 from flowwarden.operators.routing import distinct_alerts, route
 from flowwarden.policy import HUMAN_REVIEW, RETRAIN_RECALL, ROUTES
+from flowwarden.session import materialize
 
 # What the log keeps of an alert, beside its id.
 LOGGED_COLUMNS = ("threat_score", "predicted_label", "true_label", "explanation")
@@ -53,9 +55,11 @@ def daily_runs(unlogged: DataFrame, log: DataFrame, model_version: str, logged_a
     )
 
 
-def governance_facts(routed: DataFrame, reports: DataFrame, model_version: str) -> DataFrame:
+def governance_facts(
+    routed: DataFrame, reports: DataFrame, model_version: str, least_recall: float = RETRAIN_RECALL
+) -> DataFrame:
     """One row with the routing counts, the latest report findings and the model version."""
-    findings = headlines(reports).select(F.struct("*")).scalar()
+    findings = headlines(reports, least_recall=least_recall).select(F.struct("*")).scalar()
     return (
         routed.agg(F.count("*").alias("total_decisions_logged"), *route_counts())
         .withColumn("findings", findings)
@@ -68,7 +72,7 @@ def governance_facts(routed: DataFrame, reports: DataFrame, model_version: str)
             "findings.recall_at_10pct_poisoning",
             "findings.latest_period_checked",
             "findings.latest_recall",
-            F.lit(RETRAIN_RECALL).alias("retrain_threshold"),
+            F.lit(float(least_recall)).alias("retrain_threshold"),
             "findings.retrain_recommended",
         )
     )
@@ -107,7 +111,7 @@ def policy_violations(history: DataFrame, versions: list[str]) -> DataFrame:
 
 def decision_id_gaps(history: DataFrame) -> DataFrame:
     """The ranges of decision ids that each run has lost."""
-    held = history.where("decision_id >= 1").select("run_id", "decision_id").distinct()
+    held = materialize(history.where("decision_id >= 1").select("run_id", "decision_id").distinct())
     return (
         with_previous(held, "previous_id", "decision_id", ["run_id"])
         .selectExpr("run_id", "zeroifnull(previous_id) + 1 AS first_missing", "decision_id - 1 AS last_missing")
@@ -146,3 +150,9 @@ def model_lineage(history: DataFrame, registry: DataFrame) -> DataFrame:
         "first_logged",
         "last_logged",
     )
+
+
+def as_exported(history: DataFrame) -> DataFrame:
+    """Logged decisions as auditors get them: times as ISO-8601 text, NaN as null, each task's rows in order."""
+    readable = {"logged_at_utc": iso_utc("logged_at_utc"), "threat_score": known_score()}
+    return history.withColumns(readable).sortWithinPartitions("run_id", "decision_id")

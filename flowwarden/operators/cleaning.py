@@ -1,6 +1,6 @@
 """Cleaning raw flows: binary labels, filled features and one row per group of duplicates."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,33 +22,38 @@ def with_label(flows: DataFrame, name: str = "label") -> DataFrame:
     return flows.withColumn(name, binary_label())
 
 
-def missing_features() -> Column:
+def missing_features(features: Collection[str] = FEATURES) -> Column:
     """How many of a row's features are null, NaN or infinite."""
-    return F.expr(" + ".join(f"int({finite_sql(name)} IS NULL)" for name in FEATURES))
+    return F.expr(" + ".join(f"int({finite_sql(name)} IS NULL)" for name in features))
 
 
-def fill_missing(flows: DataFrame, fill_values: Sequence[float | None]) -> DataFrame:
-    """Make all features doubles and put the fill values, in feature order, where one is missing."""
-    filled = {
-        name: f"coalesce({finite_sql(name)}, {double_sql(value)}) AS {name}"
-        for name, value in zip(FEATURES, fill_values, strict=True)
-    }
+def fill_missing(flows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
+    """Make the features in `fills` doubles, and put its values where they are missing."""
+    filled = {name: f"coalesce({finite_sql(name)}, {double_sql(value)}) AS {name}" for name, value in fills.items()}
     return flows.selectExpr(*[filled.get(column, f"`{column}`") for column in flows.columns])
 
 
-def clean(labeled: DataFrame, key: Sequence[str]) -> DataFrame:
+def as_processed(flows: DataFrame, fills: Mapping[str, float], *kept: str) -> DataFrame:
+    """Raw flows as rows for the labeled table, which has all of the usual features filled."""
+    if unfilled := [name for name in FEATURES if name not in fills]:
+        raise ValueError(f"the model has no fill values for {', '.join(unfilled)}")
+    return fill_missing(with_label(flows), fills).select(*kept, *CONTENT)
+
+
+def clean(labeled: DataFrame, key: Sequence[str], features: Collection[str] = FEATURES) -> DataFrame:
     """Fill missing features with their exact medians and collapse the duplicates that remain.
 
     A group keeps its smallest `key` and counts its `copies` and the repairs made to them, so that
     `cleaning_counts` needs no second pass over the raw flows.
     """
-    infinite = " + ".join(f"int(abs(double({name})) <=> double('inf'))" for name in FEATURES)
-    counted = labeled.withColumns({"_missing": missing_features(), "_infinite": F.expr(infinite)})
+    infinite = " + ".join(f"int(abs(double({name})) <=> double('inf'))" for name in features)
+    counted = labeled.withColumns({"_missing": missing_features(features), "_infinite": F.expr(infinite)})
     # A struct would force a sort-based aggregation, so a single key column is taken directly.
     smallest = [F.min(key[0])] if len(key) == 1 else [F.min(F.struct(*key))[part] for part in key]
+    medians = feature_medians(labeled, features, only_with_gaps=True)
     return (
-        fill_missing(counted, feature_medians(labeled))
-        .groupBy(*CONTENT)
+        fill_missing(counted, dict(zip(features, medians, strict=True)))
+        .groupBy(*features, "label")
         .agg(
             *[part.alias(name) for part, name in zip(smallest, key, strict=True)],
             F.count("*").alias("copies"),
@@ -56,7 +61,7 @@ def clean(labeled: DataFrame, key: Sequence[str]) -> DataFrame:
             F.sum("_missing").alias("missing_values"),
             F.count_if(F.col("_missing") > 0).alias("rows_with_missing"),
         )
-        .select(*key, *CONTENT, "copies", *_REPAIR_COUNTS)
+        .select(*key, *features, "label", "copies", *_REPAIR_COUNTS)
     )
 
 
@@ -72,12 +77,12 @@ def cleaning_counts(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def match_new_flows(flows: DataFrame, processed: DataFrame, fill_values: Sequence[float]) -> DataFrame:
+def match_new_flows(flows: DataFrame, processed: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """One row per group of equal new flows, with the processed row it repeats, if there is one.
 
     Both tables go through a single aggregation, which needs one shuffle and no join.
     """
-    arrived = fill_missing(with_label(flows), fill_values).select("flow_id", *CONTENT)
+    arrived = as_processed(flows, fills, "flow_id")
     return (
         arrived.unionByName(processed.select("sample_id", *CONTENT), allowMissingColumns=True)
         .groupBy(*CONTENT)

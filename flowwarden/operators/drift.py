@@ -15,22 +15,11 @@ from flowwarden.operators.ordering import running_totals
 from flowwarden.operators.quantiles import feature_values, order_statistics
 from flowwarden.operators.routing import route
 from flowwarden.operators.scoring import score
-from flowwarden.policy import DEFAULT_THRESHOLDS, REPORT_DECIMALS, RETRAIN_RECALL, ROUTES, Thresholds
+from flowwarden.policy import DEFAULT_POLICY, DEFAULT_THRESHOLDS, REPORT_DECIMALS, RETRAIN_RECALL, ROUTES, Thresholds
 from flowwarden.session import materialize
 from flowwarden.sources.models import StoredModel
 from flowwarden.sources.tables import literal_rows
 
-# The simulated periods and how far the attacker has adapted in each.
-PERIODS = {
-    "Month 0": 0.0,
-    "Month 1": 0.15,
-    "Month 2": 0.3,
-    "Month 3": 0.45,
-    "Month 4": 0.6,
-    "Month 5": 0.8,
-    "Month 6": 1.0,
-}
-
 PSI_BINS = 10
 PSI_LEAST_SHARE = 0.0001
 BASELINE_DAYS = 7
@@ -46,14 +35,14 @@ def simulate_drift(
     samples: DataFrame,
     model: StoredModel,
     means: Means,
-    periods: Mapping[str, float] = PERIODS,
+    periods: Mapping[str, float] = DEFAULT_POLICY.drift_periods,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Per period and route, the confusion cells and the rows that drift has moved onto the route.
 
     Only attacks change, so benign rows are scored once and their counts are repeated per period.
     """
-    samples = samples.select(*FEATURES, F.col("label").alias("true_label"))
+    samples = samples.select(*model.features, F.col("label").alias("true_label"))
     scenarios = [staggered_scenario(means, level) for level in periods.values()]
     attacks = score(samples.where("true_label = 1"), model).select(
         *samples.columns, routing_decision(thresholds=thresholds).alias("first_route")
@@ -84,7 +73,7 @@ def simulate_drift(
     )
 
 
-def drift_quality(simulation: DataFrame) -> DataFrame:
+def drift_quality(simulation: DataFrame, least_recall: float = RETRAIN_RECALL) -> DataFrame:
     """Detection quality per simulated period. The trigger goes by recall as the report shows it."""
     return (
         simulation.groupBy("period", "drift_level")
@@ -92,7 +81,7 @@ def drift_quality(simulation: DataFrame) -> DataFrame:
         .select(
             "period", "drift_level", *metrics("accuracy", "recall_malicious", "precision_malicious", "f1_malicious")
         )
-        .withColumn("retrain_trigger", F.round("recall_malicious", REPORT_DECIMALS) < RETRAIN_RECALL)
+        .withColumn("retrain_trigger", F.round("recall_malicious", REPORT_DECIMALS) < least_recall)
     )
 
 

@@ -45,8 +45,7 @@ def evaluate(
 ) -> DataFrame:
     """Per group, the confusion cells, the headline metrics, `scored_rows` and the exact `roc_auc`.
 
-    `also_count` names further conditions to count in the same pass. The rows are read more than
-    once, so scores that are costly to compute should be stored first.
+    `also_count` names further conditions to count in the same pass, which is the only one.
     """
     also_count = also_count or {}
     per_score = scored.groupBy(*groups, "threat_score").agg(
@@ -55,7 +54,7 @@ def evaluate(
     benign_outscored = F.col("benign_upto") - F.col("benign") / 2
     pairs = F.sum("malicious").cast("double") * F.sum("benign")
     return (
-        running_totals(per_score, ["benign"], ["threat_score"], groups)
+        running_totals(materialize(per_score), ["benign"], ["threat_score"], groups)
         .groupBy(*groups)
         .agg(
             *sum_cells(),
@@ -105,7 +104,7 @@ def score_ladder(scored: DataFrame) -> DataFrame:
     """Per distinct score of a labeled row, the rows of each class at, up to and from that score."""
     per_score = scored.where(_RATED).groupBy("threat_score").agg(*_class_counts())
     classes = ["malicious", "benign"]
-    return running_totals(per_score, classes, ["threat_score"]).withColumns(
+    return running_totals(materialize(per_score), classes, ["threat_score"]).withColumns(
         {f"{name}_from": F.expr(f"{name}_total - {name}_upto + {name}") for name in classes}
     )
 
@@ -196,7 +195,7 @@ def compare_models(samples: DataFrame, models: Sequence[StoredModel]) -> DataFra
     """Each model's quality on the same samples, and how many it routes unlike the first model."""
     spark = samples.sparkSession
     scores = concurrently(spark, *[partial(threat_score, model) for model in models])
-    scored = materialize(samples.select(F.col("label").alias("true_label"), F.array(*scores).alias("scores")))
+    scored = samples.select(F.col("label").alias("true_label"), F.array(*scores).alias("scores"))
     per_model = scored.select(
         "true_label", F.col("scores")[0].alias("first_score"), F.posexplode("scores").alias("position", "threat_score")
     ).withColumns({"predicted_label": predicted_label(), "routing_decision": routing_decision()})

@@ -5,17 +5,16 @@ A disguise moves a feature toward its benign mean: with weight w, x becomes x*(1
 None, for want of benign rows, stays as it is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.features import FEATURES, HEADER_NAMES
 from flowwarden.functions.metrics import count_cells, judged_rows, malicious_rows, metrics, sum_cells
-from flowwarden.functions.values import array_sql, double_sql, feature_name
+from flowwarden.functions.values import array_sql, double_sql, feature_name, feature_names
 from flowwarden.operators.scoring import apply_to_features, score, threat_score
-from flowwarden.operators.trees import TARGET_FEATURES, feature_importance, ranked_features
-from flowwarden.policy import DECISION_CUTOFF
+from flowwarden.operators.trees import feature_importance, ranked_features
+from flowwarden.policy import DECISION_CUTOFF, DEFAULT_POLICY
 from flowwarden.session import concurrently
 from flowwarden.sources.models import StoredModel
 
@@ -26,29 +25,35 @@ Means = Mapping[str, float | None]
 Scenario = Mapping[str, float]
 
 
-def benign_means(samples: DataFrame) -> Means:
-    """The mean of each of the 19 features over the benign samples."""
-    return samples.where("label = 0").selectExpr(*[f"avg({name}) AS {name}" for name in FEATURES]).first().asDict()
+def benign_means(samples: DataFrame, features: Iterable[str]) -> Means:
+    """The mean of each feature over the benign samples."""
+    return samples.where("label = 0").selectExpr(*[f"avg({name}) AS {name}" for name in features]).first().asDict()
 
 
-def target_means(samples: DataFrame, model: StoredModel, count: int = TARGET_FEATURES) -> Means:
+def target_means(samples: DataFrame, model: StoredModel, count: int = DEFAULT_POLICY.target_count) -> Means:
     """The benign means of the model's most important features."""
     ranking, means, _ = concurrently(
-        samples.sparkSession, lambda: ranked_features(model), lambda: benign_means(samples), model.batches
+        samples.sparkSession,
+        lambda: ranked_features(model),
+        lambda: benign_means(samples, model.features),
+        model.batches,
     )
     return {name: means[name] for name in list(ranking)[:count]}
 
 
-def benign_reference(samples: DataFrame, model: StoredModel) -> DataFrame:
+def benign_reference(samples: DataFrame, model: StoredModel, count: int = DEFAULT_POLICY.target_count) -> DataFrame:
     """The model's target features with their mean in each class."""
     per_feature = array_sql(
-        f"""struct('{name}' AS feature, '{header}' AS header_name, count_if(label = 0) AS benign_rows,
+        f"""struct('{name}' AS feature, count_if(label = 0) AS benign_rows,
             avg(IF(label = 0, {name}, NULL)) AS benign_mean, avg(IF(label = 1, {name}, NULL)) AS malicious_mean)"""
-        for name, header in HEADER_NAMES.items()
+        for name in model.features
     )
     means = samples.agg(F.expr(per_feature).alias("features")).select(F.inline("features"))
-    targets = feature_importance(model.trees).where("is_target")
-    return targets.join(means, "feature").select("importance_rank", *means.columns)
+    headers = F.map_from_arrays(feature_names(model.features), F.lit(list(model.features.values())))
+    targets = feature_importance(model.trees, model.features, count).where("is_target")
+    return targets.join(means, "feature").select(
+        "importance_rank", "feature", headers[F.col("feature")].alias("header_name"), *means.columns[1:]
+    )
 
 
 def uniform_scenarios(means: Means, intensities: Sequence[float]) -> list[Scenario]:
@@ -96,17 +101,16 @@ def evasion_sweep(
 
 def single_feature_evasion(samples: DataFrame, model: StoredModel, means: Means) -> DataFrame:
     """Per feature, how many caught attacks evade when that feature alone takes its benign mean."""
-    outcomes = _evasion_outcomes(samples, model, means, [{name: 1.0} for name in FEATURES])
-    return outcomes.select(feature_name("scenario"), "*").drop("scenario")
+    outcomes = _evasion_outcomes(samples, model, means, [{name: 1.0} for name in means])
+    return outcomes.select(feature_name("scenario", means), "*").drop("scenario")
 
 
 def minimal_evasion_intensity(
     samples: DataFrame, model: StoredModel, means: Means, percents: Sequence[int] = SEARCH_PERCENTS
 ) -> DataFrame:
     """Per caught attack, the least of the intensities at which it evades, or null."""
-    search = apply_to_features(
-        model.batches().least_intensity, "intensity_pct int, score_after double", dict(means), sorted(percents)
-    )
+    fields = "intensity_pct int, score_after double"
+    search = apply_to_features(model.batches().least_intensity, model.features, fields, dict(means), sorted(percents))
     evaded = F.col("found.score_after") <= DECISION_CUTOFF
     return (
         caught_attacks(samples, model)
@@ -122,9 +126,8 @@ def minimal_evasion_intensity(
 
 def greedy_evasion(samples: DataFrame, model: StoredModel, means: Means) -> DataFrame:
     """Per caught attack, the targets that an adversary replaces, most effective first, until it evades."""
-    search = apply_to_features(
-        model.batches().greedy_replacements, "replaced_features array<string>, score_after double", dict(means)
-    )
+    fields = "replaced_features array<string>, score_after double"
+    search = apply_to_features(model.batches().greedy_replacements, model.features, fields, dict(means))
     return (
         caught_attacks(samples, model)
         .withColumn("found", search)
@@ -170,7 +173,7 @@ def quality_under_disguise(
 def _evasion_outcomes(
     rows: DataFrame, model: StoredModel, means: Means, scenarios: Sequence[Scenario], groups: Sequence[str] = ()
 ) -> DataFrame:
-    disguised = disguise(caught_attacks(rows.select(*groups, *FEATURES, "label"), model), means, scenarios)
+    disguised = disguise(caught_attacks(rows.select(*groups, *model.features, "label"), model), means, scenarios)
     rescored = disguised.select(*groups, "scenario", "score_before", threat_score(model).alias("score_after"))
     if not groups:
         # Rows without scores count nowhere, but keep every scenario in the result if nothing is caught.

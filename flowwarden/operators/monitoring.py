@@ -29,7 +29,7 @@ def judged_alerts(alerts: DataFrame) -> DataFrame:
     return judged.withColumn("alert_day", F.col("alert_ts").cast("date"))
 
 
-def daily_quality(alerts: DataFrame) -> DataFrame:
+def daily_quality(alerts: DataFrame, least_recall: float = RETRAIN_RECALL) -> DataFrame:
     """Per day, the headline metrics, the exact ROC-AUC and the retraining flag."""
     return evaluate(judged_alerts(alerts), ["alert_day"]).select(
         "alert_day",
@@ -37,13 +37,13 @@ def daily_quality(alerts: DataFrame) -> DataFrame:
         malicious_rows().alias("malicious_alerts"),
         *HEADLINE_METRICS,
         "roc_auc",
-        needs_retraining().alias("retrain_trigger"),
+        needs_retraining(least_recall).alias("retrain_trigger"),
     )
 
 
-def retrain_episodes(alerts: DataFrame) -> DataFrame:
+def retrain_episodes(alerts: DataFrame, least_recall: float = RETRAIN_RECALL) -> DataFrame:
     """The stretches of consecutive days on which recall was below policy."""
-    failing_days = judged_alerts(alerts).groupBy("alert_day").agg(*count_cells()).where(needs_retraining())
+    failing_days = judged_alerts(alerts).groupBy("alert_day").agg(*count_cells()).where(needs_retraining(least_recall))
     # Consecutive days keep the same distance to their rank. The window sees one row per day.
     episode = F.date_sub("alert_day", F.row_number().over(Window.orderBy("alert_day")))
     return (
@@ -61,7 +61,7 @@ def retrain_episodes(alerts: DataFrame) -> DataFrame:
     )
 
 
-def weekly_quality(flows: DataFrame, model: StoredModel) -> DataFrame:
+def weekly_quality(flows: DataFrame, model: StoredModel, least_recall: float = RETRAIN_RECALL) -> DataFrame:
     """Per week of `flow_ts`, the model's quality on raw flows and the retraining flag."""
     return (
         score_raw_flows(flows.where("flow_ts IS NOT NULL"), model)
@@ -72,7 +72,7 @@ def weekly_quality(flows: DataFrame, model: StoredModel) -> DataFrame:
             judged_rows().alias("flow_count"),
             malicious_rows().alias("malicious_flows"),
             *metrics(),
-            needs_retraining().alias("retrain_trigger"),
+            needs_retraining(least_recall).alias("retrain_trigger"),
         )
     )
 
@@ -85,7 +85,9 @@ def hourly_detections(attacks: DataFrame) -> DataFrame:
     )
 
 
-def trailing_recall_triggers(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
+def trailing_recall_triggers(
+    hourly: DataFrame, least_recall: float = RETRAIN_RECALL, hours: int = TRAILING_HOURS
+) -> DataFrame:
     """The full hours at which recall over the trailing hours newly falls below policy."""
 
     def window_sum(count: str, hours_ago: int) -> str:
@@ -104,5 +106,5 @@ def trailing_recall_triggers(hourly: DataFrame, hours: int = TRAILING_HOURS) ->
             F.expr(recall(1)).alias("recall_before"),
         )
     )
-    failed_before = F.coalesce(F.col("recall_before") < RETRAIN_RECALL, F.lit(False))
-    return windows.where((F.col("recall_malicious") < RETRAIN_RECALL) & ~failed_before).drop("recall_before")
+    failed_before = F.coalesce(F.col("recall_before") < least_recall, F.lit(False))
+    return windows.where((F.col("recall_malicious") < least_recall) & ~failed_before).drop("recall_before")

@@ -5,7 +5,8 @@ row per slice carries what comes before it. The cuts are drawn from the rows' ow
 follow the data: a group or a tied score holding a third of the rows gets a third of the slices.
 They are fixed as literals before the work starts, so a retried task assigns the same slices.
 
-In all functions, `order` is ascending and, together with `groups`, must identify a row.
+In all functions, `order` is ascending and, together with `groups`, must identify a row. The rows
+are read more than once, so they should be stored or materialized.
 """
 
 from collections.abc import Sequence

@@ -1,13 +1,15 @@
 """Turning the lines of CSV captures into typed flows, each file by its own header."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.features import FEATURES, HEADER_NAMES, LABEL_HEADER
-from flowwarden.functions.values import array_sql
+from flowwarden.features import HEADER_NAMES, LABEL_HEADER, Features
 from flowwarden.operators.joins import join_lookup
 
-REQUIRED_COLUMNS = (*HEADER_NAMES.values(), LABEL_HEADER)
+# Why a file is rejected.
+MISSING_COLUMNS = "missing_columns"
+EMPTY_FILE = "empty_file"
+OTHER_SUFFIX = "other_suffix"
 
 # What becomes of a line after the header; the first that fits applies.
 REJECTED_FILE = "rejected_file"
@@ -22,32 +24,59 @@ _NUMBER = r"(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)
 _ALL_NUMBERS = rf"(?i)\A{_NUMBER}(?:,{_NUMBER})*+\z"
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header's `header_no`, `width`, `missing_columns` and `positions`.
+def is_number(field: Column) -> Column:
+    """Whether a field is valid for a feature."""
+    return field.rlike(_ALL_NUMBERS)
 
-    `positions` tells where each required column first occurs, from 1, or 0 if it doesn't.
+
+def header_lines(lines: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+    """One row per file: the `header_no` of its first line, the `names` in it, and the `reason` if any are lacking.
+
+    Those of the `deliveries` that gave no line are included, without names.
     """
     # Files begin at the same line number as a rule, so this bound spares sorting their other lines.
     last_header_no = lines.groupBy("file_id").agg(F.min("line_no").alias("first")).agg(F.max("first")).scalar()
-    first_lines = (
+    found = (
         lines.where(F.col("line_no") <= last_header_no)
         .groupBy("file_id")
         .agg(F.min("line_no").alias("header_no"), F.split(F.min_by("line", "line_no"), ",").alias("names"))
+        .withColumn("reason", F.lit(MISSING_COLUMNS))
     )
-    required = array_sql(f"'{name}'" for name in REQUIRED_COLUMNS)
-    return first_lines.selectExpr(
+    if deliveries is None:
+        return found
+    return deliveries.join(found, "file_id", "full").select(
         "file_id",
         "header_no",
-        "size(names) AS width",
-        f"array_except({required}, names) AS missing_columns",
-        f"transform({required}, name -> int(array_position(names, name))) AS positions",
+        F.coalesce("names", F.array()).alias("names"),
+        F.coalesce("reason", why_unread()).alias("reason"),
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every line after a header with its `status`, given the stored result of `file_headers`.
+def bind_headers(headers: DataFrame, features: Features = HEADER_NAMES) -> DataFrame:
+    """Replace the names of `header_lines` by their `width`, the `missing_columns` and `positions`.
+
+    `positions` tells where each required column first occurs, from 1, or 0 if it doesn't.
+    """
+    required = F.lit([*features.values(), LABEL_HEADER])
+    return headers.select(
+        "file_id",
+        "header_no",
+        F.size("names").alias("width"),
+        F.array_except(required, "names").alias("missing_columns"),
+        F.transform(required, lambda name: F.array_position("names", name).cast("int")).alias("positions"),
+        "reason",
+    )
+
+
+def why_unread() -> Column:
+    """The reason for a delivered file that gives no line."""
+    return F.when(F.col("is_capture"), EMPTY_FILE).otherwise(OTHER_SUFFIX)
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame, features: Features = HEADER_NAMES) -> DataFrame:
+    """Every line after a header with its `status`, given the stored result of `bind_headers`.
 
-    An accepted line has the 19 features and `raw_label`; any other keeps its text in `line`.
+    An accepted line has the features and `raw_label`; any other keeps its text in `line`.
     """
     fields = (
         join_lookup(lines, headers, ["file_id"], position="line_no")
@@ -55,8 +84,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .withColumn("fields", F.split("line", ","))
         .selectExpr(
             "*",
-            f"transform(slice(positions, 1, {len(FEATURES)}), position -> get(fields, position - 1)) AS numbers",
-            f"nullif(get(fields, positions[{len(FEATURES)}] - 1), '') AS raw_label",
+            f"transform(slice(positions, 1, {len(features)}), position -> get(fields, position - 1)) AS numbers",
+            f"nullif(get(fields, positions[{len(features)}] - 1), '') AS raw_label",
         )
     )
     status = (
@@ -73,7 +102,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .selectExpr(
             "file_id",
             "line_no",
-            *[f"values[{position}] AS {name}" for position, name in enumerate(FEATURES)],
+            *[f"values[{position}] AS {name}" for position, name in enumerate(features)],
             "raw_label",
             "status",
             f"IF(status = '{ACCEPTED}', NULL, line) AS line",
@@ -92,8 +121,8 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_files(headers: DataFrame) -> DataFrame:
-    """The files that lack a required column, with the names they lack."""
-    return headers.where(F.size("missing_columns") > 0).select("file_id", "missing_columns")
+    """The files that lack a required column, with the reason and the names they lack."""
+    return headers.where(F.size("missing_columns") > 0).select("file_id", "missing_columns", "reason")
 
 
 def file_report(parsed: DataFrame, headers: DataFrame) -> DataFrame:

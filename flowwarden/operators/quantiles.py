@@ -8,6 +8,7 @@ twice; any further passes read only the remaining candidates.
 """
 
 import math
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, Window
@@ -58,16 +59,24 @@ def order_statistics(values: DataFrame, ranks_sql: str) -> dict[int, Ranked]:
         kept = _buckets_with_ranks(_inside(values, bounds), _finer_bucket_sql(), ranks_sql)
 
 
-def feature_values(rows: DataFrame, *kept: str) -> DataFrame:
+def feature_values(rows: DataFrame, *kept: str, features: Collection[str] = FEATURES) -> DataFrame:
     """All feature values as `group`, the feature's position, and `value`, null unless finite."""
-    return rows.selectExpr(*kept, f"posexplode({array_sql(map(finite_sql, FEATURES))}) AS (group, value)")
+    return rows.selectExpr(*kept, f"posexplode({array_sql(map(finite_sql, features))}) AS (group, value)")
 
 
-def feature_medians(rows: DataFrame) -> list[float | None]:
-    """The exact median of each feature's finite values, in feature order; None without any."""
-    middles = order_statistics(feature_values(rows), "array((group_size + 1) DIV 2, group_size DIV 2 + 1)")
+def feature_medians(
+    rows: DataFrame, features: Collection[str] = FEATURES, *, only_with_gaps: bool = False
+) -> list[float | None]:
+    """The exact median of each feature's finite values, in feature order; None without any.
+
+    With `only_with_gaps`, a feature that has a value in every row is not refined and gets None too.
+    """
+    ranks_sql = "array((group_size + 1) DIV 2, group_size DIV 2 + 1)"
+    if only_with_gaps:
+        ranks_sql = f"IF(group_size < {rows.count()}, {ranks_sql}, array())"
+    middles = order_statistics(feature_values(rows, features=features), ranks_sql)
     medians = {group: middle.values[0] / 2 + middle.values[1] / 2 for group, middle in middles.items()}
-    return [medians.get(position) for position in range(len(FEATURES))]
+    return [medians.get(position) for position in range(len(features))]
 
 
 def _buckets_with_ranks(values: DataFrame, bucket_sql: str, ranks_sql: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.functions.values import double_sql
 from flowwarden.policy import RETRAIN_RECALL
 
 ROBUSTNESS = "robustness"
@@ -47,9 +48,9 @@ def parsed_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def drift_periods(reports: DataFrame) -> DataFrame:
+def drift_periods(reports: DataFrame, least_recall: float = RETRAIN_RECALL) -> DataFrame:
     """One row per period listed in a drift report, with its `period_no` and its place among the others."""
-    failing = F.transform("periods", lambda period: period["recall_malicious"] < RETRAIN_RECALL)
+    failing = F.transform("periods", lambda period: period["recall_malicious"] < least_recall)
     return (
         parsed_reports(reports.where(F.col("kind") == DRIFT))
         .where("valid")
@@ -66,19 +67,19 @@ def drift_periods(reports: DataFrame) -> DataFrame:
     )
 
 
-def chart_series(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+def chart_series(periods: DataFrame, keys: Sequence[str], least_recall: float = RETRAIN_RECALL) -> DataFrame:
     """Recall, precision and accuracy as one row each, beside the retraining threshold."""
     series = periods.unpivot(list(keys), list(CHART_METRICS), "metric", "metric_value")
-    return series.withColumn("retrain_threshold", F.lit(RETRAIN_RECALL))
+    return series.withColumn("retrain_threshold", F.lit(float(least_recall)))
 
 
-def retrain_triggers(reports: DataFrame) -> DataFrame:
+def retrain_triggers(reports: DataFrame, least_recall: float = RETRAIN_RECALL) -> DataFrame:
     """Every listed period whose recall is below policy."""
-    failing = drift_periods(reports).where(F.col("recall_malicious") < RETRAIN_RECALL)
+    failing = drift_periods(reports, least_recall).where(F.col("recall_malicious") < least_recall)
     return failing.drop("accuracy", "precision_malicious")
 
 
-def headlines(reports: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def headlines(reports: DataFrame, groups: Sequence[str] = (), least_recall: float = RETRAIN_RECALL) -> DataFrame:
     """Per group, the findings of the latest valid report of each kind, and whether to retrain."""
 
     def latest(kind: str, **findings: Column) -> Column:
@@ -106,7 +107,7 @@ def headlines(reports: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         "robustness.recall AS recall_at_10pct_poisoning",
         "drift.period AS latest_period_checked",
         "drift.recall AS latest_recall",
-        f"coalesce(drift.recall < {RETRAIN_RECALL}D, false) AS retrain_recommended",
+        f"coalesce(drift.recall < {double_sql(least_recall)}, false) AS retrain_recommended",
     )
 
 

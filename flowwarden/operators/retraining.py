@@ -7,27 +7,36 @@ from flowwarden.functions.values import week_start
 from flowwarden.operators.cleaning import fill_missing, with_label
 from flowwarden.operators.monitoring import weekly_quality
 from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings, train_and_register
+from flowwarden.policy import RETRAIN_RECALL
 from flowwarden.session import materialize
 from flowwarden.sources.models import ModelStore, StoredModel
 
 
 def retrain(
-    flows: DataFrame, outgoing: StoredModel, store: ModelStore, settings: ForestSettings = DEFAULT_FOREST
+    flows: DataFrame,
+    outgoing: StoredModel,
+    store: ModelStore,
+    settings: ForestSettings = DEFAULT_FOREST,
+    name: str = "retrained-forest",
 ) -> StoredModel:
     """Fit a successor on raw flows and deploy it in `store`, which keeps the earlier models too."""
     store.copy_from(outgoing.store)
-    rows = fill_missing(with_label(flows), outgoing.fill_values)
-    return train_and_register(rows, store, "retrained-forest", ["flow_id"], outgoing.fill_values, settings)
+    rows = fill_missing(with_label(flows), outgoing.fills)
+    return train_and_register(rows, store, name, ["flow_id"], outgoing.fill_values, settings.succeeding(outgoing))
 
 
 def retrain_at_first_trigger(
-    flows: DataFrame, current: StoredModel, store: ModelStore, settings: ForestSettings = DEFAULT_FOREST
+    flows: DataFrame,
+    current: StoredModel,
+    store: ModelStore,
+    settings: ForestSettings = DEFAULT_FOREST,
+    least_recall: float = RETRAIN_RECALL,
 ) -> DataFrame:
     """Per week after the first failing one, the current model against one retrained at that point.
 
     If no week fails, nothing is trained and there are no rows.
     """
-    weeks = materialize(weekly_quality(flows, current))
+    weeks = materialize(weekly_quality(flows, current, least_recall))
     first_failure = weeks.where("retrain_trigger").agg(F.min("week_start")).first()[0]
     trigger_week = F.lit(first_failure).cast("date")
     seen = week_start("flow_ts") <= trigger_week

@@ -7,6 +7,7 @@ from flowwarden.functions.decisions import routed_to, routing_decision, urgency
 from flowwarden.functions.values import class_name, known_score
 from flowwarden.operators.ordering import row_numbers
 from flowwarden.policy import AUTO_CLOSE, AUTO_ESCALATE, DEFAULT_THRESHOLDS, HUMAN_REVIEW, Thresholds
+from flowwarden.session import materialize
 
 TOP_ALERTS = 3
 
@@ -49,7 +50,8 @@ def routing_summary(alerts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
 def review_queue(routed: DataFrame) -> DataFrame:
     """All alerts awaiting review, with their `queue_position`."""
     waiting = routed.where(routed_to(HUMAN_REVIEW)).select("alert_id", "threat_score", "explanation")
-    return row_numbers(waiting.withColumn("_order", urgency()), "queue_position", ["_order", "alert_id"]).drop("_order")
+    keyed = materialize(waiting.withColumn("_order", urgency()))
+    return row_numbers(keyed, "queue_position", ["_order", "alert_id"]).drop("_order")
 
 
 def most_urgent(alerts: DataFrame, count: int = TOP_ALERTS, key: str = "alert_id") -> DataFrame:
@@ -63,17 +65,16 @@ def most_urgent(alerts: DataFrame, count: int = TOP_ALERTS, key: str = "alert_id
 def top_alerts(deliveries: DataFrame, count: int = TOP_ALERTS) -> DataFrame:
     """The highest-scored alerts overall, as list 'all', and among those in review, as 'review'.
 
-    The leaders are found on ids and scores alone; only their few explanations are then fetched.
+    The leaders of both lists are found in one pass over ids and scores, each task passing on only its
+    own first few. A second pass fetches just their explanations.
     """
     scores = route(distinct_alerts(deliveries, "threat_score")).where("threat_score IS NOT NULL")
-
-    def listing(name: str, candidates: DataFrame) -> DataFrame:
-        leaders = candidates.orderBy(urgency(), "alert_id").limit(count).select("alert_id")
-        copies = deliveries.join(F.broadcast(leaders), "alert_id", "left_semi")
-        alerts = distinct_alerts(copies, "threat_score", "true_label", "explanation")
-        return most_urgent(alerts, count).select(F.lit(name).alias("list_name"), "*")
-
-    return listing("all", scores).unionByName(listing("review", scores.where(routed_to(HUMAN_REVIEW))))
+    lists = F.when(routed_to(HUMAN_REVIEW), F.lit(["all", "review"])).otherwise(F.lit(["all"]))
+    rank = F.row_number().over(Window.partitionBy("list_name").orderBy(urgency(), "alert_id"))
+    ranked = scores.withColumn("list_name", F.explode(lists)).select("list_name", rank.alias("alert_rank"), "alert_id")
+    copies = deliveries.join(F.broadcast(ranked.where(F.col("alert_rank") <= count)), "alert_id")
+    true_class = class_name("true_label").alias("true_class")
+    return copies.select(*ranked.columns, "threat_score", true_class, "explanation").distinct()
 
 
 def top_alerts_per_port(alerts: DataFrame, count: int = TOP_ALERTS) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.values import array_sql, random_draw
 from flowwarden.operators.quantiles import order_statistics
-from flowwarden.policy import SEED
+from flowwarden.policy import DEFAULT_POLICY, SEED
 
 CLASS_CAP = 25_000
 TEST_PERCENT = 20
 FOLDS = 5
-POISON_PERCENTS = (0, 2, 5, 10)
 
 TRAIN = "train"
 TEST = "test"
@@ -61,7 +60,7 @@ def deal_folds(rows: DataFrame, key: str = "sample_id", folds: int = FOLDS, seed
 
 
 def poison_labels(
-    rows: DataFrame, key: str = "sample_id", percents: Sequence[int] = POISON_PERCENTS, seed: int = SEED
+    rows: DataFrame, key: str = "sample_id", percents: Sequence[int] = DEFAULT_POLICY.poison_percents, seed: int = SEED
 ) -> DataFrame:
     """Repeat the rows per `poison_pct`, with `poisoned_label` inverted in exactly that share."""
     copies = rows.withColumn("poison_pct", F.explode(F.lit(list(percents))))

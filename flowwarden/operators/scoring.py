@@ -1,12 +1,11 @@
 """Scoring rows with a stored forest. The forest is broadcast and the rows stay where they are."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.features import FEATURES
 from flowwarden.functions.decisions import routing_decision
 from flowwarden.functions.values import binary_label, predicted_label
 from flowwarden.policy import DEFAULT_THRESHOLDS, Thresholds
@@ -15,12 +14,12 @@ from flowwarden.sources.models import StoredModel
 ROLLBACK_HOURS = 24
 
 
-def feature_struct() -> Column:
-    """The 19 feature columns as the struct that a forest takes."""
-    return F.expr(f"struct({', '.join(FEATURES)})")
+def feature_struct(columns: Iterable[str]) -> Column:
+    """The feature columns as the struct that a forest takes."""
+    return F.expr(f"struct({', '.join(columns)})")
 
 
-def apply_to_features(method: Callable[..., pa.Array], return_type: str, *arguments) -> Column:
+def apply_to_features(method: Callable[..., pa.Array], columns: Iterable[str], return_type: str, *arguments) -> Column:
     """A method of `ForestBatches` as a column expression over the feature columns."""
 
     def forest(features: pa.Array) -> pa.Array:
@@ -28,27 +27,38 @@ def apply_to_features(method: Callable[..., pa.Array], return_type: str, *argume
 
     # The result is deterministic, but saying so lets the optimizer copy the call into every filter
     # on it, which would run the forest twice per row.
-    return F.arrow_udf(forest, return_type).asNondeterministic()(feature_struct())
+    return F.arrow_udf(forest, return_type).asNondeterministic()(feature_struct(columns))
 
 
 def threat_score(model: StoredModel) -> Column:
     """The model's score; a missing feature takes the model's fill value."""
-    return apply_to_features(model.batches().scores, "double")
+    return apply_to_features(model.batches().scores, model.features, "double")
 
 
-def score(rows: DataFrame, model: StoredModel) -> DataFrame:
-    """Add `threat_score` and `predicted_label`."""
-    return rows.withColumn("threat_score", threat_score(model)).withColumn("predicted_label", predicted_label())
+def score(rows: DataFrame, model: StoredModel, reasons: int = 0) -> DataFrame:
+    """Add `threat_score` and `predicted_label`, and an `explanation` if any `reasons` are asked for."""
+    if not reasons:
+        return rows.withColumn("threat_score", threat_score(model)).withColumn("predicted_label", predicted_label())
+    fields = "threat_score double, explanation string"
+    found = apply_to_features(model.batches().explained_scores, model.features, fields, reasons)
+    added = {
+        "threat_score": F.col("_found.threat_score"),
+        "predicted_label": predicted_label("_found.threat_score"),
+        "explanation": F.col("_found.explanation"),
+    }
+    return rows.withColumn("_found", found).withColumns(added).drop("_found")
 
 
-def score_raw_flows(flows: DataFrame, model: StoredModel) -> DataFrame:
+def score_raw_flows(flows: DataFrame, model: StoredModel, reasons: int = 0) -> DataFrame:
     """Add the score, the prediction and the `true_label` that the raw label stands for."""
-    return score(flows.withColumn("true_label", binary_label()), model)
+    return score(flows.withColumn("true_label", binary_label()), model, reasons)
 
 
-def decide(flows: DataFrame, model: StoredModel, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def decide(
+    flows: DataFrame, model: StoredModel, thresholds: Thresholds = DEFAULT_THRESHOLDS, reasons: int = 0
+) -> DataFrame:
     """Score and route raw flows, and note the `model_version` that decided."""
-    return score_raw_flows(flows, model).withColumns(
+    return score_raw_flows(flows, model, reasons).withColumns(
         {"routing_decision": routing_decision(thresholds=thresholds), "model_version": F.lit(model.version)}
     )
 

@@ -1,8 +1,9 @@
 """Fitting the threat forest with MLlib, and experiments that fit it several times."""
 
+import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.ml.feature import VectorAssembler
@@ -10,20 +11,25 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.features import FEATURES
+from flowwarden.features import HEADER_NAMES, Features, choose_features
 from flowwarden.forest.arrays import MAX_DEPTH
 from flowwarden.functions.metrics import count_cells, judged_rows, malicious_rows, metrics
-from flowwarden.functions.values import predicted_label
+from flowwarden.functions.values import array_sql, predicted_label
 from flowwarden.operators.quantiles import feature_medians
-from flowwarden.operators.sampling import FOLDS, POISON_PERCENTS, deal_folds, poison_labels
-from flowwarden.policy import DECISION_CUTOFF, SEED
+from flowwarden.operators.sampling import FOLDS, cap_classes, deal_folds, poison_labels
+from flowwarden.policy import DECISION_CUTOFF, DEFAULT_POLICY, SEED
 from flowwarden.session import concurrently, materialize, scratch_path
 from flowwarden.sources.models import MAX_TREES, ModelStore, StoredModel
 from flowwarden.sources.tables import NODES_TYPE, literal_rows
 
+log = logging.getLogger(__name__)
+
 # MLlib caches about 2 kB per row for 200 trees.
 _MAX_PARTITION_ROWS = 100_000
 
+# Fits run side by side only while they cache no more than this many rows together.
+CONCURRENT_ROWS = 1_000_000
+
 # The split statistics that each partition sends cost about as much as this many rows.
 _PARTITION_OVERHEAD_ROWS = 1_000
 
@@ -35,27 +41,45 @@ _STORED_NODES = """
     transform(
         array_sort(collect_list(nodeData), (a, b) -> a.id - b.id),
         node -> named_struct(
-            'feature', get(array({features}), node.split.featureIndex),
+            'feature', get({features}, node.split.featureIndex),
             'threshold', get(node.split.leftCategoriesOrThreshold, 0),
             'left_child', nullif(node.leftChild, -1),
             'right_child', nullif(node.rightChild, -1),
             'cover', node.impurityStats[0],
-            'p_malicious', node.prediction))""".format(features=", ".join(f"'{name}'" for name in FEATURES))
+            'p_malicious', node.prediction))"""
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest. `bins` is the number of candidate thresholds per feature."""
+    """The size of the forest and what it learns from. `bins` is the number of candidate thresholds per feature.
+
+    `rows_per_class` bounds the labeled rows of each fit to a seeded sample of so many per label, and
+    with them its time and its cache. It is off by default. Scoring and evaluation see every row regardless.
+    """
 
     trees: int = 200
     depth: int = 8
     min_leaf_rows: int = 5
     bins: int = 32
     seed: int = SEED
+    rows_per_class: int | None = None
+    feature_headers: tuple[str, ...] = tuple(HEADER_NAMES.values())
 
     def __post_init__(self) -> None:
         if self.trees > MAX_TREES or self.depth > MAX_DEPTH:
             raise ValueError(f"a forest has at most {MAX_TREES} trees of depth {MAX_DEPTH}, got {self}")
+        if self.rows_per_class is not None and self.rows_per_class < 1:
+            raise ValueError(f"a fit needs at least one row per class, got {self.rows_per_class}")
+        choose_features(self.feature_headers)
+
+    @property
+    def features(self) -> Features:
+        """The features that the forest is fitted on."""
+        return choose_features(self.feature_headers)
+
+    def succeeding(self, model: StoredModel) -> "ForestSettings":
+        """These settings with the features of the model that the new one replaces."""
+        return replace(self, feature_headers=tuple(model.features.values()))
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -67,13 +91,14 @@ class FittedForest:
 
     spark: SparkSession
     model: RandomForestRegressionModel | None
+    features: Features
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `threat_score` and `predicted_label` to rows without missing features."""
         if self.model is None:
             scored = rows.withColumn("threat_score", F.lit(DECISION_CUTOFF))
         else:
-            scored = self.model.transform(_with_vectors(rows)).drop("features")
+            scored = self.model.transform(_with_vectors(rows, self.features)).drop("features")
         return scored.withColumn("predicted_label", predicted_label())
 
     def trees(self) -> DataFrame:
@@ -84,9 +109,8 @@ class FittedForest:
         path = scratch_path(self.spark, "forest")
         self.model.write().session(self.spark).save(path)
         nodes = self.spark.read.parquet(f"{path}/data")
-        return nodes.groupBy(F.col("treeID").cast("bigint").alias("tree_id")).agg(
-            F.expr(_STORED_NODES).alias("nodes")
-        )
+        stored = F.expr(_STORED_NODES.format(features=array_sql(f"'{name}'" for name in self.features)))
+        return nodes.groupBy(F.col("treeID").cast("bigint").alias("tree_id")).agg(stored.alias("nodes"))
 
 
 def class_weights(rows: DataFrame) -> DataFrame:
@@ -112,15 +136,18 @@ def fit_forest(
     A regressor on the 0/1 label splits as a Gini classifier does and predicts the malicious
     share; MLlib's classifier would merge sibling leaves of one class and coarsen the scores.
     """
+    features = settings.features
+    if settings.rows_per_class is not None:
+        rows = cap_classes(rows, key, settings.rows_per_class, settings.seed).where("kept")
     classes = class_weights(rows).collect()
     if not classes:
-        return FittedForest(rows.sparkSession, None)
+        return FittedForest(rows.sparkSession, None, features)
     weights = {row.label: round(row.class_weight / _WEIGHT_STEP) * _WEIGHT_STEP for row in classes}
     # With similar rows next to each other, MLlib finds the nodes that they reach in the CPU cache.
     laid_out = (
-        rows.select(*key, *FEATURES, "label")
+        rows.select(*key, *features, "label")
         .repartition(_partition_count(sum(row.class_rows for row in classes)), *key)
-        .sortWithinPartitions("label", *FEATURES, *key)
+        .sortWithinPartitions("label", *features, *key)
         .withColumn("weight", F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0)))
     )
     estimator = RandomForestRegressor(
@@ -134,7 +161,7 @@ def fit_forest(
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return FittedForest(rows.sparkSession, estimator.fit(_with_vectors(laid_out)))
+    return FittedForest(rows.sparkSession, estimator.fit(_with_vectors(laid_out, features)), features)
 
 
 def train_and_register(
@@ -145,13 +172,25 @@ def train_and_register(
     fill_values: list[float] | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> StoredModel:
-    """Fit a forest and save it as a new version. Its fill values default to the rows' medians."""
-    trees, fill_values = concurrently(
+    """Fit a forest and save it as a new version. Its fill values default to the rows' medians.
+
+    Without rows, the store is left as it is and the result is an `undecided_model`.
+    """
+    fitted, fill_values = concurrently(
         rows.sparkSession,
-        lambda: materialize(fit_forest(rows, key, settings).trees()),
-        lambda: fill_values or [median or 0.0 for median in feature_medians(rows)],
+        lambda: fit_forest(rows, key, settings),
+        lambda: fill_values or [median or 0.0 for median in feature_medians(rows, settings.features)],
     )
-    return store.register(name, trees, fill_values)
+    if fitted.model is None:
+        log.warning("there are no rows to train %s on, so nothing is deployed in %s", name, store.location)
+        return undecided_model(rows.sparkSession, settings.features)
+    return store.register(name, materialize(fitted.trees()), fill_values, settings.features)
+
+
+def undecided_model(spark: SparkSession, features: Features) -> StoredModel:
+    """A stand-in, kept apart from all real models, that lets a run without rows finish with empty results."""
+    store = ModelStore(spark, scratch_path(spark, "undecided"))
+    return store.register("undecided", FittedForest(spark, None, features).trees(), [0.0] * len(features), features)
 
 
 def cross_validate(samples: DataFrame, folds: int = FOLDS, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
@@ -161,7 +200,7 @@ def cross_validate(samples: DataFrame, folds: int = FOLDS, settings: ForestSetti
         fold: (dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold))
         for fold in range(1, folds + 1)
     }
-    return _run_trials(samples.sparkSession, "fold", trials, settings).select(
+    return _run_trials(samples.sparkSession, "fold", trials, samples.count(), settings).select(
         "fold", judged_rows().alias("test_rows"), malicious_rows().alias("malicious_rows"), *metrics()
     )
 
@@ -169,33 +208,36 @@ def cross_validate(samples: DataFrame, folds: int = FOLDS, settings: ForestSetti
 def poisoning_sweep(
     train: DataFrame,
     test: DataFrame,
-    percents: Sequence[int] = POISON_PERCENTS,
+    percents: Sequence[int] = DEFAULT_POLICY.poison_percents,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
     """Per share of inverted training labels, the quality of a new forest on the untouched test rows."""
     poisoned = poison_labels(train, percents=percents, seed=settings.seed)
     relabeled = poisoned.withColumn("label", F.col("poisoned_label"))
     trials = {percent: (relabeled.where(F.col("poison_pct") == percent), test) for percent in percents}
-    return _run_trials(train.sparkSession, "poison_pct", trials, settings).select(
+    train_rows = train.count()
+    return _run_trials(train.sparkSession, "poison_pct", trials, train_rows, settings).select(
         (F.col("poison_pct") / 100).alias("poison_fraction"),
-        F.expr(f"poison_pct * {train.count()}L DIV 100").alias("n_labels_flipped"),
+        F.expr(f"poison_pct * {train_rows}L DIV 100").alias("n_labels_flipped"),
         *metrics("accuracy", "recall_malicious", "precision_malicious"),
     )
 
 
 def _run_trials(
-    spark: SparkSession, name: str, trials: dict[int, tuple[DataFrame, DataFrame]], settings: ForestSettings
+    spark: SparkSession, name: str, trials: dict[int, tuple[DataFrame, DataFrame]], rows: int, settings: ForestSettings
 ) -> DataFrame:
-    """The confusion cells of each (train, test) pair.
+    """The confusion cells of each (train, test) pair, of which none trains on more than `rows`.
 
-    A fit leaves the executors idle between tree levels, so the fits run side by side.
+    A fit leaves the executors idle between tree levels, so small fits run side by side.
     """
 
     def run(trial: int, train: DataFrame, test: DataFrame) -> DataFrame:
         scored = fit_forest(train, settings=settings).score(test.withColumnRenamed("label", "true_label"))
         return materialize(scored.agg(F.lit(trial).alias(name), *count_cells()))
 
-    results = concurrently(spark, *[partial(run, trial, *pair) for trial, pair in trials.items()])
+    fitted_rows = min(rows, 2 * (settings.rows_per_class or rows))
+    fits = [partial(run, trial, *pair) for trial, pair in trials.items()]
+    results = concurrently(spark, *fits, at_once=max(1, CONCURRENT_ROWS // max(1, fitted_rows)))
     return reduce(DataFrame.unionByName, results)
 
 
@@ -208,5 +250,5 @@ def _partition_count(rows: int) -> int:
     return max(balanced, math.ceil(rows / _MAX_PARTITION_ROWS))
 
 
-def _with_vectors(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+def _with_vectors(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)

@@ -1,6 +1,6 @@
 """What stored forests say about themselves: feature importance, readable rules, traffic per leaf."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -12,12 +12,10 @@ from flowwarden.forest.batches import RuleBatches
 from flowwarden.functions.metrics import total
 from flowwarden.functions.values import array_sql, binary_label, feature_names
 from flowwarden.operators.scoring import apply_to_features, feature_struct
+from flowwarden.policy import DEFAULT_POLICY
 from flowwarden.session import fetch
 from flowwarden.sources.models import MAX_TREES, StoredModel
 
-# Stress tests target this many of a model's most important features.
-TARGET_FEATURES = 10
-
 # Importances that agree to this many decimals are tied; the rest depends on the order of summing.
 _IMPORTANCE_DECIMALS = 12
 
@@ -32,8 +30,10 @@ _SPLIT_GAINS = """
                 * pow(nodes[node.left_child].p_malicious - nodes[node.right_child].p_malicious, 2)))"""
 
 
-def feature_importance(trees: DataFrame) -> DataFrame:
-    """Per model and feature, its mean share of the trees' impurity gain and its rank."""
+def feature_importance(
+    trees: DataFrame, features: Iterable[str] = FEATURES, targets: int = DEFAULT_POLICY.target_count
+) -> DataFrame:
+    """Per model with these features, each one's mean share of the trees' impurity gain and its rank."""
 
     def gain_of(splits: Column) -> Column:
         return F.aggregate(splits["gain"], F.lit(0.0), lambda gained, gain: gained + gain)
@@ -45,18 +45,18 @@ def feature_importance(trees: DataFrame) -> DataFrame:
     return (
         trees.select("model_id", F.expr(_SPLIT_GAINS).alias("splits"))
         .withColumn("tree_gain", gain_of(F.col("splits")))
-        .select("*", F.posexplode(feature_names()).alias("feature_no", "feature"))
+        .select("*", F.posexplode(feature_names(features)).alias("feature_no", "feature"))
         .select("model_id", "feature_no", "feature", F.try_divide(gain_of(own_splits), "tree_gain").alias("share"))
         .groupBy("model_id", "feature_no", "feature")
         .agg(F.zeroifnull(F.avg("share")).alias("importance"))
         .select("model_id", "feature", "importance", F.row_number().over(by_importance).alias("importance_rank"))
-        .withColumn("is_target", F.col("importance_rank") <= TARGET_FEATURES)
+        .withColumn("is_target", F.col("importance_rank") <= targets)
     )
 
 
 def ranked_features(model: StoredModel) -> dict[str, float]:
-    """The model's 19 importances by feature, highest first."""
-    ranking = sorted(feature_importance(model.trees).collect(), key=lambda row: row.importance_rank)
+    """The model's importances by feature, highest first."""
+    ranking = sorted(feature_importance(model.trees, model.features).collect(), key=lambda row: row.importance_rank)
     return {row.feature: row.importance for row in ranking}
 
 
@@ -71,9 +71,11 @@ def forest_rules(trees: DataFrame) -> DataFrame:
             'feature', nodes[parent].feature,
             'threshold', nodes[parent].threshold,
             'goes_left', lefts[parent] = path[step]))"""
+    too_deep = F.raise_error(f"rules need trees of depth {MAX_DEPTH} at most")
     return (
         _leaves(trees.selectExpr("*", "nodes.left_child AS lefts", "nodes.right_child AS rights"))
         .withColumn("path", F.expr(ancestry))
+        .withColumn("path", F.when(F.array_contains("path", 0), F.col("path")).otherwise(too_deep))
         .select("model_id", "tree_id", "leaf_no", "p_malicious", F.inline_outer(F.expr(tests)), "path")
         .withColumn("depth", F.size(F.array_remove("path", -1)) - 1)
         .groupBy("model_id", "tree_id", "leaf_no", "feature")
@@ -86,11 +88,11 @@ def forest_rules(trees: DataFrame) -> DataFrame:
     )
 
 
-def rule_score(rules: DataFrame, fill_values: Sequence[float]) -> Column:
+def rule_score(rules: DataFrame, fills: Mapping[str, float]) -> Column:
     """A row's score under one model's rows of `forest_rules`, without recourse to its trees."""
 
     def per_feature(bound: str, unbounded: str) -> Column:
-        own = (f"coalesce(max(IF(feature = '{name}', {bound}, NULL)), double('{unbounded}'))" for name in FEATURES)
+        own = (f"coalesce(max(IF(feature = '{name}', {bound}, NULL)), double('{unbounded}'))" for name in fills)
         return F.expr(array_sql(own)).alias(bound)
 
     leaves = rules.groupBy("tree_id", "leaf_no", "p_malicious").agg(
@@ -101,7 +103,7 @@ def rule_score(rules: DataFrame, fill_values: Sequence[float]) -> Column:
     boxes = [table[field].to_numpy() for field in ("tree_id", "p_malicious")]
     boxes += [np.stack(table[bound].to_numpy()) for bound in ("lower_bound", "upper_bound")]
     shipped = rules.sparkSession.sparkContext.broadcast(boxes)
-    return apply_to_features(RuleBatches(shipped, fill_values).scores, "double")
+    return apply_to_features(RuleBatches(shipped, list(fills.values())).scores, fills, "double")
 
 
 def leaf_traffic(flows: DataFrame, model: StoredModel) -> DataFrame:
@@ -109,7 +111,7 @@ def leaf_traffic(flows: DataFrame, model: StoredModel) -> DataFrame:
 
     A task counts its own flows per leaf, so flows times trees are never produced as rows.
     """
-    visits = flows.select(feature_struct().alias("features"), binary_label().alias("label")).mapInArrow(
+    visits = flows.select(feature_struct(model.features).alias("features"), binary_label().alias("label")).mapInArrow(
         model.batches().leaf_visits, "tree_id bigint, leaf_no int, flow_count bigint, malicious_flows bigint"
     )
     return (

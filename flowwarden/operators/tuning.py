@@ -9,6 +9,7 @@ from flowwarden.functions.values import array_sql, double_sql
 from flowwarden.operators.evaluation import score_ladder
 from flowwarden.operators.ordering import running_totals
 from flowwarden.policy import AUTO_CLOSE, AUTO_ESCALATE, DECISION_CUTOFF, DEFAULT_THRESHOLDS
+from flowwarden.session import materialize
 
 LOW_PERCENTS = tuple(range(5, 50, 5))
 HIGH_PERCENTS = tuple(range(55, 100, 5))
@@ -83,7 +84,7 @@ def threshold_for_capacity(
     """Per day of arrival, the least auto-close threshold that keeps review within capacity."""
     reviewable = F.col("threat_score") < high
     # Escalated alerts never wait for review, so they are only counted, under the candidate 0.
-    per_candidate = (
+    per_candidate = materialize(
         alerts.where("threat_score IS NOT NULL")
         .groupBy(
             F.col("received_ts").cast("date").alias("received_day"),

@@ -7,44 +7,48 @@ from flowwarden.operators.evasion import target_means
 from flowwarden.operators.retraining import retrain_at_first_trigger
 from flowwarden.operators.routing import distinct_alerts
 from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings
+from flowwarden.policy import DEFAULT_POLICY, DEFAULT_THRESHOLDS, Policy, Thresholds
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.drift import check_drift
 
 
-def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drift_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Measure how detection decays as attacks move toward benign values, and raise retraining triggers."""
     samples = read_table(spark, data_dir, "labeled_flows", spread=True)
-    return check_drift(samples, ModelStore(spark, data_dir).current(), Workspace(spark, output_dir))
+    return check_drift(samples, ModelStore(spark, data_dir).current(), Workspace(spark, output_dir), policy)
 
 
-def drift_routing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_routing_impact(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Show what drift does to operations: how review load grows and how many attacks close unseen."""
     model = ModelStore(spark, data_dir).current()
-    means = target_means(read_table(spark, data_dir, "labeled_flows"), model)
+    means = target_means(read_table(spark, data_dir, "labeled_flows"), model, policy.target_count)
     samples = read_table(spark, data_dir, "labeled_flows", spread=True)
-    return drift.routing_impact(drift.simulate_drift(samples, model, means))
+    return drift.routing_impact(drift.simulate_drift(samples, model, means, policy.drift_periods, thresholds))
 
 
-def daily_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_quality_monitor(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Monitor the scorer by day on several metrics, and flag days whose recall calls for retraining."""
     deliveries = read_table(spark, data_dir, "alerts")
-    return monitoring.daily_quality(
-        distinct_alerts(deliveries, "alert_ts", "true_label", "predicted_label", "threat_score")
-    )
+    alerts = distinct_alerts(deliveries, "alert_ts", "true_label", "predicted_label", "threat_score")
+    return monitoring.daily_quality(alerts, policy.retrain_recall)
 
 
-def retrain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_episodes(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Give auditors the stretches of consecutive days on which recall was below policy."""
-    deliveries = read_table(spark, data_dir, "alerts")
-    return monitoring.retrain_episodes(distinct_alerts(deliveries, "alert_ts", "true_label", "predicted_label"))
+    alerts = distinct_alerts(read_table(spark, data_dir, "alerts"), "alert_ts", "true_label", "predicted_label")
+    return monitoring.retrain_episodes(alerts, policy.retrain_recall)
 
 
-def measured_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def measured_drift(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Measure the current model's decay week by week on traffic collected after its training."""
     flows = read_table(spark, data_dir, "flows", spread=True)
-    return monitoring.weekly_quality(flows, ModelStore(spark, data_dir).current())
+    return monitoring.weekly_quality(flows, ModelStore(spark, data_dir).current(), policy.retrain_recall)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +62,23 @@ def score_drift(spark: SparkSession, data_dir: str, baseline_days: int = drift.B
     return drift.score_drift(alerts, baseline_days)
 
 
-def drift_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_series(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Turn stored drift reports into a tidy series for charting against the retraining threshold."""
     periods = reports.drift_periods(read_table(spark, data_dir, "report_files", spread=True))
-    return reports.chart_series(periods, ["report_id", "run_id", "period_no", "period"])
+    return reports.chart_series(periods, ["report_id", "run_id", "period_no", "period"], policy.retrain_recall)
 
 
-def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_triggers(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """List every period in the stored drift reports whose recall fell below the retraining threshold."""
-    return reports.retrain_triggers(read_table(spark, data_dir, "report_files", spread=True))
+    return reports.retrain_triggers(read_table(spark, data_dir, "report_files", spread=True), policy.retrain_recall)
 
 
 def retrain_on_trigger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = DEFAULT_FOREST,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Retrain on the traffic up to the first failing week, and compare both models on the later weeks.
 
@@ -78,4 +86,4 @@ def retrain_on_trigger(
     """
     flows = read_table(spark, data_dir, "flows", spread=True)
     store = Workspace(spark, output_dir).models
-    return retrain_at_first_trigger(flows, ModelStore(spark, data_dir).current(), store, forest)
+    return retrain_at_first_trigger(flows, ModelStore(spark, data_dir).current(), store, forest, policy.retrain_recall)

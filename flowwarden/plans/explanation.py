@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.functions.values import binary_label, week_start
 from flowwarden.operators import attribution, routing, scoring
-from flowwarden.policy import DEFAULT_THRESHOLDS, Thresholds
+from flowwarden.policy import DEFAULT_POLICY, DEFAULT_THRESHOLDS, Policy, Thresholds
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.explain import explain
 
 
-def explain_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def explain_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Give every prediction a plain-language reason made of its three strongest contributions."""
     model = ModelStore(spark, data_dir).current()
     samples = read_table(spark, data_dir, "labeled_flows", spread=True).withColumnRenamed("label", "true_label")
-    explained = explain(scoring.score(samples, model), model, Workspace(spark, output_dir))
+    explained = explain(samples, model, Workspace(spark, output_dir), policy.reasons)
     return explained.select("sample_id", "true_label", "predicted_label", "threat_score", "explanation")
 
 
@@ -45,12 +47,13 @@ def triage_flows(
     output_dir: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     model_version: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Score and route all raw flows, and queue those that need review with their reasons."""
     workspace, model = Workspace(spark, output_dir), ModelStore(spark, data_dir).model(model_version)
     flows = read_table(spark, data_dir, "flows", spread=True)
     routed = workspace.write_table("routed_flows", scoring.decide(flows, model, thresholds))
-    return workspace.write_table("flow_review_queue", attribution.explained_queue(routed, model))
+    return workspace.write_table("flow_review_queue", attribution.explained_queue(routed, model, policy.reasons))
 
 
 def weekly_attack_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,37 @@
 """Jobs that write the audit trail and check it, and the job that runs all stages."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowwarden.operators import audit, reports
+from flowwarden.features import HEADER_NAMES
+from flowwarden.functions.metrics import HEADLINE_METRICS
+from flowwarden.operators import audit, dossiers, reports
+from flowwarden.operators.evaluation import compare_models
 from flowwarden.operators.routing import distinct_alerts, route
 from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings
-from flowwarden.policy import DEFAULT_ACCOUNTABILITY, DEFAULT_THRESHOLDS, Accountability, Thresholds
-from flowwarden.session import materialize
-from flowwarden.sources.models import ModelStore
+from flowwarden.policy import DEFAULT_POLICY, DEFAULT_THRESHOLDS, Policy, Thresholds
+from flowwarden.session import concurrently, fetch, materialize
+from flowwarden.sources.models import MAX_MODELS, ModelStore
 from flowwarden.sources.tables import SCHEMAS, read_table
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.audit import write_decision_log, write_governance_record
-from flowwarden.stages.sequence import RunSettings, run_stages, run_summary
+from flowwarden.stages.documents import utc_text
+from flowwarden.stages.sequence import RunSettings, run_outcomes, run_stages, run_summary
 
 # Past runs logged neither the alert nor its day; in their rows both are null.
 DECISION_LEDGER_SCHEMA = f"{SCHEMAS['decision_history']}, log_day date, alert_id bigint"
 
+# Unless the user chooses others: the usual features without the port and the idle time, and one extra statistic.
+CHOSEN_HEADERS = (
+    *(header for header in HEADER_NAMES.values() if header not in ("Destination Port", "Idle Mean")),
+    "Aux Stat 01",
+)
+STRICT_THRESHOLDS = Thresholds(high=0.9, low=0.1)
+FIVE_REASONS = Policy(reasons=5)
+
 
 def run_all_stages(
     spark: SparkSession,
@@ -26,16 +40,36 @@ def run_all_stages(
     cap: int | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     forest: ForestSettings = DEFAULT_FOREST,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Run all seven stages, from the CSV captures in `data_dir` to the governance record."""
     workspace = Workspace(spark, output_dir)
-    run_stages(workspace, RunSettings(str(data_dir), cap, thresholds, forest))
-    return run_summary(workspace)
+    run_stages(workspace, RunSettings(str(data_dir), cap, thresholds, forest, policy))
+    return run_summary(workspace, policy)
+
+
+def run_on_chosen_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_headers: Sequence[str] = CHOSEN_HEADERS,
+    thresholds: Thresholds = STRICT_THRESHOLDS,
+    forest: ForestSettings = DEFAULT_FOREST,
+    policy: Policy = FIVE_REASONS,
+) -> DataFrame:
+    """Build, test and audit a detector on capture columns of the user's choice, under the user's policy.
+
+    The chosen columns decide which files and lines are accepted, and they are saved with the model.
+    Returns every kept line with its side of the split and, for test rows, its score, route and reasons.
+    """
+    workspace, chosen = Workspace(spark, output_dir), replace(forest, feature_headers=tuple(feature_headers))
+    run_stages(workspace, RunSettings(str(data_dir), None, thresholds, chosen, policy))
+    return run_outcomes(workspace)
 
 
 def audit_decision_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the audit trail: one numbered decision per alert, tied to the exact model version."""
-    routed = route(distinct_alerts(read_table(spark, data_dir, "alerts"), *audit.LOGGED_COLUMNS))
+    routed = materialize(route(distinct_alerts(read_table(spark, data_dir, "alerts"), *audit.LOGGED_COLUMNS)))
     return write_decision_log(routed, ModelStore(spark, data_dir).current().version, Workspace(spark, output_dir))
 
 
@@ -59,25 +93,60 @@ def append_decision_log(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def export_audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand auditors the whole decision log as CSV files, and return it as read back from them.
+
+    Nothing is corrected or merged. Null, NaN and the empty text all become an empty field.
+    """
+    decisions = audit.as_exported(read_table(spark, data_dir, "decision_history"))
+    return Workspace(spark, output_dir).write_csv("audit_trail", decisions)
+
+
 def governance_record(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    accountability: Accountability = DEFAULT_ACCOUNTABILITY,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Compile routing counts, robustness findings, drift status and the model version for auditors."""
     return write_governance_record(
         route(distinct_alerts(read_table(spark, data_dir, "alerts"), "threat_score")),
         read_table(spark, data_dir, "report_files", spread=True),
-        ModelStore(spark, data_dir).current().version,
+        ModelStore(spark, data_dir).current(),
         Workspace(spark, output_dir),
-        accountability,
+        policy,
     )
 
 
-def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_dossier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Give auditors each model's whole record: its term, held-out metrics, triggers and decisions after them.
+
+    A drift report belongs to the model in service when it was written. Stores all their periods as
+    `drift_history`, and one report `dossier_<version>` per model.
+    """
+    workspace, models = Workspace(spark, output_dir), ModelStore(spark, data_dir).models()
+
+    def trace_service() -> DataFrame:
+        stored = read_table(spark, data_dir, "report_files", spread=True)
+        drift = materialize(dossiers.reports_by_model(stored, models, policy.retrain_recall))
+        workspace.write_table("drift_history", dossiers.drift_history(drift))
+        return dossiers.service_records(models, drift, read_table(spark, data_dir, "decision_history"))
+
+    samples = read_table(spark, data_dir, "labeled_flows", spread=True)
+    service, quality = concurrently(spark, trace_service, lambda: compare_models(samples, models))
+    term = ["model_id", "model_version", "trained_at", "deployed_at", "retired_at"]
+    columns = [*term, *HEADLINE_METRICS, "roc_auc", *service.drop(*term).columns]
+    joined = workspace.write_table("model_dossiers", service.join(quality, term[:2]).select(*columns))
+    for dossier in fetch(joined, MAX_MODELS, "models").to_pylist():
+        dated = dossier | {"written_at_utc": datetime.now(UTC)}
+        document = {name: utc_text(value) if isinstance(value, datetime) else value for name, value in dated.items()}
+        workspace.write_report(f"dossier_{dossier['model_version']}", document)
+    return joined
+
+
+def report_headlines(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Extract each past run's robustness headlines and drift status from its reports, old formats too."""
-    return reports.headlines(read_table(spark, data_dir, "report_files", spread=True), ["run_id"])
+    stored = read_table(spark, data_dir, "report_files", spread=True)
+    return reports.headlines(stored, ["run_id"], policy.retrain_recall)
 
 
 def decision_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,29 +5,43 @@ For the jobs on CSV captures, `data_dir` may also be a CSV file or a folder of t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowwarden.operators import cleaning, parsing, profiling
+from flowwarden.operators import cleaning, parsing, profiling, screening
 from flowwarden.policy import SEED
 from flowwarden.session import materialize
-from flowwarden.sources.captures import read_capture_lines
+from flowwarden.sources.captures import list_deliveries, read_capture_lines
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import SCHEMAS, read_table
 from flowwarden.sources.workspace import Workspace
-from flowwarden.stages.ingest import ingest, scan_captures, store_cleaned
+from flowwarden.stages.ingest import ingest, name_rejected_files, open_captures, scan_captures, store_cleaned
 
 
 def scan_flow_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read wide CSV captures by column name into typed flows, setting aside what is unusable."""
-    workspace = Workspace(spark, output_dir)
-    return scan_captures(read_capture_lines(data_dir, workspace), workspace)
+    return scan_captures(data_dir, Workspace(spark, output_dir))
 
 
 def validate_flow_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each capture before loading: the required columns it lacks and its unusable lines."""
-    lines = read_capture_lines(data_dir, Workspace(spark))
-    headers = materialize(parsing.file_headers(lines))
+    """Check each capture before loading: the required columns it lacks and its unusable lines.
+
+    A file that is empty or not named like a capture is listed too, as lacking every column.
+    """
+    lines, headers = open_captures(data_dir, Workspace(spark))
     return parsing.file_report(parsing.parse_lines(lines, headers), headers)
 
 
+def screen_capture_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rate every capture column by coverage and by how well it separates attacks, to choose a feature set.
+
+    Files without a label column can't be used and are named in `unlabeled_files`.
+    """
+    workspace = Workspace(spark, output_dir)
+    lines = read_capture_lines(data_dir, workspace)
+    headers = materialize(parsing.header_lines(lines, list_deliveries(spark, data_dir)))
+    unlabeled = parsing.rejected_files(parsing.bind_headers(headers, features={}))
+    name_rejected_files(workspace.write_table("unlabeled_files", unlabeled))
+    return screening.screen_columns(lines, headers)
+
+
 def ingest_flow_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int | None = None, seed: int = SEED
 ) -> DataFrame:
@@ -35,8 +49,7 @@ def ingest_flow_files(
 
     `cap` keeps at most that many random flows per class before filling.
     """
-    workspace = Workspace(spark, output_dir)
-    return ingest(read_capture_lines(data_dir, workspace), workspace, cap, seed)
+    return ingest(data_dir, Workspace(spark, output_dir), cap, seed)
 
 
 def clean_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,8 +73,7 @@ def merge_new_flows(spark: SparkSession, data_dir: str, output_dir: str | None =
     merged = Workspace(spark, output_dir).ledger("merged_flows", SCHEMAS["labeled_flows"])
     merged.start_from(read_table(spark, data_dir, "labeled_flows"))
     held, arrived = merged.read(), read_table(spark, data_dir, "flows")
-    fill_values = ModelStore(spark, data_dir).current().fill_values
-    matches = materialize(cleaning.match_new_flows(arrived, held, fill_values))
+    matches = materialize(cleaning.match_new_flows(arrived, held, ModelStore(spark, data_dir).current().fills))
     merged.append(cleaning.rows_to_insert(matches, held))
     return matches.select("flow_id", "label", "copies", "matched_sample_id", "merge_action")
 

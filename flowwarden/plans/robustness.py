@@ -8,7 +8,7 @@ from flowwarden.operators import evasion
 from flowwarden.operators.cleaning import fill_missing, with_label
 from flowwarden.operators.sampling import TEST, TRAIN, part_of, poison_labels, split_classes
 from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings, train_and_register
-from flowwarden.policy import SEED
+from flowwarden.policy import DEFAULT_POLICY, SEED, Policy
 from flowwarden.session import concurrently
 from flowwarden.sources.models import ModelStore, StoredModel
 from flowwarden.sources.tables import read_table
@@ -17,59 +17,73 @@ from flowwarden.stages.robustness import stress_test
 
 
 def robustness_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = DEFAULT_FOREST,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Test the detector against disguised attacks and poisoned training labels, and write the report."""
     split = split_classes(read_table(spark, data_dir, "labeled_flows"), seed=forest.seed)
-    samples = _samples(spark, data_dir)
-    return stress_test(samples, ModelStore(spark, data_dir).current(), split, Workspace(spark, output_dir), forest)
+    model = ModelStore(spark, data_dir).current()
+    return stress_test(_samples(spark, data_dir), model, split, Workspace(spark, output_dir), forest, policy)
 
 
-def benign_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def benign_reference(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Give the benign means of the current model's ten main features, toward which attacks are moved."""
-    return evasion.benign_reference(read_table(spark, data_dir, "labeled_flows"), ModelStore(spark, data_dir).current())
+    model = ModelStore(spark, data_dir).current()
+    return evasion.benign_reference(read_table(spark, data_dir, "labeled_flows"), model, policy.target_count)
 
 
-def evasion_sweep(spark: SparkSession, data_dir: str, intensities: Sequence[float] = evasion.INTENSITIES) -> DataFrame:
+def evasion_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    intensities: Sequence[float] = evasion.INTENSITIES,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
     """Run the evasion test alone, at any intensities, without the refits that poisoning needs."""
-    model, means = _model_and_targets(spark, data_dir)
+    model, means = _model_and_targets(spark, data_dir, policy)
     return evasion.evasion_sweep(_samples(spark, data_dir), model, means, intensities)
 
 
-def evasion_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def evasion_by_attack_type(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Run the evasion test on all raw traffic and show which attack types slip through first."""
-    model, means = _model_and_targets(spark, data_dir)
-    flows = fill_missing(with_label(read_table(spark, data_dir, "flows", spread=True)), model.fill_values)
+    model, means = _model_and_targets(spark, data_dir, policy)
+    flows = fill_missing(with_label(read_table(spark, data_dir, "flows", spread=True)), model.fills)
     return evasion.evasion_sweep(flows, model, means, groups=["raw_label"])
 
 
-def minimal_evasion_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def minimal_evasion_intensity(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Measure each detection's safety margin: the least disguise at which it is no longer flagged."""
-    model, means = _model_and_targets(spark, data_dir)
+    model, means = _model_and_targets(spark, data_dir, policy)
     return evasion.minimal_evasion_intensity(_samples(spark, data_dir), model, means)
 
 
 def single_feature_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find single points of failure: the detections lost when one feature alone looks benign."""
     model = ModelStore(spark, data_dir).current()
-    means = evasion.benign_means(read_table(spark, data_dir, "labeled_flows"))
+    means = evasion.benign_means(read_table(spark, data_dir, "labeled_flows"), model.features)
     return evasion.single_feature_evasion(_samples(spark, data_dir), model, means)
 
 
-def greedy_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
+def greedy_evasion(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Test each detection against an adversary who always disguises the feature that helps most."""
-    model, means = _model_and_targets(spark, data_dir)
+    model, means = _model_and_targets(spark, data_dir, policy)
     return evasion.greedy_evasion(_samples(spark, data_dir), model, means)
 
 
-def poisoned_labels(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def poisoned_labels(spark: SparkSession, data_dir: str, seed: int = SEED, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Make the label sets for poisoning tests, each with an exact share of labels inverted."""
-    poisoned = poison_labels(read_table(spark, data_dir, "labeled_flows"), seed=seed)
+    poisoned = poison_labels(read_table(spark, data_dir, "labeled_flows"), percents=policy.poison_percents, seed=seed)
     return poisoned.select("poison_pct", "sample_id", "label", "n_labels_flipped", "poisoned_label")
 
 
 def adversarial_retraining(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = DEFAULT_FOREST,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Harden the detector by training on disguised attacks too, and measure what that gains and costs.
 
@@ -83,14 +97,14 @@ def adversarial_retraining(
         lambda: store.copy_from(deployed),
     )
     train_rows = part_of(split, TRAIN)
-    means = evasion.target_means(train_rows, current)
+    means = evasion.target_means(train_rows, current, policy.target_count)
     hardened = train_and_register(
         evasion.with_disguised_attacks(train_rows, means),
         store,
         "hardened-forest",
         key=["sample_id", "scenario"],
         fill_values=current.fill_values,
-        settings=forest,
+        settings=forest.succeeding(current),
     )
     return evasion.quality_under_disguise(part_of(split, TEST), hardened, means)
 
@@ -99,6 +113,6 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labeled_flows", spread=True)
 
 
-def _model_and_targets(spark: SparkSession, data_dir: str) -> tuple[StoredModel, evasion.Means]:
+def _model_and_targets(spark: SparkSession, data_dir: str, policy: Policy) -> tuple[StoredModel, evasion.Means]:
     model = ModelStore(spark, data_dir).current()
-    return model, evasion.target_means(read_table(spark, data_dir, "labeled_flows"), model)
+    return model, evasion.target_means(read_table(spark, data_dir, "labeled_flows"), model, policy.target_count)

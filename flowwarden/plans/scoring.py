@@ -1,11 +1,15 @@
 """Jobs that apply stored forests to raw flows or describe those forests."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.features import FEATURES
 from flowwarden.functions.decisions import routing_decision
 from flowwarden.operators import cleaning, scoring, trees
-from flowwarden.policy import ROUTES
+from flowwarden.policy import DEFAULT_POLICY, ROUTES, Policy
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.workspace import Workspace
@@ -17,8 +21,9 @@ def score_flows(
 ) -> DataFrame:
     """Score every raw flow with the current model, and store it with the features the model saw."""
     model = ModelStore(spark, data_dir).model(model_version)
-    flows = read_table(spark, data_dir, "flows", spread=True).withColumn("filled_features", cleaning.missing_features())
-    scored = scoring.score_raw_flows(cleaning.fill_missing(flows, model.fill_values), model)
+    flows = read_table(spark, data_dir, "flows", spread=True)
+    counted = flows.withColumn("filled_features", cleaning.missing_features(model.features))
+    scored = scoring.score_raw_flows(cleaning.fill_missing(counted, model.fills), model)
     stored = Workspace(spark, output_dir).write_table("scored_flows", scored)
     return stored.select("flow_id", "true_label", "predicted_label", "threat_score", "filled_features")
 
@@ -41,9 +46,16 @@ def rollback_reroute(
     return rerouted
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rank the features that each stored model relies on, and mark the ten that stress tests target."""
-    return trees.feature_importance(read_table(spark, data_dir, "forest_trees"))
+    stored, others = read_table(spark, data_dir, "forest_trees"), defaultdict(list)
+    for model in ModelStore(spark, data_dir).models():
+        if tuple(model.features) != FEATURES:
+            others[tuple(model.features)].append(model.model_id)
+    trees_by_features = {features: stored.where(F.col("model_id").isin(ids)) for features, ids in others.items()}
+    trees_by_features[FEATURES] = stored.where(~F.col("model_id").isin(sum(others.values(), [])))
+    rankings = (trees.feature_importance(own, names, policy.target_count) for names, own in trees_by_features.items())
+    return reduce(DataFrame.union, rankings)
 
 
 def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +68,7 @@ def score_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ModelStore(spark, data_dir).current()
     scores = read_table(spark, data_dir, "flows", spread=True).select(
         "flow_id",
-        trees.rule_score(trees.forest_rules(model.trees), model.fill_values).alias("rule_score"),
+        trees.rule_score(trees.forest_rules(model.trees), model.fills).alias("rule_score"),
         scoring.threat_score(model).alias("threat_score"),
     )
     return scores.withColumn("same_route", routing_decision("rule_score") == routing_decision())

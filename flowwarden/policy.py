@@ -7,7 +7,7 @@ SEED = 42
 # A flow is predicted malicious if its score is strictly above this.
 DECISION_CUTOFF = 0.5
 
-# Recall on malicious traffic strictly below this calls for retraining.
+# Unless a policy says otherwise, recall on malicious traffic strictly below this calls for retraining.
 RETRAIN_RECALL = 0.75
 
 # Reports show rates and scores with this many decimals; tables keep full precision.
@@ -35,15 +35,36 @@ DEFAULT_THRESHOLDS = Thresholds()
 
 
 @dataclass(frozen=True)
-class Accountability:
-    """The statements that close every governance record."""
-
-    model_owner: str = "cybersecurity_ai_team"
+class Policy:
+    """How a detector is explained, tested and watched, and who answers for it.
+
+    Stress tests move the `target_count` most important features and invert `poison_percents` of the
+    training labels. `drift_levels` tell how far an attacker has adapted in each simulated month.
+    """
+
+    reasons: int = 3
+    retrain_recall: float = RETRAIN_RECALL
+    target_count: int = 10
+    poison_percents: tuple[int, ...] = (0, 2, 5, 10)
+    drift_levels: tuple[float, ...] = (0.0, 0.15, 0.3, 0.45, 0.6, 0.8, 1.0)
+    model_owner: str = "unassigned"
     approval_required_for_high_impact_actions: bool = True
     rollback_procedure: str = (
         "Pause automatic decisions, run the rollback_reroute job to decide the past 24 hours anew, "
         "and restart scoring with the model version that its report names."
     )
 
+    def __post_init__(self) -> None:
+        if min(self.reasons, self.target_count, len(self.poison_percents), len(self.drift_levels)) < 1:
+            raise ValueError("a policy needs at least one reason, target, poison percent and drift level")
+        shares = (self.retrain_recall, *self.drift_levels, *(percent / 100 for percent in self.poison_percents))
+        if not all(0 <= share <= 1 for share in shares) or len(set(self.poison_percents)) < len(self.poison_percents):
+            raise ValueError("recall and drift levels lie from 0 to 1, and poison percents differ and lie from 0 to 100")
+
+    @property
+    def drift_periods(self) -> dict[str, float]:
+        """The name and the level of each simulated period."""
+        return {f"Month {month}": float(level) for month, level in enumerate(self.drift_levels)}
+
 
-DEFAULT_ACCOUNTABILITY = Accountability()
+DEFAULT_POLICY = Policy()

@@ -61,8 +61,8 @@ def fetch(rows: DataFrame, most_rows: int, what: str) -> pa.Table:
     return table
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Submit independent Spark actions, all or `at_once` at the same time, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from flowwarden.operators.joins import join_lookup
 from flowwarden.session import materialize
 from flowwarden.sources import files
-from flowwarden.sources.tables import fan_out, read_table, stream_table, table_path
+from flowwarden.sources.tables import FILES_OF_ANY_AGE, fan_out, literal_rows, read_table, stream_table, table_path
 from flowwarden.sources.workspace import Workspace
 
-# Plain and gzipped captures; a file still being uploaded under another suffix is not picked up.
-_CAPTURE_FILES = {"pathGlobFilter": "*.{csv,CSV,csv.gz}", "recursiveFileLookup": "true"}
+# Captures are plain or in a compression that Spark reads. A file that is still being uploaded under
+# another suffix is not picked up.
+_SUFFIXES = tuple(f".csv{codec}" for codec in ("", ".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst"))
+_IN_ANY_CASE = "".join(f"[{mark}{mark.upper()}]" if mark.isalpha() else mark for mark in ",".join(_SUFFIXES))
+
+_ALL_FILES = {"recursiveFileLookup": "true"}
+_CAPTURE_FILES = _ALL_FILES | {"pathGlobFilter": f"*{{{_IN_ANY_CASE}}}"}
 
 _LINE_TABLE = "flow_csv_lines"
 
@@ -22,14 +27,33 @@ _LINE_TABLE = "flow_csv_lines"
 def read_capture_lines(location: str, workspace: Workspace) -> DataFrame:
     """The lines of the captures at a location.
 
-    That is a CSV file, a folder of them, or a data folder whose `flow_csv_lines` table holds
-    captures that are already split into lines. For real files `file_id` is the file's path.
+    That is a CSV file of any name, a folder of them, or a data folder whose `flow_csv_lines` table
+    holds captures that are already split into lines. For real files `file_id` is the file's path.
     """
     spark = workspace.spark
     if _holds_line_table(spark, location):
         return read_table(spark, location, _LINE_TABLE, spread=True)
-    text = _with_origin(spark.read.options(**_CAPTURE_FILES).text(str(location)))
-    return number_lines(text, workspace)
+    options = {} if files.is_file(spark, str(location)) else _CAPTURE_FILES
+    return number_lines(_with_origin(spark.read.options(**options).text(str(location))), workspace)
+
+
+def list_deliveries(spark: SparkSession, location: str) -> DataFrame | None:
+    """Every file at a location as `file_id` and `is_capture`; None for captures that are kept as a table.
+
+    Empty files are included. No scan returns those, so the names come from the listing that Spark makes to plan one.
+    """
+    if _holds_line_table(spark, location):
+        return None
+    is_named = files.is_file(spark, str(location))
+    paths = spark.read.options(**_ALL_FILES).text(str(location)).inputFiles()
+    listed = ((path.replace(":///", ":/", 1), is_named or path.lower().endswith(_SUFFIXES)) for path in paths)
+    return literal_rows(spark, listed, "file_id string, is_capture boolean")
+
+
+def list_filled_captures(spark: SparkSession, location: str) -> DataFrame:
+    """The `file_id` of each capture in a folder that has any bytes. None of them is opened."""
+    listed = spark.read.format("binaryFile").options(**_CAPTURE_FILES).load(str(location))
+    return listed.select(F.col("_metadata.file_path").alias("file_id"))
 
 
 def stream_captures(spark: SparkSession, location: str, options: dict[str, str]) -> DataFrame:
@@ -37,7 +61,7 @@ def stream_captures(spark: SparkSession, location: str, options: dict[str, str])
     if _holds_line_table(spark, location):
         # A limit on files per batch could part lines from their header, so the options don't apply.
         return stream_table(spark, location, _LINE_TABLE, {})
-    return _with_origin(spark.readStream.options(**options, **_CAPTURE_FILES).text(str(location)))
+    return _with_origin(spark.readStream.options(**options, **_CAPTURE_FILES, **FILES_OF_ANY_AGE).text(str(location)))
 
 
 def number_lines(text: DataFrame, workspace: Workspace) -> DataFrame:

@@ -32,12 +32,6 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return len(file_system.globStatus(path) or ())
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, location)

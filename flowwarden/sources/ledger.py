@@ -3,9 +3,13 @@
 A batch is the folder `batch=N`; it counts once its marker file is there. A job that stops midway
 leaves no marker, and its next attempt writes the same number again. With a stream's batch id as
 the number, a replayed micro-batch replaces its own output, which makes the sink exactly-once.
+Batches are numbered without gaps, so the last one is found by bisection, without listing the table.
 One job at a time may write to a table.
 """
 
+from bisect import bisect_left
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +22,9 @@ _MARKER = "_COMMITTED"
 # Every batch of a keyed table whose number is a multiple of this holds all of its rows.
 SNAPSHOT_EVERY = 32
 
+# A ledger copies each run of this many batches into one folder of large files, which readers take instead.
+ROLLUP_EVERY = 512
+
 
 class _BatchedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -26,14 +33,24 @@ class _BatchedTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
+    def has(self, batch: int) -> bool:
+        """Whether this batch is finished."""
+        return files.exists(self.spark, f"{self._folder(batch)}/{_MARKER}")
+
+    def next_batch(self) -> int:
+        """The first batch that is not finished."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=lambda batch: not self.has(batch))
+
     def _or_next(self, batch: int | None) -> int:
-        """The given batch number, or else the first that is not finished."""
-        return files.count_matches(self.spark, f"{self._folder('*')}/{_MARKER}") if batch is None else batch
+        return self.next_batch() if batch is None else batch
 
-    def _folder(self, batch: int | str) -> str:
+    def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
-    def _scan(self, batches: range) -> DataFrame:
+    def _scan(self, batches: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
         if not batches:
             return literal_rows(self.spark, [], schema)
@@ -52,17 +69,33 @@ class Ledger(_BatchedTable):
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add the rows as one batch, the next one by default, and return them as stored."""
         batch = self._or_next(batch)
+        if batch and batch % ROLLUP_EVERY == 0 and not self.has(batch):
+            run = self._scan(range(batch - ROLLUP_EVERY, batch)).drop("batch")
+            run.write.mode("overwrite").parquet(self._rollup(batch - ROLLUP_EVERY))
         self._commit(rows, batch)
         return self.read(since=batch, before=batch + 1)
 
+    def append_once(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Like `append`, but a finished batch stays as it is and `rows` are not computed."""
+        return self.read(since=batch, before=batch + 1) if self.has(batch) else self.append(rows, batch)
+
     def start_from(self, rows: DataFrame) -> None:
         """Make these rows the first batch, unless the table has been started before."""
-        if self._or_next(None) == 0:
+        if not self.has(0):
             self._commit(rows, 0)
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """All rows, or those of a range of batches."""
-        return self._scan(range(since, self._or_next(before))).drop("batch")
+        before = self._or_next(before)
+        # A run is rolled up before the batch that follows it is committed.
+        runs = range(since + -since % ROLLUP_EVERY, before - ROLLUP_EVERY, ROLLUP_EVERY)
+        if not runs:
+            return self._scan(range(since, before)).drop("batch")
+        single = self._scan([*range(since, runs[0]), *range(runs[-1] + ROLLUP_EVERY, before)]).drop("batch")
+        return self.spark.read.schema(self.schema).parquet(*map(self._rollup, runs)).union(single)
+
+    def _rollup(self, first_batch: int) -> str:
+        return f"{self.path}/_rollups/from-{first_batch}"
 
 
 class KeyedTable(_BatchedTable):

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.features import HEADER_NAMES, Features, choose_features
 from flowwarden.forest.arrays import Forest
 from flowwarden.forest.batches import ForestBatches
 from flowwarden.session import fetch
@@ -29,13 +30,29 @@ MAX_MODELS = 100_000
 
 @dataclass(frozen=True)
 class StoredModel:
-    """A registered model. Its trees are read only when something is scored with it."""
+    """A registered model. Its trees are read only when something is scored with it.
+
+    A model that was registered without `feature_headers` works on the usual 19 features.
+    """
 
     store: "ModelStore"
     model_id: int
     version: str
+    name: str
+    trained_at: datetime
     deployed_at: datetime
     fill_values: list[float]
+    feature_headers: list[str] | None
+
+    @property
+    def features(self) -> Features:
+        """The features that the model was trained on."""
+        return choose_features(self.feature_headers) if self.feature_headers else HEADER_NAMES
+
+    @property
+    def fills(self) -> dict[str, float]:
+        """What the model takes for each feature when it is missing."""
+        return dict(zip(self.features, self.fill_values, strict=True))
 
     @property
     def trees(self) -> DataFrame:
@@ -45,7 +62,7 @@ class StoredModel:
     @cached_property
     def forest(self) -> Forest:
         """The trees as flat arrays."""
-        return _load_forest(self.trees, self.fill_values)
+        return _load_forest(self.trees, self.fill_values, self.features)
 
     @cached_property
     def _broadcast(self):
@@ -74,7 +91,9 @@ class ModelStore:
 
     def models(self) -> list[StoredModel]:
         """All models, the latest deployment first. Only their few describing fields are fetched."""
-        fields = self.registry().select("model_id", "model_version", "deployed_at", "fill_values")
+        fields = self.registry().select(
+            "model_id", "model_version", "model_name", "trained_at", "deployed_at", "fill_values", "feature_headers"
+        )
         models = [StoredModel(self, *row.values()) for row in fetch(fields, MAX_MODELS, "models").to_pylist()]
         return sorted(models, key=lambda model: (model.deployed_at, model.model_id), reverse=True)
 
@@ -98,13 +117,15 @@ class ModelStore:
                 return model
         raise LookupError(f"{self.location} holds no model with version {version}")
 
-    def register(self, name: str, trees: DataFrame, fill_values: list[float]) -> StoredModel:
-        """Save and deploy a forest, given as rows of `tree_id` (from 0) and `nodes`.
+    def register(
+        self, name: str, trees: DataFrame, fill_values: list[float], features: Features = HEADER_NAMES
+    ) -> StoredModel:
+        """Save and deploy a forest, given as rows of `tree_id` (from 0) and `nodes`, with its feature list.
 
         A forest that is already stored is returned as it is. The registry row is written last, so
         a job that stops earlier leaves only trees that no model refers to.
         """
-        artifact = _load_forest(trees, fill_values).to_bytes()
+        artifact = _load_forest(trees, fill_values, features).to_bytes()
         version = hashlib.sha256(artifact).hexdigest()[:VERSION_DIGITS]
         earlier = self.models()
         if any(model.version == version for model in earlier):
@@ -118,11 +139,12 @@ class ModelStore:
             F.lit(model_id).cast("bigint").alias("model_id"),
             "nodes",
         )
-        entry = (model_id, name, trained_at, deployed_at, fill_values, artifact)
+        headers = list(features.values())
+        entry = (model_id, name, trained_at, deployed_at, fill_values, artifact, headers)
         self._append("forest_trees", numbered)
         self._append("model_registry", literal_rows(self.spark, [entry], SCHEMAS["model_registry"]))
         log.info("saved model %s as version %s in %s", name, version, self.location)
-        return StoredModel(self, model_id, version, deployed_at, fill_values)
+        return StoredModel(self, model_id, version, name, trained_at, deployed_at, fill_values, headers)
 
     def copy_from(self, source: "ModelStore") -> None:
         """Add the models of another store that this one lacks. Their ids move up only to avoid a clash."""
@@ -151,8 +173,8 @@ class ModelStore:
         rows.coalesce(1).write.mode("append").parquet(table_path(self.location, table))
 
 
-def _load_forest(trees: DataFrame, fill_values: list[float]) -> Forest:
+def _load_forest(trees: DataFrame, fill_values: list[float], features: Features) -> Forest:
     table = fetch(trees.select("tree_id", "nodes"), MAX_TREES, "trees")
     if not table.num_rows:
         raise LookupError("the model has no trees")
-    return Forest.from_trees(table.sort_by("tree_id"), fill_values)
+    return Forest.from_trees(table.sort_by("tree_id"), fill_values, features)

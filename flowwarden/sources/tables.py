@@ -44,7 +44,7 @@ SCHEMAS = {
     "report_files": "report_id bigint, run_id bigint, kind string, written_at timestamp_ntz, body string",
     "model_registry": """
         model_id bigint, model_name string, trained_at timestamp_ntz, deployed_at timestamp_ntz,
-        fill_values array<double>, artifact binary""",
+        fill_values array<double>, artifact binary, feature_headers array<string>""",
     "forest_trees": f"tree_id bigint, model_id bigint, nodes {NODES_TYPE}",
 }
 
@@ -57,6 +57,9 @@ _ROW_GROUP_BYTES = 128 * 2**20
 # A few hundred flows; less is not worth starting a task for.
 _LEAST_TASK_BYTES = 32 * 2**10
 
+# By default, a file stream passes over files that are a week older than the newest that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -92,7 +95,7 @@ def stream_table(
     path = table_path(data_dir, name)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     source = table_path(data_dir, f"{{{name}}}") if files.is_file(spark, path) else path
-    rows = spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(source)
+    rows = spark.readStream.schema(SCHEMAS[name]).options(**options, **FILES_OF_ANY_AGE).parquet(source)
     return fan_out(rows, path) if spread else rows
 
 

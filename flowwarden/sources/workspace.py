@@ -1,4 +1,4 @@
-"""The output location of a job: tables in `data/`, forests in `models/`, JSON in `reports/`."""
+"""The output location of a job: tables in `data/`, forests in `models/`, JSON in `reports/`, CSV in `exports/`."""
 
 import json
 import logging
@@ -14,6 +14,17 @@ from flowwarden.sources.tables import fan_out, table_path
 
 log = logging.getLogger(__name__)
 
+# Standard CSV: inner quotes are doubled, and spaces and line breaks inside a field are left alone.
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
+}
+
 
 class Workspace:
     """Reads and writes below one location; without one, a new folder in the shared folder."""
@@ -42,6 +53,16 @@ class Workspace:
         log.info("wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the folder `exports/<name>` with one CSV file per task, and return what reading them gives.
+
+        Null and the empty text are both written as an empty field, which is read as null.
+        """
+        path = f"{self.location}/exports/{name}"
+        rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+        log.info("wrote %s", path)
+        return self.spark.read.schema(rows.schema).options(**_CSV_OPTIONS, mode="FAILFAST").csv(path)
+
     def read_table(self, name: str, *, spread: bool = False) -> DataFrame:
         """Read a table that an earlier job wrote; `spread` prepares it for costly per-row work."""
         path = self.table_path(name)

@@ -1,19 +1,20 @@
 """Stage 7: the decision log and the governance record."""
 
 import logging
-from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.audit import decision_log, governance_facts
-from flowwarden.operators.reports import DRIFT, ROBUSTNESS
-from flowwarden.policy import DEFAULT_ACCOUNTABILITY, ROUTES, Accountability
+from flowwarden.operators.reports import DRIFT, ROBUSTNESS, retrain_triggers
+from flowwarden.policy import DEFAULT_POLICY, ROUTES, Policy
+from flowwarden.session import concurrently
 from flowwarden.sources import files
+from flowwarden.sources.models import StoredModel
 from flowwarden.sources.tables import SCHEMAS, literal_rows
 from flowwarden.sources.workspace import Workspace
-from flowwarden.stages.documents import records, rounded
+from flowwarden.stages.documents import records, rounded, utc_text
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,10 @@ _SECTIONS = {
     "adversarial_robustness_summary": ("evasion_rate_at_full_intensity", "recall_at_10pct_poisoning"),
     "drift_status": ("latest_period_checked", "latest_recall", "retrain_threshold", "retrain_recommended"),
 }
+_ACCOUNTABILITY = ("model_owner", "approval_required_for_high_impact_actions", "rollback_procedure")
+
+# The record lists the triggers of the newest reports, this many; the job `model_dossier` stores them all.
+_TRIGGERS_LISTED = 100
 
 
 def write_decision_log(routed: DataFrame, model_version: str, workspace: Workspace) -> DataFrame:
@@ -38,6 +43,7 @@ def own_reports(workspace: Workspace) -> DataFrame:
         return literal_rows(spark, [], SCHEMAS["report_files"])
     return spark.read.text(paths, wholetext=True).select(
         F.lit(0).alias("report_id"),
+        F.lit(0).alias("run_id"),
         F.substring_index("_metadata.file_name", ".", 1).alias("kind"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
@@ -45,26 +51,38 @@ def own_reports(workspace: Workspace) -> DataFrame:
 
 
 def write_governance_record(
-    routed: DataFrame,
-    reports: DataFrame,
-    model_version: str,
-    workspace: Workspace,
-    accountability: Accountability = DEFAULT_ACCOUNTABILITY,
+    routed: DataFrame, reports: DataFrame, model: StoredModel, workspace: Workspace, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Write the `governance_record` report, flag a model that needs retraining, and return the facts."""
-    stored = workspace.write_table("governance_facts", governance_facts(routed, reports, model_version))
-    [facts] = records(stored)
+    """Write the `governance_record` report, flag a model that needs retraining, and return the facts.
+
+    The metrics at deployment are null unless the workspace holds the training report of this very model.
+    """
+    found = governance_facts(routed, reports, model.version, policy.retrain_recall)
+    triggers = retrain_triggers(reports, policy.retrain_recall).orderBy(F.desc("report_id"), "period_no")
+    stored, recent_triggers = concurrently(
+        workspace.spark,
+        lambda: workspace.write_table("governance_facts", found),
+        lambda: records(triggers.limit(_TRIGGERS_LISTED).select("report_id", "period", "recall_malicious")),
+    )
+    [facts], training = records(stored), workspace.read_report("training") or {}
     flags = []
     if facts["retrain_recommended"]:
-        flags.append(f"model {model_version} needs retraining: its latest recall is {facts['latest_recall']}")
+        flags.append(f"model {model.version} needs retraining: its latest recall is {facts['latest_recall']}")
         log.warning("governance flag: %s", flags[0])
     record = {
         "audit_generated_at_utc": datetime.now(UTC).isoformat(),
-        "model_version_hash": model_version,
+        "model_version_hash": model.version,
+        "model": {
+            "trained_at_utc": utc_text(model.trained_at),
+            "deployed_at_utc": utc_text(model.deployed_at),
+            "features": list(model.features.values()),
+            "deployment_metrics": training["test_metrics"] if training.get("model_version") == model.version else None,
+        },
         "total_decisions_logged": facts["total_decisions_logged"],
         "human_review_rate_pct": rounded(facts["human_review_rate_pct"], 1),
         **{section: {name: facts[name] for name in names} for section, names in _SECTIONS.items()},
-        "accountability": asdict(accountability),
+        "recent_retraining_triggers": recent_triggers,
+        "accountability": {name: getattr(policy, name) for name in _ACCOUNTABILITY},
         "governance_flags": flags,
     }
     workspace.write_report("governance_record", record)

@@ -1,5 +1,6 @@
 """Helpers for the JSON reports that the stages write."""
 
+from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from typing import Any
 
@@ -13,6 +14,11 @@ def records(summary: DataFrame) -> list[dict[str, Any]]:
     return [row.asDict(recursive=True) for row in summary.collect()]
 
 
+def utc_text(moment: datetime) -> str:
+    """A time in UTC, with or without zone, as ISO-8601 text that sorts as the times do."""
+    return moment.replace(tzinfo=UTC).isoformat(timespec="microseconds")
+
+
 def rounded(value: Any, decimals: int = REPORT_DECIMALS) -> Any:
     """A value with all its floats rounded half up, as Spark's `round` does."""
     if isinstance(value, dict):

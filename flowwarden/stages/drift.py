@@ -4,11 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from flowwarden.features import HEADER_NAMES
 from flowwarden.operators.drift import drift_quality, simulate_drift
 from flowwarden.operators.evasion import target_means
 from flowwarden.operators.reports import chart_series
-from flowwarden.policy import RETRAIN_RECALL
+from flowwarden.policy import DEFAULT_POLICY, Policy
 from flowwarden.sources.models import StoredModel
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.documents import records, rounded
@@ -16,20 +15,24 @@ from flowwarden.stages.documents import records, rounded
 log = logging.getLogger(__name__)
 
 
-def check_drift(samples: DataFrame, model: StoredModel, workspace: Workspace) -> DataFrame:
+def check_drift(
+    samples: DataFrame, model: StoredModel, workspace: Workspace, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Store `drift_periods`, `drift_chart` and the `drift` report, and warn about each trigger."""
-    means = target_means(samples, model)
-    quality = workspace.write_table("drift_periods", drift_quality(simulate_drift(samples, model, means)))
-    workspace.write_table("drift_chart", chart_series(quality, ["period", "drift_level"]))
+    means = target_means(samples, model, policy.target_count)
+    simulation = simulate_drift(samples, model, means, policy.drift_periods)
+    quality = workspace.write_table("drift_periods", drift_quality(simulation, policy.retrain_recall))
+    workspace.write_table("drift_chart", chart_series(quality, ["period", "drift_level"], policy.retrain_recall))
 
-    periods = rounded(sorted(records(quality), key=lambda period: period["drift_level"]))
+    by_name = {period["period"]: period for period in records(quality)}
+    periods = rounded([by_name[name] for name in policy.drift_periods])
     for period in periods:
         if period.pop("retrain_trigger"):
             log.warning(
                 "%s calls for retraining: recall %s is below %s",
                 period["period"],
                 period["recall_malicious"],
-                RETRAIN_RECALL,
+                policy.retrain_recall,
             )
-    workspace.write_report("drift", {"target_features": [HEADER_NAMES[name] for name in means], "periods": periods})
+    workspace.write_report("drift", {"target_features": [model.features[name] for name in means], "periods": periods})
     return quality

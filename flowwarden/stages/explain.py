@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from flowwarden.operators.attribution import explanation
 from flowwarden.operators.routing import most_urgent
+from flowwarden.operators.scoring import score
+from flowwarden.policy import DEFAULT_POLICY
 from flowwarden.sources.models import StoredModel
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.documents import records
 
 
-def explain(predictions: DataFrame, model: StoredModel, workspace: Workspace) -> DataFrame:
-    """Store `explained_predictions`, and report the highest-scored rows with their reasons."""
-    explained = workspace.write_table(
-        "explained_predictions", predictions.withColumn("explanation", explanation(model))
-    )
+def explain(
+    samples: DataFrame, model: StoredModel, workspace: Workspace, reasons: int = DEFAULT_POLICY.reasons
+) -> DataFrame:
+    """Store the samples with score and reasons as `explained_predictions`, and report the highest-scored."""
+    explained = workspace.write_table("explained_predictions", score(samples, model, reasons))
     workspace.write_report("top_predictions", {"predictions": records(most_urgent(explained, key="sample_id"))})
     return explained

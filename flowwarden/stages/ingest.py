@@ -5,11 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from flowwarden.features import HEADER_NAMES, Features
 from flowwarden.operators import cleaning, parsing
 from flowwarden.operators.profiling import label_breakdown
 from flowwarden.operators.sampling import cap_classes
 from flowwarden.policy import SEED
 from flowwarden.session import concurrently, materialize
+from flowwarden.sources.captures import list_deliveries, read_capture_lines
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.documents import records
 
@@ -20,13 +22,24 @@ LINE_KEY = ("file_id", "line_no")
 # The log names this many rejected files; the `rejected_files` table names them all.
 _FILES_LOGGED = 20
 
+_FAULTS = {parsing.EMPTY_FILE: "it is empty", parsing.OTHER_SUFFIX: "its suffix is not that of a CSV file"}
 
-def scan_captures(lines: DataFrame, workspace: Workspace) -> DataFrame:
+
+def open_captures(
+    location: str, workspace: Workspace, features: Features = HEADER_NAMES
+) -> tuple[DataFrame, DataFrame]:
+    """The lines at a location, and a row of `parsing.bind_headers` for every file there, read or not."""
+    lines = read_capture_lines(location, workspace)
+    headers = parsing.header_lines(lines, list_deliveries(workspace.spark, location))
+    return lines, materialize(parsing.bind_headers(headers, features))
+
+
+def scan_captures(location: str, workspace: Workspace, features: Features = HEADER_NAMES) -> DataFrame:
     """Parse the lines once, store `rejected_files` and `quarantined_lines`, and return the flows."""
-    headers = materialize(parsing.file_headers(lines))
+    lines, headers = open_captures(location, workspace, features)
 
     def store_lines() -> DataFrame:
-        parsed = workspace.write_table("parsed_lines", parsing.parse_lines(lines, headers))
+        parsed = workspace.write_table("parsed_lines", parsing.parse_lines(lines, headers, features))
         workspace.write_table("quarantined_lines", parsing.quarantined_lines(parsed))
         return parsed
 
@@ -38,27 +51,32 @@ def scan_captures(lines: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def name_rejected_files(rejected: DataFrame) -> None:
-    """Warn about files that lack a required column."""
-    for file_id, missing_columns in rejected.take(_FILES_LOGGED):
-        log.warning("rejected capture %s: it lacks %s", file_id, ", ".join(missing_columns))
+    """Warn about files that lack a required column, are empty or aren't named like captures."""
+    for file in rejected.take(_FILES_LOGGED):
+        fault = _FAULTS.get(file.reason) or f"it lacks {', '.join(file.missing_columns)}"
+        log.warning("rejected capture %s: %s", file.file_id, fault)
 
 
-def store_cleaned(labeled: DataFrame, key: Sequence[str], workspace: Workspace, table: str) -> DataFrame:
+def store_cleaned(
+    labeled: DataFrame, key: Sequence[str], workspace: Workspace, table: str, features: Features = HEADER_NAMES
+) -> DataFrame:
     """Clean labeled flows into `table`, and account for the changes in the `cleaning` report."""
-    cleaned = workspace.write_table(table, cleaning.clean(labeled, key))
+    cleaned = workspace.write_table(table, cleaning.clean(labeled, key, features))
     workspace.write_report("cleaning", records(cleaning.cleaning_counts(cleaned))[0])
     return cleaned
 
 
-def ingest(lines: DataFrame, workspace: Workspace, cap: int | None = None, seed: int = SEED) -> DataFrame:
+def ingest(
+    location: str, workspace: Workspace, cap: int | None = None, seed: int = SEED, features: Features = HEADER_NAMES
+) -> DataFrame:
     """Scan, label, optionally cap each class, fill and deduplicate; store `processed_flows`."""
-    flows = scan_captures(lines, workspace)
+    flows = scan_captures(location, workspace, features)
     labeled = cleaning.with_label(flows)
     if cap is not None:
         labeled = cap_classes(labeled, LINE_KEY, cap, seed).where("kept")
     processed, _ = concurrently(
         workspace.spark,
-        lambda: store_cleaned(labeled, LINE_KEY, workspace, "processed_flows"),
+        lambda: store_cleaned(labeled, LINE_KEY, workspace, "processed_flows", features),
         lambda: workspace.write_table("raw_label_counts", label_breakdown(flows)),
     )
-    return processed.select(*LINE_KEY, *cleaning.CONTENT)
+    return processed.select(*LINE_KEY, *features, "label")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.features import HEADER_NAMES
 from flowwarden.operators.evasion import evasion_sweep, target_means
 from flowwarden.operators.sampling import TEST, TRAIN, part_of
 from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings, poisoning_sweep
+from flowwarden.policy import DEFAULT_POLICY, Policy
 from flowwarden.session import concurrently
 from flowwarden.sources.models import StoredModel
 from flowwarden.sources.workspace import Workspace
@@ -21,6 +21,7 @@ def stress_test(
     split: DataFrame,
     workspace: Workspace,
     settings: ForestSettings = DEFAULT_FOREST,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Disguise the attacks in `samples`, refit on poisoned copies of `split`, and write the report.
 
@@ -28,17 +29,18 @@ def stress_test(
     """
 
     def run_evasion() -> tuple[list[str], DataFrame]:
-        means = target_means(samples, model)
+        means = target_means(samples, model, policy.target_count)
         return list(means), workspace.write_table("evasion_results", evasion_sweep(samples, model, means))
 
     def run_poisoning() -> DataFrame:
-        results = poisoning_sweep(part_of(split, TRAIN), part_of(split, TEST), settings=settings)
+        refit = settings.succeeding(model)
+        results = poisoning_sweep(part_of(split, TRAIN), part_of(split, TEST), policy.poison_percents, refit)
         return workspace.write_table("poisoning_results", results)
 
     (targets, evasion), poisoning = concurrently(workspace.spark, run_evasion, run_poisoning)
     by_intensity = sorted(records(evasion), key=lambda entry: entry["intensity"])
     report = {
-        "target_features": [HEADER_NAMES[name] for name in targets],
+        "target_features": [model.features[name] for name in targets],
         "evasion_attack_by_intensity": [
             entry if entry["malicious_samples_tested"] else _NOTHING_CAUGHT for entry in by_intensity
         ],

@@ -1,5 +1,6 @@
 """The seven stages in order. Each reads only what earlier ones stored, so any can run alone."""
 
+import json
 import logging
 import time
 from collections.abc import Callable
@@ -8,13 +9,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.operators.attribution import REASONS, reason_pieces
-from flowwarden.operators.cleaning import CONTENT
+from flowwarden.features import choose_features
+from flowwarden.operators.attribution import reason_pieces
 from flowwarden.operators.ordering import row_numbers
 from flowwarden.operators.sampling import TEST, part_of
-from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings
-from flowwarden.policy import DEFAULT_THRESHOLDS, ROUTES, Thresholds
-from flowwarden.sources.captures import read_capture_lines
+from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings, undecided_model
+from flowwarden.policy import DEFAULT_POLICY, DEFAULT_THRESHOLDS, ROUTES, Policy, Thresholds
+from flowwarden.session import concurrently
 from flowwarden.sources.models import StoredModel
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.audit import own_reports, write_decision_log, write_governance_record
@@ -46,25 +47,30 @@ class RunSettings:
     cap: int | None = None
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     forest: ForestSettings = DEFAULT_FOREST
+    policy: Policy = DEFAULT_POLICY
 
 
 def _ingest(workspace: Workspace, settings: RunSettings) -> None:
-    ingest(read_capture_lines(settings.captures, workspace), workspace, settings.cap, settings.forest.seed)
+    ingest(settings.captures, workspace, settings.cap, settings.forest.seed, settings.forest.features)
 
 
 def _train(workspace: Workspace, settings: RunSettings) -> None:
-    processed = workspace.read_table("processed_flows").select(*LINE_KEY, *CONTENT)
+    processed = workspace.read_table("processed_flows").select(*LINE_KEY, *settings.forest.features, "label")
     samples = workspace.write_table("numbered_flows", row_numbers(processed, "sample_id", LINE_KEY))
     train(samples, workspace, settings.forest)
 
 
 def _trained_model(workspace: Workspace) -> StoredModel:
     """The model of this run, which need not be the newest if an earlier run fitted the same one."""
-    return workspace.models.model((workspace.read_report("training") or {}).get("model_version"))
+    training = workspace.read_report("training") or {}
+    if training.get("train_rows") == 0:
+        return undecided_model(workspace.spark, choose_features(training["features"]))
+    return workspace.models.model(training.get("model_version"))
 
 
-def _explain(workspace: Workspace, _: RunSettings) -> None:
-    explain(workspace.read_table("predictions", spread=True), _trained_model(workspace), workspace)
+def _explain(workspace: Workspace, settings: RunSettings) -> None:
+    predictions = workspace.read_table("predictions", spread=True)
+    explain(predictions, _trained_model(workspace), workspace, settings.policy.reasons)
 
 
 def _route(workspace: Workspace, settings: RunSettings) -> None:
@@ -74,18 +80,22 @@ def _route(workspace: Workspace, settings: RunSettings) -> None:
 
 def _robustness(workspace: Workspace, settings: RunSettings) -> None:
     split = workspace.read_table("split_flows")
-    stress_test(part_of(split, TEST), _trained_model(workspace), split, workspace, settings.forest)
+    stress_test(part_of(split, TEST), _trained_model(workspace), split, workspace, settings.forest, settings.policy)
 
 
-def _drift(workspace: Workspace, _: RunSettings) -> None:
+def _drift(workspace: Workspace, settings: RunSettings) -> None:
     split = workspace.read_table("split_flows", spread=True)
-    check_drift(part_of(split, TEST), _trained_model(workspace), workspace)
+    check_drift(part_of(split, TEST), _trained_model(workspace), workspace, settings.policy)
 
 
-def _audit(workspace: Workspace, _: RunSettings) -> None:
-    version = _trained_model(workspace).version
-    decisions = write_decision_log(workspace.read_table("routed_alerts"), version, workspace)
-    write_governance_record(decisions, own_reports(workspace), version, workspace)
+def _audit(workspace: Workspace, settings: RunSettings) -> None:
+    model = _trained_model(workspace)
+    decisions = write_decision_log(workspace.read_table("routed_alerts"), model.version, workspace)
+    concurrently(
+        workspace.spark,
+        lambda: workspace.write_csv("decision_log", decisions.sortWithinPartitions("decision_id")),
+        lambda: write_governance_record(decisions, own_reports(workspace), model, workspace, settings.policy),
+    )
 
 
 STAGES: dict[str, Callable[[Workspace, RunSettings], None]] = {
@@ -117,13 +127,13 @@ def run_stages(workspace: Workspace, settings: RunSettings) -> None:
     The `run_status` report lists the finished stages with their times. If it shows an unfinished
     run with the same settings, this one goes on from there; otherwise it starts from the beginning.
     """
-    earlier = workspace.read_report(STATUS_REPORT) or {}
-    resumable = earlier.get("settings") == asdict(settings) and earlier["state"] != "finished"
+    earlier, described = workspace.read_report(STATUS_REPORT) or {}, json.loads(json.dumps(asdict(settings)))
+    resumable = earlier.get("settings") == described and earlier["state"] != "finished"
     seconds = earlier["stage_seconds"] if resumable else {}
 
     def record(state: str, stage: str | None) -> None:
         times = {"stage_seconds": seconds, "total_seconds": round(sum(seconds.values()), 3)}
-        workspace.write_report(STATUS_REPORT, {"state": state, "stage": stage, **times, "settings": asdict(settings)})
+        workspace.write_report(STATUS_REPORT, {"state": state, "stage": stage, **times, "settings": described})
 
     for name in [name for name in STAGES if name not in seconds]:
         record("running", name)
@@ -135,10 +145,11 @@ def run_stages(workspace: Workspace, settings: RunSettings) -> None:
     record("finished", None)
 
 
-def run_summary(workspace: Workspace) -> DataFrame:
+def run_summary(workspace: Workspace, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row with the sizes, the routing counts and the findings of a finished run."""
     training = workspace.read_report("training")
-    explained = workspace.read_table("decision_log").agg(F.count_if(F.size(reason_pieces()) == REASONS))
+    reasons = min(policy.reasons, len(training["features"]))
+    explained = workspace.read_table("decision_log").agg(F.count_if(F.size(reason_pieces()) == reasons))
     return workspace.read_table("governance_facts").select(
         F.lit(workspace.read_report("cleaning")["rows_kept"]).cast("bigint").alias("processed_rows"),
         *[F.lit(training[size]).cast("bigint").alias(size) for size in ("train_rows", "test_rows")],
@@ -152,3 +163,12 @@ def run_summary(workspace: Workspace) -> DataFrame:
         "latest_recall",
         "retrain_recommended",
     )
+
+
+def run_outcomes(workspace: Workspace) -> DataFrame:
+    """Each capture line that a finished run kept, with its side of the split and, for test rows, the decision."""
+    lines = workspace.read_table("split_flows").selectExpr("sample_id", *LINE_KEY, "label AS true_label", "split")
+    decided = workspace.read_table("routed_alerts").selectExpr(
+        "alert_id AS sample_id", "threat_score", "routing_decision", "explanation"
+    )
+    return lines.join(decided, "sample_id", "left").drop("sample_id")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.features import FEATURES
 from flowwarden.functions.metrics import HEADLINE_METRICS
 from flowwarden.operators import evaluation
 from flowwarden.operators.sampling import TEST, TRAIN, part_of, split_classes
@@ -32,7 +31,7 @@ def train(samples: DataFrame, workspace: Workspace, settings: ForestSettings = D
     model = train_and_register(train_rows, workspace.models, "threat-forest", settings=settings)
 
     truth = F.col("label").alias("true_label")
-    test_rows = part_of(split, TEST).select("sample_id", *FEATURES, truth)
+    test_rows = part_of(split, TEST).select("sample_id", *model.features, truth)
     predictions = workspace.write_table("predictions", score(test_rows, model))
     workspace.write_report("training", _report(train_rows, predictions, model))
 
@@ -53,6 +52,7 @@ def _report(train_rows: DataFrame, predictions: DataFrame, model: StoredModel) -
     )
     return {
         "model_version": model.version,
+        "features": list(model.features.values()),
         "train_rows": train_size,
         "test_rows": overall["scored_rows"],
         "test_metrics": {name: overall[name] for name in (*HEADLINE_METRICS, "roc_auc")},

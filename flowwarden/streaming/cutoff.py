@@ -1,26 +1,38 @@
 """Daily monitoring whose figures become final, with alerts that come too late set aside.
 
-A watermark would close days too, but it discards late rows unseen. Here the clock is the latest
-`received_ts` so far, and every alert is either counted or stored as late. The stream keeps no
-state: a micro-batch reads back only the stored batches that hold alerts of its own days.
+A watermark would close days too, but it discards late rows unseen. Here every alert is either
+counted or set aside with a reason. The clock is the latest `received_ts` that is not in the future.
+It moves only when the stream has worked off its backlog, so the order of waiting files doesn't
+matter. The stream keeps no state: a micro-batch reads back only the ids stored for its own days.
 """
 
+from datetime import UTC, datetime
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.functions.metrics import CELLS, count_cells, metrics, needs_retraining, sum_cells
-from flowwarden.session import concurrently
-from flowwarden.sources.tables import SCHEMAS, stream_table
+from flowwarden.functions.metrics import CELLS, count_cells, metrics, needs_retraining
+from flowwarden.policy import DEFAULT_POLICY, Policy
+from flowwarden.session import concurrently, materialize
+from flowwarden.sources import files
+from flowwarden.sources.tables import SCHEMAS, literal_rows, stream_table
 from flowwarden.sources.workspace import Workspace
 from flowwarden.streaming.monitoring import CELLS_SCHEMA
 from flowwarden.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
 GRACE_DAYS = 2
 
-ARRIVAL_SCHEMA = f"{SCHEMAS['alerts']}, alert_day date, is_late boolean"
+ON_TIME, LATE, UNDATED = OUTCOMES = ("on_time", "late", "undated")
+
+SET_ASIDE_SCHEMA = f"{SCHEMAS['alerts']}, outcome string"
 DAY_SCHEMA = f"""
-    alert_day date, on_time_alerts bigint, late_alerts bigint, {CELLS_SCHEMA},
-    last_received timestamp_ntz, first_batch bigint"""
+    alert_day date, on_time_alerts bigint, late_alerts bigint, undated_alerts bigint, {CELLS_SCHEMA},
+    last_received timestamp_ntz"""
+
+_COUNTS = (*(f"{outcome}_alerts" for outcome in OUTCOMES), *CELLS)
+_ARRIVAL_SCHEMA = "alert_id bigint, filed_day date, batch bigint"
+_CLOSING_SCHEMA = "from_batch bigint, clock timestamp_ntz, clock_before timestamp_ntz"
 
 
 def stream_late_cutoff(
@@ -29,72 +41,105 @@ def stream_late_cutoff(
     output_dir: str | None = None,
     grace_days: int = GRACE_DAYS,
     pace: Pace = CATCH_UP,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Close each monitoring day for good two days after its end, and set aside alerts that arrive later.
 
     Returns one row per day of `alert_ts`: when it closes, whether it has, the quality of its timely
-    alerts and the number of late ones, which are kept whole in `late_alerts`. Alerts without a time
-    belong to no day. A redelivered alert counts once.
+    alerts and the number of late ones. Alerts without a time are counted in a row without a day. Late
+    and undated alerts are kept whole in `late_alerts`. A redelivered alert counts once.
     """
     workspace = Workspace(spark, output_dir)
-    seen = workspace.ledger("alert_arrivals", ARRIVAL_SCHEMA)
-    late = workspace.ledger("late_alerts", SCHEMAS["alerts"])
-    days = workspace.keyed_table("closing_days", DAY_SCHEMA, "alert_day")
-    closes_at = F.date_add("alert_day", 1 + grace_days).cast("timestamp_ntz")
-
-    def sort_arrivals(deliveries: DataFrame, batch: int) -> None:
-        stored = days.read(before=batch)
-        touched = stored.join(deliveries.select("alert_day").distinct(), "alert_day")
-        since = touched.agg(F.coalesce(F.min("first_batch"), F.lit(batch))).first()[0]
-        new_alerts = deliveries.distinct().join(seen.read(since, before=batch), "alert_id", "left_anti")
-        is_late = F.greatest("received_ts", _clock(stored)) >= closes_at
-        arrivals = seen.append(new_alerts.withColumn("is_late", is_late), batch)
-        concurrently(
-            spark,
-            lambda: late.append(arrivals.where("is_late"), batch),
-            lambda: days.upsert(_updated_days(stored, arrivals, batch), batch),
-        )
+    book = _DayBook(workspace, grace_days)
 
-    alerts = stream_table(spark, data_dir, "alerts", pace.source_options()).where("alert_ts IS NOT NULL")
-    dated = alerts.withColumn("alert_day", F.col("alert_ts").cast("date"))
-    run_streams(workspace, pace, late_cutoff=each_batch(dated, sort_arrivals))
-    return days.read().select(
+    def process(deliveries: DataFrame, batch: int) -> None:
+        book.enter(deliveries.drop("file"), batch)
+        # A stream that is never idle has caught up whenever a micro-batch had room for more files.
+        limit = pace.files_per_batch
+        if pace.interval and (not limit or deliveries.select("file").distinct().count() < limit):
+            book.close_days()
+
+    alerts = stream_table(spark, data_dir, "alerts", pace.source_options())
+    writer = each_batch(alerts.withColumn("file", F.col("_metadata.file_path")), process)
+    run_streams(workspace, pace, book.close_days, late_cutoff=writer)
+    return book.days.read().select(
         "alert_day",
-        closes_at.alias("closes_at"),
-        (_clock(days.read()) >= closes_at).alias("is_closed"),
-        "on_time_alerts",
-        "late_alerts",
-        *CELLS,
+        book.closes_at.alias("closes_at"),
+        F.coalesce(book.clock(book.days.next_batch()) >= book.closes_at, F.lit(False)).alias("is_closed"),
+        *_COUNTS,
         *metrics(),
-        needs_retraining().alias("retrain_trigger"),
+        needs_retraining(policy.retrain_recall).alias("retrain_trigger"),
     )
 
 
-def _clock(days: DataFrame) -> Column:
-    return days.agg(F.max("last_received")).scalar()
+class _DayBook:
+    """The stored figures per day, the ids seen so far, and the moves of the clock."""
+
+    def __init__(self, workspace: Workspace, grace_days: int) -> None:
+        self.spark = workspace.spark
+        self.closes_at = F.date_add("alert_day", 1 + grace_days).cast("timestamp_ntz")
+        self.days = workspace.keyed_table("closing_days", DAY_SCHEMA, "alert_day")
+        self._set_aside = workspace.ledger("late_alerts", SET_ASIDE_SCHEMA)
+        self._closings = workspace.ledger("closing_clock", _CLOSING_SCHEMA)
+        self._arrivals = workspace.table_path("alert_arrivals")
+        self._writing, self._closed_from = Lock(), None
 
+    def enter(self, deliveries: DataFrame, batch: int) -> None:
+        """Count or set aside each alert of a micro-batch that no earlier one held."""
+        filed = deliveries.selectExpr(
+            "*", "date(alert_ts) AS alert_day", "date(coalesce(alert_ts, received_ts)) AS filed_day"
+        )
+        with self._writing:
+            is_late = F.greatest("received_ts", self.clock(batch)) >= self.closes_at
+            outcome = F.when(F.isnull("alert_ts"), UNDATED).when(is_late, LATE).otherwise(ON_TIME)
+            unseen = filed.distinct().join(self._seen_before(filed, batch), ["filed_day", "alert_id"], "left_anti")
+            arrivals = materialize(unseen.withColumn("outcome", outcome))
+            ids = arrivals.select("alert_id", "filed_day", F.lit(batch).alias("batch")).hint("rebalance", "filed_day")
+            by_day = ids.write.partitionBy("filed_day", "batch").option("partitionOverwriteMode", "dynamic")
+            concurrently(
+                self.spark,
+                lambda: by_day.parquet(self._arrivals, mode="overwrite"),
+                lambda: self._set_aside.append(arrivals.where(F.col("outcome") != ON_TIME), batch),
+                lambda: self.days.upsert(_updated_days(self.days.read(before=batch), arrivals), batch),
+            )
 
-def _updated_days(stored: DataFrame, arrivals: DataFrame, batch: int) -> DataFrame:
-    timely_truth = F.when(~F.col("is_late"), F.col("true_label"))
+    def close_days(self) -> None:
+        """Move the clock for all later micro-batches."""
+        with self._writing:
+            if (batch := self.days.next_batch()) != self._closed_from:
+                clock, before = F.max("last_received").alias("clock"), self.clock(batch - 1).alias("clock_before")
+                moved = self.days.read().agg(clock).select("*", before, F.expr(f"{batch}L AS from_batch"))
+                self._closings.append(moved)
+                self._closed_from = batch
+
+    def clock(self, batch: int) -> Column:
+        """The clock for a micro-batch. The last one, if it is replayed, gets the clock that it had."""
+        last = self._closings.read(since=max(0, self._closings.next_batch() - 1))
+        return last.selectExpr(f"IF(from_batch <= {batch}, clock, clock_before)").scalar()
+
+    def _seen_before(self, filed: DataFrame, batch: int) -> DataFrame:
+        days = filed.select(F.col("filed_day").cast("string")).distinct().collect()
+        folders = [folder for (day,) in days if files.exists(self.spark, folder := f"{self._arrivals}/filed_day={day}")]
+        if not folders:
+            return literal_rows(self.spark, [], _ARRIVAL_SCHEMA)
+        stored = self.spark.read.schema(_ARRIVAL_SCHEMA).option("basePath", self._arrivals).parquet(*folders)
+        return stored.where(F.col("batch") < batch)
+
+
+def _updated_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     additions = (
-        arrivals.withColumn("true_label", timely_truth)
+        arrivals.withColumn("true_label", F.when(F.col("outcome") == ON_TIME, F.col("true_label")))
         .groupBy("alert_day")
         .agg(
-            F.count_if(~F.col("is_late")).alias("on_time_alerts"),
-            F.count_if("is_late").alias("late_alerts"),
+            *[F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_alerts") for outcome in OUTCOMES],
             *count_cells(),
-            F.max("received_ts").alias("last_received"),
-            F.lit(batch).alias("first_batch"),
+            F.max(F.when(F.col("received_ts") <= now, F.col("received_ts"))).alias("last_received"),
         )
     )
+    touched = stored.join(additions, stored["alert_day"].eqNullSafe(additions["alert_day"]), "left_semi")
     return (
-        additions.unionByName(stored.join(additions, "alert_day", "left_semi"))
+        additions.unionByName(touched)
         .groupBy("alert_day")
-        .agg(
-            F.sum("on_time_alerts").alias("on_time_alerts"),
-            F.sum("late_alerts").alias("late_alerts"),
-            *sum_cells(),
-            F.max("last_received").alias("last_received"),
-            F.min("first_batch").alias("first_batch"),
-        )
+        .agg(*[F.sum(count).alias(count) for count in _COUNTS], F.max("last_received").alias("last_received"))
     )

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators import parsing
-from flowwarden.operators.cleaning import CONTENT, fill_missing, with_label
+from flowwarden.operators.cleaning import as_processed
 from flowwarden.session import concurrently, materialize
 from flowwarden.sources import files
-from flowwarden.sources.captures import number_lines, stream_captures
+from flowwarden.sources.captures import list_deliveries, list_filled_captures, number_lines, stream_captures
 from flowwarden.sources.models import ModelStore
-from flowwarden.sources.tables import DOUBLE_FEATURES
+from flowwarden.sources.tables import DOUBLE_FEATURES, FILES_OF_ANY_AGE
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.ingest import name_rejected_files
 from flowwarden.streaming.runner import CATCH_UP, Pace, each_batch, first_arrivals, run_streams
 
 PROCESSED_SCHEMA = f"{DOUBLE_FEATURES}, label int"
 QUARANTINE_SCHEMA = "file_id string, line_no bigint, reason string, line string"
-REJECTION_SCHEMA = "file_id string, missing_columns array<string>"
+REJECTION_SCHEMA = "file_id string, missing_columns array<string>, reason string"
 
 
 def stream_ingest_flow_files(
@@ -31,21 +31,30 @@ def stream_ingest_flow_files(
     Missing features take the current model's fill values, since a stream has no final median.
     Binding a file to its header is a batch computation, so one stream parses each micro-batch and
     a second, stateful one passes on the rows never seen before. That also absorbs the repeats of
-    a first stream that was stopped midway.
+    a first stream that was stopped midway. Files that give no line, being empty or not named like
+    captures, are listed in `live_unread_files`.
     """
     workspace = Workspace(spark, output_dir)
-    fill_values = ModelStore(spark, data_dir).current().fill_values
+    folder, fills = captures_dir or data_dir, ModelStore(spark, data_dir).current().fills
     processed = workspace.ledger("live_processed_flows", PROCESSED_SCHEMA)
     quarantine = workspace.ledger("live_quarantined_lines", QUARANTINE_SCHEMA)
     rejections = workspace.ledger("live_rejected_files", REJECTION_SCHEMA)
     handover = workspace.table_path("live_parsed_flows")
     files.make_folder(spark, handover)
 
+    def name_unread_files() -> None:
+        if (deliveries := list_deliveries(spark, folder)) is not None:
+            unread = deliveries.join(list_filled_captures(spark, folder), "file_id", "left_anti")
+            reasons = unread.select("file_id", parsing.why_unread().alias("reason"))
+            name_rejected_files(workspace.write_table("live_unread_files", reasons))
+
     def parse(text: DataFrame, batch: int) -> None:
+        if pace.interval:
+            name_unread_files()
         lines = number_lines(text, workspace)
-        headers = materialize(parsing.file_headers(lines))
+        headers = materialize(parsing.bind_headers(parsing.header_lines(lines)))
         parsed = workspace.write_table("live_parsed_lines", parsing.parse_lines(lines, headers))
-        flows = fill_missing(with_label(parsing.accepted_flows(parsed)), fill_values).select(*CONTENT)
+        flows = as_processed(parsing.accepted_flows(parsed), fills).distinct()
         named = {"file_id": F.col("file_id").cast("string")}
         concurrently(
             spark,
@@ -54,8 +63,9 @@ def stream_ingest_flow_files(
             lambda: name_rejected_files(rejections.append(parsing.rejected_files(headers).withColumns(named), batch)),
         )
 
-    text = stream_captures(spark, captures_dir or data_dir, pace.source_options())
-    unseen = first_arrivals(spark.readStream.schema(PROCESSED_SCHEMA).parquet(handover))
+    name_unread_files()
+    text = stream_captures(spark, folder, pace.source_options())
+    unseen = first_arrivals(spark.readStream.schema(PROCESSED_SCHEMA).options(**FILES_OF_ANY_AGE).parquet(handover))
     run_streams(
         workspace, pace, parse_captures=each_batch(text, parse), add_unseen_flows=each_batch(unseen, processed.append)
     )

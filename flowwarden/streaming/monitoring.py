@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.metrics import CELLS, count_cells, metrics, needs_retraining
 from flowwarden.operators.monitoring import hourly_detections, judged_alerts, trailing_recall_triggers
+from flowwarden.policy import DEFAULT_POLICY, Policy
 from flowwarden.sources.ledger import KeyedTable
 from flowwarden.sources.tables import stream_table
 from flowwarden.sources.workspace import Workspace
@@ -23,7 +24,11 @@ TRIGGER_SCHEMA = "window_end timestamp_ntz, malicious_alerts bigint, detected_al
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Keep daily detection quality and the retraining flag current as labeled alerts arrive."""
     workspace = Workspace(spark, output_dir)
@@ -31,7 +36,8 @@ def stream_quality_monitor(
 
     def update_days(alerts: DataFrame, batch: int) -> None:
         counts = add_to_stored(days, alerts.groupBy("alert_day").agg(*count_cells()), batch)
-        days.upsert(counts.select("*", *metrics(), needs_retraining().alias("retrain_trigger")), batch)
+        trigger = needs_retraining(policy.retrain_recall).alias("retrain_trigger")
+        days.upsert(counts.select("*", *metrics(), trigger), batch)
 
     judged = judged_alerts(stream_table(spark, data_dir, "alerts", pace.source_options()))
     new_alerts = first_arrivals(judged.select("alert_id", "alert_day", "true_label", "predicted_label"))
@@ -40,7 +46,11 @@ def stream_quality_monitor(
 
 
 def stream_retrain_trigger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Fire a retraining trigger at the hour when recall over the trailing 24 hours drops below policy.
 
@@ -52,7 +62,7 @@ def stream_retrain_trigger(
 
     def update_triggers(attacks: DataFrame, batch: int) -> None:
         hours.upsert(add_to_stored(hours, hourly_detections(attacks), batch), batch)
-        now = trailing_recall_triggers(hours.read(before=batch + 1))
+        now = trailing_recall_triggers(hours.read(before=batch + 1), policy.retrain_recall)
         undone = triggers.read(before=batch).join(now, "window_end", "left_anti")
         changes = now.withColumn("removed", F.lit(False)).unionByName(undone.withColumn("removed", F.lit(True)))
         triggers.upsert(changes, batch)

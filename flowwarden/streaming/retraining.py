@@ -1,37 +1,33 @@
 """Deciding on live flows with a model that is replaced when its recall falls below policy."""
 
 import logging
-from datetime import date, timedelta
-from functools import reduce
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.functions.metrics import total
 from flowwarden.functions.values import week_start
+from flowwarden.operators.attribution import explanation
 from flowwarden.operators.retraining import retrain
 from flowwarden.operators.scoring import decide
 from flowwarden.operators.training import DEFAULT_FOREST, ForestSettings
-from flowwarden.policy import RETRAIN_RECALL
+from flowwarden.policy import DEFAULT_POLICY, DEFAULT_THRESHOLDS, Policy, Thresholds
 from flowwarden.session import materialize
 from flowwarden.sources.models import ModelStore, StoredModel
 from flowwarden.sources.tables import SCHEMAS, literal_rows, stream_table
 from flowwarden.sources.workspace import Workspace
 from flowwarden.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
-from flowwarden.streaming.scoring import DECISION_SCHEMA
+from flowwarden.streaming.scoring import DECISION_SCHEMA, bare_decisions, logged_now
 
 log = logging.getLogger(__name__)
 
 CHECK_SCHEMA = """
-    check_no bigint, micro_batch bigint, week_start date, model_version string, attacks bigint, detected bigint,
-    next_version string"""
+    check_no bigint, micro_batch bigint, decided_week date, ends_batch boolean, week_start date, model_version string,
+    attacks bigint, detected bigint, failed_batch bigint, failed_week date"""
 
-# Recall over fewer attacks than this is too noisy to replace a model for.
-LEAST_ATTACKS = 20
-
-# A successor learns from the flows of the failing week and the weeks before it, this many in all.
-TRAINING_WEEKS = 4
+_LONG_AGO = date(1900, 1, 1)
 
 
 def stream_retrain_and_swap(
@@ -40,88 +36,148 @@ def stream_retrain_and_swap(
     output_dir: str | None = None,
     forest: ForestSettings = DEFAULT_FOREST,
     pace: Pace = CATCH_UP,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Score live flows, retrain when recall drops below policy, and switch models without stopping.
 
-    Recall is tallied per week of arrival and checked after every micro-batch. Flows that arrive
-    during a fit wait for the next micro-batch. Returns the decision log, one row per flow with the
-    version that decided; the `recall_checks` table tells when and why each model took over.
+    Recall is tallied per week of arrival and checked after every micro-batch, however few the attacks.
+    When it fails, the decisions so far are committed and a successor is fitted beside the stream, on
+    all flows decided until then. A stream with an interval goes on with the old model until the new one
+    is ready. One that catches up on a backlog waits for it, so its result doesn't depend on timing.
+
+    Returns one row per flow with the version that decided. The stored log adds reasons and times, and
+    the `recall_checks` table tells when and why each model took over.
     """
     workspace = Workspace(spark, output_dir)
-    scorer = RetrainingScorer(workspace, ModelStore(spark, data_dir), forest)
     flows = stream_table(spark, data_dir, "flows", pace.source_options(), spread=True)
-    weekly = flows.withColumn("week_start", week_start("received_ts"))
-    run_streams(workspace, pace, retrain_and_swap=each_batch(weekly, scorer.process))
-    return scorer.decisions.read()
+    with ThreadPoolExecutor(max_workers=1) as fitter:
+        models = Succession(workspace, ModelStore(spark, data_dir), forest, fitter, waits=not pace.interval)
+        scorer = RetrainingScorer(workspace, models, thresholds, policy)
+        weekly = flows.withColumn("week_start", week_start("received_ts"))
+        run_streams(workspace, pace, retrain_and_swap=each_batch(weekly, scorer.process))
+        models.finish()
+    return bare_decisions(scorer.decisions.read())
 
 
 class RecallCheck(NamedTuple):
-    """A model's tally in the running week, and the model that serves after the check."""
+    """How far the stream has decided, and the serving model's tally in the running week.
+
+    Once that model has failed, `failed_batch` and `failed_week` tell how far its successor's flows reach.
+    """
 
     check_no: int
     micro_batch: int
+    decided_week: date
+    ends_batch: bool
     week_start: date
     model_version: str
-    attacks: int
-    detected: int
-    next_version: str
-
-    def followed_by(self, micro_batch: int, monday: date, attacks: int, detected: int) -> "RecallCheck":
+    attacks: int = 0
+    detected: int = 0
+    failed_batch: int | None = None
+    failed_week: date | None = None
+
+    def followed_by(
+        self, batch: int, version: str, monday: date, attacks: int, detected: int, least_recall: float
+    ) -> "RecallCheck":
         """The next check. The tally starts anew with a new week or model; stragglers join the running week."""
-        serving = self.next_version
-        if monday <= self.week_start and serving == self.model_version:
+        same_model, week = version == self.model_version, max(monday, self.week_start)
+        if same_model and week == self.week_start:
             attacks, detected = attacks + self.attacks, detected + self.detected
-        week = max(monday, self.week_start)
-        return RecallCheck(self.check_no + 1, micro_batch, week, serving, attacks, detected, serving)
+        check = RecallCheck(self.check_no + 1, batch, monday, False, week, version, attacks, detected)
+        if same_model and self.failed_week:
+            return check._replace(failed_batch=self.failed_batch, failed_week=self.failed_week)
+        if attacks and detected / attacks < least_recall:
+            return check._replace(failed_batch=batch, failed_week=monday)
+        return check
 
-    def fails(self) -> bool:
-        """Whether the tally calls for a new model."""
-        return self.attacks >= LEAST_ATTACKS and self.detected / self.attacks < RETRAIN_RECALL
+
+class Succession:
+    """The models of one stream. A successor is fitted in another thread, from the stored flows."""
+
+    def __init__(
+        self, workspace: Workspace, deployed: ModelStore, forest: ForestSettings, fitter: Executor, waits: bool
+    ) -> None:
+        self.store, self.forest, self.fitter, self.waits = workspace.models, forest, fitter, waits
+        self.flows = workspace.ledger("seen_flows", f"{SCHEMAS['flows']}, week_start date")
+        self.store.copy_from(deployed)
+        self.first = self._serving = deployed.current()
+        self._fit: Future | None = None
+
+    def prepare(self, check: RecallCheck) -> None:
+        """Start fitting a successor if the check's model has failed and none is under way."""
+        if self._serving.version != check.model_version:
+            self._serving = self.store.model(check.model_version)
+        if check.failed_week and self._fit is None:
+            self._fit = self.fitter.submit(self._successor, self._serving, check)
+
+    def after(self, check: RecallCheck) -> tuple[StoredModel, RecallCheck]:
+        """The model that decides next, and the check with its failure cleared if a successor takes over."""
+        self.prepare(check)
+        if self._fit is None or not (self.waits or self._fit.done()):
+            return self._serving, check
+        self._serving, self._fit = self._fit.result(), None
+        log.warning("model %s takes over after %s", self._serving.version, check)
+        return self._serving, check._replace(attacks=0, detected=0, failed_batch=None, failed_week=None)
+
+    def finish(self) -> None:
+        """Wait for a fit under way, so that the next start finds its model."""
+        if self._fit is not None:
+            self._fit.result()
+
+    def _successor(self, outgoing: StoredModel, failed: RecallCheck) -> StoredModel:
+        batch = failed.failed_batch
+        name = f"successor-of-{outgoing.version}-after-batch-{batch}-week-{failed.failed_week}"
+        if fitted_before := [model for model in self.store.models() if model.name == name]:
+            return fitted_before[0]
+        latest = self.flows.read(since=batch, before=batch + 1).where(F.col("week_start") <= failed.failed_week)
+        seen = self.flows.read(before=batch).union(latest)
+        return retrain(seen, outgoing, self.store, self.forest, name)
 
 
 class RetrainingScorer:
-    """Handles one micro-batch at a time. All it remembers is in its tables, so a replay decides alike."""
+    """Decides on a micro-batch in steps, each with one model and one batch of the decision log.
 
-    def __init__(self, workspace: Workspace, deployed: ModelStore, forest: ForestSettings) -> None:
-        self.spark = workspace.spark
-        self.forest = forest
-        self.store = workspace.models
-        self.store.copy_from(deployed)
-        self.first_version = deployed.current().version
-        self.flows = workspace.ledger("seen_flows", f"{SCHEMAS['flows']}, week_start date")
+    A step counts once its decisions are committed. A replay goes on after the last such step, so no
+    logged decision is ever made again.
+    """
+
+    def __init__(self, workspace: Workspace, models: Succession, thresholds: Thresholds, policy: Policy) -> None:
+        self.spark, self.models, self.thresholds, self.policy = workspace.spark, models, thresholds, policy
         self.decisions = workspace.ledger("adaptive_decisions", DECISION_SCHEMA)
-        self.checks = workspace.keyed_table("recall_checks", CHECK_SCHEMA, "check_no")
+        self.checks = workspace.ledger("recall_checks", CHECK_SCHEMA)
 
     def process(self, arrivals: DataFrame, batch: int) -> None:
         """Decide on a micro-batch. A backlog of several weeks is checked week by week, as if live."""
-        arrivals = self.flows.append(arrivals, batch)
-        check = self._last_check(batch)
-        model = self.store.model(check.next_version)
-
-        decided, checks = [literal_rows(self.spark, [], DECISION_SCHEMA)], []
-        for (monday,) in sorted(arrivals.select("week_start").distinct().collect()):
-            week = decide(arrivals.where(F.col("week_start") == monday), model)
-            decided.append(materialize(week.select(*self.decisions.columns)))
-            tally = decided[-1].where("true_label = 1").agg(F.count("*"), total("predicted_label")).first()
-            check = check.followed_by(batch, monday, *tally)
-            if check.fails():
-                model = self._retrain(model, check)
-                check = check._replace(next_version=model.version)
-            checks.append(check)
-        self.decisions.append(reduce(DataFrame.unionByName, decided), batch)
-        self.checks.upsert(literal_rows(self.spark, checks, CHECK_SCHEMA).coalesce(1), batch)
-
-    def _last_check(self, batch: int) -> RecallCheck:
-        stored = self.checks.read(before=batch).orderBy(F.desc("check_no")).first()
-        return RecallCheck(*stored or (0, 0, date.min, self.first_version, 0, 0, self.first_version))
-
-    def _retrain(self, model: StoredModel, failed: RecallCheck) -> StoredModel:
-        is_recent = F.col("week_start").between(
-            failed.week_start - timedelta(weeks=TRAINING_WEEKS - 1), failed.week_start
-        )
-        recent_checks = self.checks.read(before=failed.micro_batch).where(is_recent)
-        since = recent_checks.agg(F.coalesce(F.min("micro_batch"), F.lit(failed.micro_batch))).first()[0]
-        recent = self.flows.read(since, before=failed.micro_batch + 1).where(is_recent)
-        successor = retrain(recent, model, self.store, self.forest)
-        log.warning("model %s takes over after %s", successor.version, failed)
-        return successor
+        waiting = self.models.flows.append_once(arrivals, batch)
+        step = self.decisions.next_batch()
+        check = self._last_check(step)
+        while check.micro_batch < batch or not check.ends_batch:
+            if check.micro_batch == batch:
+                waiting = waiting.where(F.col("week_start") > check.decided_week)
+            check, step = self._decide_step(waiting, check, batch, step), step + 1
+            self.models.prepare(check)
+
+    def _decide_step(self, waiting: DataFrame, check: RecallCheck, batch: int, step: int) -> RecallCheck:
+        """Score all waiting flows once, and log them up to the week after which a successor is waited for."""
+        model, check = self.models.after(check)
+        decided = materialize(decide(waiting, model, self.thresholds))
+        is_attack = F.col("true_label") == 1
+        per_week = F.count_if(is_attack), F.count_if(is_attack & (F.col("predicted_label") == 1))
+        weeks = sorted(decided.groupBy("week_start").agg(*per_week).collect()) or [(check.week_start, 0, 0)]
+
+        checks = []
+        for tally in weeks:
+            check = check.followed_by(batch, model.version, *tally, self.policy.retrain_recall)
+            checks.append(check := check._replace(ends_batch=tally is weeks[-1]))
+            if check.failed_week and self.models.waits:
+                break
+        self.checks.append(literal_rows(self.spark, checks, CHECK_SCHEMA).coalesce(1), step)
+        settled = logged_now(decided.where(F.col("week_start") <= check.decided_week))
+        self.decisions.append(settled.withColumn("explanation", explanation(model, self.policy.reasons)), step)
+        return check
+
+    def _last_check(self, step: int) -> RecallCheck:
+        if step == 0:
+            return RecallCheck(0, -1, _LONG_AGO, True, _LONG_AGO, self.models.first.version)
+        return RecallCheck(*self.checks.read(since=step - 1, before=step).orderBy(F.desc("check_no")).first())

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from flowwarden.sources.workspace import Workspace
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Starting a stream changes session settings for a moment, so streams start one at a time.
 _STARTING = Lock()
@@ -19,10 +20,15 @@ _STARTING = Lock()
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: every `interval` until stopped, or without one, until it has caught up."""
+    """How a stream runs: every `interval` until stopped, or without one, until it has caught up.
+
+    A stream keeps the `state_partitions` of its first start for good. The default is the session's
+    `spark.sql.shuffle.partitions`; only a local session that leaves that open uses its cores.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def source_options(self) -> dict[str, str]:
         """The options for a file source."""
@@ -41,22 +47,28 @@ def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], object]) ->
     return stream.writeStream.outputMode("update").foreachBatch(store)
 
 
-def run_streams(workspace: Workspace, pace: Pace, **writers: DataStreamWriter) -> None:
+def run_streams(
+    workspace: Workspace, pace: Pace, caught_up: Callable[[], object] = lambda: None, **writers: DataStreamWriter
+) -> None:
     """Run the named streams, each under its own checkpoint.
 
     To catch up they run one after another, so a later one sees all output of an earlier one. With
-    an interval they run side by side until one of them fails or is stopped.
+    an interval they run side by side until one of them fails or is stopped. `caught_up` is called
+    whenever none of them has anything left to do.
     """
     queries: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():
             configured = writer.option("checkpointLocation", workspace.checkpoint_path(name)).trigger(**pace.trigger())
-            with _STARTING, _stream_defaults(workspace.spark):
+            with _STARTING, _stream_settings(workspace.spark, pace):
                 queries.append(configured.start())
             if not pace.interval:
                 queries[-1].awaitTermination()
+        if not pace.interval:
+            caught_up()
         while not any(query.awaitTermination(1) for query in queries):
-            pass
+            if all(map(_is_idle, queries)):
+                caught_up()
     finally:
         for query in queries:
             query.stop()
@@ -78,23 +90,35 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def _is_idle(query: StreamingQuery) -> bool:
+    """Whether a stream has begun its work and found nothing new at its latest trigger."""
+    has_begun, status = query.lastProgress is not None, query.status
+    return has_begun and not (status["isDataAvailable"] or status["isTriggerActive"]) and query.isActive
+
+
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply settings that the session leaves open. A stream copies the settings when it starts."""
+def _stream_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Apply the pace, and defaults where the session leaves them open. A stream copies them when it starts."""
     cores = spark.sparkContext.defaultParallelism
-    settings = {
+    defaults = {
         # State with one entry per alert or flow outgrows the heap, so it is kept on disk.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Each state partition is a store of its own, and each new file would be listed by its own task.
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    left_open = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, settings[key])
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        # Each state partition is a store of its own, and each new file would be listed by its own task.
+        defaults |= {_PARTITIONS: cores, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if pace.state_partitions:
+        settings[_PARTITIONS] = pace.state_partitions
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

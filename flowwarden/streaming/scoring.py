@@ -1,17 +1,26 @@
 """Deciding on flows as they arrive."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowwarden.operators.ordering import row_numbers
 from flowwarden.operators.scoring import decide
-from flowwarden.policy import DEFAULT_THRESHOLDS, Thresholds
+from flowwarden.policy import DEFAULT_POLICY, DEFAULT_THRESHOLDS, Policy, Thresholds
+from flowwarden.session import materialize
 from flowwarden.sources.models import ModelStore
-from flowwarden.sources.tables import stream_table
+from flowwarden.sources.tables import literal_rows, stream_table
 from flowwarden.sources.workspace import Workspace
+from flowwarden.stages.documents import utc_text
 from flowwarden.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
 DECISION_SCHEMA = """
-    flow_id bigint, threat_score double, predicted_label int, true_label int,
-    routing_decision string, model_version string"""
+    logged_at_utc string, flow_id bigint, threat_score double, predicted_label int, true_label int,
+    explanation string, routing_decision string, model_version string"""
+TRAIL_SCHEMA = f"decision_id bigint, {DECISION_SCHEMA}"
+
+_POSITION_SCHEMA = "last_decision_id bigint, logged_at_utc string"
 
 
 def stream_score_route(
@@ -21,14 +30,68 @@ def stream_score_route(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     model_version: str | None = None,
     pace: Pace = CATCH_UP,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Score and route flows as they arrive, logging every decision exactly once with its model version.
 
     The model is the one that is current, or named, when the stream starts; a restart may change it.
+    The stored log, `live_decisions`, also holds each decision's reasons and the time of logging.
     """
     workspace = Workspace(spark, output_dir)
     decisions = workspace.ledger("live_decisions", DECISION_SCHEMA)
+    decided = _decide_arrivals(spark, data_dir, thresholds, model_version, pace, policy)
+    logging = each_batch(decided, lambda rows, batch: decisions.append_once(logged_now(rows), batch))
+    run_streams(workspace, pace, score_and_route=logging)
+    return bare_decisions(decisions.read())
+
+
+def stream_audit_trail(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    model_version: str | None = None,
+    pace: Pace = CATCH_UP,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Keep the full audit trail live: every arriving flow gets a numbered, timed and explained decision.
+
+    Numbers run from 1 without gaps over the whole log, and times never fall, even if the clock does.
+    A logged row is never written again. Each micro-batch finds its first number in a one-row note of
+    the one before, so the log itself is not read.
+    """
+    workspace = Workspace(spark, output_dir)
+    trail = workspace.ledger("live_audit_trail", TRAIL_SCHEMA)
+    positions = workspace.ledger("live_audit_positions", _POSITION_SCHEMA)
+
+    def log_decisions(decided: DataFrame, batch: int) -> None:
+        if trail.has(batch):
+            return
+        decided = materialize(decided)
+        last_id, last_time = positions.read(since=batch - 1, before=batch).first() if batch else (0, "")
+        logged_at = max(last_time, utc_text(datetime.now(UTC)))
+        positions.append(literal_rows(spark, [(last_id + decided.count(), logged_at)], _POSITION_SCHEMA), batch)
+        stamps = {"decision_id": F.col("number") + last_id, "logged_at_utc": F.lit(logged_at)}
+        trail.append(row_numbers(decided, "number", ["flow_id"]).withColumns(stamps), batch)
+
+    arrivals = _decide_arrivals(spark, data_dir, thresholds, model_version, pace, policy)
+    run_streams(workspace, pace, audit_trail=each_batch(arrivals, log_decisions))
+    return trail.read()
+
+
+def logged_now(decided: DataFrame) -> DataFrame:
+    """Add the present time as `logged_at_utc`."""
+    return decided.withColumn("logged_at_utc", F.lit(utc_text(datetime.now(UTC))))
+
+
+def bare_decisions(logged: DataFrame) -> DataFrame:
+    """Logged decisions without their reasons and times."""
+    return logged.drop("logged_at_utc", "explanation")
+
+
+def _decide_arrivals(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds, model_version: str | None, pace: Pace, policy: Policy
+) -> DataFrame:
     flows = stream_table(spark, data_dir, "flows", pace.source_options(), spread=True)
-    decided = decide(flows, ModelStore(spark, data_dir).model(model_version), thresholds).select(*decisions.columns)
-    run_streams(workspace, pace, score_and_route=each_batch(decided, decisions.append))
-    return decisions.read()
+    decided = decide(flows, ModelStore(spark, data_dir).model(model_version), thresholds, policy.reasons)
+    return decided.drop(*flows.drop("flow_id").columns)

@@ -2,8 +2,12 @@
 
 import hashlib
 import json
+import os
 import random
+import re
+import time
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from math import inf, nan, nextafter
 from pathlib import Path
@@ -52,7 +56,8 @@ _REASONS = [
 def arrow_schema(table: str) -> pa.Schema:
     if table == "forest_trees":
         return pa.schema({"tree_id": pa.int64(), "model_id": pa.int64(), "nodes": _NODES})
-    columns = SCHEMAS[table].replace("timestamp_ntz", "timestamp").replace("array<double>", "double[]")
+    columns = SCHEMAS[table].replace("timestamp_ntz", "timestamp")
+    columns = re.sub(r"array<(\w+)>", r"\1[]", columns)
     return pa.table(duckdb.connect().sql(f"CREATE TABLE t ({columns}); FROM t")).schema
 
 
@@ -65,6 +70,20 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def backdate(paths: Iterable[Path], days: int = 30) -> None:
+    """Make files look as if they had been copied in with their old times kept."""
+    for path in paths:
+        os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def write_backfill(folder: Path, **tables: list[dict]) -> str:
+    """Like `write_tables`, but the new files are a month old."""
+    earlier = set(Path(folder).glob("*/*.parquet"))
+    write_tables(folder, **tables)
+    backdate(set(Path(folder).glob("*/*.parquet")) - earlier)
+    return str(folder)
+
+
 def features(default: float = 0, **values: float | None) -> dict:
     return dict.fromkeys(FEATURES, default) | values
 

@@ -24,13 +24,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_traffic():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_folders():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def traffic():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_traffic(sample_folders):
+    return str(sample_folders / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def traffic(sample_folders):
+    return str(sample_folders / "sf0.01")
 
 
 @pytest.fixture(scope="session")

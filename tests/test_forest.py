@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
-from flowwarden.features import FEATURES
+from flowwarden.features import FEATURES, HEADER_NAMES
 from flowwarden.forest.arrays import Forest
 from flowwarden.forest.batches import ForestBatches
 from flowwarden.forest.leaves import Boxes, LeafIndex
@@ -22,7 +22,8 @@ from tests.checks import PlainForest
 def both_forms(tmp_path, trees):
     tables = builders.model_tables(trees)
     stored = pa.Table.from_pylist(tables["forest_trees"], builders.arrow_schema("forest_trees"))
-    return Forest.from_trees(stored, [1.0] * len(FEATURES)), PlainForest(builders.write_tables(tmp_path, **tables))
+    forest = Forest.from_trees(stored, [1.0] * len(FEATURES), HEADER_NAMES)
+    return forest, PlainForest(builders.write_tables(tmp_path, **tables))
 
 
 def random_flows(rng, count):

@@ -1,3 +1,4 @@
+import csv
 import json
 import logging
 from datetime import UTC, datetime, timedelta
@@ -9,7 +10,7 @@ from flowwarden.sources import files
 from flowwarden.sources.workspace import Workspace
 from flowwarden.stages.documents import rounded
 from tests.builders import START, alert, leaf, model_tables, version_of, write_tables
-from tests.checks import assert_as_stated, rows, stored_report, stored_rows
+from tests.checks import assert_as_stated, rows, stated, stored_report, stored_rows
 
 MODELS = model_tables([leaf(0.5)])
 
@@ -84,6 +85,39 @@ def test_the_governance_record_nests_its_facts_and_flags_retraining(spark, tmp_p
     assert record["governance_flags"][0] in caplog.text
 
 
+def test_the_export_is_standard_csv_that_keeps_every_character(spark, tmp_path):
+    # Made-up explanations with whatever could garble a CSV file.
+    texts = ['a, "b"', '"', '""', "back\\slash\\", '\\"', " outer ", "   ", "\t", "a\nb", "a\r\nb", "a\rb", "\n", "\r"]
+    texts += ["#é漢😀\u2028", "null", "\ufeffmark", "a\x00b", "long " * 100_000, "", None]
+    in_the_skipped_hour = datetime(2025, 3, 9, 2, 30, 0, 120_000)
+    history = [
+        {"run_id": -i % 3, "decision_id": i, "logged_at_utc": in_the_skipped_hour, "threat_score": i / 21}
+        | {"explanation": text, "model_version": text}
+        for i, text in enumerate(texts)
+    ]
+    data_dir = write_tables(tmp_path / "in", decision_history=history)
+    governance.export_audit_trail(spark, data_dir, tmp_path)
+    assert_as_stated(governance.export_audit_trail(spark, data_dir, tmp_path), "export_audit_trail", data_dir)
+
+    csv.field_size_limit(2**20)
+    [path] = tmp_path.glob("exports/audit_trail/*.csv")
+    with path.open(newline="", encoding="utf-8") as file:
+        exported = list(csv.DictReader(file))
+    in_order = sorted(history, key=lambda row: (row["run_id"], row["decision_id"]))
+    assert [row["explanation"] for row in exported] == [row["explanation"] or "" for row in in_order]
+    assert {row["logged_at_utc"] for row in exported} == {"2025-03-09T02:30:00.120000+00:00"}
+
+
+def test_each_model_gets_a_dossier_and_every_period_is_kept(spark, awkward, tmp_path):
+    dossiers = rows(governance.model_dossier(spark, awkward, tmp_path))
+    current = stored_report(tmp_path, f"dossier_{version_of(3)}")
+    assert (current["retired_at"], current["deployed_at"]) == (None, "2025-03-03T00:00:00.000000+00:00")
+    assert datetime.fromisoformat(current["written_at_utc"]).utcoffset() == timedelta(0)
+    history = stored_rows(tmp_path, "drift_history")
+    assert len(history) == len(stated("listed_periods", awkward))
+    assert sum(row["retrain_trigger"] for row in history) == sum(row["trigger_count"] for row in dossiers) > 0
+
+
 def test_reports_round_halves_up():
     assert rounded({"recall": [0.7495, 0.0625], "rows": 7, "none": None}) == {
         "recall": [0.75, 0.063],

@@ -1,9 +1,11 @@
 """Real CSV files and the tables and reports that ingestion stores. The captures are made up."""
 
+import bz2
 import gzip
 import logging
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
@@ -56,8 +58,9 @@ def test_a_folder_of_captures_is_ingested_file_by_file(spark, captures, tmp_path
         ("a.csv", 6): "bad_number",
         ("c.csv", 2): "rejected_file",
     }
-    [rejected] = stored_rows(tmp_path, "rejected_files")
+    rejected, skipped = sorted(stored_rows(tmp_path, "rejected_files"), key=lambda row: row["file_id"])
     assert (Path(rejected["file_id"]).name, rejected["missing_columns"]) == ("c.csv", ["Label"])
+    assert (Path(skipped["file_id"]).name, skipped["reason"]) == ("d.csv.uploading", "other_suffix")
     assert "c.csv: it lacks Label" in caplog.text
     label_counts = {row["raw_label"]: row["flow_count"] for row in stored_rows(tmp_path, "raw_label_counts")}
     assert label_counts == {"BENIGN": 2, "Flood": 1, "Scan": 1}
@@ -69,6 +72,31 @@ def test_a_single_file_can_be_scanned(spark, captures):
     assert sorted(map(place, rows(ingestion.scan_flow_csv(spark, captures / "a.csv")))) == [("a.csv", 2), ("a.csv", 7)]
 
 
+def test_a_file_that_is_named_directly_may_have_any_suffix(spark, captures):
+    assert ingestion.scan_flow_csv(spark, captures / "d.csv.uploading").count() == 1
+
+
+def test_every_delivered_file_is_read_or_named(spark, tmp_path):
+    content = text(HEADER, line(1))
+    readable = {"a b.Csv": content, "c.CSV.gz": gzip.compress(content), "d.CSV.GZ": gzip.compress(content)}
+    readable |= {"e.csv.bz2": bz2.compress(content), "f.csv.gzip": gzip.compress(content)}
+    unreadable = {"empty.csv": b"", "empty.csv.gz": gzip.compress(b""), "notes 1.txt": content}
+    for name, data in (readable | unreadable).items():
+        (tmp_path / name).write_bytes(data)
+
+    report = rows(ingestion.validate_flow_files(spark, tmp_path))
+    assert sorted((unquote(Path(row["file_id"]).name), row["accepted"], row["data_lines"]) for row in report) == sorted(
+        [(name, True, 1) for name in readable] + [(name, False, 0) for name in unreadable]
+    )
+
+
+def test_screening_names_the_files_that_it_leaves_out(spark, captures, tmp_path):
+    rated = rows(ingestion.screen_capture_columns(spark, captures, tmp_path))
+    assert {row["column_name"]: row["file_count"] for row in rated} == dict.fromkeys(HEADER[:-1], 2) | {"x": 1}
+    left_out = {Path(row["file_id"]).name for row in stored_rows(tmp_path, "unlabeled_files")}
+    assert left_out == {"c.csv", "d.csv.uploading"}
+
+
 def test_a_label_that_is_not_valid_utf8_still_marks_an_attack(spark, tmp_path):
     (tmp_path / "legacy.csv").write_bytes(text(HEADER, line(1, "Probe – Script")).decode().encode("cp1252"))
     assert [row["label"] for row in rows(ingestion.ingest_flow_files(spark, tmp_path))] == [1]

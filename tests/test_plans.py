@@ -41,6 +41,15 @@ def test_windows_run_over_one_slice_or_over_slice_summaries(plan_of, name):
     assert all(re.fullmatch(r"_slice|_w\d+", column) for column in partitioned_by)
 
 
+@pytest.mark.parametrize("name", [*ORDERING_JOBS, "thresholds_for_risk"])
+def test_ordering_works_on_the_reduced_rows_and_does_not_scan_the_input_again(plan_of, name):
+    assert "Scan parquet" not in plan_of(name)
+
+
+def test_both_top_lists_take_two_scans_in_all(plan_of):
+    assert operators(plan_of("top_alerts")).count("Scan") == 2
+
+
 @pytest.mark.parametrize("name", ["threshold_sweep", "label_breakdown", "drift_routing_impact", "feature_drift"])
 def test_grids_and_totals_need_no_cross_join(plan_of, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(name)))

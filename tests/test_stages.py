@@ -1,11 +1,16 @@
 """The seven stages as one run, and the command line."""
 
+import csv
+from collections import Counter
+
 import pytest
 
 from flowwarden import cli
 from flowwarden.catalog import jobs
 from flowwarden.operators.training import ForestSettings
-from flowwarden.plans.governance import run_all_stages
+from flowwarden.plans.governance import CHOSEN_HEADERS, run_all_stages, run_on_chosen_features
+from flowwarden.plans.scoring import feature_importance
+from flowwarden.sources.models import ModelStore
 from flowwarden.stages import sequence
 from tests.checks import rows, stated, stored_report, stored_rows
 
@@ -48,9 +53,71 @@ def test_the_reports_of_a_run_agree_with_each_other(finished):
     assert record["routing_breakdown"]["human_review"] == routing["sent_to_human_review"]
     assert record["human_review_rate_pct"] == routing["pct_requiring_human_review"]
     assert {row["model_version"] for row in stored_rows(output, "decision_log")} == {record["model_version_hash"]}
+    assert record["model"]["deployment_metrics"] == stored_report(output, "training")["test_metrics"]
+    assert record["model"]["trained_at_utc"] <= record["audit_generated_at_utc"]
+    failing = [period["period"] for period in drift["periods"] if period["recall_malicious"] < 0.75]
+    assert [trigger["period"] for trigger in record["recent_retraining_triggers"]] == failing
+    exported = (csv.DictReader(file.read_text().splitlines()) for file in output.glob("exports/decision_log/*.csv"))
+    assert sorted(int(row["decision_id"]) for file in exported for row in file) == [*range(1, summary["test_rows"] + 1)]
     assert (status["state"], list(status["stage_seconds"])) == ("finished", list(sequence.STAGES))
 
 
+def test_a_run_on_chosen_features_follows_its_stricter_policy(spark, traffic, tmp_path):
+    lines = rows(run_on_chosen_features(spark, traffic, tmp_path, forest=ForestSettings(trees=20)))
+    test = [row for row in lines if row["split"] == "test"]
+    classes = Counter(row["true_label"] for row in lines)
+    assert Counter(row["true_label"] for row in test) == {label: (count + 4) // 5 for label, count in classes.items()}
+    assert {row["explanation"] for row in lines if row["split"] == "train"} == {None}
+    assert ModelStore(spark, f"{tmp_path}/models").current().feature_headers == list(CHOSEN_HEADERS)
+
+    for row in test:
+        score, reasons = row["threat_score"], {piece.split("=")[0] for piece in row["explanation"].split(" | ")}
+        route = "auto_escalate" if score >= 0.9 else "auto_close" if score <= 0.1 else "human_review"
+        assert row["routing_decision"] == route
+        assert len(reasons) == 5 and reasons <= {header.replace("_", " ") for header in CHOSEN_HEADERS}
+    cells = Counter((row["true_label"], row["threat_score"] > 0.5) for row in test)
+    assert 2 * cells[1, True] / (2 * cells[1, True] + cells[0, True] + cells[1, False]) >= 0.7
+
+
+def test_the_command_line_takes_any_columns_and_a_whole_policy(spark, tmp_path):
+    # Made-up captures whose column names would clash or break SQL if they were used as they are.
+    headers, output = ["label", "it's 100%", "split"], tmp_path / "out"
+    (tmp_path / "in").mkdir()
+    lines = [f"{i},{i % 2 * 50 + i % 7},0,{['BENIGN', 'Flood'][i % 2]}" for i in range(60)]
+    (tmp_path / "in" / "own.csv").write_text("\n".join([",".join([*headers, "Label"]), *lines]))
+    (tmp_path / "in" / "narrow.csv").write_text("label,split,Label\n1,1,BENIGN")
+    options = "--trees 5 --reasons 2 --targets 1 --poison-percents 30 --drift-levels 1 0 --retrain-recall 0.4 --owner soc"
+    places = ["--input", str(tmp_path / "in"), "--output", str(output)]
+    assert cli.main(["run", *places, *options.split(), "--features", *headers]) == 0
+
+    robustness, drift, record = (stored_report(output, name) for name in ("robustness", "drift", "governance_record"))
+    assert [row["missing_columns"] for row in stored_rows(output, "rejected_files")] == [["it's 100%"]]
+    assert robustness["target_features"] == ["it's 100%"]
+    assert [trial["poison_fraction"] for trial in robustness["poisoning_attack"]] == [0.3]
+    assert [(period["drift_level"], period["recall_malicious"]) for period in drift["periods"]] == [(1, 0), (0, 1)]
+    assert (record["model"]["features"], record["accountability"]["model_owner"]) == (headers, "soc")
+    assert (record["drift_status"]["retrain_threshold"], record["drift_status"]["retrain_recommended"]) == (0.4, False)
+    assert {row["explanation"].count(" | ") for row in stored_rows(output, "decision_log")} == {1}
+    assert feature_importance(spark, f"{output}/models").count() == len(headers)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "run_all_stages",
+        "train_threat_model",
+        "cross_validate_forest",
+        "robustness_report",
+        "adversarial_retraining",
+        "retrain_on_trigger",
+        "stream_retrain_and_swap",
+    ],
+)
+def test_every_fitting_job_takes_the_bound_on_its_rows(job):
+    options = cli._parser().parse_args(["job", job, "--input", "in", "--output", "out", "--fit-rows", "500"])
+    assert cli._arguments_for(jobs()[job], options)["forest"] == ForestSettings(rows_per_class=500)
+
+
 def test_a_stage_runs_alone_and_goes_on_without_a_readable_report(spark, awkward, tmp_path):
     run_all_stages(spark, awkward, tmp_path, forest=ForestSettings(trees=5))
     sequence.Workspace(spark, tmp_path).write_report("drift", {"periods": [{"recall_malicious": 0.123}]})
@@ -85,7 +152,7 @@ def test_a_failed_run_names_its_stage_and_goes_on_from_there(spark, tmp_path, mo
 
     for name in sequence.STAGES:
         monkeypatch.setitem(sequence.STAGES, name, stand_in(name))
-    monkeypatch.setattr(cli, "run_summary", lambda _: spark.range(1))
+    monkeypatch.setattr(cli, "run_summary", lambda *_: spark.range(1))
 
     assert (run(), started) == (1, ["ingest", "train", "explain"])
     assert "stage 'explain' failed" in caplog.text

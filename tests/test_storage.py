@@ -38,6 +38,24 @@ def test_history_cannot_be_rewritten_by_a_stream_that_starts_over(spark, tmp_pat
         table.append(row, batch=0)
 
 
+@pytest.mark.parametrize("batches", [0, 1, 2, 7, 8, 525_600])
+def test_the_last_batch_is_found_with_a_few_probes(batches):
+    table, probes = ledger.Ledger.__new__(ledger.Ledger), []
+    table.has = lambda batch: probes.append(batch) or batch < batches
+    assert table.next_batch() == batches
+    assert len(probes) <= 2 * batches.bit_length() + 1
+
+
+def test_a_long_ledger_is_read_from_its_rollups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "ROLLUP_EVERY", 2)
+    table = Workspace(spark, tmp_path).ledger("log", SCHEMA)
+    for batch in (0, 1, 2, 2, 3, 4):
+        table.append(literal_rows(spark, [(batch, "row")], SCHEMA), batch)
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"from-0", "from-2", "batch=4"}
+    for since, before in ((0, 5), (1, 5), (0, 4), (3, 4)):
+        assert [key for key, _ in contents(table.read(since, before))] == list(range(since, before))
+
+
 def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger, "SNAPSHOT_EVERY", 2)
     table, expected = Workspace(spark, tmp_path).keyed_table("current", SCHEMA, "key"), {}

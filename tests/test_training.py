@@ -1,10 +1,12 @@
 import hashlib
 import math
+import time
 from collections import Counter
 
 import pytest
 
 from flowwarden.features import FEATURES
+from flowwarden.operators import training
 from flowwarden.operators.scoring import score
 from flowwarden.operators.training import ForestSettings, fit_forest, train_and_register
 from flowwarden.operators.trees import ranked_features
@@ -72,6 +74,38 @@ def test_training_on_too_few_or_identical_rows(spark, tmp_path, labels):
     assert all(0 <= row["threat_score"] <= 1 for row in result if row["split"] == "test")
 
 
+def test_an_empty_input_leaves_the_current_model_in_place(spark, small_traffic, empty, tmp_path):
+    train_threat_model(spark, small_traffic, tmp_path, ForestSettings(trees=3))
+    [deployed] = table_rows(f"{tmp_path}/models", "model_registry")
+    assert rows(train_threat_model(spark, empty, tmp_path)) == []
+    assert table_rows(f"{tmp_path}/models", "model_registry") == [deployed]
+
+
+def test_a_bounded_fit_learns_from_few_rows_and_still_scores_every_test_row(spark, traffic, tmp_path):
+    result = rows(train_threat_model(spark, traffic, tmp_path, ForestSettings(trees=10, rows_per_class=100)))
+    classes = Counter(row["label"] for row in table_rows(traffic, "labeled_flows"))
+    scored = Counter(row["true_label"] for row in result if row["threat_score"] is not None)
+    assert (len(result), scored) == (classes.total(), {label: math.ceil(n / 5) for label, n in classes.items()})
+    roots = [nodes[0]["cover"] for nodes in PlainForest(f"{tmp_path}/models").trees]
+    assert sum(roots) / len(roots) == pytest.approx(200, rel=0.1)
+
+
+def test_large_fits_take_turns(spark, small_traffic, monkeypatch):
+    running, most_at_once = [], []
+
+    def counted_fit(train, settings):
+        running.append(train)
+        time.sleep(0.1)
+        most_at_once.append(len(running))
+        running.pop()
+        return training.FittedForest(spark, None, settings.features)
+
+    monkeypatch.setattr(training, "fit_forest", counted_fit)
+    monkeypatch.setattr(training, "CONCURRENT_ROWS", 2 * len(table_rows(small_traffic, "labeled_flows")))
+    cross_validate_forest(spark, small_traffic)
+    assert len(most_at_once) == 5 and max(most_at_once) <= 2
+
+
 def test_cross_validation_tests_every_row_once(spark, traffic):
     folds = rows(cross_validate_forest(spark, traffic).orderBy("fold"))
     labels = [row["label"] for row in table_rows(traffic, "labeled_flows")]
