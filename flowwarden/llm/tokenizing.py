@@ -5,20 +5,27 @@ A tokenizer is read once by the application and travels with the tasks, so execu
 
 import itertools
 import os
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flowwarden.llm.kernels.arrays import bounds_of
 from flowwarden.llm.kernels.words import Words, as_strings
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_WORDS_PER_CALL = 512
 _SPACING_PROBE = " It's  a\ttest,\r\n\n 12 é. "
+_IDS_TYPE = pa.large_list(pa.uint32())
+_CACHED_STEMS = 2**17
+
+# Most words are a stem of Latin-1 letters, perhaps with some of these marks behind it.
+_LETTERS = "".join(chr(point) for point in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(point).isalpha())
+_MARKS = '.,;:!?)"#$%&*'
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,9 +50,26 @@ class TextEncoder:
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        whole, *by_word = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        whole, *by_word = map(self._encode_text, [_SPACING_PROBE, *_SPACING_PROBE.split()])
         return whole == list(itertools.chain.from_iterable(by_word))
 
+    @cached_property
+    def _encode_stem(self) -> Callable[[str], list[int]] | None:
+        """A shortcut to the tokenizer's model, if it takes a stem as one pre-token and spells it letter by letter."""
+        tokenizer = self._tokenizer
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if not tokenizer.pre_tokenizer or any(not content.strip(_LETTERS + _MARKS) for content in added):
+            return None
+
+        def pre_tokens(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        spelling, tokenize = {ord(letter): "".join(pre_tokens(letter)) for letter in _LETTERS}, tokenizer.model.tokenize
+        if any(pre_tokens(_LETTERS + mark) != [_LETTERS.translate(spelling), *pre_tokens(mark)] for mark in _MARKS):
+            return None
+        return lru_cache(_CACHED_STEMS)(lambda stem: [token.id for token in tokenize(stem.translate(spelling))])
+
     def encode(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds. `words` are the texts cut at ASCII white space.
 
@@ -53,19 +77,22 @@ class TextEncoder:
         distinct word is encoded only once.
         """
         if not self._drops_white_space:
-            encoded = pa.array(self._encode_each(as_strings(texts)), pa.large_list(pa.uint32()))
+            encoded = pa.array(map(self._encode_text, as_strings(texts)), _IDS_TYPE)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         encoded = self._encode_words(words.vocabulary).take(words.symbols)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds]
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, vocabulary: pa.Array) -> pa.LargeListArray:
-        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for start in range(0, len(vocabulary), _WORDS_PER_CALL):
-            words = as_strings(vocabulary[start : start + _WORDS_PER_CALL])
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        return pa.LargeListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
+        if self._encode_stem is None:
+            return pa.array(map(self._encode_text, as_strings(vocabulary)), _IDS_TYPE)
+        stems, marks = pc.extract_regex(vocabulary, _PLAIN_WORD).flatten()
+        stems, rests = pc.dictionary_encode(stems.fill_null("")), pc.dictionary_encode(pc.coalesce(marks, vocabulary))
+        parts = itertools.chain(
+            map(self._encode_stem, as_strings(stems.dictionary)), map(self._encode_text, as_strings(rests.dictionary))
+        )
+        pairs = np.stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)], axis=1)
+        joined = pa.array(parts, _IDS_TYPE).take(pairs.reshape(-1))
+        return pa.LargeListArray.from_arrays(joined.offsets.to_numpy()[::2], joined.values)
