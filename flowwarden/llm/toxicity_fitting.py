@@ -37,7 +37,7 @@ _STEM_CHARACTERS = 5
 _TERMS_PER_DOCUMENT = 8
 
 # It vouches less for a word that another of its words outweighs more than this many times.
-_EXPLAINED_AWAY_AT = 4
+_EXPLAINED_AWAY_AT = 3
 
 _COPY_SHINGLE_WORDS = 5
 _NEWTON_STEPS = 50
@@ -71,7 +71,8 @@ def fit_toxicity(
         return known
 
     weight = _term_weight(toxic_uses / (toxic_uses + clean_uses))
-    chosen = _choose_terms(uses, _with_prior(counts, vocabulary, weight), weight, most_terms)
+    in_toxic = uses.where(F.col("label") == 1)
+    chosen = _choose_terms(in_toxic, _with_prior(counts, in_toxic, vocabulary, weight), weight, most_terms)
     innocent = sum(term.weight * (term.clean + (1 - term.weight) * term.toxic) for term in chosen)
     model = _allow_misspellings({term.word: term.weight for term in (*chosen, *known.terms)}, counts)
     model = model._replace(chance_rate=innocent / (toxic_uses + clean_uses))
@@ -97,19 +98,28 @@ def _term_weight(toxic_share: float) -> Column:
     return F.zeroifnull(F.try_divide("toxic", F.col("toxic") + F.col("clean"))) / (1 + F.exp(-log_odds))
 
 
-def _with_prior(counts: DataFrame, vocabulary: int, weight: Column) -> DataFrame:
-    """Add the `prior` odds of each word: slim, but up to even where the other forms of its stem are abusive."""
-    slim = F.lit(min(0.01, _EXPECTED_TERMS / vocabulary))
-    stemmed = counts.withColumns({"stem": F.substring("word", 1, _STEM_CHARACTERS), "prior": slim})
+def _with_prior(counts: DataFrame, in_toxic: DataFrame, vocabulary: int, weight: Column) -> DataFrame:
+    """Add the `prior` odds of each word: slim, but up to even if its stem is abusive in texts without the word."""
+    slim, stem = F.lit(min(0.01, _EXPECTED_TERMS / vocabulary)), F.substring("word", 1, _STEM_CHARACTERS)
+    stemmed = counts.withColumns({"stem": stem, "prior": slim})
     stems = stemmed.groupBy("stem", "prior").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     suspects = stems.where(weight >= _LEAST_WEIGHT).orderBy(weight.desc(), "stem").limit(MOST_SUSPECTS)
-    joined = stemmed.join(F.broadcast(suspects.select("stem", F.struct("toxic", "clean").alias("all"))), "stem", "left")
-    other_forms = [F.zeroifnull(F.col("all")[name] - F.col(name)).alias(name) for name in ("toxic", "clean")]
-    judged = joined.select(F.struct(*counts.columns).alias("own"), "prior", *other_forms)
-    return judged.select("own.*", (slim + weight).alias("prior"))
+    spread = (
+        in_toxic.withColumn("stem", stem)
+        .join(F.broadcast(suspects), "stem")
+        .groupBy("stem", F.col("toxic").alias("stem_toxic"), F.col("clean").alias("stem_clean"))
+        .agg(F.count_distinct("copy_key").alias("stem_texts"))
+    )
+    elsewhere = stemmed.join(F.broadcast(spread), "stem", "left").select(
+        F.struct(*counts.columns).alias("own"),
+        "prior",
+        F.expr("zeroifnull(stem_toxic * (1 - toxic / stem_texts)) AS toxic"),
+        F.expr("zeroifnull(stem_clean - clean) AS clean"),
+    )
+    return elsewhere.select("own.*", (slim + weight).alias("prior"))
 
 
-def _choose_terms(uses: DataFrame, counts: DataFrame, weight: Column, most_terms: int) -> list[Row]:
+def _choose_terms(in_toxic: DataFrame, counts: DataFrame, weight: Column, most_terms: int) -> list[Row]:
     """The strongest words, each with its `weight` and its `toxic` and `clean` uses."""
 
     def best(words: DataFrame, count: int) -> DataFrame:
@@ -119,7 +129,7 @@ def _choose_terms(uses: DataFrame, counts: DataFrame, weight: Column, most_terms
 
     # The rare words of a much-copied toxic text are all suspects, but too many to be its cause.
     suspects = F.broadcast(best(counts, MOST_SUSPECTS).select("word", "clean", "prior", "strength"))
-    by_document = uses.where(F.col("label") == 1).join(suspects, "word").groupBy("copy_key")
+    by_document = in_toxic.join(suspects, "word").groupBy("copy_key")
     listed = by_document.agg(
         F.collect_list(F.struct(*suspects.columns)).alias("suspects"),
         F.least(_TERMS_PER_DOCUMENT / F.count("*"), F.lit(1.0)).alias("share"),
