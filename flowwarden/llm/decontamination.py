@@ -58,6 +58,7 @@ def find_contamination(
 
     A null or empty text has no words. Each row is judged alone, at any length, so repeated rows get
     repeated results. Items that share an id count once; one without id marks words but is not listed.
+    An empty benchmark marks nothing, an empty table stays empty, and columns of these names are replaced.
     """
     found = documents.drop("spans", "item_ids").withColumns(
         {"spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}

@@ -59,7 +59,7 @@ class GatedNetwork:
     def named(self, flat: np.ndarray) -> SimpleNamespace:
         """Views of the matrices in a vector of parameters or gradients."""
         parts = np.split(flat, np.cumsum(list(map(math.prod, self._shapes.values())))[:-1])
-        return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(self._shapes.items(), parts)})
+        return SimpleNamespace(**dict(zip(self._shapes, map(np.reshape, parts, self._shapes.values()))))
 
     def log_likelihoods(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log-probability of each text, whose last token is the end symbol.

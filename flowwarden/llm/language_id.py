@@ -4,6 +4,7 @@ A dictionary is raw content, the most widespread words of its language. The dict
 in number and size and travel with the tasks, so texts are classified inside the scan.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -26,7 +27,10 @@ PIECE_BYTES = 4096
 
 # Whatever is neither an ASCII letter nor beyond ASCII becomes a space.
 _BLANKED = bytes(value if is_kept else 0x20 for value, is_kept in enumerate(byte_class(rb"[a-z\x80-\xFF]")))
+
 _LONGEST_WORD_BYTES = 256
+_LEAST_MEAN_WORD_BYTES = 4
+_WORDS_PER_PART = 128
 
 # Compressed sizes are noisy: this many bytes saved make a language e times likelier.
 _BYTES_PER_LOG_ODDS = 2.0
@@ -51,17 +55,20 @@ def fit_dictionaries(
         .distinct()
     )
     worded = annotate(sample, _distinct_words, "words array<binary>")
-    by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), F.length("word"), "word")
-    # Each task keeps only its leading words before the window's shuffle, since the rank is bounded.
+    # A language's words are ranked in many parts, each of which fills its share of the dictionary.
+    parts = math.ceil(dictionary_bytes / (_LEAST_MEAN_WORD_BYTES * _WORDS_PER_PART))
+    part = F.pmod(F.xxhash64("word"), F.lit(parts))
+    by_spread = Window.partitionBy("lang", part).orderBy(F.desc("count"), F.length("word"), "word")
     leading = (
         worded.select("lang", F.explode("words").alias("word"))
         .groupBy("lang", "word")
         .count()
         .withColumn("rank", F.row_number().over(by_spread))
-        .where(F.col("rank") <= dictionary_bytes // 4)
+        .where(F.col("rank") <= _WORDS_PER_PART)
     )
     # The commonest words go last, where a match is cheapest to address.
-    in_order = F.sort_array(F.collect_list(F.struct("rank", F.col("word").cast("string").alias("word"))), asc=False)
+    entry = F.struct("count", -F.length("word"), F.col("word").cast("string").alias("word"))
+    in_order = F.sort_array(F.collect_list(entry))
     content = F.substring(F.array_join(in_order["word"], " ").cast("binary"), -dictionary_bytes, dictionary_bytes)
     contents = dict(leading.groupBy("lang").agg(content).collect())
     by_frequency = languages.sort_by([("count", "descending"), ("lang", "ascending")])["lang"].to_pylist()
@@ -76,13 +83,14 @@ def identify_language(documents: DataFrame, dictionaries: dict[str, bytes], leas
     - `margin`: the share of the runner-up's bytes that it saves; 1 if there is no other language.
     - `rejected`: whether the margin is below `least_margin`.
 
-    A text that is null or has no letter, and any text if there are no dictionaries, is `und`, has
-    score and margin 0 and is rejected.
+    A text that is null or has no letter is `und`, has score and margin 0 and is rejected. Without
+    dictionaries all others are `und` too, but nothing speaks for rejecting them. Columns of these
+    names are replaced, and an empty table stays empty.
     """
     has_letter = whole_text().rlike(r"\p{L}")
     fields = "lang_pred string, score double, margin double"
     classified = annotate(documents, partial(_classify, dictionaries), fields, has_letter)
-    return classified.withColumn("rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("margin") < least_margin))
+    return classified.withColumn("rejected", ~has_letter | (F.col("margin") < (least_margin if dictionaries else 0)))
 
 
 def drop_unidentified(documents: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.llm.batches import annotate, map_batches, slices, whole_text
-from flowwarden.llm.kernels.arrays import count_rows, lists_of, reduce_rows, scramble
+from flowwarden.llm.kernels.arrays import count_rows, lists_of, owners_of, reduce_rows, scramble
 from flowwarden.llm.kernels.recurrent import GatedNetwork
 from flowwarden.llm.kernels.words import Words, lower_words, raw_bytes
 from flowwarden.session import materialize
@@ -123,7 +123,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     - `base_score`: the log10 probability under the unigram model with add-one smoothing.
     - `score`: the log10 probability under the network, where an unseen word counts as seen once.
 
-    A null or empty text is its end token alone. Other columns are ignored.
+    A null or empty text is its end token alone. Other columns are ignored, and an empty table gives no rows.
     """
     kernel = partial(_score_slice, model._replace(vocabulary=None))
     fields = "n_tokens bigint, n_known bigint, base_score double, score double, rare_words array<string>"
@@ -217,7 +217,6 @@ def _score_slice(model: LanguageModel, texts: pa.Array) -> list:
     places = pc.index_in(words.vocabulary, model.common["word"].combine_chunks().cast(pa.large_string()))
     counts = model.common["count"].take(places).fill_null(0).to_numpy()
     is_rare = (counts == 0)[words.symbols]
-    rare = np.flatnonzero(is_rare)
 
     def summed(per_word: np.ndarray) -> np.ndarray:
         return reduce_rows(np.add, per_word[words.symbols], words.bounds, float)
@@ -227,5 +226,5 @@ def _score_slice(model: LanguageModel, texts: pa.Array) -> list:
         count_rows(~is_rare, words.bounds) + (model.documents > 0),
         summed(np.log10(counts + 1)) + math.log10(model.documents + 1),
         summed(np.log10(np.maximum(counts, 1) / model.entry_counts[entries])) + from_network,
-        lists_of(words.vocabulary.take(words.symbols[rare]), np.searchsorted(words.bounds, rare, "right") - 1, len(texts)),
+        lists_of(words.vocabulary.take(words.symbols[is_rare]), owners_of(words.bounds)[is_rare], len(texts)),
     ]

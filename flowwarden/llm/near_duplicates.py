@@ -38,7 +38,8 @@ def find_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
 
     Words lie between ASCII white space, with A-Z in lower case. Returns one row per document:
     `doc_id`, `text_hash`, `n_shingles`, `component_id` (the smallest id that it reaches) and `kept`
-    (whether it has that id). Other columns are ignored.
+    (whether it has that id). Texts count whole, however long. Other columns are ignored, and an empty
+    table gives no rows.
 
     A text with fewer words than a shingle is one shingle; a null or blank one has none and is linked
     with nothing. Rows that share an id are one document, whose text is the one with the smallest hash.
@@ -227,7 +228,8 @@ def _straggler_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
     down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: row * columns + _block_among("columns"))
     along = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: _block_among("rows") * columns + column)
     blocks = F.when(F.col("root") == F.col("largest"), down).otherwise(F.array_union(down, along))
-    return join_groups(rooted, plans, "family", F.col("doc_id")).withColumn("block", F.explode(F.when(rows > 0, blocks)))
+    planned = join_groups(rooted, plans, "family", F.col("doc_id"))
+    return planned.withColumn("block", F.explode(F.when(rows > 0, blocks)))
 
 
 def _signed_sets(texts: pa.Array, forest: Forest) -> list[np.ndarray]:

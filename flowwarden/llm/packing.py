@@ -51,7 +51,8 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs.
     Every row is packed, also if it is repeated or has no id. Equal scores go to the smaller id, so the
-    result doesn't depend on the layout of the input. Other columns are ignored.
+    result doesn't depend on the layout of the input. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")

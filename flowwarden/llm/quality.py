@@ -54,7 +54,8 @@ def measure_texts(documents: DataFrame) -> DataFrame:
 
     Words lie between ASCII white space. `n_lines` are those with a word, and `n_dup_lines` those of
     them that equal an earlier one. `n_repeat_words` lie in a run of five that the text has at least
-    twice. A null or empty text counts 0 everywhere and fails. Each row is measured alone.
+    twice. A null or empty text counts 0 everywhere and fails. Each row is measured alone, at any
+    length and whether repeated or not. Columns of these names are replaced, and an empty table stays empty.
     """
     counted = annotate(documents, _count, ", ".join(f"{name} bigint" for name in _COUNTS))
     repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")

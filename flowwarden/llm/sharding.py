@@ -46,6 +46,7 @@ def shard_manifest(documents: DataFrame, shards: int = 8, group: Column | None =
     a shard; a null group equals an empty one. A group larger than a fair share gets a shard to
     itself. Slots count from 0 in a shard, in a shuffled order that the ids fix. Every row gets a
     slot, whether it is repeated or lacks an id. Ties go by digest, so any layout gives this result.
+    A null text counts as empty, other columns are ignored, and an empty table gives no rows.
     """
     sized = materialize(
         documents.select(

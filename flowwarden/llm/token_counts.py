@@ -59,7 +59,8 @@ def count_tokens(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Add `n_tokens` of each whole text and the `token_tree` that `apply_edits` keeps up to date.
 
     A null or empty text has 0 tokens. Strings of special tokens are ordinary text. Each row is
-    counted alone, repeated or not.
+    counted alone, at any length and whether repeated or not. Columns of these names are replaced, and
+    an empty table stays empty.
     """
     return annotate(documents, partial(_count_slice, SegmentCounter(ranks_path)), _COUNT_FIELDS)
 

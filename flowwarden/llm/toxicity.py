@@ -34,7 +34,7 @@ _CHANCE_MARGIN = 2
 
 # Symbols that stand in for letters, as in "id!ot", don't end a word. At its ends they are trimmed.
 _WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF!#$%&*@]")
-_TRIMMED = string.punctuation + "“”„‘’‚«»‹›¡¿…–— "
+_TRIMMED = string.punctuation + "“”„‘’‚«»‹›¡¿…–—\u00a0"
 
 # An opening mark that is not closed before the match, a closing mark after it, and a quoted line of a reply.
 _QUOTE_OPEN = re.compile(r"""(?<![^\s(\[:])(?:["“„](?!\s)[^"“”]*|['‘‚](?!\s)(?:[^'‘’]|\b['’]\b)*|«[^»]*)\Z""")
@@ -89,7 +89,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     `score` runs from 0 to 1, and `predicted` is 1 from 0.5 on. A word that is near several terms
     takes the one that gives most evidence, then the first in the lexicon. Null, empty and all other
-    texts without a match get the same lowest score. Each row is scored alone, repeated or not.
+    texts without a match get the same lowest score. Each row is scored alone, at any length and
+    whether repeated or not. Columns of these names are replaced, and an empty table stays empty.
     """
     found = annotate(documents, partial(_gather_evidence, model), _EVIDENCE_FIELDS)
     logit = sum(map(operator.mul, model.curve_inputs(), model.coefficients))

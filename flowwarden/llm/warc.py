@@ -60,7 +60,8 @@ def write_archives(
     response and the others revisit it. Ids are kept in the fields `Page-ID` and `Refers-To-Page-ID`.
     Null html is an empty payload, a null url becomes `about:blank`, and a null id ranks below all
     others. A repeated row is written again as the same type. Each task writes one file, which gets
-    its name only when it is whole, so a retried task neither loses nor doubles records.
+    its name only when it is whole, so a retried task neither loses nor doubles records. Pages are
+    written whole, however long. Other columns are ignored, and an empty table gives an empty folder.
     """
     spark = pages.sparkSession
     if files.exists(spark, folder):

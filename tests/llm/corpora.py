@@ -10,12 +10,13 @@ import pyarrow as pa
 from flowwarden.llm.statements import corpus_statement
 from flowwarden.sources.tables import literal_rows
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "?!", "12 34", "É é ß İ 漢字 😀 a b", "a\x00b \x0b\x0c\x1f c", "word " * 300]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "?!", "12 34", "É é ß İ 漢字 😀 a\u00a0b", "a\x00b \x0b\x0c\x1f c", "word " * 300]
 
+_SYLLABLES = ("ka", "lo", "mi", "ne", "ru", "sa", "to", "vi", "zu", "be")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def prose(rng: random.Random, words: int, syllables=("ka", "lo", "mi", "ne", "ru", "sa", "to", "vi", "zu", "be")) -> str:
+def prose(rng: random.Random, words: int, syllables=_SYLLABLES) -> str:
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 

@@ -72,7 +72,8 @@ def test_marks_agree_with_a_plain_search_in_one_block_or_many(spark, as_if_huge,
 
 def test_a_twentieth_of_the_words_contaminates_and_no_window_crosses_documents(spark):
     passage = prose(random.Random(2), 13).split()
-    texts = [" ".join(passage + ["other"] * count) for count in (247, 248)] + [" ".join(passage[:7]), " ".join(passage[7:])]
+    texts = [" ".join(passage + ["other"] * count) for count in (247, 248)]
+    texts += [" ".join(passage[:7]), " ".join(passage[7:])]
     given_rows = frame(spark, [*enumerate(texts), (None, "twice"), (None, "twice")], partitions=1)
     clashing = given_rows.withColumns({"contaminated": F.lit("mine"), "Spans": F.lit(1), "n.hit": F.lit(2)})
     kept = drop_contaminated(clashing, frame(spark, [(1, " ".join(passage))], ITEMS))

@@ -55,7 +55,8 @@ def test_a_tie_goes_to_the_commonest_language_but_is_rejected(spark, dictionarie
 def test_one_language_or_none(spark, dictionaries):
     assert fit_dictionaries(frame(spark, [], LABELLED)) == {}
     assert rows(identify_language(documents(spark, []), dictionaries)) == []
-    assert identify_language(documents(spark, ["word"]), {}).first().lang_pred == "und"
+    unjudged = identify_language(documents(spark, ["word", "123"]), {}).select("lang_pred", "rejected")
+    assert list(map(tuple, unjudged.collect())) == [("und", False), ("und", True)]
     assert not identify_language(documents(spark, ["word"]), {"only": b" a "}).first().rejected
 
 
@@ -64,4 +65,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark, traffic):
     predicted = rows(queries.predicted_languages(spark, traffic))
     held_out = [row for row in predicted if row["held_out"]]
     assert len(predicted) == len(truth)
-    assert sum(row["lang_pred"] == truth[row["doc_id"]] and not row["rejected"] for row in held_out) > 0.97 * len(held_out)
+    right = sum(row["lang_pred"] == truth[row["doc_id"]] and not row["rejected"] for row in held_out)
+    assert right > 0.97 * len(held_out)

@@ -19,7 +19,7 @@ from flowwarden.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.checks import assert_same_rows, rows, table_rows
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose
 
-FRAGMENTS = ["the", "Étre", "ß", "İ", "é", "'s", "'", ".", "?!", "7", " ", "\n", " ", "\x1c", "<|endoftext|>", "漢"]
+FRAGMENTS = ["the", "Étre", "ß", "İ", "e\u0301", "'s", "'", ".", "?!", "7", "漢", "<|endoftext|>", *" \n\u00a0\x1c"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -87,7 +87,8 @@ def test_every_id_lies_in_exactly_one_piece_in_any_layout(spark, word_tokenizer)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         assert piece["start"] == len(restored[piece["doc_id"]])
         restored[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
-    assert restored == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
+    encoded = ([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts)
+    assert restored == dict(enumerate(encoded))
     filled = assert_gapless(pieces, 64)
     assert len({sequence >> 32 for sequence in filled}) >= sum(length < 64 for length in filled.values()) > 1
     assert {row["sequence_id"]: len(row["ids"]) // 4 for row in rows(join_pieces(packed))} == filled

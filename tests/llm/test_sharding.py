@@ -66,7 +66,7 @@ def test_light_groups_in_many_buckets_level_out_the_heavy_ones(spark, as_if_huge
 
 
 def test_shards_are_written_with_groups_of_the_callers_choice(spark, tmp_path):
-    corpus = documents(spark, ["text"] * 12).withColumns({"site": F.expr("nullif(doc_id % 4, 0)"), "shard": F.lit("mine")})
+    corpus = documents(spark, ["text"] * 12).selectExpr("*", "nullif(doc_id % 4, 0) AS site", "'mine' AS shard")
     write_shards(corpus, str(tmp_path / "shards"), shards=2, group=F.col("site"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert dict(written.groupBy("shard").count().collect()) == {0: 6, 1: 6}

@@ -14,8 +14,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, frame, prose
 
 EDITED = "doc_id bigint, text string, edits array<struct<start: int, end: int, replacement: string>>"
 
-texts = st.lists(st.sampled_from(["it", "'", "s", "ll", " ", " ", "\n", " ", "\x1c", "12", ".", "漢", "。", "😀"]))
-edits = st.fixed_dictionaries({"start": st.integers(0, 60), "end": st.integers(0, 60), "replacement": texts.map("".join)})
+texts = st.lists(st.sampled_from(["it", "'", "s", "ll", " ", " ", "\n", "\u00a0", "\x1c", "12", ".", "漢", "。", "😀"]))
+places = st.integers(0, 60)
+edits = st.fixed_dictionaries({"start": places, "end": places, "replacement": texts.map("".join)})
 
 
 @pytest.fixture(scope="module")

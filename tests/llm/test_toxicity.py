@@ -47,7 +47,8 @@ def test_misspellings_are_caught_and_quotations_are_spared(spark):
     abusive = ["You IDIOT!", "you idi0t", "you id!ot", "you idoit", "you nummbskull", "quel CRÉTIN", "you oaf"]
     abusive += ['"Fine", I said. You idiot, "go" away', "it's you, idiot, that's who", f"{'calm ' * 50_000}you idiot"]
     harmless = ['He shouted "you idiot" and left.', "“Idiot” is rude", "le mot « crétin »", "'idiot' has five letters"]
-    harmless += ["> you idiot\nPlease stop.", "She called him an idiot", "your idiom", "your oak", "you idea", *ODD_TEXTS]
+    harmless += ["> you idiot\nPlease stop.", "She called him an idiot", "your idiom", "your oak", "you idea"]
+    harmless += ODD_TEXTS
     scored = rows(score_toxicity(documents(spark, abusive + harmless), LISTED).orderBy("doc_id"))
 
     assert [row["text"] for row in scored if row["predicted"]] == abusive
@@ -70,7 +71,8 @@ def test_a_lexicon_is_learned_despite_copies_and_bad_labels(spark):
     model = fit_toxicity(corpus.union(corpus), frame(spark, labels, LABELS))
 
     assert {term.word for term in model.terms if term.weight > 0.5} == set(insults)
-    unseen = [abuse(insults), abuse(["grumbuk", "plonkhaed"]), abuse(["snorfkit"]), prose(rng, 500), "rare1 rare2 rare3"]
+    unseen = [abuse(insults), abuse(["grumbuk", "plonkhaed"]), abuse(["snorfkit"])]
+    unseen += [prose(rng, 500), "rare1 rare2 rare3"]
     assert [row["predicted"] for row in rows(score_toxicity(documents(spark, unseen), model))] == [1, 1, 0, 0, 0]
 
 

@@ -67,9 +67,10 @@ def test_each_failed_check_is_logged_with_its_bytes(monkeypatch, damaged, reason
 
 
 def test_other_writers_dialects_are_read():
+    digest = hashlib.sha256(b"hi").hexdigest().encode()
     folded = (
         b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:test>\r\nWARC-Date: 2025\r\n"
-        b"WARC-Block-Digest: SHA256:%b\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n" % hashlib.sha256(b"hi").hexdigest().encode()
+        b"WARC-Block-Digest: SHA256:%b\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n" % digest
     )
     assert salvaged(gzip.compress(folded + record(b"same member"))) == ([b"hi", b"same member"], [])
 
@@ -91,7 +92,8 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
         fields = dict(row["fields"])
         assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), hashlib.sha1(payload).hexdigest())
         is_copy = payload == shared.encode() and fields.get("page-id") != "19"
-        assert (row["record_type"], fields.get("refers-to-page-id")) == (("revisit", "19") if is_copy else ("response", None))
+        expected = ("revisit", "19") if is_copy else ("response", None)
+        assert (row["record_type"], fields.get("refers-to-page-id")) == expected
         assert "forged" not in fields
     with pytest.raises(FileExistsError):
         write_archives(clashing, folder)
