@@ -58,7 +58,7 @@ class ForestBatches:
         values = np.take_along_axis(features, strongest, axis=0)
         raises = np.take_along_axis(contributions, strongest, axis=0) > 0
         names = pa.array([header.replace("_", " ") for header in self._forest.headers.tolist()])
-        worded = (_reasons(names.take(chosen), *parts) for chosen, *parts in zip(strongest, values, raises, strict=True))
+        worded = map(_reasons, map(names.take, strongest), values, raises)
         return pc.binary_join_element_wise(*worded, REASON_SEPARATOR)
 
     def explained_scores(self, flows: pa.StructArray, reasons: int) -> pa.Array:

@@ -59,7 +59,7 @@ class Policy:
             raise ValueError("a policy needs at least one reason, target, poison percent and drift level")
         shares = (self.retrain_recall, *self.drift_levels, *(percent / 100 for percent in self.poison_percents))
         if not all(0 <= share <= 1 for share in shares) or len(set(self.poison_percents)) < len(self.poison_percents):
-            raise ValueError("recall and drift levels lie from 0 to 1, and poison percents differ and lie from 0 to 100")
+            raise ValueError("recall and drift levels lie from 0 to 1; poison percents differ and lie from 0 to 100")
 
     @property
     def drift_periods(self) -> dict[str, float]:

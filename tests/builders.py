@@ -206,7 +206,7 @@ def _awkward_samples(rng: random.Random) -> list[dict]:
 
 def _awkward_captures(rng: random.Random) -> list[dict]:
     valid = ["0", "1", "-0", "+2", "3.", ".5", "1e2", "2.5E-1", "1e999", "", "NaN", "nan", "inf", "-Inf", "+INFINITY"]
-    junk = [" 1", "1 ", "0x1F", "1.2.3", "--", "-nan", "1e", ".", "1d", "1f", "infinit", "٣", "1 "]
+    junk = [" 1", "1 ", "0x1F", "1.2.3", "--", "-nan", "1e", ".", "1d", "1f", "infinit", "٣", "1\u2028"]
 
     def line(names: list[str]) -> str:
         fields = [rng.choice(_RAW_LABELS[:-1]) if name == "Label" else rng.choice(valid) for name in names]

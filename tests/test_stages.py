@@ -86,9 +86,9 @@ def test_the_command_line_takes_any_columns_and_a_whole_policy(spark, tmp_path):
     lines = [f"{i},{i % 2 * 50 + i % 7},0,{['BENIGN', 'Flood'][i % 2]}" for i in range(60)]
     (tmp_path / "in" / "own.csv").write_text("\n".join([",".join([*headers, "Label"]), *lines]))
     (tmp_path / "in" / "narrow.csv").write_text("label,split,Label\n1,1,BENIGN")
-    options = "--trees 5 --reasons 2 --targets 1 --poison-percents 30 --drift-levels 1 0 --retrain-recall 0.4 --owner soc"
+    options = "--trees 5 --reasons 2 --targets 1 --poison-percents 30 --drift-levels 1 0 --retrain-recall 0.4"
     places = ["--input", str(tmp_path / "in"), "--output", str(output)]
-    assert cli.main(["run", *places, *options.split(), "--features", *headers]) == 0
+    assert cli.main(["run", *places, *options.split(), "--owner", "soc", "--features", *headers]) == 0
 
     robustness, drift, record = (stored_report(output, name) for name in ("robustness", "drift", "governance_record"))
     assert [row["missing_columns"] for row in stored_rows(output, "rejected_files")] == [["it's 100%"]]

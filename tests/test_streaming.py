@@ -268,7 +268,8 @@ def test_the_live_audit_trail_is_numbered_timed_and_explained(spark, tmp_path, m
     data_dir = write_tables(tmp_path / "in", flows=flows[:5], **models)
 
     def run():
-        return scoring.stream_audit_trail(spark, data_dir, tmp_path, pace=Pace(files_per_batch=1)).orderBy("decision_id")
+        logged = scoring.stream_audit_trail(spark, data_dir, tmp_path, pace=Pace(files_per_batch=1))
+        return logged.orderBy("decision_id")
 
     first = rows(run())
     write_tables(data_dir, flows=flows[5:8])

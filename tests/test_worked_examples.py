@@ -267,7 +267,11 @@ EXPECTED = {
     "threshold_sweep": [sweep_row(low, high) for low in range(5, 50, 5) for high in range(55, 100, 5)],
     "thresholds_for_risk": [(ESCALATE, 0.9, 2, 0), (CLOSE, 0.0, 1, 0)],
     "threshold_for_capacity": [(day(0), 4, 0, 0.5, 0, 1), (day(1), 1, 0, 0.15, 0, 1), (day(7), 2, 0, 0.0, 0, 0)],
-    "analyst_agreement": [(ESCALATE, 3, 1, 0.0, 1.0, 0.0), (REVIEW, 3, 2, 1.0, 0.5, 0.5), (CLOSE, 2, 0, None, None, None)],
+    "analyst_agreement": [
+        (ESCALATE, 3, 1, 0.0, 1.0, 0.0),
+        (REVIEW, 3, 2, 1.0, 0.5, 0.5),
+        (CLOSE, 2, 0, None, None, None),
+    ],
     # Alert 3 waits two hours. The verdict on alert 4 is older than the alert, so that waits not at all.
     "review_backlog": [(day(0), 2, 2, 0, 3600.0), (day(1), 1, 0, 1, None)],
     "unapproved_escalations": [
