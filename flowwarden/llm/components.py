@@ -21,10 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest node of a component gets no row. Every step is stored in the shared folder. A round
     contracts the links of each task, and then moves every node up to the smallest parent of its parent.
+    Once the counted links fit into one task, its contraction is final.
     """
     while True:
         links = materialize(links.distinct())
-        tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+        tasks = math.ceil(links.count() / LINKS_PER_TASK)
+        if tasks <= 1:
+            return materialize(map_batches(links.repartition(1), _contract, LINK_FIELDS))
         stars = materialize(map_batches(links.repartition(tasks, "node"), _contract, LINK_FIELDS))
 
         as_child = stars.select(F.col("node").alias("end"), F.col("root").alias("parent"))
