@@ -78,15 +78,20 @@ def fit_decision_list(
     """Learn rules for `labels.quality` = 0 from at most `rows_per_class` documents of each label.
 
     Documents that fail the base test need no rule and are left out. A rule must take `least_rows` bad
-    documents with `least_precision` in the sample. Of equally good conditions, that with the widest gap
-    wins. Null or contradictory labels are ignored; unless both labels occur, the list is empty.
+    documents of the sample and reach `least_precision`. Of equally good conditions, that with the widest
+    gap wins. Null or contradictory labels are ignored; unless both labels occur, the list is empty.
     """
     measured = measure_texts(labelled_sample(documents, labels, "quality", rows_per_class))
     named = [column.alias(name) for name, column in statistics().items()]
-    rows = measured.where(~F.col("base_failed")).select(F.hash("doc_id").alias("draw"), "doc_id", "label", *named)
+    rows = measured.where("NOT base_failed").select(F.hash("doc_id").alias("draw"), "doc_id", "label", "weight", *named)
     sample = rows.toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+    is_bad, weights = sample["label"].to_numpy() == 0, sample["weight"].to_numpy()
+    if is_bad.all() or not is_bad.any():
+        return []
+    # Where good documents are sampled more thinly than bad ones, a rule must look all the more precise.
+    weighted = least_precision * weights[~is_bad].mean() / weights[is_bad].mean()
     values = {name: sample[name].to_numpy() for name in statistics()}
-    return learn_rules(values, sample["label"].to_numpy() == 0, max(1, least_rows), least_precision)
+    return learn_rules(values, is_bad, max(1, least_rows), weighted / (weighted + 1 - least_precision))
 
 
 def first_matching_rule(rules: Sequence[Rule]) -> Column:
