@@ -4,13 +4,14 @@
 2. Spark sorts the signatures once per tree, and neighbours by longest common prefix are candidates.
    The sort is by range, so a crowded region spreads over many tasks.
 3. Candidates that touch form a family. Its texts are fetched once and compared exactly, in blocks
-   of bounded size, which return only a spanning forest of their links.
-4. In a family of several blocks, the members that are still apart from its largest component are
-   compared with all the others, so the block size loses no link.
+   of bounded size, which return only a spanning forest of their links. A small family is one block;
+   a large one has a block for each of its regions in the forest.
+4. The members of regions too crowded for a block are dealt into overlapping blocks. Those that are
+   then still apart from the crowd's largest component meet all the others, so the block size loses no link.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def find_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     classes = materialize(classes.select("digest", "members", "first.*"))
 
     families = connected_components(_candidates(classes, forest))
-    roots = _confirm(_family_texts(documents, classes, families), forest).withColumnRenamed("node", "doc_id")
+    roots = _confirm(_family_texts(documents, classes, families), classes, forest).withColumnRenamed("node", "doc_id")
     merged = materialize(
         classes.join(broadcast_if_small(roots), "doc_id", "left")
         .where((F.col("members") > 1) | F.col("root").isNotNull())
@@ -163,20 +164,41 @@ def _family_texts(documents: DataFrame, classes: DataFrame, families: DataFrame)
     return materialize(join_groups(texts.dropDuplicates(["doc_id"]), materialize(sizes), "family", F.col("doc_id")))
 
 
-def _confirm(members: DataFrame, forest: Forest) -> DataFrame:
+def _confirm(members: DataFrame, classes: DataFrame, forest: Forest) -> DataFrame:
     """The components of the true links inside the families."""
 
-    def links_in(blocks: DataFrame) -> DataFrame:
-        rows = blocks.select("family", "block", "doc_id", "text")
+    def links_in(*parts: DataFrame) -> DataFrame:
+        rows = reduce(DataFrame.union, (part.select("family", "block", "doc_id", "text") for part in parts))
         return map_groups(rows, ["family", "block"], partial(_exact_links, forest), LINK_FIELDS)
 
+    small, large = members.where("blocks = 1").withColumn("block", F.lit(0)), members.where("blocks > 1")
+    if large.isEmpty():
+        return connected_components(links_in(small))
+
+    placed = materialize(large.join(_regions(large, classes, forest), "doc_id"))
     # Two independent dealings make the blocks overlap, so their components grow together.
-    dealt = F.explode(F.array_distinct(F.array(_block_among("blocks", 0), _block_among("blocks", 1))))
-    roots = connected_components(links_in(members.withColumn("block", dealt)))
-    crowded = members.where(F.col("blocks") > 1)
-    if crowded.isEmpty():
+    dealt = F.array_union("regions", F.array(_block_among("blocks", 0), _block_among("blocks", 1)))
+    block = F.explode(F.when(F.col("is_crowded"), dealt).otherwise(F.col("regions")))
+    roots, crowd = connected_components(links_in(small, placed.withColumn("block", block))), placed.where("is_crowded")
+    if crowd.isEmpty():
         return roots
-    return connected_components(roots.union(links_in(_straggler_blocks(_linkable(crowded, forest), roots))))
+    return connected_components(roots.union(links_in(_straggler_blocks(_linkable(crowd, forest), roots))))
+
+
+def _regions(members: DataFrame, classes: DataFrame, forest: Forest) -> DataFrame:
+    """Per member, the `regions` that it shares with a block's worth of its family, and whether any `is_crowded`."""
+    prefixes = (F.substring("signature", 1 + tree * forest.depth, forest.least_depth) for tree in range(forest.trees))
+    region = F.explode(F.array(*[F.xxhash64("family", F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)]))
+    signed = classes.join(members.select("doc_id", "family"), "doc_id")
+    entries = materialize(signed.select("doc_id", "n_shingles", region.alias("region")))
+    is_crowded = (F.sum(_block_share()) > 1).alias("is_crowded")
+    shared = entries.groupBy("region").agg(F.count("*").alias("members"), is_crowded).where("members > 1")
+    roomy = F.collect_list(F.when(~F.col("is_crowded"), F.col("region")))
+    return (
+        join_groups(entries, materialize(shared), "region", F.col("doc_id"))
+        .groupBy("doc_id")
+        .agg(roomy.alias("regions"), F.bool_or("is_crowded").alias("is_crowded"))
+    )
 
 
 def _exact_links(forest: Forest, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +209,7 @@ def _exact_links(forest: Forest, block: pa.Table) -> tuple[np.ndarray, np.ndarra
 
 
 def _linkable(members: DataFrame, forest: Forest) -> DataFrame:
-    """The members that share enough shingles with their family to have a link at all.
+    """The members that share enough shingles with the others of their family to have a link among them.
 
     This is what keeps a crowd of pages that share only a template from being compared with each other.
     """

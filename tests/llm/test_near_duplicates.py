@@ -88,6 +88,16 @@ def test_a_crowded_family_loses_no_link_between_its_blocks(spark, as_if_huge):
     assert groups_of(found) == compared_plainly(texts, 2)
 
 
+def test_a_long_chain_of_versions_is_confirmed_region_by_region(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 64)
+    monkeypatch.delattr(near_duplicates, "_straggler_blocks")
+    starts = itertools.accumulate(random.Random(24).choices([3] * 30 + [7], k=200))
+    texts = [" ".join(f"w{i}" for i in range(start, start + 55)) for start in starts]
+    found = groups_of(find_near_duplicates(documents(spark, texts), Forest(shingle_words=2)))
+    assert found == compared_plainly(texts, 2)
+    assert 1 < len(set(found)) < 20
+
+
 def test_the_threshold_is_inclusive_and_ranges_of_single_rows_lose_nothing(spark):
     unmerged = spark.newSession()
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
