@@ -6,11 +6,12 @@ column that has the name of an added one is replaced.
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,22 @@ SLICE_BYTES = 4 * 2**20
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+T = TypeVar("T")
+
+
+class PerWorker(Generic[T]):
+    """An object of which each Python worker keeps the first copy, with all its caches, for its later tasks."""
+
+    def __init__(self, spark: SparkSession, value: T):
+        # A worker holds on to a broadcast value between tasks, which makes this list a place to leave the copy.
+        self._value, self._kept = value, spark.sparkContext.broadcast([])
+
+    def get(self) -> T:
+        """This worker's copy."""
+        if not self._kept.value:
+            self._kept.value.append(self._value)
+        return self._kept.value[0]
+
 
 def whole_text(name: str = "text") -> Column:
     """A text as the kernels take it: null is empty, and broken UTF-8 becomes U+FFFD."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.llm.batches import annotate, map_batches, whole_text
+from flowwarden.llm.batches import PerWorker, annotate, map_batches, whole_text
 from flowwarden.llm.kernels.arrays import bounds_of, reduce_rows, scramble
 from flowwarden.llm.kernels.bm25 import Bm25Index
 from flowwarden.llm.kernels.words import ALPHANUMERIC, NOT_SPACE, find_runs, fold_words, number_words
@@ -61,7 +61,7 @@ def pack_documents(
     spark = documents.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = dealt.repartitionById(min(shards, tasks), "shard").sortWithinPartitions("shard", "doc_id", "text")
-    pack = partial(_pack_partition, TextEncoder(tokenizer_path), end_id, window, shard_bytes)
+    pack = partial(_pack_partition, PerWorker(spark, TextEncoder(tokenizer_path)), end_id, window, shard_bytes)
     return map_batches(ordered, pack, PIECE_FIELDS)
 
 
@@ -128,12 +128,12 @@ def _deal_by_topic(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, i
 
 
 def _pack_partition(
-    encoder: TextEncoder, end_id: int, window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+    encoder: PerWorker[TextEncoder], end_id: int, window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
     for shard, runs in itertools.groupby(_shard_runs(batches), itemgetter(0)):
         first_sequence = shard << 32
         for part in _bounded_parts(map(itemgetter(1), runs), 2 * shard_bytes):
-            pieces, sequences = _pack_shard(part, encoder, end_id, window, first_sequence)
+            pieces, sequences = _pack_shard(part, encoder.get(), end_id, window, first_sequence)
             first_sequence += sequences
             yield pieces
 

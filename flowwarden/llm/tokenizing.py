@@ -3,10 +3,10 @@
 A tokenizer is read once by the application and travels with the tasks, so executors don't need the file.
 """
 
-import itertools
 import os
+from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flowwarden.llm.kernels.words import Words, as_strings
+from flowwarden.llm.kernels.words import Words, as_strings, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _SPACING_PROBE = " It's  a\ttest,\r\n\n 12 é. "
-_IDS_TYPE = pa.large_list(pa.uint32())
-_CACHED_STEMS = 2**17
+
+# The first stems seen are kept. They include the frequent ones, which evicting would only push out.
+_CACHED_STEMS = 300_000
 
 # Most words are a stem of Latin-1 letters, perhaps with some of these marks behind it.
 _LETTERS = "".join(chr(point) for point in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(point).isalpha())
@@ -51,10 +52,10 @@ class TextEncoder:
     @cached_property
     def _drops_white_space(self) -> bool:
         whole, *by_word = map(self._encode_text, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == list(itertools.chain.from_iterable(by_word))
+        return whole == b"".join(by_word)
 
     @cached_property
-    def _encode_stem(self) -> Callable[[str], list[int]] | None:
+    def _encode_stem(self) -> Callable[[str], bytes] | None:
         """A shortcut to the tokenizer's model, if it takes a stem as one pre-token and spells it letter by letter."""
         tokenizer = self._tokenizer
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
@@ -68,7 +69,16 @@ class TextEncoder:
         spelling, tokenize = {ord(letter): "".join(pre_tokens(letter)) for letter in _LETTERS}, tokenizer.model.tokenize
         if any(pre_tokens(_LETTERS + mark) != [_LETTERS.translate(spelling), *pre_tokens(mark)] for mark in _MARKS):
             return None
-        return lru_cache(_CACHED_STEMS)(lambda stem: [token.id for token in tokenize(stem.translate(spelling))])
+        known: dict[str, bytes] = {}
+
+        def encode_stem(stem: str) -> bytes:
+            if (ids := known.get(stem)) is None:
+                ids = array("I", [token.id for token in tokenize(stem.translate(spelling))]).tobytes()
+                if len(known) < _CACHED_STEMS:
+                    known[stem] = ids
+            return ids
+
+        return encode_stem
 
     def encode(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds. `words` are the texts cut at ASCII white space.
@@ -76,23 +86,25 @@ class TextEncoder:
         If the tokenizer drops white space, a word's ids don't depend on its neighbours, and each
         distinct word is encoded only once.
         """
-        if not self._drops_white_space:
-            encoded = pa.array(map(self._encode_text, as_strings(texts)), _IDS_TYPE)
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        encoded = self._encode_words(words.vocabulary).take(words.symbols)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds]
+        if self._drops_white_space:
+            data, bounds = raw_bytes(self._encode_words(words.vocabulary).take(words.symbols))
+            return data.view(np.uint32), bounds[words.bounds] // 4
+        data, bounds = raw_bytes(_encode_distinct(self._encode_text, texts))
+        return data.view(np.uint32), bounds // 4
 
-    def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode_text(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode_words(self, vocabulary: pa.Array) -> pa.LargeListArray:
+    def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
         if self._encode_stem is None:
-            return pa.array(map(self._encode_text, as_strings(vocabulary)), _IDS_TYPE)
+            return _encode_distinct(self._encode_text, vocabulary)
         stems, marks = pc.extract_regex(vocabulary, _PLAIN_WORD).flatten()
-        stems, rests = pc.dictionary_encode(stems.fill_null("")), pc.dictionary_encode(pc.coalesce(marks, vocabulary))
-        parts = itertools.chain(
-            map(self._encode_stem, as_strings(stems.dictionary)), map(self._encode_text, as_strings(rests.dictionary))
-        )
-        pairs = np.stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)], axis=1)
-        joined = pa.array(parts, _IDS_TYPE).take(pairs.reshape(-1))
-        return pa.LargeListArray.from_arrays(joined.offsets.to_numpy()[::2], joined.values)
+        of_stems = _encode_distinct(self._encode_stem, stems.fill_null(""))
+        of_rests = _encode_distinct(self._encode_text, pc.coalesce(marks, vocabulary))
+        return pc.binary_join_element_wise(of_stems, of_rests, pa.scalar(b"", pa.large_binary()))
+
+
+def _encode_distinct(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    """The ids of each text as bytes, with equal texts encoded once."""
+    distinct = pc.dictionary_encode(texts)
+    return pa.array(list(map(encode, as_strings(distinct.dictionary))), pa.large_binary()).take(distinct.indices)
