@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.llm.batches import annotate, map_batches, slices, whole_text
+from flowwarden.llm.joins import join_groups
 from flowwarden.llm.kernels.arrays import count_rows, lists_of, owners_of, reduce_rows, scramble
 from flowwarden.llm.kernels.recurrent import GatedNetwork
 from flowwarden.llm.kernels.words import Words, lower_words, raw_bytes
@@ -130,12 +131,15 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = annotate(documents.select("doc_id", "text"), kernel, fields).drop("text")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
+    # A word that is too long to be common may still be hot. It is joined by a digest, which no word can equal.
+    is_short = F.octet_length("word") <= _LONGEST_COMMON_BYTES
+    key = F.when(is_short, F.col("word")).otherwise(F.concat(F.lit(" "), F.sha2("word", 256))).alias("key")
+    uses = scored.select("row", F.explode("rare_words").alias("word")).select("row", key)
     rare = (
-        scored.select("row", F.explode("rare_words").alias("word"))
-        .join(model.vocabulary, "word")
+        join_groups(uses, model.vocabulary.select(key, "count", F.col("count").alias("members")), "key", F.col("row"))
         .groupBy("row")
         .agg(
-            F.count("*").alias("rare_known"),
+            F.count("count").alias("rare_known"),
             F.sum(F.log10(F.col("count") + 1)).alias("rare_base"),
             F.sum(F.log10("count")).alias("rare_score"),
         )
