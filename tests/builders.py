@@ -66,7 +66,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for name, rows in tables.items():
         table = Path(folder) / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(name)), table / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        hidden = table / f".{uuid.uuid4().hex}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(name)), hidden)
+        hidden.rename(table / hidden.name.removeprefix("."))
     return str(folder)
 
 

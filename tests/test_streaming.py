@@ -191,6 +191,17 @@ def test_a_time_in_the_future_closes_nothing_and_an_alert_reads_only_its_own_day
     assert (first_day.is_closed, first_day.on_time_alerts, first_day.late_alerts) == (False, 2, 0)
 
 
+def test_a_running_stream_closes_days_without_being_restarted(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", alerts=[alert(1), alert(2, hours=100)])
+    closings = Workspace(spark, tmp_path).ledger("closing_clock", "from_batch bigint")
+    with running(spark, stream_late_cutoff, data_dir, tmp_path) as stream:
+        wait_until(lambda: closings.has(0))
+        write_tables(data_dir, alerts=[alert(3)])
+        wait_until(lambda: closings.has(1))
+    first_day = stream.result().orderBy("alert_day").first()
+    assert (first_day.is_closed, first_day.on_time_alerts, first_day.late_alerts) == (True, 1, 1)
+
+
 def separable_flows(part):
     """Thirty flows, half of them attacks that any fitted forest catches."""
     return [
