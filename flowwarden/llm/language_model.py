@@ -6,6 +6,7 @@ pass of local SGD in a few rounds: each task runs truncated backpropagation over
 Spark averages the replicas. The texts are never shuffled.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,9 +30,10 @@ from flowwarden.session import materialize
 
 ENDINGS = 128
 
-# The counts of this many frequent words of bounded length are broadcast. Only the others are joined.
+# The counts of up to this many frequent words of bounded length are broadcast. Only the others are joined.
 COMMON_WORDS = 200_000
 _LONGEST_COMMON_BYTES = 64
+_LEVELS_PER_OCTAVE = 8
 
 # A slice is cut into as many lanes as leave it this many updates, up to _MOST_LANES.
 _UPDATES_PER_SLICE = 48
@@ -93,12 +95,7 @@ def fit_language_model(documents: DataFrame, settings: ModelSettings = ModelSett
     vocabulary = materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
 
     by_ending = vocabulary.groupBy("ending").agg(F.sum("count").alias("uses"), F.count("*").alias("words")).collect()
-    common = (
-        vocabulary.where(F.octet_length("word").between(1, _LONGEST_COMMON_BYTES))
-        .orderBy(F.desc("count"), "word")
-        .limit(max(COMMON_WORDS, settings.words))
-        .toArrow()
-    )
+    common = _most_frequent(vocabulary, max(COMMON_WORDS, settings.words))
     own = common[: settings.words]
     totals = np.zeros(ENDINGS + 1, np.int64)
     totals[[row.ending for row in by_ending]] = [row.uses for row in by_ending]
@@ -172,6 +169,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [[""], [ENDINGS], [len(words.bounds) - 1]]
 
 
+def _most_frequent(vocabulary: DataFrame, most_words: int) -> pa.Table:
+    """The leading words, most frequent first. A histogram of the counts finds the cut, so no task ranks them all."""
+    short = vocabulary.where(F.octet_length("word").between(1, _LONGEST_COMMON_BYTES))
+    level = F.floor(F.log2("count") * _LEVELS_PER_OCTAVE)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    words_down_to = itertools.accumulate(words for _, words in histogram)
+    too_low = next((row[0] for row, words in zip(histogram, words_down_to) if words > most_words), -1)
+    return short.where(level > too_low).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _train_round(texts: DataFrame, network: GatedNetwork, symbols: Symbols, settings: ModelSettings) -> GatedNetwork:
     """The mean of one replica per task, weighted by its tokens and taken in two steps."""
     train = partial(_train_replica, network, symbols, settings)
