@@ -4,14 +4,16 @@ import base64
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
+from flowwarden.llm.kernels.gzip_members import GzipMember
+
 READ_BYTES = 2**14
 MOST_HEADER_BYTES = 2**24
 
-# Spark cannot hold a value of 2 GB, so a record that claims or inflates to more than this is a gap.
+# Spark cannot hold a value of 2 GB, so a record that claims more than this is a gap.
 MOST_RECORD_BYTES = 2**30
 
 BLANK_LINE = b"\r\n\r\n"
@@ -68,58 +70,85 @@ def format_record(fields: dict[str, object], block: bytes) -> bytes:
     return b"".join([_VERSION_LINES[-1], lines.encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def salvage(file: BinaryIO, *, inflated: bool = False) -> Iterator[Record | Gap]:
-    """The sound records of a seekable file and the gaps between them, which together cover every byte.
+def salvage(
+    file: BinaryIO, start: int = 0, stop: int | None = None, *, inflated: bool = False
+) -> Iterator[Record | Gap]:
+    """The sound records that begin from `start` to before `stop`, and the gaps between them, which cover every byte.
 
     The file may mix plain records and gzip members. After a failed check, reading goes on at the
     next gzip magic or version line, searched from the second byte of what failed: a wrong length
     cannot swallow the records behind it. All that a member holds is reported with the member's range.
     """
-    size, position, gap = file.seek(0, io.SEEK_END), 0, None
-    while position < size:
+    size, position, gap = file.seek(0, io.SEEK_END), start, None
+    stop = size if stop is None else min(stop, size)
+    while position < stop:
         try:
             is_member = not inflated and _read_at(file, position, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            found = _read_member(file, position) if is_member else [_read_record(file, position, size)]
+            found = _read_member(file, position, size) if is_member else [_read_record(file, position, size)]
         except _Damage as damage:
-            resumed = _next_start(file, position + 1, size)
+            resumed = _next_start(file, position + 1, stop)
             gap = gap._replace(end=resumed) if gap else Gap(position, resumed, str(damage))
             position = resumed
             continue
         if gap:
             yield gap
-        yield from found
-        position, gap = found[-1].end, None
+        for entry in found:
+            yield entry
+            position, gap = entry.end, None
     if gap:
         yield gap
 
 
+def cut_after(file: BinaryIO, start: int, stop: int) -> int | None:
+    """Where the first record begins that follows all that begins in this range, or where the file ends.
+
+    None if nothing sound begins in the range, for then an earlier range finds the same cut.
+    """
+    size, reach, has_record = file.seek(0, io.SEEK_END), start, False
+    for entry in salvage(file, start, stop):
+        reach, has_record = entry.end, has_record or isinstance(entry, Record)
+    if reach == stop < size and not has_record:
+        return None
+    return next((entry.start for entry in salvage(file, reach) if isinstance(entry, Record)), size)
+
+
 def _read_at(file: BinaryIO, position: int, count: int) -> bytes:
     file.seek(position)
     return file.read(count)
 
 
-def _next_start(file: BinaryIO, position: int, size: int) -> int:
-    for offset in range(position, size, READ_BYTES):
+def _next_start(file: BinaryIO, position: int, stop: int) -> int:
+    for offset in range(position, stop, READ_BYTES):
         if mark := _ANY_START.search(_read_at(file, offset, READ_BYTES + _MARK_BYTES)):
-            return offset + mark.start()
-    return size
+            return min(offset + mark.start(), stop)
+    return stop
 
 
-def _read_member(file: BinaryIO, start: int) -> list[Record | Gap]:
-    inflater, content = zlib.decompressobj(16 + zlib.MAX_WBITS), io.BytesIO()
-    file.seek(start)
-    while not inflater.eof:
-        if not (chunk := file.read(READ_BYTES)):
-            raise _Damage("gzip member is cut off")
-        try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise _Damage("gzip member is corrupt") from error
-        if content.tell() > MOST_RECORD_BYTES:
-            raise _Damage("gzip member is too large")
-    end = file.tell() - len(inflater.unused_data)
-    found = [entry._replace(start=start, end=end) for entry in salvage(content, inflated=True)]
-    return found or [Gap(start, end, "gzip member is empty")]
+def _read_member(file: BinaryIO, start: int, size: int) -> Iterable[Record | Gap]:
+    """What a member holds. A damaged one counts as far as it is proven sound, and a gap follows it."""
+    member = GzipMember(file, start)
+    content, sound, end, rest = member.content(), member.size, member.end, []
+    if member.damage:
+        if not (sound := _proven_bytes(content)):
+            raise _Damage(member.damage)
+        end = member.end_of(sound)
+        rest = [Gap(end, _next_start(file, end, size), member.damage)]
+    if not sound:
+        return [Gap(start, end, "gzip member is empty")]
+    return chain((entry._replace(start=start, end=end) for entry in salvage(content, 0, sound, inflated=True)), rest)
+
+
+def _proven_bytes(content: BinaryIO) -> int:
+    """The end of the last record whose digest vouches for it in the member's stead, and which another follows."""
+    records = (entry for entry in salvage(content, inflated=True) if isinstance(entry, Record))
+    ends = (record.end for record in records if _digest_algorithm(record.fields))
+    return max((end for end in ends if _read_at(content, end, _MARK_BYTES) in _VERSION_LINES), default=0)
+
+
+def _digest_algorithm(fields: dict[str, str]) -> str | None:
+    """The algorithm of the block digest, if it is one that gets checked."""
+    name = fields.get("warc-block-digest", "").partition(":")[0].lower()
+    return name if name in ("sha1", "sha256") else None
 
 
 def _read_record(file: BinaryIO, start: int, size: int) -> Record:
@@ -135,9 +164,8 @@ def _read_record(file: BinaryIO, start: int, size: int) -> Record:
     if length > MOST_RECORD_BYTES:
         raise _Damage("record is too large")
     block = _read_at(file, block_start, length)
-    claimed = fields.get("warc-block-digest", "")
-    algorithm = claimed.partition(":")[0].lower()
-    if algorithm in ("sha1", "sha256") and digest_bytes(claimed, algorithm) != hashlib.new(algorithm, block).digest():
+    algorithm = _digest_algorithm(fields)
+    if algorithm and digest_bytes(fields["warc-block-digest"], algorithm) != hashlib.new(algorithm, block).digest():
         raise _Damage("block digest differs")
     return Record(start, end, fields, block)
 

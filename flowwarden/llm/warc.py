@@ -18,7 +18,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwarden.llm.batches import SLICE_BYTES, arrow_schema, map_batches, whole_text
@@ -27,6 +27,7 @@ from flowwarden.llm.kernels.warc_records import (
     BLANK_LINE,
     Gap,
     Record,
+    cut_after,
     digest_bytes,
     format_record,
     labelled_digest,
@@ -45,6 +46,10 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _HTTP_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})\b", re.IGNORECASE | re.MULTILINE)
 _BUFFER_BYTES = 2**20
+_ROW_BYTES = 1024
+
+# Archives of the customary gigabyte are read once, by one task each. Only larger ones are shared out.
+TASK_BYTES = 2**31
 
 
 def write_archives(
@@ -84,16 +89,22 @@ def write_archives(
     return materialize(map_batches(records, write, "file string, records bigint"))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Every record that can be recovered from the files at `path`, and every gap, as ENTRY_FIELDS.
 
     A gap has its reason in `damage` and nothing but its place besides. `payload` is the block without
     its HTTP head. `payload_bytes` and `payload_digest` (SHA-1 in hex) are measured on it; a revisit
     stores no payload and gives those that it claims, or null. Empty files and folders give no rows.
+
+    A file of more than `task_bytes` is read by several tasks, with the same result. A file that was
+    compressed as one gzip member is streamed by one; if it is damaged, the records before the damage survive.
     """
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    read = partial(_read_files, arrow_schema(ENTRY_FIELDS).names)
-    return map_batches(listed.select("_metadata.file_path"), read, ENTRY_FIELDS)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    listed = found.selectExpr("_metadata.file_path AS file", "0L AS start", "length AS stop")
+    parts, large = listed.where(F.col("stop") <= task_bytes), listed.where(F.col("stop") > task_bytes)
+    if tasks := large.agg(F.sum(F.ceil(F.col("stop") / task_bytes))).first()[0]:
+        parts = parts.union(_cut_between_records(large, task_bytes, tasks))
+    return map_batches(parts, partial(_read_parts, arrow_schema(ENTRY_FIELDS).names), ENTRY_FIELDS)
 
 
 def salvage_archives(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -143,21 +154,52 @@ def _page_record(date: str, page_id: int | None, url: str, html: bytes, refers_t
     return format_record(fields, _HTTP_HEAD.format(len(html)).encode() + (b"" if is_revisit else html))
 
 
-def _read_files(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for uri in (uri for batch in batches for uri in batch.column(0).to_pylist()):
-        file_system, path = FileSystem.from_uri(uri)
-        rows, held = [], 0
+def _cut_between_records(large: DataFrame, task_bytes: int, tasks: int) -> DataFrame:
+    """Cut whole files into parts (`file`, `start`, `stop`) that begin where a record does.
+
+    A range that lies inside a record may take archived archives for records of the file. Its cut then
+    falls short of that of the range in which the outer record begins, and is left out.
+    """
+    start = F.explode(F.sequence("start", F.col("stop") - 1, F.lit(task_bytes))).alias("start")
+    ranges = large.select("file", start).withColumn("stop", F.col("start") + task_bytes).repartition(tasks)
+    cuts = materialize(map_batches(ranges, _find_cuts, "file string, searched_from bigint, stop bigint"))
+    # This window sees one row per range.
+    earlier = Window.partitionBy("file").orderBy("searched_from").rowsBetween(Window.unboundedPreceding, -1)
+    parts = cuts.select("file", F.zeroifnull(F.max("stop").over(earlier)).alias("start"), "stop")
+    return parts.where("start < stop").repartition(tasks)
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, io.BufferedReader, int, int]]:
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        file_system, path = FileSystem.from_uri(part["file"])
         with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
-            for entry in salvage(file):
-                content = {"damage": entry.reason} if isinstance(entry, Gap) else _describe(entry)
-                rows.append({"file": uri, "start_byte": entry.start, "end_byte": entry.end} | content)
-                held += max(entry.end - entry.start, len(content.get("payload", b"")))
-                if held >= SLICE_BYTES:
-                    yield [[row.get(name) for row in rows] for name in names]
-                    rows, held = [], 0
+            yield part["file"], file, part["start"], part["stop"]
+
+
+def _find_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for uri, file, start, stop in _opened(batches):
+        yield [[uri], [start], [cut_after(file, start, stop)]]
+
+
+def _read_parts(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for uri, file, start, stop in _opened(batches):
+        rows, held = [], 0
+        for entry in salvage(file, start, stop):
+            content = {"damage": entry.reason} if isinstance(entry, Gap) else _describe(entry)
+            rows.append({"file": uri, "start_byte": entry.start, "end_byte": entry.end} | content)
+            held += _held_bytes(entry)
+            if held >= SLICE_BYTES:
+                yield [[row.get(name) for row in rows] for name in names]
+                rows, held = [], 0
         yield [[row.get(name) for row in rows] for name in names]
 
 
+def _held_bytes(entry: Record | Gap) -> int:
+    if isinstance(entry, Gap):
+        return _ROW_BYTES
+    return _ROW_BYTES + len(entry.block) + sum(map(len, entry.fields.values()))
+
+
 def _describe(record: Record) -> dict:
     head, payload = b"", record.block
     if record.fields.get("content-type", "").lower().startswith("application/http"):

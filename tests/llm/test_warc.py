@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowwarden.llm import queries
-from flowwarden.llm.kernels import warc_records
-from flowwarden.llm.kernels.warc_records import Gap, Record, format_record, salvage
+from flowwarden.llm.kernels import gzip_members, warc_records
+from flowwarden.llm.kernels.warc_records import Gap, Record, cut_after, format_record, salvage
 from flowwarden.llm.warc import read_archives, salvage_archives, write_archives
 from tests.checks import assert_same_rows, rows
 from tests.llm.corpora import frame, prose, stated
@@ -55,7 +55,9 @@ def test_a_record_cut_anywhere_costs_no_other(compressed, victim, place, junk):
         (record(b"text").replace(b"WARC-Date", b"Date"), "header lacks a required field"),
         (record(b"text").replace(b"Date:", b"Date"), "header is malformed"),
         (gzip.compress(record(b"text"))[:-8] + bytes(8), "gzip member is corrupt"),
-        (gzip.compress(bytes(2**21)), "gzip member is too large"),
+        (gzip.compress(bytes(2**21)), "no version line"),
+        (gzip.compress(record(bytes(2**21))), "record is too large"),
+        (gzip.compress(b""), "gzip member is empty"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -66,6 +68,49 @@ def test_each_failed_check_is_logged_with_its_bytes(monkeypatch, damaged, reason
     assert found == ([b"before", b"after"], [Gap(start, start + len(damaged), reason)])
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("block_bytes", [700, 2**24])
+def test_a_file_of_one_member_is_read_at_any_size_and_up_to_its_damage(monkeypatch, level, block_bytes):
+    monkeypatch.setattr(warc_records, "MOST_RECORD_BYTES", 5_000)
+    monkeypatch.setattr(gzip_members, "BLOCK_BYTES", block_bytes)
+    texts = [prose(random.Random(number), 100).encode() for number in range(300)]
+    member = gzip.compress(b"".join(map(record, texts)), level)
+    assert salvaged(member + record(b"after")) == ([*texts, b"after"], [])
+
+    blocks, gaps = salvaged(member[: len(member) // 2])
+    assert blocks == texts[: len(blocks)] and len(blocks) > 140
+    assert gaps[0].reason == "gzip member is cut off"
+
+    blocks, gaps = salvaged(member[: len(member) // 2] + b"\xff" * 70_000 + gzip.compress(record(b"after")))
+    assert blocks == [*texts[: len(blocks) - 1], b"after"] and len(blocks) > 120
+    assert gaps[0].reason.startswith("gzip member is")
+
+
+def mixed_archive():
+    """Plain and compressed records, archives inside records, junk, and members of many records."""
+    plain, packed = list(map(record, BLOCKS[:3])), [gzip.compress(record(block), mtime=0) for block in BLOCKS[:3]]
+    several = gzip.compress(b"".join(plain * 3), 0, mtime=0)
+    nested = record(b"".join(plain + packed))
+    return [*plain, *packed, nested, bytes(900), plain[0][:60], packed[2][:50], several, several[:1000]]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(mixed_archive()), min_size=1, max_size=12), st.integers(20, 2_000))
+def test_parts_between_cuts_hold_what_the_whole_file_does(pieces, step):
+    file = io.BytesIO(data := b"".join(pieces))
+    found = (cut_after(file, start, start + step) or 0 for start in range(0, len(data), step))
+    parts = itertools.pairwise(itertools.accumulate(found, max, initial=0))
+    assert [entry for part in parts for entry in salvage(file, *part)] == list(salvage(file))
+
+
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "large.warc").write_bytes(b"".join(mixed_archive() * 2))
+    (tmp_path / "small.warc").write_bytes(record(b"alone"))
+    shared = rows(read_archives(spark, str(tmp_path), task_bytes=1_000).withColumn("task", F.spark_partition_id()))
+    assert len({row.pop("task") for row in shared}) > 4
+    assert sorted(map(str, shared)) == sorted(map(str, rows(read_archives(spark, str(tmp_path)))))
+
+
 def test_other_writers_dialects_are_read():
     digest = hashlib.sha256(b"hi").hexdigest().encode()
     folded = (
