@@ -13,6 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ class SegmentCounter:
 
     def __init__(self, ranks_path: str):
         self._ranks = Path(ranks_path).read_bytes()
+        self._seed = xxhash.xxh3_64_intdigest(self._ranks)
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -54,6 +56,18 @@ class SegmentCounter:
             start = end
         return leaves
 
+    def store(self, tree: SegmentTree, text: str) -> bytes:
+        """The tree as bytes, behind a hash of the text and the vocabulary that it was made for."""
+        return self._seal(text) + tree.to_bytes()
+
+    def load(self, stored: bytes | None, text: str) -> SegmentTree | None:
+        """The stored tree, or None unless it was made for this text and this vocabulary."""
+        seal = self._seal(text)
+        return SegmentTree.from_bytes(stored.removeprefix(seal)) if stored and stored.startswith(seal) else None
+
+    def _seal(self, text: str) -> bytes:
+        return xxhash.xxh3_64_digest(text.encode(), self._seed)
+
 
 def count_tokens(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Add `n_tokens` of each whole text and the `token_tree` that `apply_edits` keeps up to date.
@@ -73,8 +87,8 @@ def apply_edits(documents: DataFrame, ranks_path: str) -> DataFrame:
     text. A null start skips the edit, a null end inserts, and a null replacement deletes.
 
     Also adds `n_tokens_before` and `encoded_chars`, the characters that had to be encoded. A null
-    text becomes empty. A tree that is missing, or that was made for a text of another length, is
-    built first; otherwise it must come from this text and this vocabulary.
+    text becomes empty. A tree that is missing, or that was made for another text or vocabulary,
+    is built anew first.
     """
     trees = F.col("token_tree") if ("token_tree", "binary") in documents.dtypes else F.lit(None).cast("binary")
     edits = F.transform("edits", lambda edit: F.struct(edit["start"], edit["end"], edit["replacement"]))
@@ -85,8 +99,8 @@ def apply_edits(documents: DataFrame, ranks_path: str) -> DataFrame:
 
 def edit_text(counter: SegmentCounter, text: str, stored: bytes | None, edits: list[dict] | None) -> tuple:
     """One row of `apply_edits`: the new text, its tokens and tree, the tokens before, the characters encoded."""
-    tree, encoded = SegmentTree.from_bytes(stored) if stored else None, 0
-    if tree is None or tree.characters != len(text):
+    tree, encoded = counter.load(stored, text), 0
+    if tree is None:
         tree, encoded = SegmentTree.of_leaves(counter.leaves(text, SEGMENT_CHARACTERS)), len(text)
     tokens_before = tree.tokens
     for edit in edits or ():
@@ -102,12 +116,13 @@ def edit_text(counter: SegmentCounter, text: str, stored: bytes | None, edits: l
         size = max(fitting, SEGMENT_CHARACTERS) if fitting <= 2 * SEGMENT_CHARACTERS else SEGMENT_CHARACTERS
         tree.replace(first, last, counter.leaves(region, size))
         text, encoded = text[:low] + region + text[high:], encoded + len(region)
-    return text, tree.tokens, tree.to_bytes(), tokens_before, encoded
+    return text, tree.tokens, counter.store(tree, text), tokens_before, encoded
 
 
 def _count_slice(counter: SegmentCounter, texts: pa.Array) -> list:
-    trees = [SegmentTree.of_leaves(counter.leaves(text, SEGMENT_CHARACTERS)) for text in as_strings(texts)]
-    return [[tree.tokens for tree in trees], [tree.to_bytes() for tree in trees]]
+    strings = as_strings(texts)
+    trees = [SegmentTree.of_leaves(counter.leaves(text, SEGMENT_CHARACTERS)) for text in strings]
+    return [[tree.tokens for tree in trees], list(map(counter.store, trees, strings))]
 
 
 def _edit_slice(counter: SegmentCounter, texts: pa.Array, trees: pa.Array, edits: pa.Array) -> list:

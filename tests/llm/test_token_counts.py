@@ -62,6 +62,16 @@ def test_a_stored_tree_spares_encoding_all_but_the_touched_segments(spark, tmp_p
     assert row["encoded_chars"] < 1_000
 
 
+def test_a_tree_of_another_text_or_vocabulary_is_not_trusted(counter, count_whole):
+    text, as_long = "the weather is fine", "x7 #q zzk 9;; pf ~w"
+    other_vocabulary = SegmentCounter(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    stale = [edit_text(counter, as_long, None, [])[2], edit_text(other_vocabulary, text, None, [])[2], b"junk"]
+    for tree in stale:
+        _, tokens, renewed, _, encoded = edit_text(counter, text, tree, [])
+        assert (tokens, encoded) == (count_whole(text), len(text))
+        assert edit_text(counter, text, renewed, [])[4] == 0
+
+
 def test_odd_edits_and_missing_trees(spark, byte_ranks, count_whole):
     cases = [
         (None, [(5, 9, "new")], "new"),
