@@ -37,14 +37,17 @@ class Ranked(NamedTuple):
     values: list
 
 
-def order_statistics(values: DataFrame, ranks_sql: str) -> dict[int, Ranked]:
+def order_statistics(values: DataFrame, ranks_sql: str, *, only_with_nulls: bool = False) -> dict[int, Ranked]:
     """Per `group` (an int), the non-null `value`s at the wanted ranks, counted from 1 in ascending order.
 
-    `ranks_sql` gives the array of those ranks from `group` and `group_size`.
+    `ranks_sql` gives the array of those ranks from `group` and `group_size`. With `only_with_nulls`,
+    groups without a null value are left out after the first pass.
     """
-    values = values.select("group", "value").where("value IS NOT NULL")
+    values = values.select("group", "value")
     whole_groups = values.selectExpr("*", "0L AS group_size", "0L AS below")
     kept = _buckets_with_ranks(whole_groups, _magnitude_bucket_sql(), ranks_sql)
+    if only_with_nulls:
+        kept = kept.where("has_nulls")
 
     settled: list[Row] = []
     while True:
@@ -72,9 +75,7 @@ def feature_medians(
     With `only_with_gaps`, a feature that has a value in every row is not refined and gets None too.
     """
     ranks_sql = "array((group_size + 1) DIV 2, group_size DIV 2 + 1)"
-    if only_with_gaps:
-        ranks_sql = f"IF(group_size < {rows.count()}, {ranks_sql}, array())"
-    middles = order_statistics(feature_values(rows, features=features), ranks_sql)
+    middles = order_statistics(feature_values(rows, features=features), ranks_sql, only_with_nulls=only_with_gaps)
     medians = {group: middle.values[0] / 2 + middle.values[1] / 2 for group, middle in middles.items()}
     return [medians.get(position) for position in range(len(features))]
 
@@ -83,13 +84,13 @@ def _buckets_with_ranks(values: DataFrame, bucket_sql: str, ranks_sql: str) -> D
     """Cut ranges of values into buckets and keep those that hold a wanted rank.
 
     A range, like a bucket, is known by its group and by how many of the group's values lie `below` it.
-    The first pass has whole groups as its ranges, and so finds their `group_size`.
+    The first pass has whole groups as its ranges, and so finds their `group_size`. Nulls form a bucket of size 0.
     """
     # This window sees one row per bucket.
     same_range = Window.partitionBy("group", "below")
     return (
         values.groupBy("group", "group_size", "below", F.expr(bucket_sql))
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
         .select(
             "group",
             F.greatest("group_size", F.sum("size").over(same_range)).alias("group_size"),
@@ -97,6 +98,7 @@ def _buckets_with_ranks(values: DataFrame, bucket_sql: str, ranks_sql: str) -> D
             "size",
             "low",
             "high",
+            (F.min("size").over(same_range) == 0).alias("has_nulls"),
         )
         .withColumn("ranks", F.expr(ranks_sql))
         .where("exists(ranks, rank -> rank > below AND rank <= below + size)")

@@ -34,6 +34,12 @@ def test_ranks_of_any_doubles(spark, tiny_pieces, values):
     assert_ranks_found(spark, values, "double")
 
 
+def test_groups_without_nulls_can_be_left_out(spark):
+    groups = [(0, 1.0), (0, 2.0), (1, 5.0), (1, None), (1, 3.0), (2, None)]
+    grouped = literal_rows(spark, groups, "group int, value double")
+    assert order_statistics(grouped, "array(1, group_size)", only_with_nulls=True) == {1: (2, [1, 2], [3.0, 5.0])}
+
+
 @pytest.mark.parametrize("values", [[2**63 - 1 - step for step in range(101)], [-(2**63), 0, 0, 2**53 + 1, 2**53]])
 def test_ranks_of_longs_that_doubles_cannot_tell_apart(spark, tiny_pieces, values):
     assert_ranks_found(spark, values, "bigint")
