@@ -25,6 +25,15 @@ MOST_LANGUAGES = 1_000
 # A text is encoded in pieces of this size. In a longer one, its own words would outweigh the dictionary.
 PIECE_BYTES = 4096
 
+# Zstandard stores a piece raw unless it gains enough, so a few words would tie in all languages.
+# This ending always gains enough, and costs every language the same.
+_COMPRESSIBLE_END = bytes(32)
+
+# Matchers as strategy and search depth. The thorough one takes three times as long, and decides
+# the texts whose best language leads by less than these bytes plus this share after the quick one.
+_QUICK, _THOROUGH = (zstandard.STRATEGY_GREEDY, 2), (zstandard.STRATEGY_LAZY2, 6)
+_CLEAR_LEAD_BYTES, _CLEAR_LEAD_SHARE = 8, 0.03
+
 # Whatever is neither an ASCII letter nor beyond ASCII becomes a space.
 _BLANKED = bytes(value if is_kept else 0x20 for value, is_kept in enumerate(byte_class(rb"[a-z\x80-\xFF]")))
 
@@ -107,16 +116,16 @@ def _distinct_words(texts: pa.Array) -> list:
     return [[[word for word in own if len(word) <= _LONGEST_WORD_BYTES] for own in words]]
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """A greedy matcher that can reach the whole dictionary and writes as little of a frame as it may."""
+def _compressor(content: bytes, strategy: int, search_log: int) -> zstandard.ZstdCompressor:
+    """A matcher that can reach the whole dictionary and writes as little of a frame as it may."""
     reach = (len(content) + PIECE_BYTES).bit_length()
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=strategy,
         window_log=reach,
         hash_log=reach,
         chain_log=reach,
-        search_log=2,
+        search_log=search_log,
         min_match=4,
         write_content_size=False,
         write_dict_id=False,
@@ -126,17 +135,25 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _classify(dictionaries: dict[str, bytes], texts: pa.Array, has_letter: pa.Array) -> list:
-    if not dictionaries:
-        return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))]
+def _encoded_sizes(dictionaries: dict[str, bytes], texts: pa.Array, matcher: tuple[int, int]) -> np.ndarray:
+    """The bytes that each text takes, in one row per language."""
     owners, pieces = [], []
     for row, text in enumerate(as_strings(pc.utf8_lower(texts))):
         plain = b" %b " % b" ".join(_letter_words(text))
         for start in range(0, len(plain), PIECE_BYTES):
             owners.append(row)
-            pieces.append(plain[start : start + PIECE_BYTES])
-    encoded = (map(_compressor(content).compress, pieces) for content in dictionaries.values())
-    sizes = np.array([np.bincount(owners, list(map(len, frames))) for frames in encoded])
+            pieces.append(plain[start : start + PIECE_BYTES] + _COMPRESSIBLE_END)
+    encoded = (map(_compressor(content, *matcher).compress, pieces) for content in dictionaries.values())
+    return np.array([np.bincount(owners, list(map(len, frames))) for frames in encoded])
+
+
+def _classify(dictionaries: dict[str, bytes], texts: pa.Array, has_letter: pa.Array) -> list:
+    if not dictionaries:
+        return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))]
+    sizes = _encoded_sizes(dictionaries, texts, _QUICK)
+    contenders = sizes * (1 - _CLEAR_LEAD_SHARE) - _CLEAR_LEAD_BYTES < sizes.min(axis=0)
+    if len(close := np.flatnonzero(contenders.sum(axis=0) > 1)):
+        sizes[:, close] = _encoded_sizes(dictionaries, texts.take(close), _THOROUGH)
 
     ranked, known = np.sort(sizes, axis=0), has_letter.to_numpy(zero_copy_only=False)
     margins = 1 - ranked[0] / ranked[1] if len(sizes) > 1 else 1.0

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm import queries
 from flowwarden.llm.language_id import drop_unidentified, fit_dictionaries, identify_language
+from flowwarden.llm.samples import in_fold
 from tests.checks import assert_same_rows, rows, table_rows
 from tests.llm.corpora import documents, frame, prose
 
@@ -44,6 +45,14 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, di
     assert all(row["score"] == 0 and row["rejected"] for row in result[4:])
 
 
+def test_a_few_words_are_enough(spark, traffic):
+    corpus = spark.read.parquet(f"{traffic}/documents.parquet")
+    learned = fit_dictionaries(corpus.where(~in_fold(2, 0)))
+    openings = corpus.where(in_fold(2, 0)).withColumn("text", F.substring_index("text", " ", 4))
+    is_right = (F.col("lang_pred") == F.col("lang")) & ~F.col("rejected")
+    assert identify_language(openings, learned).agg(F.avg(is_right.cast("int"))).first()[0] > 0.9
+
+
 def test_a_tie_goes_to_the_commonest_language_but_is_rejected(spark, dictionaries):
     clear = prose(random.Random(12), 30, SYLLABLES["south"])
     corpus = frame(spark, [(1, "qwx"), (2, clear), (2, clear)]).withColumn("rejected", F.lit("mine"))
