@@ -64,7 +64,7 @@ class Term(NamedTuple):
 class ToxicityModel(NamedTuple):
     """A lexicon, the `harmless` words that merely resemble its terms, and the curve over `curve_inputs`.
 
-    `chance_rate` is the evidence per word that a clean text gathers from uncertain terms.
+    `chance_rate` is the evidence per word that a clean text gathers from uncertain terms and look-alikes.
     """
 
     terms: tuple[Term, ...] = ()

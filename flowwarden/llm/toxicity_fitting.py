@@ -74,8 +74,8 @@ def fit_toxicity(
     in_toxic = uses.where(F.col("label") == 1)
     chosen = _choose_terms(in_toxic, _with_prior(counts, in_toxic, vocabulary, weight), weight, most_terms)
     innocent = sum(term.weight * (term.clean + (1 - term.weight) * term.toxic) for term in chosen)
-    model = _allow_misspellings({term.word: term.weight for term in (*chosen, *known.terms)}, counts)
-    model = model._replace(chance_rate=innocent / (toxic_uses + clean_uses))
+    model = _allow_misspellings({term.word: term.weight for term in (*chosen, *known.terms)}, counts, clean_uses)
+    model = model._replace(chance_rate=model.chance_rate + innocent / (toxic_uses + clean_uses))
     return model._replace(coefficients=_fit_curve(sample, model))
 
 
@@ -140,10 +140,11 @@ def _choose_terms(in_toxic: DataFrame, counts: DataFrame, weight: Column, most_t
     return best(recounted, most_terms).collect()
 
 
-def _allow_misspellings(weights: dict[str, float], counts: DataFrame) -> ToxicityModel:
+def _allow_misspellings(weights: dict[str, float], counts: DataFrame, clean_uses: int) -> ToxicityModel:
     """Exempt the clean words near each term, and trust its misspellings less the more unseen ones there must be.
 
-    The neighbours seen just once estimate those not seen at all (Good and Turing).
+    The neighbours seen just once estimate those not seen at all (Good and Turing), and so the rate at
+    which a new clean text gathers evidence from look-alikes.
     """
     words = sorted(weights)
 
@@ -151,15 +152,16 @@ def _allow_misspellings(weights: dict[str, float], counts: DataFrame) -> Toxicit
         trie = LexiconTrie(words)
         for batch in batches:
             word, term, edits = trie.matches(batch["word"])
-            yield [*batch.take(word[edits > 0]).columns, term[edits > 0]]
+            yield [*batch.take(word[edits > 0]).columns, term[edits > 0], edits[edits > 0]]
 
     clean_words = counts.where(F.col("clean") > 0).select("word", "clean")
-    near = map_batches(clean_words, near_terms, "word string, clean bigint, term bigint")
+    near = map_batches(clean_words, near_terms, "word string, clean bigint, term bigint, edits bigint")
     neighbours = near.orderBy(F.desc("clean"), "word", "term").limit(MOST_HARMLESS).collect()
     seen_once = Counter(words[row.term] for row in neighbours if row.clean == 1)
     discount = Term._field_defaults["misspelled_weight"]
     terms = tuple(Term(word, weights[word], weights[word] * discount / (1 + seen_once[word])) for word in words)
-    return ToxicityModel(terms, tuple(sorted({row.word for row in neighbours})))
+    stray = sum(terms[row.term].misspelled_weight / row.edits for row in neighbours if row.clean == 1)
+    return ToxicityModel(terms, tuple(sorted({row.word for row in neighbours})), stray / clean_uses)
 
 
 def _fit_curve(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:

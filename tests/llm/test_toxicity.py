@@ -76,6 +76,21 @@ def test_a_lexicon_is_learned_despite_copies_and_bad_labels(spark):
     assert [row["predicted"] for row in rows(score_toxicity(documents(spark, unseen), model))] == [1, 1, 0, 0, 0]
 
 
+def test_look_alikes_at_their_usual_rate_leave_a_long_text_clean(spark):
+    rng = random.Random(25)
+    look_alikes = (f"gr{one}mb{other}ck" for one in "abcdefghijklnopq" for other in "adefghijlmnopqst")
+
+    def harmless():
+        return f"{prose(rng, 300)} {next(look_alikes)}"
+
+    toxic = [f"{prose(rng, 20)} grumbuck {prose(rng, 10)} grumbuck" for _ in range(20)]
+    corpus = [*toxic, *(harmless() for _ in range(5))]
+    labels = frame(spark, [(i, int(text in toxic)) for i, text in enumerate(corpus)], LABELS)
+    model = fit_toxicity(documents(spark, corpus), labels)
+    unseen = [" ".join(harmless() for _ in range(200)), f"{harmless()} you grumbuck, grumbuck"]
+    assert [row["predicted"] for row in rows(score_toxicity(documents(spark, unseen), model))] == [0, 1]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (3, 1)]])
 def test_without_both_classes_nothing_is_learned_and_all_stay(spark, labels):
     corpus = frame(spark, [*enumerate(ODD_TEXTS), (None, "a"), (None, "a")]).withColumn("predicted", F.lit(1))
