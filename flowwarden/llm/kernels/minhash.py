@@ -18,6 +18,7 @@ _MISS_CHANCE = 2e-5
 _SKETCH_DEVIATIONS = 5
 
 _COLUMNS_PER_PRODUCT = 4096
+_PAIRS_PER_STEP = 2**16
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,19 @@ def mismatches(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.bitwise_count(differs[:, 0] | differs[:, 1]).sum(axis=1)
 
 
+def close_sketches(one: np.ndarray, other: np.ndarray, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of a row of `one` and a row of `other` that their sketches don't rule out, some rows at a time."""
+    planes, step = np.ascontiguousarray(other.T), max(1, _PAIRS_PER_STEP // max(1, len(other)))
+    for start in range(0, len(one), step):
+        part = one[start : start + step]
+        differing = np.zeros((len(part), len(other)), np.int32)
+        for (low, high), (other_low, other_high) in zip(part.T[..., None], planes):
+            differing += np.bitwise_count((low ^ other_low) | (high ^ other_high))
+        rows, columns = np.divmod(np.flatnonzero(differing <= int(forest.most_mismatches)), len(other))
+        if len(rows):
+            yield start + rows, columns
+
+
 def prefix_neighbours(keys: np.ndarray, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows among sorted keys, each a tree's number followed by that tree's part of a signature.
 

@@ -3,10 +3,12 @@
 1. One scan signs every text. Documents with equal sets collapse into one representative.
 2. Spark sorts the signatures once per tree, and neighbours by longest common prefix are candidates.
    The sort is by range, so a crowded region spreads over many tasks.
-3. Candidates that touch form a family. Its texts are fetched once and compared exactly, in blocks
-   of bounded size, which return only a spanning forest of their links. A small family is one block;
-   a large one has a block for each of its regions in the forest.
-4. The members of regions too crowded for a block are dealt into overlapping blocks. Those that are
+3. Candidates that touch form a family. Where a region has more rows than neighbours reach, all
+   sketches of different families meet, in blocks of bounded size, and families that come close merge.
+4. A family's texts are fetched once and compared exactly, in blocks of bounded size, which return
+   only a spanning forest of their links. A small family is one block; a large one has a block for
+   each of its regions in the forest.
+5. The members of regions too crowded for a block are dealt into overlapping blocks. Those that are
    then still apart from the crowd's largest component meet all the others, so the block size loses no link.
 """
 
@@ -33,6 +35,9 @@ from flowwarden.session import materialize
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 2**19
 
+# The sketches of a region are dealt into bands of about this many, and a block compares two bands.
+BAND_SKETCHES = 2048
+
 
 def find_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Group the documents whose shingle sets are similar, directly or through others.
@@ -53,6 +58,7 @@ def find_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     classes = materialize(classes.select("digest", "members", "first.*"))
 
     families = connected_components(_candidates(classes, forest))
+    families = connected_components(families.union(_links_between(families, classes, forest)))
     roots = _confirm(_family_texts(documents, classes, families), classes, forest).withColumnRenamed("node", "doc_id")
     merged = materialize(
         classes.join(broadcast_if_small(roots), "doc_id", "left")
@@ -102,13 +108,18 @@ def _sign(documents: DataFrame, forest: Forest) -> DataFrame:
     return materialize(one_each.select("row.*"))
 
 
-def _candidates(classes: DataFrame, forest: Forest) -> DataFrame:
-    """Links that span the prefix neighbours of all trees, but for those whose sketches rule them out."""
+def _tree_keys(forest: Forest, depth: int) -> Column:
+    """One row per tree: its number, followed by the first `depth` bytes of its part of the signature."""
     keys = [
-        F.concat(F.lit(bytes([tree])), F.substring("signature", 1 + tree * forest.depth, forest.depth))
+        F.concat(F.lit(bytes([tree])), F.substring("signature", 1 + tree * forest.depth, depth))
         for tree in range(forest.trees)
     ]
-    entries = classes.select("doc_id", F.explode(F.array(*keys)).alias("key"), "sketch")
+    return F.explode(F.array(*keys))
+
+
+def _candidates(classes: DataFrame, forest: Forest) -> DataFrame:
+    """Links that span the prefix neighbours of all trees, but for those whose sketches rule them out."""
+    entries = classes.select("doc_id", _tree_keys(forest, forest.depth).alias("key"), "sketch")
     ordered = entries.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
     fields = f"{LINK_FIELDS}, seam int, doc_id bigint, key binary, sketch binary"
     scanned = materialize(map_batches(ordered, partial(_scan_range, forest), fields))
@@ -138,7 +149,7 @@ def _scan_range(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[l
 def _neighbour_links(entries: pa.Table, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     ids = entries["doc_id"].to_numpy()
     keys = raw_bytes(entries["key"].combine_chunks())[0].reshape(len(ids), -1)
-    sketches = raw_bytes(entries["sketch"].combine_chunks())[0].view(np.uint64).reshape(len(ids), 2, -1)
+    sketches = _sketches_of(entries)
     pairs = [
         np.stack([one, other])[:, minhash.mismatches(sketches[one], sketches[other]) <= forest.most_mismatches]
         for one, other in minhash.prefix_neighbours(keys, forest)
@@ -146,6 +157,53 @@ def _neighbour_links(entries: pa.Table, forest: Forest) -> tuple[np.ndarray, np.
     return star_links(*ids[np.concatenate(pairs, axis=1)])
 
 
+def _sketches_of(entries: pa.Table) -> np.ndarray:
+    return raw_bytes(entries["sketch"].combine_chunks())[0].view(np.uint64).reshape(len(entries), 2, -1)
+
+
+def _links_between(families: DataFrame, classes: DataFrame, forest: Forest) -> DataFrame:
+    """Links between the families that have close sketches in a region of more than `width` rows.
+
+    Neighbours cover all pairs of a smaller region. In a larger one, a group of near copies has only
+    its own members for neighbours, however close another group is.
+    """
+    rooted = classes.join(broadcast_if_small(families.withColumnRenamed("node", "doc_id")), "doc_id", "left")
+    family, region = F.coalesce("root", "doc_id"), _tree_keys(forest, forest.least_depth)
+    entries = rooted.select("doc_id", "sketch", family.alias("family"), region.alias("region"))
+    plans = materialize(
+        entries.groupBy("region", "family")
+        .agg(F.count("*").alias("size"))
+        .groupBy("region")
+        .agg(
+            F.sum("size").alias("members"),
+            F.max_by("family", "size").alias("largest"),
+            F.ceil((F.sum("size") - F.max("size")) / BAND_SKETCHES).alias("mixed"),
+            F.floor(F.max("size") / BAND_SKETCHES).alias("pure"),
+        )
+        .where((F.col("members") > forest.width) & (F.col("mixed") > 0))
+    )
+    # If the largest family fills bands of its own, these pure bands meet only the mixed ones, which come first.
+    mixed, is_pure = F.col("mixed"), (F.col("family") == F.col("largest")) & (F.col("pure") > 0)
+    band = F.when(is_pure, mixed + _block_among("pure")).otherwise(_block_among("mixed"))
+    partner = F.explode(F.sequence(F.lit(0), F.when(is_pure, mixed).otherwise(mixed + F.col("pure")) - 1))
+    blocks = (
+        join_groups(entries, plans, "region", F.col("doc_id"))
+        .select("region", "family", "sketch", band.alias("band"), partner.alias("partner"))
+        .withColumns({"low": F.least("band", "partner"), "high": F.greatest("band", "partner")})
+    )
+    return map_groups(blocks.drop("partner"), ["region", "low", "high"], partial(_sketch_links, forest), LINK_FIELDS)
+
+
+def _sketch_links(forest: Forest, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    families, sketches = block["family"].to_numpy(), _sketches_of(block)
+    low, high = (np.flatnonzero(block["band"].to_numpy() == block[side].to_numpy()) for side in ("low", "high"))
+    links = [np.empty((2, 0), np.int64)]
+    for rows, columns in minhash.close_sketches(sketches[low], sketches[high], forest):
+        pairs = families[np.stack([low[rows], high[columns]])]
+        links.append(star_links(*pairs[:, pairs[0] != pairs[1]]))
+    return star_links(*np.concatenate(links, axis=1))
+
+
 def _block_share() -> Column:
     """The part of a block that a document fills."""
     return F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(0.5))

@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from flowwarden.llm import near_duplicates, queries
@@ -88,6 +89,22 @@ def test_a_crowded_family_loses_no_link_between_its_blocks(spark, as_if_huge):
     assert groups_of(found) == compared_plainly(texts, 2)
 
 
+@pytest.mark.parametrize("band_sketches", [2048, 16])
+def test_two_crowds_right_at_the_threshold_are_one_group(spark, monkeypatch, band_sketches):
+    monkeypatch.setattr(near_duplicates, "BAND_SKETCHES", band_sketches)
+    sets, links = [], []
+    for page, shift in enumerate([554] * 5 + [555]):
+        versions = [set(range(start, start + 5_000)) for start in (page * 10_000, page * 10_000 + shift)]
+        variants = [versions[serial % 2] | {page * 10_000 + 9_000 + serial} for serial in range(80)]
+        pairs = itertools.combinations(enumerate(variants, len(sets)), 2)
+        links += [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= 80 * len(a | b)]
+        sets += variants
+    expected = [(5_001, root) for root in smallest_reachable(range(len(sets)), links).values()]
+    texts = [" ".join(map(str, words)) for words in sets]
+    assert len(set(expected)) == 5 + 2
+    assert groups_of(find_near_duplicates(documents(spark, texts), Forest(shingle_words=1))) == expected
+
+
 def test_a_long_chain_of_versions_is_confirmed_region_by_region(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 64)
     monkeypatch.delattr(near_duplicates, "_straggler_blocks")
