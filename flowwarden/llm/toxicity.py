@@ -29,7 +29,10 @@ CONTEXT_WORDS = 12
 # What a match counts for in each kind of context; a bare one counts 1.
 QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 1.25
 
-# Evidence counts only beyond this multiple of what chance gives, so length alone makes no text toxic.
+# A term of at least this weight is sure: written exactly, it counts in full in a text of any length.
+SURE_WEIGHT = 0.9
+
+# Other evidence counts only beyond this multiple of what chance gives, so length alone makes no text toxic.
 _CHANCE_MARGIN = 2
 
 # Symbols that stand in for letters, as in "id!ot", don't end a word. At its ends they are trimmed.
@@ -50,7 +53,7 @@ _REPORTING = re.compile(
 _ADDRESSING = re.compile(r"\b(?:you|your|bist|dich|dein|tu|toi|vous|eres|tú|usted)\b[^.!?\n]*\Z", re.IGNORECASE)
 
 _MATCH_TYPE = "struct<term: string, word: string, edits: bigint, start_byte: bigint, context: double>"
-_EVIDENCE_FIELDS = f"n_words bigint, evidence double, matches array<{_MATCH_TYPE}>"
+_EVIDENCE_FIELDS = f"n_words bigint, evidence double, sure_evidence double, matches array<{_MATCH_TYPE}>"
 
 
 class Term(NamedTuple):
@@ -79,14 +82,16 @@ class ToxicityModel(NamedTuple):
         return cls(terms, tuple(word.lower() for word in harmless))
 
     def curve_inputs(self) -> list[Column]:
-        """A constant, the evidence well beyond chance, and its density per hundred words, damped for short texts."""
-        excess = F.greatest(F.col("evidence") - _CHANCE_MARGIN * self.chance_rate * F.col("n_words"), F.lit(0.0))
+        """A constant, the evidence that is sure or well beyond chance, and its damped density per hundred words."""
+        allowance = _CHANCE_MARGIN * self.chance_rate * F.col("n_words")
+        excess = F.greatest(F.col("evidence") - allowance, F.col("sure_evidence"))
         return [F.lit(1.0), F.log1p(excess), F.log1p(100 * excess / (F.col("n_words") + 50))]
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score each whole text. Adds `n_words`, `matches`, their summed `evidence`, `score` and `predicted`.
 
+    Also adds `sure_evidence`, the part from exact matches of sure terms, which no length cancels.
     `score` runs from 0 to 1, and `predicted` is 1 from 0.5 on. A word that is near several terms
     takes the one that gives most evidence, then the first in the lexicon. Null, empty and all other
     texts without a match get the same lowest score. Each row is scored alone, at any length and
@@ -130,8 +135,9 @@ def _gather_evidence(model: ToxicityModel, texts: pa.Array) -> list:
         "start_byte": runs.starts[places] - runs.text_bounds[documents],
         "context": contexts,
     }
-    evidence = np.bincount(documents, weight_of[symbols] * contexts, len(texts))
-    return [np.diff(runs.bounds), evidence, lists_of(pa.record_batch(matches).to_struct_array(), documents, len(texts))]
+    sure_weight_of = weight_of * ((edits_of == 0) & (weight_of >= SURE_WEIGHT))
+    sums = [np.bincount(documents, weights[symbols] * contexts, len(texts)) for weights in (weight_of, sure_weight_of)]
+    return [np.diff(runs.bounds), *sums, lists_of(pa.record_batch(matches).to_struct_array(), documents, len(texts))]
 
 
 def _look_up(model: ToxicityModel, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowwarden.llm.batches import annotate, map_batches
-from flowwarden.llm.kernels.arrays import distinct, lists_of, owners_of
+from flowwarden.llm.kernels.arrays import lists_of, owners_of
 from flowwarden.llm.kernels.levenshtein import LONGEST_TERM, LexiconTrie
 from flowwarden.llm.kernels.minhash import shingle_sets
 from flowwarden.llm.samples import labelled_sample
-from flowwarden.llm.toxicity import Term, ToxicityModel, folded_words, score_toxicity
+from flowwarden.llm.toxicity import SURE_WEIGHT, Term, ToxicityModel, folded_words, score_toxicity
 from flowwarden.session import materialize
 
 MOST_SUSPECTS = 100_000
@@ -58,13 +58,19 @@ def fit_toxicity(
     """
     known = ToxicityModel.of_words(known_terms)
     sample = materialize(labelled_sample(documents, labels, "toxic", rows_per_class))
-    described = annotate(sample, _describe, "copy_key bigint, words array<string>")
-    originals = materialize(described.groupBy("label", "copy_key").agg(F.min_by("words", "doc_id").alias("words")))
-    uses = originals.select("label", "copy_key", F.explode("words").alias("word"))
+    described = annotate(sample, _describe, "copy_key bigint, n_words bigint, word array<string>, times array<int>")
+    first = F.min_by(F.struct("n_words", "word", "times"), "doc_id").alias("first")
+    originals = materialize(described.groupBy("label", "copy_key").agg(first).select("label", "copy_key", "first.*"))
+    uses = originals.select("label", "copy_key", F.inline(F.arrays_zip("word", "times")))
     counts = materialize(
         uses.where(F.length("word").between(1, LONGEST_TERM))
         .groupBy("word")
-        .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+        .agg(
+            F.count_if(F.col("label") == 1).alias("toxic"),
+            F.count_if(F.col("label") == 0).alias("clean"),
+            F.expr("sum(IF(label = 1, times, 0)) AS toxic_times"),
+            F.expr("sum(IF(label = 0, times, 0)) AS clean_times"),
+        )
     )
     vocabulary, toxic_uses, clean_uses = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not (toxic_uses and clean_uses):
@@ -73,18 +79,21 @@ def fit_toxicity(
     weight = _term_weight(toxic_uses / (toxic_uses + clean_uses))
     in_toxic = uses.where(F.col("label") == 1)
     chosen = _choose_terms(in_toxic, _with_prior(counts, in_toxic, vocabulary, weight), weight, most_terms)
-    innocent = sum(term.weight * (term.clean + (1 - term.weight) * term.toxic) for term in chosen)
-    model = _allow_misspellings({term.word: term.weight for term in (*chosen, *known.terms)}, counts, clean_uses)
-    model = model._replace(chance_rate=model.chance_rate + innocent / (toxic_uses + clean_uses))
+    weights = {term.word: term.weight for term in (*chosen, *known.terms)}
+    all_words, clean_words = originals.selectExpr("sum(n_words)", "sum(IF(label = 0, n_words, 0))").first()
+    model = _allow_misspellings(weights, counts, clean_words)
+    model = model._replace(chance_rate=model.chance_rate + _innocent_evidence(weights, counts) / all_words)
     return model._replace(coefficients=_fit_curve(sample, model))
 
 
 def _describe(texts: pa.Array) -> list:
-    """One MinHash of each text, which near copies mostly share, and its distinct words."""
+    """One MinHash of each text, which near copies mostly share, its length, and its distinct words with counts."""
     keys = np.array([shingles[:1].sum() for shingles in shingle_sets(texts, _COPY_SHINGLE_WORDS)], np.uint64)
     words = folded_words(texts)[1]
-    owners, symbols = np.divmod(distinct(owners_of(words.bounds).astype(np.int64) << 32 | words.symbols), 2**32)
-    return [keys.view(np.int64), lists_of(words.vocabulary.take(symbols), owners, len(texts))]
+    pairs, times = np.unique(owners_of(words.bounds).astype(np.int64) << 32 | words.symbols, return_counts=True)
+    owners, symbols = np.divmod(pairs, 2**32)
+    listed = [lists_of(values, owners, len(texts)) for values in (words.vocabulary.take(symbols), pa.array(times))]
+    return [keys.view(np.int64), np.diff(words.bounds), *listed]
 
 
 def _term_weight(toxic_share: float) -> Column:
@@ -140,7 +149,14 @@ def _choose_terms(in_toxic: DataFrame, counts: DataFrame, weight: Column, most_t
     return best(recounted, most_terms).collect()
 
 
-def _allow_misspellings(weights: dict[str, float], counts: DataFrame, clean_uses: int) -> ToxicityModel:
+def _innocent_evidence(weights: dict[str, float], counts: DataFrame) -> float:
+    """The evidence that the sample gathers from harmless occurrences of the terms that aren't sure."""
+    uncertain = counts.where(F.col("word").isin([word for word, weight in weights.items() if weight < SURE_WEIGHT]))
+    found = uncertain.select("word", "toxic_times", "clean_times").collect()
+    return math.fsum(weights[word] * (clean + (1 - weights[word]) * toxic) for word, toxic, clean in found)
+
+
+def _allow_misspellings(weights: dict[str, float], counts: DataFrame, clean_length: int) -> ToxicityModel:
     """Exempt the clean words near each term, and trust its misspellings less the more unseen ones there must be.
 
     The neighbours seen just once estimate those not seen at all (Good and Turing), and so the rate at
@@ -154,14 +170,14 @@ def _allow_misspellings(weights: dict[str, float], counts: DataFrame, clean_uses
             word, term, edits = trie.matches(batch["word"])
             yield [*batch.take(word[edits > 0]).columns, term[edits > 0], edits[edits > 0]]
 
-    clean_words = counts.where(F.col("clean") > 0).select("word", "clean")
-    near = map_batches(clean_words, near_terms, "word string, clean bigint, term bigint, edits bigint")
+    clean_words = counts.where(F.col("clean") > 0).select("word", "clean", "clean_times")
+    near = map_batches(clean_words, near_terms, "word string, clean bigint, times bigint, term bigint, edits bigint")
     neighbours = near.orderBy(F.desc("clean"), "word", "term").limit(MOST_HARMLESS).collect()
     seen_once = Counter(words[row.term] for row in neighbours if row.clean == 1)
     discount = Term._field_defaults["misspelled_weight"]
     terms = tuple(Term(word, weights[word], weights[word] * discount / (1 + seen_once[word])) for word in words)
-    stray = sum(terms[row.term].misspelled_weight / row.edits for row in neighbours if row.clean == 1)
-    return ToxicityModel(terms, tuple(sorted({row.word for row in neighbours})), stray / clean_uses)
+    stray = sum(row.times * terms[row.term].misspelled_weight / row.edits for row in neighbours if row.clean == 1)
+    return ToxicityModel(terms, tuple(sorted({row.word for row in neighbours})), stray / clean_length)
 
 
 def _fit_curve(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:

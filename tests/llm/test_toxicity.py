@@ -91,6 +91,21 @@ def test_look_alikes_at_their_usual_rate_leave_a_long_text_clean(spark):
     assert [row["predicted"] for row in rows(score_toxicity(documents(spark, unseen), model))] == [0, 1]
 
 
+def test_no_length_of_clean_text_cancels_an_abusive_passage(spark):
+    rng = random.Random(26)
+    toxic = [f"{prose(rng, 20)} grumbuck {prose(rng, 10)} grumbuck" for _ in range(20)]
+    corpus = [*toxic, *(f"{prose(rng, 300)} gramb{letter}ck" for letter in "adefg")]
+    labels = frame(spark, [(i, int(text in toxic)) for i, text in enumerate(corpus)], LABELS)
+    model = fit_toxicity(documents(spark, corpus), labels)
+    unseen = [f"{prose(rng, words)} you grumbuck, grumbuck {prose(rng, words)}" for words in (150, 5_000, 50_000)]
+    scored = rows(score_toxicity(documents(spark, [*unseen, prose(rng, 100_000)]), model))
+    assert [row["predicted"] for row in scored] == [1, 1, 1, 0]
+
+    # Each clean text has one look-alike, two edits away, among its 301 words.
+    (term,) = model.terms
+    assert model.chance_rate == pytest.approx(term.misspelled_weight / 2 / 301)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (3, 1)]])
 def test_without_both_classes_nothing_is_learned_and_all_stay(spark, labels):
     corpus = frame(spark, [*enumerate(ODD_TEXTS), (None, "a"), (None, "a")]).withColumn("predicted", F.lit(1))
