@@ -1,5 +1,7 @@
 """A BM25 inverted index over one shard, queried with whole documents of that shard."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from flowwarden.llm.kernels.arrays import bounds_of, distinct, owners_of, ranges
@@ -12,10 +14,24 @@ K1, B = 1.2, 0.75
 _DENSE_ONE_IN = 12
 
 
+class Corpus(NamedTuple):
+    """The whole that a shard is part of. `holders` counts its documents for each term of the shard."""
+
+    documents: int
+    mean_length: float
+    holders: np.ndarray
+
+
+def count_holders(terms: Words) -> np.ndarray:
+    """In how many documents each term occurs."""
+    pairs = distinct(terms.symbols.astype(np.int64) << 32 | owners_of(terms.bounds))
+    return np.bincount(pairs >> 32, minlength=len(terms.vocabulary))
+
+
 class Bm25Index:
-    """Postings with their BM25 weights, by term."""
+    """Postings with their BM25 weights, by term. Without a `corpus`, the shard is all there is."""
 
-    def __init__(self, terms: Words):
+    def __init__(self, terms: Words, corpus: Corpus | None = None):
         self._terms, self._size = terms, len(terms.bounds) - 1
         lengths = np.diff(terms.bounds)
         pairs = terms.symbols.astype(np.int64) * self._size + owners_of(terms.bounds)
@@ -23,8 +39,9 @@ class Bm25Index:
         term, document = (part.astype(np.int32) for part in np.divmod(pairs, self._size))
 
         holders = np.bincount(term, minlength=len(terms.vocabulary))
-        rarity = np.log1p((self._size - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        damping = (K1 * (1 - B + B * lengths / (lengths.mean() or 1))).astype(np.float32)
+        corpus = corpus or Corpus(self._size, lengths.mean(), holders)
+        rarity = np.log1p((corpus.documents - corpus.holders + 0.5) / (corpus.holders + 0.5)).astype(np.float32)
+        damping = (K1 * (1 - B + B * lengths / (corpus.mean_length or 1))).astype(np.float32)
         repeats = repeats.astype(np.float32)
         weights = rarity[term] * repeats * (K1 + 1) / (repeats + damping[document])
 

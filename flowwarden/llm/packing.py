@@ -1,9 +1,10 @@
 """Packing related documents into the same training sequence, by BM25 retrieval.
 
-Documents are shuffled once, into shards of bounded size that keep a topic together. In each shard
+Documents are shuffled into shards of bounded size that keep a topic together. In each shard
 an inverted index ranks the unused neighbours of a seed, and they fill the seed's window in that
 order. The neighbour that overflows is cut, and its rest seeds the next window, so only the last
-sequence of a shard needs padding.
+sequence of a shard needs padding. Document frequencies and the mean length are counted over all
+documents, so a score doesn't depend on the shard.
 """
 
 import itertools
@@ -15,13 +16,15 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.llm.batches import PerWorker, annotate, map_batches, whole_text
+from flowwarden.llm.batches import PerWorker, annotate, map_batches, map_groups, whole_text
 from flowwarden.llm.kernels.arrays import bounds_of, reduce_rows, scramble
-from flowwarden.llm.kernels.bm25 import Bm25Index
-from flowwarden.llm.kernels.words import ALPHANUMERIC, NOT_SPACE, find_runs, fold_words, number_words
+from flowwarden.llm.kernels.bm25 import Bm25Index, Corpus, count_holders
+from flowwarden.llm.kernels.words import ALPHANUMERIC, NOT_SPACE, Words, as_strings, find_runs, fold_words, number_words
 from flowwarden.llm.samples import uniform
 from flowwarden.llm.tokenizing import TextEncoder
 from flowwarden.session import fetch
@@ -32,6 +35,9 @@ PIECE_FIELDS = """
 
 TOPICS = 65_521
 
+# A bucket of terms has about as many counts to add up as this many shards have terms.
+_SHARDS_PER_BUCKET = 4
+
 # Each document counts as this much more than its text, which bounds the rows of a shard as well.
 _ROW_BYTES = 256
 
@@ -59,8 +65,9 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     dealt, shards = _deal_by_topic(annotate(texts, _topics, "topic int"), shard_bytes)
     spark = documents.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = dealt.repartitionById(min(shards, tasks), "shard").sortWithinPartitions("shard", "doc_id", "text")
+    tasks = min(shards, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    rows = dealt.unionByName(_corpus_counts(dealt, shards, tasks, shard_bytes), allowMissingColumns=True)
+    ordered = rows.repartitionById(tasks, "shard").sortWithinPartitions("shard", F.isnull("keys"), "doc_id", "text")
     pack = partial(_pack_partition, PerWorker(spark, TextEncoder(tokenizer_path)), end_id, window, shard_bytes)
     return map_batches(ordered, pack, PIECE_FIELDS)
 
@@ -127,17 +134,79 @@ def _deal_by_topic(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, i
     return documents.join(F.broadcast(places), "topic").select(shard.alias("shard"), "doc_id", "text"), shards
 
 
+def _keyed_terms(words: Words) -> tuple[Words, np.ndarray]:
+    """The terms, and the keys of what is counted: 0 for documents, 1 for words, then each term's 64-bit hash."""
+    terms = fold_words(words, string.punctuation)
+    hashes = map(xxhash.xxh3_64_intdigest, as_strings(terms.vocabulary))
+    return terms, np.fromiter(itertools.chain([0, 1], hashes), np.uint64).view(np.int64)
+
+
+def _corpus_counts(dealt: DataFrame, shards: int, tasks: int, shard_bytes: int) -> DataFrame:
+    """Rows that give each `shard` the `counts` of its `keys` over all shards. A count of 1 is left implied."""
+    buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for shard, runs in itertools.groupby(_shard_runs(batches), itemgetter(0)):
+            for part in _bounded_parts(map(itemgetter(1), runs), 2 * shard_bytes):
+                terms, keys = _keyed_terms(number_words(find_runs(part["text"], NOT_SPACE)))
+                counts = np.concatenate([[len(part), len(terms.symbols)], count_holders(terms)])
+                columns = _bundle(keys % buckets, keys, counts)
+                yield [np.full(len(columns[0]), shard), *columns]
+
+    def add_up(bucket: pa.Table) -> list:
+        keys, counts, sizes = _unbundle(bucket.to_batches())
+        key = np.unique(keys, return_inverse=True)[1]
+        totals = np.bincount(key, counts).astype(np.int64)[key]
+        return _bundle(*(values[totals != 1] for values in (bucket["shard"].to_numpy().repeat(sizes), keys, totals)))
+
+    by_shard = dealt.select("shard", "text").repartitionById(tasks, "shard").sortWithinPartitions("shard")
+    counted = map_batches(by_shard, count, "shard int, bucket int, keys binary, counts binary")
+    return map_groups(counted, ["bucket"], add_up, "shard int, keys binary, counts binary")
+
+
+def _bundle(groups: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list:
+    """One row per group, with its keys and counts as bytes, which shuffle far cheaper than a row per key."""
+    order = np.argsort(groups)
+    names, starts = np.unique(groups[order], return_index=True)
+    return [names, *([part.tobytes() for part in np.split(values[order], starts)[1:]] for values in (keys, counts))]
+
+
+def _unbundle(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """All keys and counts, and how many each row has."""
+    keys, counts = ([row for batch in batches for row in batch[name].to_pylist()] for name in ("keys", "counts"))
+    return *(np.frombuffer(b"".join(rows), np.int64) for rows in (keys, counts)), [len(row) // 8 for row in keys]
+
+
+def _corpus_of(own_keys: np.ndarray, bundles: list[pa.RecordBatch]) -> Corpus:
+    keys, totals, _ = _unbundle(bundles)
+    places = pc.index_in(pa.array(own_keys), pa.array(keys)).fill_null(len(keys))
+    counts = np.append(totals, 1)[places.to_numpy()]
+    return Corpus(counts[0], counts[1] / counts[0], counts[2:])
+
+
 def _pack_partition(
     encoder: PerWorker[TextEncoder], end_id: int, window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
     for shard, runs in itertools.groupby(_shard_runs(batches), itemgetter(0)):
         first_sequence = shard << 32
-        for part in _bounded_parts(map(itemgetter(1), runs), 2 * shard_bytes):
-            pieces, sequences = _pack_shard(part, encoder.get(), end_id, window, first_sequence)
+        bundles, texts = _split_off_counts(map(itemgetter(1), runs))
+        for part in _bounded_parts(texts, 2 * shard_bytes):
+            pieces, sequences = _pack_shard(part, bundles, encoder.get(), end_id, window, first_sequence)
             first_sequence += sequences
             yield pieces
 
 
+def _split_off_counts(runs: Iterator[pa.RecordBatch]) -> tuple[list[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """The rows of counts with which a shard begins, and its texts, of which it has at least one."""
+    bundles = []
+    for run in runs:
+        bundles.append(run[: run["text"].null_count])
+        if len(bundles[-1]) < len(run):
+            break
+    texts = itertools.chain([run[len(bundles[-1]) :]], runs)
+    return bundles, (part.drop_columns(["keys", "counts"]) for part in texts)
+
+
 def _shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         shards, starts, counts = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
@@ -156,7 +225,12 @@ def _bounded_parts(runs: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[
 
 
 def _pack_shard(
-    shard: pa.RecordBatch, encoder: TextEncoder, end_id: int, window: int, first_sequence: int
+    shard: pa.RecordBatch,
+    bundles: list[pa.RecordBatch],
+    encoder: TextEncoder,
+    end_id: int,
+    window: int,
+    first_sequence: int,
 ) -> tuple[list, int]:
     """The columns of the shard's pieces, and the number of its sequences."""
     words = number_words(find_runs(shard["text"], NOT_SPACE))
@@ -164,7 +238,8 @@ def _pack_shard(
     ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), bounds + np.arange(len(bounds))
     sizes = np.diff(bounds)
 
-    index = Bm25Index(fold_words(words, string.punctuation))
+    terms, keys = _keyed_terms(words)
+    index = Bm25Index(terms, _corpus_of(keys, bundles))
     *numbers, relevance = zip(*fill_windows(index, sizes.tolist(), window))
     document, start, length, sequence, offset, seed = map(np.array, numbers)
     content = [ids[first : first + count].tobytes() for first, count in zip(bounds[document] + start, length)]

@@ -62,6 +62,24 @@ def test_scores_follow_the_bm25_formula():
         assert index.scores(seed) == pytest.approx(expected, rel=1e-5)
 
 
+def test_relevance_uses_the_counts_of_all_shards(spark, word_tokenizer):
+    rng = random.Random(27)
+    texts = ["", *(prose(rng, rng.randrange(40)) for _ in range(80))]
+    counts = [Counter(text.split()) for text in texts]
+    holders, average = Counter(term for own in counts for term in own), sum(map(Counter.total, counts)) / len(texts)
+
+    def weight(term, own):
+        saturation = own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / average))
+        return math.log(1 + (len(texts) - holders[term] + 0.5) / (holders[term] + 0.5)) * saturation
+
+    pieces = rows(pack_documents(documents(spark, texts), word_tokenizer, 1, window=256, shard_bytes=4_000))
+    found = [piece for piece in pieces if piece["relevance"] is not None]
+    expected = [sum(weight(term, counts[piece["doc_id"]]) for term in counts[piece["seed_doc_id"]]) for piece in found]
+    assert [piece["relevance"] for piece in found] == pytest.approx(expected, rel=1e-5)
+    assert len({piece["sequence_id"] >> 32 for piece in found}) > 5
+    assert sorted(piece["doc_id"] for piece in pieces if piece["start"] == 0) == list(range(len(texts)))
+
+
 def test_a_seed_takes_its_best_unused_neighbours_and_the_rest_of_the_last_seeds_the_next_window():
     texts = ["tide moon sea", "oak ash", "moon", "tide moon", "oak elm", "other"]
     pieces = fill_windows(bm25.Bm25Index(lower_words(pa.array(texts))), [4, 3, 3, 3, 9, 1], window=10)
