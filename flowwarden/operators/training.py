@@ -1,4 +1,4 @@
-"""Fitting the threat forest with MLlib, and experiments that fit it several times."""
+"""Fitting the threat forest, and experiments that fit it several times."""
 
 import logging
 import math
@@ -6,17 +6,21 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.features import HEADER_NAMES, Features, choose_features
-from flowwarden.forest.arrays import MAX_DEPTH
+from flowwarden.forest.arrays import MAX_DEPTH, Forest
+from flowwarden.forest.batches import ForestBatches
 from flowwarden.functions.metrics import count_cells, judged_rows, malicious_rows, metrics
 from flowwarden.functions.values import array_sql, predicted_label
+from flowwarden.operators.growing import grow_trees
 from flowwarden.operators.quantiles import feature_medians
 from flowwarden.operators.sampling import FOLDS, cap_classes, deal_folds, poison_labels
+from flowwarden.operators.scoring import apply_to_features
 from flowwarden.policy import DECISION_CUTOFF, DEFAULT_POLICY, SEED
 from flowwarden.session import concurrently, materialize, scratch_path
 from flowwarden.sources.models import MAX_TREES, ModelStore, StoredModel
@@ -24,8 +28,8 @@ from flowwarden.sources.tables import NODES_TYPE, literal_rows
 
 log = logging.getLogger(__name__)
 
-# MLlib caches about 2 kB per row for 200 trees.
-_MAX_PARTITION_ROWS = 100_000
+# MLlib caches about 2 kB per row for 200 trees, so forests on more rows than this are left to `grow_trees`.
+MLLIB_ROWS = 100_000
 
 # Fits run side by side only while they cache no more than this many rows together.
 CONCURRENT_ROWS = 1_000_000
@@ -113,6 +117,26 @@ class FittedForest:
         return nodes.groupBy(F.col("treeID").cast("bigint").alias("tree_id")).agg(stored.alias("nodes"))
 
 
+@dataclass(frozen=True)
+class GrownForest:
+    """A forest from `grow_trees` that is not stored yet. It is used like a `FittedForest`."""
+
+    spark: SparkSession
+    model: pa.Table
+    features: Features
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `threat_score` and `predicted_label` to rows without missing features."""
+        forest = Forest.from_trees(self.model, [0.0] * len(self.features), self.features)
+        batches = ForestBatches(self.spark.sparkContext.broadcast(forest.arrays()))
+        scored = rows.withColumn("threat_score", apply_to_features(batches.scores, self.features, "double"))
+        return scored.withColumn("predicted_label", predicted_label())
+
+    def trees(self) -> DataFrame:
+        """Rows of `tree_id` and `nodes`, as the model store takes them."""
+        return self.spark.createDataFrame(self.model)
+
+
 def class_weights(rows: DataFrame) -> DataFrame:
     """Per `label` present, its rows, their share, and the weight that gives all classes one total."""
     counts = rows.groupBy("label").agg(F.count("*").alias("class_rows"))
@@ -129,10 +153,11 @@ def class_weights(rows: DataFrame) -> DataFrame:
 
 def fit_forest(
     rows: DataFrame, key: Sequence[str] = ("sample_id",), settings: ForestSettings = DEFAULT_FOREST
-) -> FittedForest:
+) -> FittedForest | GrownForest:
     """Fit a class-balanced random forest on rows with finite features and a `label`.
 
-    The rows are laid out by their unique `key` first, so the same rows give the same forest.
+    Up to `MLLIB_ROWS` rows MLlib fits it, and beyond that `grow_trees`, by the same method and settings.
+    Random draws follow the rows' unique `key`, so the same rows give the same forest.
     A regressor on the 0/1 label splits as a Gini classifier does and predicts the malicious
     share; MLlib's classifier would merge sibling leaves of one class and coarsen the scores.
     """
@@ -143,10 +168,25 @@ def fit_forest(
     if not classes:
         return FittedForest(rows.sparkSession, None, features)
     weights = {row.label: round(row.class_weight / _WEIGHT_STEP) * _WEIGHT_STEP for row in classes}
+    sizes = {row.label: row.class_rows for row in classes}
+    if sum(sizes.values()) > MLLIB_ROWS:
+        grown = grow_trees(
+            rows,
+            key,
+            list(features),
+            sizes,
+            weights,
+            trees=settings.trees,
+            depth=settings.depth,
+            min_leaf_rows=settings.min_leaf_rows,
+            bins=settings.bins,
+            seed=settings.seed,
+        )
+        return GrownForest(rows.sparkSession, grown, features)
     # With similar rows next to each other, MLlib finds the nodes that they reach in the CPU cache.
     laid_out = (
         rows.select(*key, *features, "label")
-        .repartition(_partition_count(sum(row.class_rows for row in classes)), *key)
+        .repartition(_partition_count(sum(sizes.values())), *key)
         .sortWithinPartitions("label", *features, *key)
         .withColumn("weight", F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0)))
     )
@@ -246,8 +286,7 @@ def _partition_count(rows: int) -> int:
 
     MLlib draws its bootstrap samples per partition, so the count must not depend on the cluster.
     """
-    balanced = 2 ** round(math.log2(1 + rows / _PARTITION_OVERHEAD_ROWS) / 2)
-    return max(balanced, math.ceil(rows / _MAX_PARTITION_ROWS))
+    return 2 ** round(math.log2(1 + rows / _PARTITION_OVERHEAD_ROWS) / 2)
 
 
 def _with_vectors(rows: DataFrame, features: Iterable[str]) -> DataFrame:
