@@ -13,6 +13,7 @@ from flowwarden.forest import histograms
 from flowwarden.operators import growing, training
 from flowwarden.operators.scoring import score
 from flowwarden.operators.training import ForestSettings, fit_forest, train_and_register
+from flowwarden.plans.drift import retrain_on_trigger
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
 from flowwarden.streaming.retraining import stream_retrain_and_swap
@@ -104,3 +105,8 @@ def test_a_stream_swaps_to_a_large_fit(spark, traffic, all_fits_large):
     decided = rows(stream_retrain_and_swap(spark, traffic, forest=SMALL_FOREST))
     assert Counter(row["flow_id"] for row in decided) == Counter(row["flow_id"] for row in table_rows(traffic, "flows"))
     assert len({row["model_version"] for row in decided}) >= 2
+
+
+def test_a_large_refit_restores_recall(spark, traffic, all_fits_large):
+    weeks = rows(retrain_on_trigger(spark, traffic))
+    assert weeks and all(week["new_recall"] > week["current_recall"] and week["new_precision"] >= 0.6 for week in weeks)
