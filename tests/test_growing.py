@@ -14,6 +14,7 @@ from flowwarden.operators import growing, training
 from flowwarden.operators.scoring import score
 from flowwarden.operators.training import ForestSettings, fit_forest, train_and_register
 from flowwarden.plans.drift import retrain_on_trigger
+from flowwarden.plans.training import cross_validate_forest
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
 from flowwarden.streaming.retraining import stream_retrain_and_swap
@@ -110,3 +111,9 @@ def test_a_stream_swaps_to_a_large_fit(spark, traffic, all_fits_large):
 def test_a_large_refit_restores_recall(spark, traffic, all_fits_large):
     weeks = rows(retrain_on_trigger(spark, traffic))
     assert weeks and all(week["new_recall"] > week["current_recall"] and week["new_precision"] >= 0.6 for week in weeks)
+
+
+def test_cross_validation_with_large_fits(spark, traffic, all_fits_large):
+    folds = rows(cross_validate_forest(spark, traffic, forest=SMALL_FOREST))
+    assert sum(fold["test_rows"] for fold in folds) == len(table_rows(traffic, "labeled_flows"))
+    assert len(folds) == 5 and min(fold["f1_malicious"] for fold in folds) >= 0.85
