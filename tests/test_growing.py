@@ -14,11 +14,12 @@ from flowwarden.operators import growing, training
 from flowwarden.operators.scoring import score
 from flowwarden.operators.training import ForestSettings, fit_forest, train_and_register
 from flowwarden.plans.drift import retrain_on_trigger
+from flowwarden.plans.governance import run_all_stages
 from flowwarden.plans.training import cross_validate_forest
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
 from flowwarden.streaming.retraining import stream_retrain_and_swap
-from tests.checks import assert_same_rows, rows, table_rows
+from tests.checks import assert_same_rows, rows, stored_report, table_rows
 
 SMALL_FOREST = ForestSettings(trees=20)
 TWO_FEATURES = {name: HEADER_NAMES[name] for name in ("flow_duration", "idle_mean")}
@@ -117,3 +118,12 @@ def test_cross_validation_with_large_fits(spark, traffic, all_fits_large):
     folds = rows(cross_validate_forest(spark, traffic, forest=SMALL_FOREST))
     assert sum(fold["test_rows"] for fold in folds) == len(table_rows(traffic, "labeled_flows"))
     assert len(folds) == 5 and min(fold["f1_malicious"] for fold in folds) >= 0.85
+
+
+def test_all_stages_with_large_fits(spark, traffic, tmp_path, all_fits_large):
+    [summary] = rows(run_all_stages(spark, traffic, tmp_path, forest=SMALL_FOREST))
+    assert summary["test_rows"] == summary["decisions_logged"] == summary["decisions_explained"]
+    assert summary["test_f1"] >= 0.75
+    unpoisoned = stored_report(tmp_path, "robustness")["poisoning_attack"][0]
+    trained = stored_report(tmp_path, "training")["test_metrics"]
+    assert unpoisoned["accuracy"] == pytest.approx(trained["accuracy"], abs=0.00051)
