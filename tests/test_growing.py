@@ -14,7 +14,7 @@ from flowwarden.operators import growing, training
 from flowwarden.operators.scoring import score
 from flowwarden.operators.training import ForestSettings, fit_forest, train_and_register
 from flowwarden.plans.drift import retrain_on_trigger
-from flowwarden.plans.governance import run_all_stages
+from flowwarden.plans.governance import run_all_stages, run_on_chosen_features
 from flowwarden.plans.training import cross_validate_forest
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
@@ -127,3 +127,10 @@ def test_all_stages_with_large_fits(spark, traffic, tmp_path, all_fits_large):
     unpoisoned = stored_report(tmp_path, "robustness")["poisoning_attack"][0]
     trained = stored_report(tmp_path, "training")["test_metrics"]
     assert unpoisoned["accuracy"] == pytest.approx(trained["accuracy"], abs=0.00051)
+
+
+def test_large_fits_on_chosen_features(spark, traffic, all_fits_large):
+    test = rows(run_on_chosen_features(spark, traffic, forest=SMALL_FOREST).where("split = 'test'"))
+    cells = Counter((row["true_label"], row["threat_score"] > 0.5) for row in test)
+    assert 2 * cells[1, True] / (2 * cells[1, True] + cells[0, True] + cells[1, False]) >= 0.7
+    assert all(row["explanation"].count(" risk") == 5 and "Destination Port" not in row["explanation"] for row in test)
