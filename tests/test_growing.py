@@ -15,6 +15,7 @@ from flowwarden.operators.scoring import score
 from flowwarden.operators.training import ForestSettings, fit_forest, train_and_register
 from flowwarden.plans.drift import retrain_on_trigger
 from flowwarden.plans.governance import run_all_stages, run_on_chosen_features
+from flowwarden.plans.robustness import robustness_report
 from flowwarden.plans.training import cross_validate_forest
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
@@ -134,3 +135,8 @@ def test_large_fits_on_chosen_features(spark, traffic, all_fits_large):
     cells = Counter((row["true_label"], row["threat_score"] > 0.5) for row in test)
     assert 2 * cells[1, True] / (2 * cells[1, True] + cells[0, True] + cells[1, False]) >= 0.7
     assert all(row["explanation"].count(" risk") == 5 and "Destination Port" not in row["explanation"] for row in test)
+
+
+def test_poisoning_with_large_fits(spark, traffic, all_fits_large):
+    poisoned = rows(robustness_report(spark, traffic, forest=SMALL_FOREST).where("attack = 'poisoning'"))
+    assert len(poisoned) == 4 and min(row["accuracy"] for row in poisoned) >= 0.85
