@@ -15,7 +15,7 @@ from flowwarden.operators.scoring import score
 from flowwarden.operators.training import ForestSettings, fit_forest, train_and_register
 from flowwarden.plans.drift import retrain_on_trigger
 from flowwarden.plans.governance import run_all_stages, run_on_chosen_features
-from flowwarden.plans.robustness import robustness_report
+from flowwarden.plans.robustness import adversarial_retraining, robustness_report
 from flowwarden.plans.training import cross_validate_forest
 from flowwarden.sources.models import ModelStore
 from flowwarden.sources.tables import read_table
@@ -140,3 +140,9 @@ def test_large_fits_on_chosen_features(spark, traffic, all_fits_large):
 def test_poisoning_with_large_fits(spark, traffic, all_fits_large):
     poisoned = rows(robustness_report(spark, traffic, forest=SMALL_FOREST).where("attack = 'poisoning'"))
     assert len(poisoned) == 4 and min(row["accuracy"] for row in poisoned) >= 0.85
+
+
+def test_hardening_with_a_large_fit(spark, traffic, all_fits_large):
+    result = rows(adversarial_retraining(spark, traffic))
+    assert len(result) == 5
+    assert all(row["recall_malicious"] >= 0.7 and row["false_positive_rate"] <= 0.1 for row in result)
