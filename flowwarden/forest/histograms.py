@@ -17,6 +17,9 @@ from flowwarden.forest.arrays import LEAF
 _POISSON_SHARES = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(12)])
 _COPIES = np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
+# Rows counted at a time: enough to outweigh the calls per tree, while a tree's bit sets stay in the CPU cache.
+BLOCK_ROWS = 40_000
+
 
 def equal_weight_thresholds(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
     """Midpoints between neighbouring values that cut them into at most `bins` parts of similar weight."""
@@ -39,9 +42,27 @@ def bin_numbers(flows: pa.StructArray, thresholds: Sequence[np.ndarray], bins: i
     return pa.Array.from_buffers(strings, len(numbers), [None, pa.py_buffer(numbers)]).cast(pa.binary())
 
 
+def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack a partition of `draw`, `label` and `bins` into one row per block, with each column's values as bytes."""
+
+    def packed(rows: pa.Table) -> pa.RecordBatch:
+        plain = {name: [rows[name].to_numpy().tobytes()] for name in ("draw", "label")}
+        return pa.record_batch(plain | {"bins": [b"".join(rows["bins"].to_numpy())]})
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= BLOCK_ROWS:
+            yield packed(rows[:BLOCK_ROWS])
+            rows = rows[BLOCK_ROWS:]
+        waiting = list(filter(len, rows.to_batches()))
+    if waiting:
+        yield packed(pa.Table.from_batches(waiting))
+
+
 def bootstrap_copies(draws: np.ndarray, multiplier: np.uint64) -> np.ndarray:
     """How often each row, known by its random 64-bit draw, is in the sample of the tree with this odd multiplier."""
-    return _COPIES.take(((draws.view(np.uint64) * multiplier) >> np.uint64(48)).view(np.int64))
+    return _COPIES.take(((draws.view(np.uint64) * multiplier) >> np.uint64(48)).view(np.int64), mode="wrap")
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,13 +81,14 @@ class Level:
     min_leaf_rows: int
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce a partition of `draw`, `label` and `bins` to one sparse histogram per tree."""
+        """Reduce a partition of `row_blocks` to one sparse histogram per tree."""
         trees, choices, nodes = self.candidates.shape
         histograms = np.zeros((trees, choices, nodes * 2 * self.bins), dtype=np.int64)
-        for batch in filter(len, batches):
-            numbers = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.min_scalar_type(self.bins))
-            labels = batch["label"].to_numpy().astype(np.uint8)
-            self._add_rows(histograms, batch["draw"].to_numpy(), labels, numbers.reshape(len(batch), -1))
+        kinds = (np.int64, np.uint8, np.min_scalar_type(self.bins))
+        for batch in batches:
+            for block in zip(batch["draw"], batch["label"], batch["bins"], strict=True):
+                draws, labels, numbers = map(np.frombuffer, (column.as_py() for column in block), kinds)
+                self._add_rows(histograms, draws, labels, numbers.reshape(len(draws), -1).T.copy())
         for tree, histogram in enumerate(histograms):
             cells = np.flatnonzero(histogram)
             found = {"cells": cells.astype(np.int32), "counts": histogram.take(cells)}
@@ -99,26 +121,36 @@ class Level:
         )
 
     def _add_rows(self, histograms: np.ndarray, draws: np.ndarray, labels: np.ndarray, numbers: np.ndarray) -> None:
-        last_bins = np.arange(self.bins, dtype=numbers.dtype)[:, None]
-        exceeding = np.array([np.packbits(column > last_bins, axis=1) for column in numbers.T.copy()])
-        for tree, histogram in enumerate(histograms):
+        """Count one block. `numbers` has the bins by feature and row."""
+        cell_type = np.min_scalar_type(histograms.shape[2])
+        for tree, nodes in enumerate(self._nodes(numbers)):
             copies = bootstrap_copies(draws, self.multipliers[tree])
             rows = np.flatnonzero(copies > 0)
-            node_and_label = (2 * self._nodes(tree, exceeding, len(draws)) + labels).take(rows).astype(np.intp)
-            starts, first_cells = rows * numbers.shape[1], node_and_label * self.bins
-            weights = copies.take(rows).astype(np.int64)
-            for counts, feature in zip(histogram, self.candidates[tree].repeat(2, axis=1).astype(np.intp), strict=True):
-                own_bins = numbers.take(starts + feature.take(node_and_label, mode="wrap"), mode="wrap")
-                np.add.at(counts, first_cells + own_bins, weights)
-
-    def _nodes(self, tree: int, exceeding: np.ndarray, size: int) -> np.ndarray:
-        """The node that each row reaches. The rows of a node, and those exceeding a feature's bin, are bit sets."""
-        members, nodes = np.full((1, exceeding.shape[2]), 0xFF, np.uint8), np.zeros(size, np.uint8)
-        for feature, last_bin in self.splits:
-            right = members & exceeding[feature[tree], last_bin[tree]]
-            nodes += np.unpackbits(np.bitwise_or.reduce(right), count=size) * len(members)
-            members = np.concatenate([members ^ right, right])
-        return nodes
+            weights = copies.take(rows, mode="wrap").astype(np.int64)
+            node_and_label = (2 * nodes + labels).take(rows, mode="wrap")
+            first_cells, places = node_and_label.astype(cell_type) * self.bins, node_and_label.astype(np.intp)
+            feature_starts = self.candidates[tree].repeat(2, axis=1).astype(np.intp) * len(draws)
+            for counts, starts in zip(histograms[tree], feature_starts, strict=True):
+                own_bins = numbers.take(starts.take(places, mode="wrap") + rows, mode="wrap")
+                np.add.at(counts, (first_cells + own_bins).astype(np.intp), weights)
+
+    def _nodes(self, numbers: np.ndarray) -> Iterator[np.ndarray]:
+        """Per tree, the node that each row reaches. The rows of a node, and those exceeding a bin, are bit sets."""
+        (trees, _, width), size = self.candidates.shape, numbers.shape[1]
+        last_bins = np.arange(self.bins, dtype=numbers.dtype)[:, None]
+        exceeding = np.concatenate([np.packbits(column > last_bins, axis=1) for column in numbers])
+        tests = [feature.astype(np.intp) * self.bins + last_bin for feature, last_bin in self.splits]
+        members = np.empty((width, exceeding.shape[1]), np.uint8)
+        for tree in range(trees):
+            members[0], nodes = 0xFF, np.zeros(size, np.uint8)
+            for depth, test in enumerate(tests):
+                left, right = members[: 2**depth], members[2**depth : 2 ** (depth + 1)]
+                exceeding.take(test[tree], axis=0, out=right, mode="wrap")
+                right &= left
+                if depth + 1 < len(tests):
+                    left ^= right
+                nodes += np.unpackbits(np.bitwise_or.reduce(right), count=size) * 2**depth
+            yield nodes
 
     def _gains(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The fall in weighted impurity, up to a factor per node; 0 where a side has too few rows."""

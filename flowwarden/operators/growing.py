@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowwarden.forest.arrays import LEAF
-from flowwarden.forest.histograms import Level, bin_numbers, equal_weight_thresholds
+from flowwarden.forest.histograms import Level, bin_numbers, equal_weight_thresholds, row_blocks
 from flowwarden.functions.values import random_draw
 from flowwarden.operators.scoring import apply_to_features
 from flowwarden.session import fetch
@@ -30,6 +30,7 @@ THRESHOLD_ROWS = 10_000
 _LEAST_TASK_ROWS = 10_000
 _MOST_TASK_ROWS = 1_000_000
 
+_BLOCKS = "draw binary, label binary, bins binary"
 _HISTOGRAMS = "tree bigint, cells array<int>, counts array<bigint>"
 _CHOSEN = "tree bigint, node bigint, feature int, last_bin int, sides array<bigint>"
 _TREES = f"tree_id bigint, nodes {NODES_TYPE}"
@@ -64,7 +65,9 @@ def grow_trees(
     thresholds = _thresholds(drawn, features, class_rows, bins)
     numbers = apply_to_features(bin_numbers, features, "binary", thresholds, bins)
     binned = drawn.select("draw", F.col("label").cast("tinyint"), numbers.alias("bins"))
-    binned = binned.repartition(_task_count(rows, sum(class_rows.values())), "draw").persist()
+    binned = binned.repartition(_task_count(rows, sum(class_rows.values())), "draw")
+    # Packed once, the rows cost no conversion in any of the passes.
+    binned = binned.mapInArrow(row_blocks, _BLOCKS).persist()
 
     random = np.random.default_rng(seed % 2**64)
     multipliers = random.integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)

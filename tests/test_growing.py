@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -98,6 +99,49 @@ def test_bootstrap_samples_are_poisson_and_unrelated():
     assert np.corrcoef(copies) == pytest.approx(np.eye(8), abs=0.01)
 
 
+@pytest.mark.parametrize("depth, bins", [(0, 32), (3, 2), (7, 32), (7, 300)])
+def test_blocks_count_every_row_as_a_walk_down_the_tree_does(monkeypatch, depth, bins):
+    monkeypatch.setattr(histograms, "BLOCK_ROWS", 101)
+    random, kind, trees, features = np.random.default_rng(depth), np.min_scalar_type(bins), 3, 6
+    draws, labels = random.integers(-(2**63), 2**63, 450), random.integers(2, size=450, dtype=np.int8)
+    numbers = random.integers(bins, size=(450, features), dtype=kind)
+    splits = [
+        (random.integers(features, size=(trees, 2**above)), random.integers(bins, size=(trees, 2**above), dtype=kind))
+        for above in range(depth)
+    ]
+    candidates = random.integers(features, size=(trees, 2, 2**depth))
+    multipliers = random.integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)
+
+    flows = pa.record_batch({"draw": draws, "label": labels, "bins": [row.tobytes() for row in numbers]})
+    blocks = list(histograms.row_blocks(iter([flows[:0], flows[:60], flows[60:101], flows[101:420], flows[420:]])))
+    assert [len(block) for block in blocks] == [1] * 5
+    assert not list(histograms.row_blocks(iter([flows[:0]])))
+
+    counted = list(histograms.Level(splits, candidates, multipliers, np.ones(2), bins, 1).count(iter(blocks)))
+    for tree in range(trees):
+        expected = np.zeros((2, 2**depth, 2, bins), np.int64)
+        for row, label, copies in zip(numbers, labels, histograms.bootstrap_copies(draws, multipliers[tree])):
+            node = 0
+            for above, (feature, last_bin) in enumerate(splits):
+                node += 2**above * (row[feature[tree, node]] > last_bin[tree, node])
+            expected[[0, 1], node, label, row[candidates[tree, :, node]]] += copies
+        cells = np.flatnonzero(expected)
+        assert counted[tree].to_pylist() == [{"tree": tree, "cells": list(cells), "counts": list(expected.take(cells))}]
+
+
+def test_the_passes_of_a_large_fit_read_blocks_and_not_single_rows(spark, all_fits_large, monkeypatch):
+    best_splits, rows_read = growing._best_splits, []
+
+    def counted_pass(binned, level):
+        rows_read.append(binned.count())
+        return best_splits(binned, level)
+
+    monkeypatch.setattr(growing, "_best_splits", counted_pass)
+    settings = ForestSettings(trees=2, depth=2, feature_headers=tuple(TWO_FEATURES.values()))
+    fit_forest(noisy_samples(spark, 9_000), settings=settings)
+    assert rows_read == [1, 1]
+
+
 def test_a_frequent_value_costs_no_thresholds():
     values = np.array([0.0] * 900 + list(range(1, 101)))
     assert histograms.equal_weight_thresholds(values, np.ones(1_000), 4).tolist() == [0.5, 1.5, 2.5]
