@@ -31,9 +31,12 @@ log = logging.getLogger(__name__)
 # MLlib caches about 2 kB per row for 200 trees, so forests on more rows than this are left to `grow_trees`.
 MLLIB_ROWS = 100_000
 
-# Fits run side by side only while they cache no more than this many rows together.
+# Fits run side by side only while together they cache no more than MLlib would for this many rows.
 CONCURRENT_ROWS = 1_000_000
 
+# `grow_trees` caches about this many rows in the space that MLlib takes for one.
+_GROWN_ROWS_PER_MLLIB_ROW = 64
+
 # The split statistics that each partition sends cost about as much as this many rows.
 _PARTITION_OVERHEAD_ROWS = 1_000
 
@@ -268,7 +271,7 @@ def _run_trials(
 ) -> DataFrame:
     """The confusion cells of each (train, test) pair, of which none trains on more than `rows`.
 
-    A fit leaves the executors idle between tree levels, so small fits run side by side.
+    A fit leaves the executors idle between tree levels, so fits run side by side as far as their caches allow.
     """
 
     def run(trial: int, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -276,8 +279,10 @@ def _run_trials(
         return materialize(scored.agg(F.lit(trial).alias(name), *count_cells()))
 
     fitted_rows = min(rows, 2 * (settings.rows_per_class or rows))
+    # A trial may have fewer rows than the bound, and then be MLlib's.
+    cache_size = max(1, min(fitted_rows, MLLIB_ROWS), fitted_rows // _GROWN_ROWS_PER_MLLIB_ROW)
     fits = [partial(run, trial, *pair) for trial, pair in trials.items()]
-    results = concurrently(spark, *fits, at_once=max(1, CONCURRENT_ROWS // max(1, fitted_rows)))
+    results = concurrently(spark, *fits, at_once=max(1, CONCURRENT_ROWS // cache_size))
     return reduce(DataFrame.unionByName, results)
 
 

@@ -1,5 +1,6 @@
 import hashlib
 import math
+import threading
 import time
 from collections import Counter
 
@@ -106,6 +107,18 @@ def test_large_fits_take_turns(spark, small_traffic, monkeypatch):
     assert len(most_at_once) == 5 and max(most_at_once) <= 2
 
 
+def test_fits_with_a_small_cache_per_row_run_side_by_side(spark, monkeypatch):
+    all_started = threading.Barrier(5, timeout=30)
+
+    def waiting_fit(train, settings):
+        all_started.wait()
+        return training.FittedForest(spark, None, settings.features)
+
+    monkeypatch.setattr(training, "fit_forest", waiting_fit)
+    samples = spark.range(600_000).selectExpr("id AS sample_id", "int(id % 2) AS label")
+    assert [fold["test_rows"] for fold in rows(training.cross_validate(samples))] == [120_000] * 5
+
+
 def test_cross_validation_tests_every_row_once(spark, traffic):
     folds = rows(cross_validate_forest(spark, traffic).orderBy("fold"))
     labels = [row["label"] for row in table_rows(traffic, "labeled_flows")]
