@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 
 from flowwarden.forest.arrays import LEAF
+from flowwarden.forest.walks import reached_nodes
 
 # How often a bootstrap sample holds a row, for each value of 16 random bits: Poisson with mean 1.
 _POISSON_SHARES = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(12)])
 _COPIES = np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+MOST_COPIES = int(_COPIES.max())
 
 # Rows counted at a time: enough to outweigh the calls per tree, while a tree's bit sets stay in the CPU cache.
 BLOCK_ROWS = 40_000
@@ -42,24 +44,34 @@ def bin_numbers(flows: pa.StructArray, thresholds: Sequence[np.ndarray], bins: i
     return pa.Array.from_buffers(strings, len(numbers), [None, pa.py_buffer(numbers)]).cast(pa.binary())
 
 
-def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def row_blocks(batches: Iterator[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
     """Pack a partition of `draw`, `label` and `bins` into one row per block, with each column's values as bytes."""
 
     def packed(rows: pa.Table) -> pa.RecordBatch:
         plain = {name: [rows[name].to_numpy().tobytes()] for name in ("draw", "label")}
         return pa.record_batch(plain | {"bins": [b"".join(rows["bins"].to_numpy())]})
 
+    size = size or BLOCK_ROWS
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*waiting, batch])
-        while len(rows) >= BLOCK_ROWS:
-            yield packed(rows[:BLOCK_ROWS])
-            rows = rows[BLOCK_ROWS:]
+        while len(rows) >= size:
+            yield packed(rows[:size])
+            rows = rows[size:]
         waiting = list(filter(len, rows.to_batches()))
     if waiting:
         yield packed(pa.Table.from_batches(waiting))
 
 
+def unpacked_blocks(batches: Iterator[pa.RecordBatch], bins: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of the `row_blocks`, its draws, its labels, and its bins by feature and row."""
+    kinds = (np.int64, np.uint8, np.min_scalar_type(bins))
+    for batch in batches:
+        for block in zip(batch["draw"], batch["label"], batch["bins"], strict=True):
+            draws, labels, numbers = map(np.frombuffer, (column.as_py() for column in block), kinds)
+            yield draws, labels, numbers.reshape(len(draws), -1).T.copy()
+
+
 def bootstrap_copies(draws: np.ndarray, multiplier: np.uint64) -> np.ndarray:
     """How often each row, known by its random 64-bit draw, is in the sample of the tree with this odd multiplier."""
     return _COPIES.take(((draws.view(np.uint64) * multiplier) >> np.uint64(48)).view(np.int64), mode="wrap")
@@ -84,11 +96,8 @@ class Level:
         """Reduce a partition of `row_blocks` to one sparse histogram per tree."""
         trees, choices, nodes = self.candidates.shape
         histograms = np.zeros((trees, choices, nodes * 2 * self.bins), dtype=np.int64)
-        kinds = (np.int64, np.uint8, np.min_scalar_type(self.bins))
-        for batch in batches:
-            for block in zip(batch["draw"], batch["label"], batch["bins"], strict=True):
-                draws, labels, numbers = map(np.frombuffer, (column.as_py() for column in block), kinds)
-                self._add_rows(histograms, draws, labels, numbers.reshape(len(draws), -1).T.copy())
+        for block in unpacked_blocks(batches, self.bins):
+            self._add_rows(histograms, *block)
         for tree, histogram in enumerate(histograms):
             cells = np.flatnonzero(histogram)
             found = {"cells": cells.astype(np.int32), "counts": histogram.take(cells)}
@@ -102,15 +111,19 @@ class Level:
         for part in parts:
             tree = part["tree"][0].as_py()
             np.add.at(histogram, part["cells"].flatten().to_numpy(), part["counts"].flatten().to_numpy())
+        yield self._best(tree, histogram.reshape(choices, nodes, 2, -1))
 
+    def _best(self, tree: int, histogram: np.ndarray) -> pa.RecordBatch:
+        """The split of each node, from counts by choice, node, label and bin."""
+        nodes = histogram.shape[1]
         # By node, then choice and last bin on the left, then label.
-        left = histogram.reshape(choices, nodes, 2, -1).cumsum(axis=3).transpose(1, 0, 3, 2).reshape(nodes, -1, 2)
+        left = histogram.cumsum(axis=3).transpose(1, 0, 3, 2).reshape(nodes, -1, 2)
         right = left[:, -1:] - left
         gains, node = self._gains(left, right), np.arange(nodes)
         best = gains.argmax(axis=1)
         choice, last_bin = np.divmod(best, self.bins)
         sides = np.hstack([left[node, best], right[node, best]])
-        yield pa.record_batch(
+        return pa.record_batch(
             {
                 "tree": np.full(nodes, tree),
                 "node": node,
@@ -123,7 +136,7 @@ class Level:
     def _add_rows(self, histograms: np.ndarray, draws: np.ndarray, labels: np.ndarray, numbers: np.ndarray) -> None:
         """Count one block. `numbers` has the bins by feature and row."""
         cell_type = np.min_scalar_type(histograms.shape[2])
-        for tree, nodes in enumerate(self._nodes(numbers)):
+        for tree, nodes in enumerate(reached_nodes(*self._tests(numbers), len(histograms), len(draws))):
             copies = bootstrap_copies(draws, self.multipliers[tree])
             rows = np.flatnonzero(copies > 0)
             weights = copies.take(rows, mode="wrap").astype(np.int64)
@@ -134,23 +147,11 @@ class Level:
                 own_bins = numbers.take(starts.take(places, mode="wrap") + rows, mode="wrap")
                 np.add.at(counts, (first_cells + own_bins).astype(np.intp), weights)
 
-    def _nodes(self, numbers: np.ndarray) -> Iterator[np.ndarray]:
-        """Per tree, the node that each row reaches. The rows of a node, and those exceeding a bin, are bit sets."""
-        (trees, _, width), size = self.candidates.shape, numbers.shape[1]
+    def _tests(self, numbers: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The rows exceeding each bin of each feature as bit sets, and which of these each split above tests."""
         last_bins = np.arange(self.bins, dtype=numbers.dtype)[:, None]
         exceeding = np.concatenate([np.packbits(column > last_bins, axis=1) for column in numbers])
-        tests = [feature.astype(np.intp) * self.bins + last_bin for feature, last_bin in self.splits]
-        members = np.empty((width, exceeding.shape[1]), np.uint8)
-        for tree in range(trees):
-            members[0], nodes = 0xFF, np.zeros(size, np.uint8)
-            for depth, test in enumerate(tests):
-                left, right = members[: 2**depth], members[2**depth : 2 ** (depth + 1)]
-                exceeding.take(test[tree], axis=0, out=right, mode="wrap")
-                right &= left
-                if depth + 1 < len(tests):
-                    left ^= right
-                nodes += np.unpackbits(np.bitwise_or.reduce(right), count=size) * 2**depth
-            yield nodes
+        return exceeding, [feature.astype(np.intp) * self.bins + last_bin for feature, last_bin in self.splits]
 
     def _gains(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The fall in weighted impurity, up to a factor per node; 0 where a side has too few rows."""

@@ -3,10 +3,12 @@
 The method is that of MLlib: binned features, a bootstrap sample of all rows per tree, a random
 square root of the features per node, and one pass per depth. In each pass the partitions count their
 rows, the counts are shuffled by tree, and only the chosen splits reach the application.
+Where that saves time, a pass counts only the smaller child of each split (see `forest.siblings`).
 """
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowwarden.forest.arrays import LEAF
-from flowwarden.forest.histograms import Level, bin_numbers, equal_weight_thresholds, row_blocks
+from flowwarden.forest.histograms import BLOCK_ROWS, Level, bin_numbers, equal_weight_thresholds, row_blocks
+from flowwarden.forest.siblings import SIBLING_BLOCK_ROWS, SiblingLevel
 from flowwarden.functions.values import random_draw
 from flowwarden.operators.scoring import apply_to_features
-from flowwarden.session import fetch
+from flowwarden.session import fetch, materialize
 from flowwarden.sources.tables import NODES_TYPE
 
 # Candidate thresholds are placed by about this many rows of each class. Splits and leaves count every row.
@@ -30,20 +33,40 @@ THRESHOLD_ROWS = 10_000
 _LEAST_TASK_ROWS = 10_000
 _MOST_TASK_ROWS = 1_000_000
 
+# With more features, counting them all in the smaller children costs more than the candidates in all nodes.
+_MOST_SIBLING_FEATURES = 32
+
+# Trees times features times bins. Each costs a task up to 1 kB when all features are counted.
+_MOST_SIBLING_BINS = 250_000
+
+# Histograms of all features pay only down to the depth at which a task has this many rows per node.
+_SIBLING_ROWS_PER_NODE = 1_000
+
+# Choosing splits is worth a task of its own for this many histograms of single nodes.
+_LEAST_TASK_NODES = 12_000
+
 _BLOCKS = "draw binary, label binary, bins binary"
 _HISTOGRAMS = "tree bigint, cells array<int>, counts array<bigint>"
+_SIBLING_HISTOGRAMS = "tree bigint, of_parents boolean, counts binary"
 _CHOSEN = "tree bigint, node bigint, feature int, last_bin int, sides array<bigint>"
 _TREES = f"tree_id bigint, nodes {NODES_TYPE}"
 
 
 class _Splits(NamedTuple):
-    """The splits of one depth, by tree and node. `sides` has the weight that goes each way, per label."""
+    """The splits of one depth, by tree and node. `sides` has the sampled rows that go each way, per label."""
 
     feature: np.ndarray
     last_bin: np.ndarray
     sides: np.ndarray
 
 
+class _Pass(NamedTuple):
+    """A depth to grow, with the stored histograms of the depth above if it subtracts from them."""
+
+    level: Level
+    parents: DataFrame | None
+
+
 def grow_trees(
     rows: DataFrame,
     key: Sequence[str],
@@ -61,30 +84,46 @@ def grow_trees(
 
     Each row's random draws come from its content, so the same rows give the same trees in any layout.
     """
+    size = sum(class_rows.values())
+    tasks, sibling_nodes = _task_count(rows, size), 0
+    if len(features) <= _MOST_SIBLING_FEATURES and trees * len(features) * bins <= _MOST_SIBLING_BINS:
+        sibling_nodes = min(2**depth // 2, size // (tasks * _SIBLING_ROWS_PER_NODE))
+    block_rows = SIBLING_BLOCK_ROWS if sibling_nodes else BLOCK_ROWS
+
     drawn = rows.select(random_draw("forest", seed, *key, *features).alias("draw"), "label", *features)
     thresholds = _thresholds(drawn, features, class_rows, bins)
     numbers = apply_to_features(bin_numbers, features, "binary", thresholds, bins)
     binned = drawn.select("draw", F.col("label").cast("tinyint"), numbers.alias("bins"))
-    binned = binned.repartition(_task_count(rows, sum(class_rows.values())), "draw")
+    binned = binned.repartition(tasks, "draw")
     # Packed once, the rows cost no conversion in any of the passes.
-    binned = binned.mapInArrow(row_blocks, _BLOCKS).persist()
+    binned = binned.mapInArrow(partial(row_blocks, size=block_rows), _BLOCKS).persist()
 
     random = np.random.default_rng(seed % 2**64)
     multipliers = random.integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)
     weights = np.array([class_weights.get(label, 0.0) for label in (0, 1)])
+    used_bins = [len(own) + 1 for own in thresholds]
     grown: list[_Splits] = []
+    parents, right_is_smaller = None, np.zeros((trees, 1), dtype=bool)
     try:
         # Trees of depth 0 still need one pass, for the weights in their roots.
         for nodes in 2 ** np.arange(max(depth, 1)):
             orders = random.permuted(np.tile(np.arange(len(features), dtype=np.int16), (trees, nodes, 1)), axis=2)
             candidates = orders[:, :, : math.ceil(math.sqrt(len(features)))].transpose(0, 2, 1).copy()
             above = [(splits.feature, splits.last_bin) for splits in grown]
-            grown.append(_best_splits(binned, Level(above, candidates, multipliers, weights, bins, min_leaf_rows)))
-            if (grown[-1].feature == LEAF).all():
+            shared = above, candidates, multipliers, weights, bins, min_leaf_rows
+            if nodes <= sibling_nodes:
+                level = SiblingLevel(*shared, right_is_smaller, used_bins, is_last=2 * nodes > sibling_nodes)
+            else:
+                level = Level(*shared)
+            chosen, parents = _best_splits(binned, _Pass(level, parents))
+            grown.append(chosen)
+            right_is_smaller = chosen.sides.sum(axis=3).argmin(axis=2) == 1
+            if (chosen.feature == LEAF).all():
                 break
     finally:
         binned.unpersist()
-    stored = [_stored_nodes(tree, grown, depth, features, thresholds) for tree in range(trees)]
+    weighted = [splits._replace(sides=splits.sides * weights) for splits in grown]
+    stored = [_stored_nodes(tree, weighted, depth, features, thresholds) for tree in range(trees)]
     return pa.table({"tree_id": range(trees), "nodes": stored}, schema=to_arrow_schema(StructType.fromDDL(_TREES)))
 
 
@@ -107,34 +146,44 @@ def _task_count(rows: DataFrame, size: int) -> int:
     return min(cores * math.ceil(size / (cores * _MOST_TASK_ROWS)), math.ceil(size / _LEAST_TASK_ROWS))
 
 
-def _best_splits(binned: DataFrame, level: Level) -> _Splits:
+def _best_splits(binned: DataFrame, step: _Pass) -> tuple[_Splits, DataFrame | None]:
+    """The splits of one depth, and its histograms if the next depth subtracts from them."""
+    level, parents = step
+
     # Spark would take the `self` of a method for a request to pass the group's key.
     def choose(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return level.choose(parts)
 
     trees, _, nodes = level.candidates.shape
-    tasks = min(trees, binned.sparkSession.sparkContext.defaultParallelism)
-    by_tree = binned.mapInArrow(level.count, _HISTOGRAMS).repartition(tasks, "tree").groupBy("tree")
-    chosen = by_tree.applyInArrow(choose, _CHOSEN).toArrow()
-    chosen = chosen.sort_by([("tree", "ascending"), ("node", "ascending")])
-    return _Splits(
+    cores = binned.sparkSession.sparkContext.defaultParallelism
+    tasks = min(trees, cores, math.ceil(cores * trees * nodes / _LEAST_TASK_NODES))
+    by_siblings = isinstance(level, SiblingLevel)
+    counted = binned.mapInArrow(level.count, _SIBLING_HISTOGRAMS if by_siblings else _HISTOGRAMS)
+    by_tree = (counted if parents is None else counted.unionByName(parents)).repartition(tasks, "tree").groupBy("tree")
+    chosen, histograms = by_tree.applyInArrow(choose, f"{_CHOSEN}, counts binary" if by_siblings else _CHOSEN), None
+    if by_siblings and not level.is_last:
+        chosen = materialize(chosen)
+        histograms = chosen.where("counts IS NOT NULL").selectExpr("tree", "true AS of_parents", "counts")
+    chosen = chosen.drop("counts").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    splits = _Splits(
         chosen["feature"].to_numpy().reshape(trees, nodes),
         chosen["last_bin"].to_numpy().reshape(trees, nodes).astype(np.min_scalar_type(level.bins)),
-        chosen["sides"].combine_chunks().flatten().to_numpy().reshape(trees, nodes, 2, 2) * level.class_weights,
+        chosen["sides"].combine_chunks().flatten().to_numpy().reshape(trees, nodes, 2, 2),
     )
+    return splits, histograms
 
 
 def _stored_nodes(
     tree: int, grown: Sequence[_Splits], most_depth: int, features: Sequence[str], thresholds: Sequence[np.ndarray]
 ) -> list[dict]:
     """One tree in the layout of `forest_trees`: each node, then its left branch, then its right one."""
-    nodes = []
+    nodes, own = [], [list(zip(*(field[tree].tolist() for field in splits), strict=True)) for splits in grown]
 
-    def add(depth: int, node: int, weights: np.ndarray) -> int:
-        position, cover = len(nodes), weights.sum()
+    def add(depth: int, node: int, weights: Sequence[float]) -> int:
+        position, cover = len(nodes), weights[0] + weights[1]
         nodes.append({"cover": cover, "p_malicious": weights[1] / cover if cover else 0.0})
         if depth < most_depth and grown[depth].feature[tree, node] != LEAF:
-            feature, last_bin, (left, right) = (field[tree, node] for field in grown[depth])
+            feature, last_bin, (left, right) = own[depth][node]
             nodes[position] |= {
                 "feature": features[feature],
                 "threshold": thresholds[feature][last_bin],

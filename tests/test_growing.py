@@ -10,7 +10,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from flowwarden.features import FEATURES, HEADER_NAMES
-from flowwarden.forest import histograms
+from flowwarden.forest import histograms, siblings
 from flowwarden.operators import growing, training
 from flowwarden.operators.scoring import score
 from flowwarden.operators.training import ForestSettings, fit_forest, train_and_register
@@ -142,6 +142,41 @@ def test_the_passes_of_a_large_fit_read_blocks_and_not_single_rows(spark, all_fi
     assert rows_read == [1, 1]
 
 
+@pytest.mark.parametrize("depth, min_leaf_rows, bins, node_rows", [(8, 5, 32, 1), (8, 50, 3, 200), (3, 1, 300, 1)])
+def test_subtracting_siblings_grows_the_same_trees(
+    spark, traffic, all_fits_large, monkeypatch, depth, min_leaf_rows, bins, node_rows
+):
+    monkeypatch.setattr(growing, "_SIBLING_ROWS_PER_NODE", node_rows)
+    monkeypatch.setattr(growing, "_LEAST_TASK_ROWS", 1_000)
+    monkeypatch.setattr(growing, "SIBLING_BLOCK_ROWS", 701)
+    monkeypatch.setattr(siblings, "_ROWS_PER_COMBINATION", 0.05)
+    samples = read_table(spark, traffic, "labeled_flows")
+    settings = ForestSettings(trees=7, depth=depth, min_leaf_rows=min_leaf_rows, bins=bins)
+    subtracted = fit_forest(samples, settings=settings).model
+    monkeypatch.setattr(growing, "_MOST_SIBLING_FEATURES", 0)
+    assert subtracted.equals(fit_forest(samples, settings=settings).model)
+
+
+def test_passes_below_the_roots_count_at_most_half_of_the_rows(spark, all_fits_large, monkeypatch):
+    best_splits, counted = growing._best_splits, []
+
+    def counted_pass(binned, step):
+        [tree] = step.level.count(iter(binned.toArrow().to_batches()))
+        counted.append(siblings.unpack_counts(tree["counts"][0].as_py(), step.level._shape())[0].sum())
+        return best_splits(binned, step)
+
+    monkeypatch.setattr(growing, "_best_splits", counted_pass)
+    settings = ForestSettings(trees=1, depth=3, feature_headers=tuple(TWO_FEATURES.values()))
+    fit_forest(noisy_samples(spark, 9_000), settings=settings)
+    assert len(counted) == 3 and counted[0] == pytest.approx(9_000, rel=0.05)
+    assert all(0 < sampled <= counted[0] / 2 for sampled in counted[1:])
+
+
+def test_packed_counts_keep_values_of_any_size():
+    counts = np.array([[0, 254, 255], [256, 2**40, 1]])
+    assert siblings.unpack_counts(siblings.pack_counts(counts), counts.shape).tolist() == counts.tolist()
+
+
 def test_a_frequent_value_costs_no_thresholds():
     values = np.array([0.0] * 900 + list(range(1, 101)))
     assert histograms.equal_weight_thresholds(values, np.ones(1_000), 4).tolist() == [0.5, 1.5, 2.5]
