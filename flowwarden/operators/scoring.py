@@ -1,6 +1,6 @@
 """Scoring rows with a stored forest. The forest is broadcast and the rows stay where they are."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,21 +13,39 @@ from flowwarden.sources.models import StoredModel
 
 ROLLBACK_HOURS = 24
 
+# Flows that are explained together share lookups, so Spark's batches are joined until they have this many.
+BATCH_ROWS = 40_000
+
 
 def feature_struct(columns: Iterable[str]) -> Column:
     """The feature columns as the struct that a forest takes."""
     return F.expr(f"struct({', '.join(columns)})")
 
 
-def apply_to_features(method: Callable[..., pa.Array], columns: Iterable[str], return_type: str, *arguments) -> Column:
-    """A method of `ForestBatches` as a column expression over the feature columns."""
+def apply_to_features(
+    method: Callable[..., pa.Array], columns: Iterable[str], return_type: str, *arguments, joined: bool = False
+) -> Column:
+    """A method of `ForestBatches` as a column expression over the feature columns.
+
+    If `joined`, it gets batches of `BATCH_ROWS`, but can't share its Python pass with another such column.
+    """
 
     def forest(features: pa.Array) -> pa.Array:
         return method(features, *arguments)
 
+    def joined_forest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        waiting = []
+        for features in batches:
+            waiting.append(features)
+            if sum(map(len, waiting)) >= BATCH_ROWS:
+                yield method(pa.concat_arrays(waiting), *arguments)
+                waiting = []
+        if waiting:
+            yield method(pa.concat_arrays(waiting), *arguments)
+
     # The result is deterministic, but saying so lets the optimizer copy the call into every filter
     # on it, which would run the forest twice per row.
-    return F.arrow_udf(forest, return_type).asNondeterministic()(feature_struct(columns))
+    return F.arrow_udf(joined_forest if joined else forest, return_type).asNondeterministic()(feature_struct(columns))
 
 
 def threat_score(model: StoredModel) -> Column:
@@ -40,7 +58,7 @@ def score(rows: DataFrame, model: StoredModel, reasons: int = 0) -> DataFrame:
     if not reasons:
         return rows.withColumn("threat_score", threat_score(model)).withColumn("predicted_label", predicted_label())
     fields = "threat_score double, explanation string"
-    found = apply_to_features(model.batches().explained_scores, model.features, fields, reasons)
+    found = apply_to_features(model.batches().explained_scores, model.features, fields, reasons, joined=True)
     added = {
         "threat_score": F.col("_found.threat_score"),
         "predicted_label": predicted_label("_found.threat_score"),

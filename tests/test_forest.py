@@ -11,10 +11,12 @@ import pytest
 from pyspark import cloudpickle
 
 from flowwarden.features import FEATURES, HEADER_NAMES
+from flowwarden.forest import shapley
 from flowwarden.forest.arrays import Forest
 from flowwarden.forest.batches import ForestBatches
 from flowwarden.forest.leaves import Boxes, LeafIndex
 from flowwarden.forest.shapley import ShapleyTables, base_value
+from flowwarden.operators.scoring import apply_to_features
 from tests import builders
 from tests.checks import PlainForest
 
@@ -62,6 +64,41 @@ def test_contributions_match_their_definition(tmp_path, seed):
         assert plain.contributions(flow) == pytest.approx(defined, abs=1e-14)
 
 
+def test_flows_that_go_the_same_ways_in_a_subtree_share_its_lookups(tmp_path, monkeypatch):
+    rng = random.Random(5)
+    trees = [builders.random_tree(rng, 8, rng.sample(FEATURES, 3), stop_chance=chance) for chance in (0, 0, 0.05)]
+    forest, plain = both_forms(tmp_path, trees)
+    flows, matrix = random_flows(rng, 3_000)
+    add_branch, looked_up = ShapleyTables._add_branch, []
+
+    def counted(tables, sums, end, case):
+        looked_up.append(len(case))
+        add_branch(tables, sums, end, case)
+
+    monkeypatch.setattr(ShapleyTables, "_add_branch", counted)
+    tables = ShapleyTables(forest)
+    found = tables.contributions(matrix)
+    assert np.mean(looked_up) < len(flows) / 4
+    assert dict(zip(FEATURES, found[:, 0], strict=True)) == pytest.approx(plain.contributions(flows[0]), abs=1e-14)
+    for size in (0, 1, 70):
+        assert np.array_equal(tables.contributions(matrix[:, :size]), found[:, :size])
+
+    monkeypatch.setattr(shapley, "_HASH_MULTIPLIER", np.uint64(0))
+    assert np.array_equal(tables.contributions(matrix), found), "patterns that share a slot are told apart"
+
+    monkeypatch.setattr(shapley, "_LEAST_BRANCHES", np.inf)
+    assert np.abs(ShapleyTables(forest).contributions(matrix) - found).max() < 1e-14
+
+
+def test_joined_batches_give_every_row_its_own_result(spark):
+    def with_batch_size(flows):
+        return pa.StructArray.from_arrays([flows.field("id"), np.full(len(flows), len(flows))], ["id", "size"])
+
+    found = apply_to_features(with_batch_size, ["id"], "id bigint, size bigint", joined=True)
+    applied = spark.range(0, 95_000, numPartitions=1).withColumn("found", found).where("id = found.id")
+    assert dict(applied.groupBy("found.size").count().collect()) == {40_000: 80_000, 15_000: 15_000}
+
+
 def test_a_forest_of_single_leaves_attributes_nothing(tmp_path):
     forest, _ = both_forms(tmp_path, [builders.leaf(0.25), builders.leaf(0.75)])
     _, matrix = random_flows(random.Random(0), 3)
