@@ -12,6 +12,7 @@ from flowwarden.forest.arrays import Forest
 from flowwarden.forest.leaves import Boxes, LeafIndex
 from flowwarden.forest.search import greedy_replacements, least_intensity
 from flowwarden.forest.shapley import ShapleyTables
+from flowwarden.forest.walks import ForestWalk
 
 REASON_SEPARATOR = " | "
 
@@ -33,13 +34,17 @@ class ForestBatches:
     def _index(self) -> LeafIndex:
         return LeafIndex(Boxes.of_forest(self._forest))
 
+    @cached_property
+    def _scorer(self) -> ForestWalk | LeafIndex:
+        return ForestWalk(self._forest) if ForestWalk.suits(self._forest) else self._index
+
     @cached_property
     def _shapley(self) -> ShapleyTables:
         return ShapleyTables(self._forest)
 
     def scores(self, flows: pa.StructArray) -> pa.Array:
         """The threat score of each flow."""
-        return pa.array(self._index.scores(self._filled(flows)))
+        return pa.array(self._scorer.scores(self._filled(flows)))
 
     def contributions(self, flows: pa.StructArray) -> pa.Array:
         """The contributions of each flow, in feature order."""
@@ -71,13 +76,13 @@ class ForestBatches:
     ) -> pa.Array:
         """`intensity_pct` and `score_after` of the weakest disguise that evades, else the strongest."""
         goals = {self._position(name): mean for name, mean in means.items() if mean is not None}
-        found = least_intensity(self._index.scores, self._filled(flows), goals, percents)
+        found = least_intensity(self._scorer.scores, self._filled(flows), goals, percents)
         return pa.StructArray.from_arrays(found, ["intensity_pct", "score_after"])
 
     def greedy_replacements(self, flows: pa.StructArray, means: dict[str, float | None]) -> pa.Array:
         """`replaced_features` and `score_after` of a greedy adversary."""
         goals = {self._position(name): mean for name, mean in means.items()}
-        replaced, scores = greedy_replacements(self._index.scores, self._filled(flows), goals)
+        replaced, scores = greedy_replacements(self._scorer.scores, self._filled(flows), goals)
         offsets = np.concatenate([[0], np.cumsum((replaced >= 0).sum(axis=1))])
         names = pa.ListArray.from_arrays(offsets, pa.array(self._forest.columns).take(replaced[replaced >= 0]))
         return pa.StructArray.from_arrays([names, scores], ["replaced_features", "score_after"])

@@ -4,6 +4,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from flowwarden.forest.arrays import LEAF, MAX_DEPTH, Forest
+
+# Walking pays for forests with, per tree, at least this many leaves and at most this many distinct comparisons.
+_LEAST_LEAVES = 96
+_MOST_COMPARISONS = 32
+
 
 def reached_nodes(passing: np.ndarray, tests: Sequence[np.ndarray], trees: int, size: int) -> Iterator[np.ndarray]:
     """Per tree, the node that each of `size` rows reaches. Node n of depth d has the children n and n + 2**d.
@@ -21,3 +27,50 @@ def reached_nodes(passing: np.ndarray, tests: Sequence[np.ndarray], trees: int,
                 left ^= right
             nodes += np.unpackbits(np.bitwise_or.reduce(right), count=size) * 2**depth
         yield nodes
+
+
+class ForestWalk:
+    """Scores for a matrix with one column per flow and one row per feature. Trees share their comparisons."""
+
+    def __init__(self, forest: Forest) -> None:
+        is_split = forest.feature != LEAF
+        self._comparisons = _comparisons(forest)
+        # A leaf has a test that no flow passes, and is its own child.
+        test_of_node = np.full(len(is_split), len(self._comparisons))
+        test_of_node[is_split] = [self._comparisons[split] for split in _splits(forest)]
+        nodes, self._tests = forest.roots[:, None], []
+        while is_split[nodes].any():
+            self._tests.append(test_of_node[nodes])
+            nodes = np.hstack([np.where(is_split[nodes], child[nodes], nodes) for child in (forest.left, forest.right)])
+        self._values = forest.p_malicious[nodes]
+
+    @staticmethod
+    def suits(forest: Forest) -> bool:
+        """Whether walking beats a `LeafIndex`, as for the full trees on binned features that large fits give."""
+        trees = len(forest.roots)
+        return (
+            len(forest.leaves()) >= _LEAST_LEAVES * trees
+            and len(list(forest.levels())) <= MAX_DEPTH
+            and len(_comparisons(forest)) <= _MOST_COMPARISONS * trees
+        )
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """Each flow's mean leaf value over the trees."""
+        trees, size = len(self._values), features.shape[1]
+        passing = np.zeros((len(self._comparisons) + 1, (size + 7) // 8), dtype=np.uint8)
+        for (feature, threshold), position in self._comparisons.items():
+            passing[position] = np.packbits(features[feature] > threshold)
+        sums = np.zeros(size)
+        for values, nodes in zip(self._values, reached_nodes(passing, self._tests, trees, size), strict=True):
+            sums += values.take(nodes, mode="wrap")
+        return sums / trees
+
+
+def _splits(forest: Forest) -> Iterator[tuple[int, float]]:
+    is_split = forest.feature != LEAF
+    return zip(forest.feature[is_split].tolist(), forest.threshold[is_split].tolist(), strict=True)
+
+
+def _comparisons(forest: Forest) -> dict[tuple[int, float], int]:
+    """The distinct pairs of feature and threshold, numbered."""
+    return {split: position for position, split in enumerate(sorted(set(_splits(forest))))}

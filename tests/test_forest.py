@@ -11,11 +11,12 @@ import pytest
 from pyspark import cloudpickle
 
 from flowwarden.features import FEATURES, HEADER_NAMES
-from flowwarden.forest import shapley
+from flowwarden.forest import batches, shapley
 from flowwarden.forest.arrays import Forest
 from flowwarden.forest.batches import ForestBatches
 from flowwarden.forest.leaves import Boxes, LeafIndex
 from flowwarden.forest.shapley import ShapleyTables, base_value
+from flowwarden.forest.walks import ForestWalk
 from flowwarden.operators.scoring import apply_to_features
 from tests import builders
 from tests.checks import PlainForest
@@ -45,6 +46,25 @@ def test_scores_of_a_forest_with_several_words_per_tree_and_several_blocks(tmp_p
     assert index.scores(matrix[:, :0]).size == 0
 
 
+def test_full_trees_with_shared_thresholds_are_scored_without_leaf_masks(tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "LeafIndex", None)
+    rng = random.Random(4)
+    trees = [builders.random_tree(rng, 8, stop_chance=chance) for chance in [0] * 8 + [0.1, 0.2, 1]]
+    forest, plain = both_forms(tmp_path, trees)
+    flows, matrix = random_flows(rng, 301)
+    batch = pa.StructArray.from_arrays(list(matrix), list(FEATURES))
+    scores = ForestBatches(SimpleNamespace(value=forest.arrays())).scores
+
+    assert scores(batch).to_pylist() == [plain.score(flow) for flow in flows]
+    assert len(scores(batch[:0])) == 0
+
+
+@pytest.mark.parametrize("depth", [3, 9])
+def test_small_and_very_deep_trees_are_not_walked(tmp_path, depth):
+    forest, _ = both_forms(tmp_path, [builders.random_tree(random.Random(0), depth, stop_chance=0)] * 10)
+    assert not ForestWalk.suits(forest)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_contributions_match_their_definition(tmp_path, seed):
     rng = random.Random(seed)
