@@ -22,6 +22,8 @@ MOST_COPIES = int(_COPIES.max())
 # Rows counted at a time: enough to outweigh the calls per tree, while a tree's bit sets stay in the CPU cache.
 BLOCK_ROWS = 40_000
 
+_BLOCK_COLUMNS = ("draw", "label", "bins")
+
 
 def equal_weight_thresholds(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
     """Midpoints between neighbouring values that cut them into at most `bins` parts of similar weight."""
@@ -36,31 +38,45 @@ def equal_weight_thresholds(values: np.ndarray, weights: np.ndarray, bins: int)
     return midpoints[gaps[gaps < len(midpoints)]]
 
 
-def bin_numbers(flows: pa.StructArray, thresholds: Sequence[np.ndarray], bins: int) -> pa.Array:
-    """Per flow, as one byte string, how many of each feature's thresholds its value exceeds."""
-    columns = (field.to_numpy() for field in flows.flatten())
-    numbers = np.column_stack(list(map(np.searchsorted, thresholds, columns))).astype(np.min_scalar_type(bins))
-    strings = pa.binary(numbers.shape[1] * numbers.itemsize)
-    return pa.Array.from_buffers(strings, len(numbers), [None, pa.py_buffer(numbers)]).cast(pa.binary())
+def binned_pieces(
+    batches: Iterator[pa.RecordBatch], thresholds: Sequence[np.ndarray], bins: int, tasks: int
+) -> Iterator[pa.RecordBatch]:
+    """Pack each batch of draws, labels and features into one row per `task`, which a flow's draw alone decides.
+
+    A flow's `bins` tell how many of each feature's thresholds its value exceeds.
+    """
+    for batch in filter(len, batches):
+        draws, labels, *features = (column.to_numpy() for column in batch.columns)
+        numbers = np.array(list(map(np.searchsorted, thresholds, features)), dtype=np.min_scalar_type(bins)).T
+        order = np.argsort(draws % tasks)
+        found, starts = np.unique(draws[order] % tasks, return_index=True)
+        columns = zip(_BLOCK_COLUMNS, (draws[order], labels[order].astype(np.uint8), numbers[order]), strict=True)
+        pieces = {name: [piece.tobytes() for piece in np.split(values, starts[1:])] for name, values in columns}
+        yield pa.record_batch({"task": found.astype(np.int32), **pieces})
 
 
 def row_blocks(batches: Iterator[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
-    """Pack a partition of `draw`, `label` and `bins` into one row per block, with each column's values as bytes."""
+    """Join the bytes of a partition's `draw`, `label` and `bins` into one row per block of `size` flows."""
+    size, waiting = size or BLOCK_ROWS, {name: bytearray() for name in _BLOCK_COLUMNS}
+
+    def flows() -> int:
+        return len(waiting["draw"]) // np.dtype(np.int64).itemsize
 
-    def packed(rows: pa.Table) -> pa.RecordBatch:
-        plain = {name: [rows[name].to_numpy().tobytes()] for name in ("draw", "label")}
-        return pa.record_batch(plain | {"bins": [b"".join(rows["bins"].to_numpy())]})
+    def next_block() -> pa.RecordBatch:
+        block, held = {}, flows()
+        for name, values in waiting.items():
+            end = len(values) // held * size
+            block[name] = [bytes(values[:end])]
+            del values[:end]
+        return pa.record_batch(block)
 
-    size = size or BLOCK_ROWS
-    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = pa.Table.from_batches([*waiting, batch])
-        while len(rows) >= size:
-            yield packed(rows[:size])
-            rows = rows[size:]
-        waiting = list(filter(len, rows.to_batches()))
-    if waiting:
-        yield packed(pa.Table.from_batches(waiting))
+        for name, values in waiting.items():
+            values.extend(b"".join(batch[name].to_numpy(zero_copy_only=False)))
+        while flows() >= size:
+            yield next_block()
+    if flows():
+        yield next_block()
 
 
 def unpacked_blocks(batches: Iterator[pa.RecordBatch], bins: int) -> Iterator[tuple[np.ndarray, ...]]:

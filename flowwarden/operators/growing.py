@@ -19,10 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowwarden.forest.arrays import LEAF
-from flowwarden.forest.histograms import BLOCK_ROWS, Level, bin_numbers, equal_weight_thresholds, row_blocks
+from flowwarden.forest.histograms import BLOCK_ROWS, Level, binned_pieces, equal_weight_thresholds, row_blocks
 from flowwarden.forest.siblings import SIBLING_BLOCK_ROWS, SiblingLevel
 from flowwarden.functions.values import random_draw
-from flowwarden.operators.scoring import apply_to_features
 from flowwarden.session import fetch, materialize
 from flowwarden.sources.tables import NODES_TYPE
 
@@ -46,6 +45,7 @@ _SIBLING_ROWS_PER_NODE = 1_000
 _LEAST_TASK_NODES = 12_000
 
 _BLOCKS = "draw binary, label binary, bins binary"
+_PIECES = f"task int, {_BLOCKS}"
 _HISTOGRAMS = "tree bigint, cells array<int>, counts array<bigint>"
 _SIBLING_HISTOGRAMS = "tree bigint, of_parents boolean, counts binary"
 _CHOSEN = "tree bigint, node bigint, feature int, last_bin int, sides array<bigint>"
@@ -92,11 +92,9 @@ def grow_trees(
 
     drawn = rows.select(random_draw("forest", seed, *key, *features).alias("draw"), "label", *features)
     thresholds = _thresholds(drawn, features, class_rows, bins)
-    numbers = apply_to_features(bin_numbers, features, "binary", thresholds, bins)
-    binned = drawn.select("draw", F.col("label").cast("tinyint"), numbers.alias("bins"))
-    binned = binned.repartition(tasks, "draw")
-    # Packed once, the rows cost no conversion in any of the passes.
-    binned = binned.mapInArrow(partial(row_blocks, size=block_rows), _BLOCKS).persist()
+    # Packed once, the rows cost no conversion in the shuffle or in any of the passes.
+    pieces = drawn.mapInArrow(partial(binned_pieces, thresholds=thresholds, bins=bins, tasks=tasks), _PIECES)
+    binned = pieces.repartitionById(tasks, "task").mapInArrow(partial(row_blocks, size=block_rows), _BLOCKS).persist()
 
     random = np.random.default_rng(seed % 2**64)
     multipliers = random.integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)

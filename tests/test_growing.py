@@ -172,6 +172,25 @@ def test_passes_below_the_roots_count_at_most_half_of_the_rows(spark, all_fits_l
     assert all(0 < sampled <= counted[0] / 2 for sampled in counted[1:])
 
 
+@pytest.mark.parametrize("bins", [32, 300])
+def test_rows_are_shuffled_in_pieces_and_none_is_lost(bins):
+    random, thresholds = np.random.default_rng(bins), [np.arange(bins - 1) + 0.5] * 2
+    draws, labels = random.integers(-(2**63), 2**63, 500), random.integers(2, size=500, dtype=np.int32)
+    values = random.integers(bins, size=(2, 500))
+    flows = pa.record_batch([draws, labels, *values.astype(float)], ["draw", "label", *TWO_FEATURES])
+    batches = iter([flows[:0], flows[:1], flows[1:]])
+    pieces = pa.Table.from_batches(histograms.binned_pieces(batches, thresholds, bins, tasks=3))
+    assert len(pieces) == 1 + 3
+
+    found = []
+    for task in range(3):
+        blocks = histograms.row_blocks(iter(pieces.filter(pieces["task"].to_numpy() == task).to_batches()), size=70)
+        for own_draws, own_labels, numbers in histograms.unpacked_blocks(blocks, bins):
+            assert len(own_draws) <= 70 and (own_draws % 3 == task).all()
+            found += zip(own_draws, own_labels, *numbers, strict=True)
+    assert sorted(found) == sorted(zip(draws, labels, *values, strict=True))
+
+
 def test_packed_counts_keep_values_of_any_size():
     counts = np.array([[0, 254, 255], [256, 2**40, 1]])
     assert siblings.unpack_counts(siblings.pack_counts(counts), counts.shape).tolist() == counts.tolist()
