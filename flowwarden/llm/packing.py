op2_packing: shuffle the texts once instead of twice

Symptom: Packing wrote and read 1458 MB of shuffle for 0.51 GB of documents, 2.86 times its input.
Evidence: All texts were shuffled an extra time (558 MB) only to count terms for BM25, and each shard then sent out counts for its whole vocabulary (166 MB) and got the totals back.
Fix: Count terms where the texts are scanned, broadcast the exact totals of at most 250,000 common terms (4 MB at any size), and send only rarer terms to their shards. Shards are looked up inside the counting step, as a join there took a second Python worker per task. The totals are kept in spark.checkpoint.dir, which packing now needs on a cluster.
Effect: at 0.6 GB of input CPU 550 -> 528 s, shuffle 1.67 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3297 -> 3284 s, shuffle 16.33 -> 8.37 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 24.15 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 136 -> 138 MB; with hot keys, at 0.6 GB of input CPU 266 -> 274 s, shuffle 0.48 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.71 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -4,7 +4,8 @@ Documents are shuffled into shards of bounded size that keep a topic together. I
 an inverted index ranks the unused neighbours of a seed, and they fill the seed's window in that
 order. The neighbour that overflows is cut, and its rest seeds the next window, so only the last
 sequence of a shard needs padding. Document frequencies and the mean length are counted over all
-documents, so a score doesn't depend on the shard.
+documents, so a score doesn't depend on the shard. They are counted before the texts are shuffled:
+the totals of common terms are broadcast, and those of the rest go to the shards that hold them.
 """
 
 import itertools
@@ -13,21 +14,23 @@ import string
 from collections.abc import Iterator
 from functools import partial
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.llm.batches import PerWorker, annotate, map_batches, map_groups, whole_text
-from flowwarden.llm.kernels.arrays import bounds_of, reduce_rows, scramble
+from flowwarden.llm.batches import PerWorker, annotate, map_batches, map_groups, slices, whole_text
+from flowwarden.llm.kernels.arrays import bounds_of, distinct, lists_of, owners_of, reduce_rows, scramble
 from flowwarden.llm.kernels.bm25 import Bm25Index, Corpus, count_holders
 from flowwarden.llm.kernels.words import ALPHANUMERIC, NOT_SPACE, Words, as_strings, find_runs, fold_words, number_words
 from flowwarden.llm.samples import uniform
 from flowwarden.llm.tokenizing import TextEncoder
-from flowwarden.session import fetch
+from flowwarden.session import fetch, materialize
 
 PIECE_FIELDS = """
     doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
@@ -35,7 +38,17 @@ PIECE_FIELDS = """
 
 TOPICS = 65_521
 
-# A bucket of terms has about as many counts to add up as this many shards have terms.
+# The totals of at most this many terms are broadcast, which takes 4 MB however large the corpus is.
+COMMON_TERMS = 250_000
+
+# They are picked from this share of the documents, or from the text of this many shards if that is less.
+_SAMPLED_SHARE = 0.1
+_SAMPLED_SHARDS = 4
+
+# Stands for the shard in the counts of common terms.
+_EVERY_SHARD = -1
+
+# A bucket of terms has about as many counts to add up as the texts of this many shards give.
 _SHARDS_PER_BUCKET = 4
 
 # Each document counts as this much more than its text, which bounds the rows of a shard as well.
@@ -46,6 +59,27 @@ _STEM_BYTES = 8
 _CASE_BITS = np.uint64(0x2020202020202020)
 
 
+class _Deal(NamedTuple):
+    """The topics lie end to end on a line of bytes, at these bounds, and the line is cut into equal shards."""
+
+    bounds: np.ndarray
+    shards: int
+
+    def shards_of(self, texts: pa.Array, places: pa.Array) -> np.ndarray:
+        """The shard of each text, given its place, from 0 to below 1, within its topic."""
+        (topic,) = _topics(texts)
+        before, size = self.bounds[topic], np.diff(self.bounds)[topic]
+        share = (before + size * places.to_numpy()) / self.bounds[-1]
+        return np.minimum(np.floor(share * self.shards), self.shards - 1).astype(np.int32)
+
+
+class _Totals(NamedTuple):
+    """Sorted keys and their counts over all documents."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+
 def pack_documents(
     documents: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, shard_bytes: int = 6 * 2**20
 ) -> DataFrame:
@@ -58,17 +92,21 @@ def pack_documents(
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs.
     Every row is packed, also if it is repeated or has no id. Equal scores go to the smaller id, so the
     result doesn't depend on the layout of the input. Other columns are ignored, and an empty table
-    gives no pieces.
+    gives no pieces. The term counts are kept in the folder that `spark.checkpoint.dir` names.
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    dealt, shards = _deal_by_topic(annotate(texts, _topics, "topic int"), shard_bytes)
-    spark = documents.sparkSession
+    deal = _deal_by_topic(annotate(texts, _topics, "topic int"), shard_bytes)
+    spark, shards = documents.sparkSession, deal.shards
     tasks = min(shards, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    rows = dealt.unionByName(_corpus_counts(dealt, shards, tasks, shard_bytes), allowMissingColumns=True)
+    # A document takes a random place within its topic, so a hot topic spreads over as many shards as it fills.
+    place = uniform("doc_id", "text").alias("place")
+    common, rare = _corpus_counts(texts.select("text", place), deal, _common_keys(texts, shards))
+    dealt = annotate(texts, lambda *columns: [deal.shards_of(*columns)], "shard int", place)
+    rows = dealt.unionByName(rare, allowMissingColumns=True)
     ordered = rows.repartitionById(tasks, "shard").sortWithinPartitions("shard", F.isnull("keys"), "doc_id", "text")
-    pack = partial(_pack_partition, PerWorker(spark, TextEncoder(tokenizer_path)), end_id, window, shard_bytes)
+    pack = partial(_pack_partition, PerWorker(spark, TextEncoder(tokenizer_path)), common, end_id, window, shard_bytes)
     return map_batches(ordered, pack, PIECE_FIELDS)
 
 
@@ -118,20 +156,13 @@ def _topics(texts: pa.Array) -> list:
     return [reduce_rows(np.minimum, hashes, np.searchsorted(starts, runs.text_bounds), np.uint64) % TOPICS]
 
 
-def _deal_by_topic(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Add `shard`. The topics lie end to end on a line of bytes, which is cut into equal shards.
-
-    A document takes a random place within its topic, so a hot topic spreads over as many shards as it fills.
-    """
+def _deal_by_topic(documents: DataFrame, shard_bytes: int) -> _Deal:
+    """Measure the topics and share them out among shards of about `shard_bytes`."""
     by_topic = documents.groupBy("topic").agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES).alias("size"))
-    sizes = fetch(by_topic, TOPICS, "topics").sort_by("topic")
-    line = bounds_of(sizes["size"].to_numpy())
-    total = max(1, int(line[-1]))
-    shards = math.ceil(total / shard_bytes)
-    places = documents.sparkSession.createDataFrame(sizes.append_column("before", pa.array(line[:-1])))
-    share = (F.col("before") + F.col("size") * uniform("doc_id", "text")) / total
-    shard = F.least(F.floor(share * shards), F.lit(shards - 1)).cast("int")
-    return documents.join(F.broadcast(places), "topic").select(shard.alias("shard"), "doc_id", "text"), shards
+    found = fetch(by_topic, TOPICS, "topics")
+    sizes = np.zeros(TOPICS, np.int64)
+    sizes[found["topic"].to_numpy()] = found["size"].to_numpy()
+    return _Deal(bounds_of(sizes), math.ceil(max(1, int(sizes.sum())) / shard_bytes))
 
 
 def _keyed_terms(words: Words) -> tuple[Words, np.ndarray]:
@@ -141,57 +172,131 @@ def _keyed_terms(words: Words) -> tuple[Words, np.ndarray]:
     return terms, np.fromiter(itertools.chain([0, 1], hashes), np.uint64).view(np.int64)
 
 
-def _corpus_counts(dealt: DataFrame, shards: int, tasks: int, shard_bytes: int) -> DataFrame:
-    """Rows that give each `shard` the `counts` of its `keys` over all shards. A count of 1 is left implied."""
-    buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
+def _count_terms(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The terms and keys of these texts, and each key's count in them."""
+    terms, keys = _keyed_terms(number_words(find_runs(texts, NOT_SPACE)))
+    return terms, keys, np.concatenate([[len(texts), len(terms.symbols)], count_holders(terms)])
+
+
+def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch["text"]))
+
+
+def _common_keys(texts: DataFrame, shards: int) -> np.ndarray:
+    """The sorted keys that many shards are likely to need. The choice decides how a count travels, never its value."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for shard, runs in itertools.groupby(_shard_runs(batches), itemgetter(0)):
-            for part in _bounded_parts(map(itemgetter(1), runs), 2 * shard_bytes):
-                terms, keys = _keyed_terms(number_words(find_runs(part["text"], NOT_SPACE)))
-                counts = np.concatenate([[len(part), len(terms.symbols)], count_holders(terms)])
-                columns = _bundle(keys % buckets, keys, counts)
-                yield [np.full(len(columns[0]), shard), *columns]
-
-    def add_up(bucket: pa.Table) -> list:
-        keys, counts, sizes = _unbundle(bucket.to_batches())
-        key = np.unique(keys, return_inverse=True)[1]
-        totals = np.bincount(key, counts).astype(np.int64)[key]
-        return _bundle(*(values[totals != 1] for values in (bucket["shard"].to_numpy().repeat(sizes), keys, totals)))
-
-    by_shard = dealt.select("shard", "text").repartitionById(tasks, "shard").sortWithinPartitions("shard")
-    counted = map_batches(by_shard, count, "shard int, bucket int, keys binary, counts binary")
-    return map_groups(counted, ["bucket"], add_up, "shard int, keys binary, counts binary")
-
-
-def _bundle(groups: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list:
-    """One row per group, with its keys and counts as bytes, which shuffle far cheaper than a row per key."""
+        for part in _text_slices(batches):
+            _, keys, counts = _count_terms(part["text"])
+            yield [keys, counts]
+
+    sample = texts.where(uniform("doc_id", "text") < min(_SAMPLED_SHARE, _SAMPLED_SHARDS / shards))
+    counted = map_batches(sample.select("text"), count, "key bigint, count bigint")
+    ranked = counted.groupBy("key").agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "key")
+    leading = fetch(ranked.limit(COMMON_TERMS).select("key"), COMMON_TERMS, "common terms")
+    return np.union1d([0, 1], leading["key"].to_numpy())
+
+
+def _corpus_counts(placed: DataFrame, deal: _Deal, common_keys: np.ndarray) -> tuple[Broadcast[_Totals], DataFrame]:
+    """Count over all documents: the totals of `common_keys`, and rows with each `shard`'s other `keys` and `counts`.
+
+    In the rows, a count of 1 is left implied.
+    """
+    context = placed.sparkSession.sparkContext
+    count = partial(_count_partition, deal, context.broadcast(common_keys))
+    lists = "keys array<bigint>, counts array<bigint>"
+    counted = map_batches(placed, count, f"bucket int, {lists}, shards array<int>")
+    totals = materialize(map_groups(counted, ["bucket"], _add_up, f"shard int, {lists}"))
+
+    is_common = F.col("shard") == _EVERY_SHARD
+    by_key = totals.where(is_common).select(F.inline(F.arrays_zip("keys", "counts")))
+    found = fetch(by_key, len(common_keys), "common terms")
+    counts = np.ones(len(common_keys), np.int64)
+    counts[np.searchsorted(common_keys, found["keys"].to_numpy())] = found["counts"].to_numpy()
+    return context.broadcast(_Totals(common_keys, counts)), totals.where(~is_common)
+
+
+def _count_partition(
+    deal: _Deal, common_keys: Broadcast[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
+    """Counts by bucket: those of rare terms for each slice and shard, and those of common keys once at the end.
+
+    The shards are found here because a step of their own would take a second Python worker for each task.
+    """
+    common, buckets = common_keys.value, math.ceil(deal.shards / _SHARDS_PER_BUCKET)
+    sums = np.zeros(len(common), np.int64)
+    for part in _text_slices(batches):
+        terms, keys, counts = _count_terms(part["text"])
+        is_common, places = _look_up(keys, common)
+        np.add.at(sums, places, counts[is_common])
+        shard, term, holders = _holders_by_shard(terms, ~is_common[2:], deal.shards_of(part["text"], part["place"]))
+        rare = keys[2:][term]
+        yield _bundle(rare % buckets, rare, holders, shard)
+    seen = np.flatnonzero(sums)
+    yield _bundle(common[seen] % buckets, common[seen], sums[seen], np.full(len(seen), _EVERY_SHARD))
+
+
+def _look_up(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are among the sorted `known` ones, and the places of those."""
+    # Keys in ascending order are found about twice as fast, sorting included.
+    order, places = np.argsort(keys), np.empty(len(keys), np.int64)
+    places[order] = np.searchsorted(known, keys[order])
+    is_known = known.take(places, mode="clip") == keys
+    return is_known, places[is_known]
+
+
+def _holders_by_shard(terms: Words, wanted: np.ndarray, shard_of: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How many documents of each shard hold each `wanted` term, as the columns shard, term and count."""
+    chosen, size = wanted[terms.symbols], np.int64(len(wanted))
+    document, term = np.divmod(distinct(owners_of(terms.bounds)[chosen] * size + terms.symbols[chosen]), size)
+    pairs, holders = np.unique(shard_of[document] * size + term, return_counts=True)
+    return *np.divmod(pairs, size), holders
+
+
+def _add_up(bucket: pa.Table) -> list:
+    """Each key's total, unless it is 1, for every shard that holds the key."""
+    keys, counts, shards = _unbundle(bucket.to_batches(), "keys", "counts", "shards")
+    keys, key = np.unique(keys, return_inverse=True)
+    totals = np.bincount(key, counts).astype(np.int64)
+    pairs = shards.astype(np.int64) * len(keys) + key
+    shard, key = np.divmod(distinct(pairs[totals[key] != 1]), len(keys))
+    return _bundle(shard, keys[key], totals[key])
+
+
+def _bundle(groups: np.ndarray, *columns: np.ndarray) -> list:
+    """One row per group, with its part of each column as a list, which shuffles far cheaper than a row per key."""
     order = np.argsort(groups)
-    names, starts = np.unique(groups[order], return_index=True)
-    return [names, *([part.tobytes() for part in np.split(values[order], starts)[1:]] for values in (keys, counts))]
+    names, owners = np.unique(groups[order], return_inverse=True)
+    return [names, *(lists_of(pa.array(values[order]), owners, len(names)) for values in columns)]
 
 
-def _unbundle(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """All keys and counts, and how many each row has."""
-    keys, counts = ([row for batch in batches for row in batch[name].to_pylist()] for name in ("keys", "counts"))
-    return *(np.frombuffer(b"".join(rows), np.int64) for rows in (keys, counts)), [len(row) // 8 for row in keys]
+def _unbundle(batches: list[pa.RecordBatch], *names: str) -> list[np.ndarray]:
+    """The lists of each named column, end to end."""
+    return [np.concatenate([batch[name].flatten().to_numpy() for batch in batches]) for name in names]
 
 
-def _corpus_of(own_keys: np.ndarray, bundles: list[pa.RecordBatch]) -> Corpus:
-    keys, totals, _ = _unbundle(bundles)
+def _corpus_of(own_keys: np.ndarray, common: _Totals, bundles: list[pa.RecordBatch]) -> Corpus:
+    keys, totals = _unbundle(bundles, "keys", "counts")
     places = pc.index_in(pa.array(own_keys), pa.array(keys)).fill_null(len(keys))
     counts = np.append(totals, 1)[places.to_numpy()]
+    is_common, places = _look_up(own_keys, common.keys)
+    counts[is_common] = common.counts[places]
     return Corpus(counts[0], counts[1] / counts[0], counts[2:])
 
 
 def _pack_partition(
-    encoder: PerWorker[TextEncoder], end_id: int, window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+    encoder: PerWorker[TextEncoder],
+    common: Broadcast[_Totals],
+    end_id: int,
+    window: int,
+    shard_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[list]:
     for shard, runs in itertools.groupby(_shard_runs(batches), itemgetter(0)):
         first_sequence = shard << 32
         bundles, texts = _split_off_counts(map(itemgetter(1), runs))
         for part in _bounded_parts(texts, 2 * shard_bytes):
-            pieces, sequences = _pack_shard(part, bundles, encoder.get(), end_id, window, first_sequence)
+            pieces, sequences = _pack_shard(part, common.value, bundles, encoder.get(), end_id, window, first_sequence)
             first_sequence += sequences
             yield pieces
 
@@ -226,6 +331,7 @@ def _bounded_parts(runs: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[
 
 def _pack_shard(
     shard: pa.RecordBatch,
+    common: _Totals,
     bundles: list[pa.RecordBatch],
     encoder: TextEncoder,
     end_id: int,
@@ -239,7 +345,7 @@ def _pack_shard(
     sizes = np.diff(bounds)
 
     terms, keys = _keyed_terms(words)
-    index = Bm25Index(terms, _corpus_of(keys, bundles))
+    index = Bm25Index(terms, _corpus_of(keys, common, bundles))
     *numbers, relevance = zip(*fill_windows(index, sizes.tolist(), window))
     document, start, length, sequence, offset, seed = map(np.array, numbers)
     content = [ids[first : first + count].tobytes() for first, count in zip(bounds[document] + start, length)]

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowwarden.llm import queries
+from flowwarden import session
+from flowwarden.llm import packing, queries
 from flowwarden.llm.kernels import bm25
 from flowwarden.llm.kernels.words import NOT_SPACE, find_runs, lower_words, number_words
 from flowwarden.llm.packing import fill_windows, join_pieces, pack_documents
@@ -80,6 +82,60 @@ def test_relevance_uses_the_counts_of_all_shards(spark, word_tokenizer):
     assert sorted(piece["doc_id"] for piece in pieces if piece["start"] == 0) == list(range(len(texts)))
 
 
+def test_the_texts_are_shuffled_once(spark, word_tokenizer, monkeypatch, capsys):
+    def explained(action):
+        def run(result, *arguments):
+            result.explain("formatted")
+            return action(result, *arguments)
+
+        return run
+
+    for name in ("fetch", "materialize"):
+        monkeypatch.setattr(packing, name, explained(getattr(session, name)), raising=False)
+    rng = random.Random(5)
+    texts = session.materialize(documents(spark, [prose(rng, 30) for _ in range(40)]))
+    pack_documents(texts, word_tokenizer, 1, shard_bytes=4_000).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("common_terms", [0, 7, 10_000])
+def test_odd_and_repeated_rows_count_in_full_whichever_terms_are_common(
+    spark, as_if_huge, word_tokenizer, monkeypatch, common_terms
+):
+    monkeypatch.setattr(packing, "COMMON_TERMS", common_terms)
+    rng = random.Random(11)
+    texts = dict(enumerate([None, "", " \t\n", *(f"sea {prose(rng, rng.randrange(30))}" for _ in range(90))]))
+    texts[None] = "sea tide tide"
+    given_rows = [*texts.items(), *[(doc_id, texts[doc_id]) for doc_id in (None, 0, 1, 5, 6)] * 3]
+    counts = {doc_id: Counter((text or "").split()) for doc_id, text in texts.items()}
+    holders = Counter(term for doc_id, _ in given_rows for term in counts[doc_id])
+    average = sum(counts[doc_id].total() for doc_id, _ in given_rows) / len(given_rows)
+
+    def weight(term, own):
+        saturation = own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / average))
+        return math.log(1 + (len(given_rows) - holders[term] + 0.5) / (holders[term] + 0.5)) * saturation
+
+    pieces = rows(pack_documents(frame(spark, given_rows), word_tokenizer, 1, window=256, shard_bytes=4_000))
+    found = [piece for piece in pieces if piece["relevance"] is not None]
+    expected = [sum(weight(term, counts[piece["doc_id"]]) for term in counts[piece["seed_doc_id"]]) for piece in found]
+    assert [piece["relevance"] for piece in found] == pytest.approx(expected, rel=1e-5)
+    assert len({piece["sequence_id"] >> 32 for piece in found}) > 5
+    assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == Counter(row[0] for row in given_rows)
+
+
+def test_the_broadcast_terms_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(packing, "COMMON_TERMS", 5)
+    rng = random.Random(8)
+    keys = packing._common_keys(documents(spark, [prose(rng, 30) for _ in range(200)]), shards=1)
+    assert len(keys) == 5
+
+
+def test_texts_without_any_word_are_their_end_ids(spark, word_tokenizer):
+    pieces = rows(pack_documents(documents(spark, [None, "", " "] * 4), word_tokenizer, 1, shard_bytes=1_000))
+    assert sorted((piece["doc_id"], piece["length"]) for piece in pieces) == [(doc_id, 1) for doc_id in range(12)]
+
+
 def test_a_seed_takes_its_best_unused_neighbours_and_the_rest_of_the_last_seeds_the_next_window():
     texts = ["tide moon sea", "oak ash", "moon", "tide moon", "oak elm", "other"]
     pieces = fill_windows(bm25.Bm25Index(lower_words(pa.array(texts))), [4, 3, 3, 3, 9, 1], window=10)
